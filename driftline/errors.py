@@ -27,7 +27,3 @@ class MetadataTooLargeError(DriftlineError):
 
 class TableError(DriftlineError):
     """A stored table is absent, was changed by another writer or failed a check."""
-
-
-class NoTrainingDataError(DriftlineError):
-    """A model has no rows to learn from."""

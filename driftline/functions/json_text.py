@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _END_FIELD = "~end of body~"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -78,19 +79,33 @@ def with_integer(member: Column, value: Column) -> Column:
     return F.concat(name, F.lit(":"), F.coalesce(value.cast("string"), F.lit("null")))
 
 
-def canonical_text(body: Column) -> Column:
-    """Text that two valid documents share exactly if their content is equal.
+def with_plain_numbers(body: Column) -> Column:
+    """`body` rewritten so that equal numbers parse to equal values. It stays valid or invalid as it was.
 
-    Printing a VARIANT sorts fields at every depth, drops spacing, unifies escapes and writes `1.0`
-    as `1`. It keeps numbers with an exponent or over 38 digits as doubles, so the few documents
-    with such numbers have theirs rewritten first.
+    VARIANT reads `1.0` exactly, but keeps numbers with an exponent or over 38 digits as doubles. Only
+    the few bodies that have such numbers are touched.
     """
-    tokens = F.regexp_extract_all(body, F.lit(rf'{_STRING}|-?\d[\d.eE+-]*+|[^"\d-]++'), 0)
-    rewritten = F.array_join(
-        F.transform(tokens, lambda t: F.when(t.rlike(r"^-?\d"), _exact_number(t)).otherwise(t)), ""
-    )
-    exact = F.when(body.rlike(r"\d(?:[eE]|[\d.]{37})"), rewritten).otherwise(body)
-    return F.coalesce(F.to_json(F.try_parse_json(exact)), body)
+    tokens = F.regexp_extract_all(body, F.lit(rf'(?s){_STRING}|[\d.+-][\d.eE+-]*+|.'), 0)
+    rewritten = F.transform(tokens, lambda token: F.when(token.rlike(_NUMBER), _exact_number(token)).otherwise(token))
+    return F.when(body.rlike(r"\d(?:[eE]|[\d.]{37})"), F.array_join(rewritten, "")).otherwise(body)
+
+
+def content_digest(names: Column, values: Column) -> Column:
+    """A SHA-256 digest that documents parsed from `with_plain_numbers` share if their content is equal.
+
+    The text of a VARIANT has nested fields sorted, no spacing, uniform escapes, and `1` for `1.0`.
+    """
+
+    def described(name: Column, value: Column) -> Column:
+        kind = F.when(value_type(value) == "string", "s").otherwise("j")
+        return F.concat(_with_length(name), kind, F.coalesce(value.cast("string"), F.lit("null")))
+
+    fields = F.transform(F.sort_array(F.zip_with(names, values, described)), _with_length)
+    return F.unhex(F.sha2(F.array_join(fields, ""), 256))
+
+
+def _with_length(text: Column) -> Column:
+    return F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
 
 
 def _exact_number(token: Column) -> Column:

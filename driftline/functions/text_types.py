@@ -27,18 +27,16 @@ _DECIMAL = _bits("decimal", "double")
 
 def fitting_types(text: Column) -> Column:
     """The bit set of the types that can hold `text`; null for null, which fits every type."""
-    integer = text.try_cast("decimal(38,0)")
-    by_size = (
-        F.when(integer.between(-(2**31), 2**31 - 1), _INT)
-        .when(integer.between(-(2**63), 2**63 - 1), _BIGINT)
-        .otherwise(_DECIMAL)
-    )
-    is_real_date = F.substring(text, 1, 10).try_cast("date").isNotNull()
+    is_real_date = text.try_cast("date").isNotNull()
+    is_timestamp = (F.octet_length(text) >= 19) & text.rlike(rf"^{DATE}[ T]{CLOCK}(?:\.\d++)?\z") & is_real_date
+    fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    fits_bigint = text.try_cast("decimal(38,0)").between(-(2**63), 2**63 - 1)
+    # The first three branches settle nearly all cells of a real feed.
     return (
-        F.when(text.rlike(r"^[+-]?\d{1,9}+\z"), _INT)
+        F.when(is_timestamp, _bits("timestamp"))
+        .when(text.rlike(r"^[+-]?(?=\d)0*+\d{0,18}+\z"), F.when(fits_int, _INT).otherwise(_BIGINT))
         .when(text.rlike(r"^[+-]?\d{1,38}+\.\d*+\z"), _bits("double"))
-        .when(text.rlike(rf"^{DATE}[ T]{CLOCK}(?:\.\d++)?\z") & is_real_date, _bits("timestamp"))
-        .when(text.rlike(r"^[+-]?(?=\d)0*+\d{0,38}+\z"), by_size)
+        .when(text.rlike(r"^[+-]?(?=\d)0*+\d{0,38}+\z"), F.when(fits_bigint, _BIGINT).otherwise(_DECIMAL))
         .when(number(text).isNotNull() | (text == "NaN"), _bits("double"))
         .when(text.rlike(rf"^{DATE}\z") & is_real_date, _bits("date", "timestamp"))
         .when(text.rlike(r"^(?i:true|false)\z"), _bits("boolean"))

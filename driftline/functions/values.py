@@ -9,11 +9,14 @@ exception per row.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.names import column
+
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -24,6 +27,7 @@ _ZERO = r" *+[+-]?(?:0++\.?+0*+|\.0++)(?:[eE][+-]?\d++)? *+\z"
 _AT_MOST_19_DIGITS = r"(?! *+[+-]?[0.]*+[1-9](?:\.?\d){18}[0.]*+[1-9])"
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_MAX_UNROLLED_CONVERSIONS = 5
 
 
 def number(text: Column) -> Column:
@@ -89,6 +93,27 @@ def from_text(text: Column, target: T.DataType) -> Column:
     return text.try_cast(target)
 
 
+def with_texts_converted(rows: DataFrame, targets: Mapping[str, T.DataType]) -> DataFrame:
+    """`rows` with `from_text` applied to each text column named in `targets`.
+
+    Many conversions in one stage give a generated method too long for the JVM to compile, which then
+    runs several times slower. Beyond a few, the columns of each type are converted in one loop.
+    """
+    targets = {name: target for name, target in targets.items() if not isinstance(target, T.StringType)}
+    if len(targets) <= _MAX_UNROLLED_CONVERSIONS:
+        return rows.withColumns({name: from_text(column(name), target) for name, target in targets.items()})
+
+    def convert_all(names: list[str], target: T.DataType) -> Column:
+        return F.transform(F.array(*map(column, names)), lambda text: from_text(text, target))
+
+    arrays, results = {}, {}
+    for no, target in enumerate(dict.fromkeys(targets.values())):
+        names = [name for name in targets if targets[name] == target]
+        arrays[f"_converted_{no}"] = convert_all(names, target)
+        results |= {name: F.col(f"_converted_{no}")[index] for index, name in enumerate(names)}
+    return rows.withColumns(arrays).withColumns(results).drop(*arrays)
+
+
 def is_lost(value: Column, converted: Column) -> Column:
     """Whether a conversion turned a value into null. A null value loses nothing."""
     return value.isNotNull() & converted.isNull()

@@ -21,23 +21,27 @@ from driftline.sources.scratch import materialize
 
 DURATION_COLUMN = "(drop-off minus pickup)"
 
-_TEXT_CLASSES = {
-    "time": r"^ *\d{2,4}[-/]\d\d[-/]\d{2,4}[ T]\d",
-    "date": r"^ *\d{2,4}[-/]\d\d[-/]\d{2,4}",
-    "flag": r"^(?i:true|false)\z",
-    "code": r"^[A-Z]++\z",
-    "word": r"^ *\p{L}++ *\z",
-}
+# Times, dates, flags, upper-case codes and single words. Any other text is a class of its own.
+_TEXT_PATTERNS = (
+    r"^ *\d{2,4}[-/]\d\d[-/]\d{2,4}[ T]\d",
+    r"^ *\d{2,4}[-/]\d\d[-/]\d{2,4}",
+    r"^(?i:true|false)\z",
+    r"^[A-Z]++\z",
+    r"^ *\p{L}++ *\z",
+)
 _STEPS_PER_DOUBLING = 3
 _MAX_STEP = 200
 
 
 def value_class(cell: Column, value: Column) -> Column:
-    """The class of a cell whose number is `value`: by size, sign and wholeness, or by the look of text."""
+    """The class of a cell whose number is `value`.
+
+    Numbers are classed by size and by being negative, whole or neither. Text gets classes below zero.
+    """
     size = F.least(F.floor(F.log2(F.abs(value) + 1) * _STEPS_PER_DOUBLING), F.lit(_MAX_STEP))
-    kind = F.when(value < 0, "negative ").when(value % 1 == 0, "whole ").otherwise("fraction ")
-    by_look = (F.when(cell.rlike(pattern), name) for name, pattern in _TEXT_CLASSES.items())
-    return F.coalesce(F.when(value.isNotNull(), F.concat(kind, size.cast("string"))), *by_look, F.lit("text"))
+    kind = F.when(value < 0, 0).when(value == F.rint(value), 1).when(value.isNotNull(), 2)
+    by_look = (F.when(cell.rlike(pattern), -no) for no, pattern in enumerate(_TEXT_PATTERNS, 2))
+    return F.coalesce(size * 3 + kind, *by_look, F.lit(-1))
 
 
 def column_signatures(batches: Batches) -> DataFrame:

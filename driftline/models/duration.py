@@ -7,17 +7,18 @@ from sums that one aggregate collects, without iterating over the trips.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.errors import NoTrainingDataError
 from driftline.models.vectors import numbers, one_hot, vector
 from driftline.operators.features import PICKUP, RATE_CODE, RATE_CODE_NAMES
 
 MIN_SECONDS, MAX_SECONDS = 60, 10_800
 MAX_MILES = 100
+TYPICAL_SECONDS = 900
 
 
 def is_plausible() -> Column:
@@ -28,9 +29,12 @@ def is_plausible() -> Column:
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Learn from the plausible ones of enriched `trips`, and save the model in the new folder `path`."""
-    examples = trips.where(is_plausible()).select(_features().alias("features"), F.log("duration").alias("label"))
-    if examples.isEmpty():
-        raise NoTrainingDataError("no plausible trips to learn durations from")
+    known = trips.where(is_plausible())
+    if known.isEmpty():
+        warnings.warn(f"no plausible trips to learn from; always predicting {TYPICAL_SECONDS} seconds", stacklevel=2)
+        typical = trips.sparkSession.range(1).select(F.lit(TYPICAL_SECONDS).alias("duration"))
+        known = known.unionByName(typical, allowMissingColumns=True)
+    examples = known.select(_features().alias("features"), F.log("duration").alias("label"))
     LinearRegression(solver="normal", regParam=0.001).fit(examples).save(path)
 
 
@@ -47,5 +51,5 @@ def _features() -> Column:
         numbers([distance, distance**2]),
         one_hot(F.hour(PICKUP), range(24)),
         one_hot(F.dayofweek(PICKUP), range(1, 8)),
-        one_hot(F.col(RATE_CODE), RATE_CODE_NAMES),
+        one_hot(F.col(RATE_CODE), list(RATE_CODE_NAMES)),
     )

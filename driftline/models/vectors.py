@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
@@ -16,9 +16,12 @@ def numbers(values: Iterable[Column], missing: float = 0.0) -> Column:
     return F.array(*(F.coalesce(finite(value.cast("double")), F.lit(missing)) for value in values))
 
 
-def one_hot(value: Column, levels: Iterable[int]) -> Column:
+def one_hot(value: Column, levels: Sequence[int]) -> Column:
     """An array that is 1 at the place of `value` among `levels`, and all 0 for a null or new value."""
-    return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(value).cast("double"))
+    n = len(levels)
+    place = F.zeroifnull(F.array_position(F.lit(list(levels)), value)).cast("int")
+    zeros = F.array_repeat(F.lit(0.0), n)
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.when(place > 0, n + 2 - place).otherwise(1), n)
 
 
 def vector(*arrays: Column) -> Column:

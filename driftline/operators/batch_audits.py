@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.cells import cell_at, is_blank, split_cells
+from driftline.functions.codes import decode
 from driftline.functions.names import column, index_of
 from driftline.functions.times import repair_time
 from driftline.functions.values import from_text, is_lost, valid_time, whole_number
@@ -15,18 +16,20 @@ from driftline.operators.conform import CHECKED_TYPES, ExpectedColumn
 from driftline.sources.batches import Batches, explode_cells
 from driftline.sources.scratch import materialize
 
+_CHECKS = {name: 1 << no for no, name in enumerate(CHECKED_TYPES)}
+
 
 def cast_losses(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFrame:
     """Per batch and expected column: whether it is lacking, and how many values casting would lose."""
-    names, types, required = (
-        F.lit([getattr(entry, part) for entry in expected]).cast(f"array<{kind}>").alias(part)
-        for part, kind in (("name", "string"), ("data_type", "string"), ("is_required", "boolean"))
-    )
-    checks = batches.catalog.select("batch_id", "keys", F.inline(F.arrays_zip(names, types, required))).withColumn(
-        "column_no", F.array_position("keys", F.lower("name")).cast("int")
+    wanted = F.arrays_zip(
+        F.lit([entry.name for entry in expected]).cast("array<string>").alias("name"),
+        F.lit([_CHECKS.get(entry.data_type, 0) for entry in expected]).cast("array<int>").alias("checks"),
+        F.lit([entry.is_required for entry in expected]).cast("array<boolean>").alias("is_required"),
     )
-    cell, check = F.col("cell"), ["batch_id", "column_no", "data_type"]
-    lost = _is_refused(cell, {name: F.col("data_type") == name for name in CHECKED_TYPES})
+    column_no = F.array_position("keys", F.lower("name")).cast("int")
+    checks = batches.catalog.select("batch_id", "keys", F.inline(wanted)).withColumn("column_no", column_no)
+    cell, check = F.col("cell"), ["batch_id", "column_no", "checks"]
+    lost = _is_refused(cell, F.col("checks"))
     # A minimum of strings cannot be kept in a hash table and would sort every cell. Grouping by the
     # lost text first leaves only those to be sorted.
     counts = (
@@ -59,26 +62,25 @@ def cast_losses(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFra
 
 def values_at_risk(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFrame:
     """Every cell that conforming to `expected` would drop, with its place and the reason."""
-    cell, key, index = F.col("cell"), F.col("key"), F.col("column_no") - 1
-    has_type = {name: key.isin([c.name.lower() for c in expected if c.data_type == name]) for name in CHECKED_TYPES}
+    checks: dict[str, int] = {}
+    for entry in expected:
+        checks[entry.name.lower()] = checks.get(entry.name.lower(), 0) | _CHECKS.get(entry.data_type, 0)
+    # Per position: no checks for a name that is no column, and null for an unexpected column.
+    by_position = F.transform("keys", lambda key: F.when(key.isNull(), 0).otherwise(decode(key, checks).cast("int")))
+    catalog = batches.catalog.select("batch_id", "header", by_position.alias("checks"))
+
+    cell, index = F.col("cell"), F.col("column_no") - 1
+    cell_checks = F.get("checks", index)
     reason = (
-        F.when(index >= F.size("keys"), "surplus_cell")
-        .when(key.isNotNull() & ~key.isin([entry.name.lower() for entry in expected]), "unexpected_column")
-        .when(_is_refused(cell, has_type), "bad_value")
+        F.when(index >= F.size("header"), "surplus_cell")
+        .when(cell_checks.isNull(), "unexpected_column")
+        .otherwise("bad_value")
     )
     return (
-        explode_cells(batches.records.join(batches.catalog, "batch_id"))
-        .where(cell.isNotNull())
-        .withColumn("key", F.get("keys", index))
-        .select(
-            "line_id",
-            F.col("column_no").alias("cell_no"),
-            "batch_id",
-            F.get("header", index).alias("column_name"),
-            reason.alias("reason"),
-            cell.alias("raw_text"),
-        )
-        .where(F.col("reason").isNotNull())
+        explode_cells(batches.records.join(catalog, "batch_id"))
+        .where(cell.isNotNull() & (cell_checks.isNull() | _is_refused(cell, cell_checks)))
+        .select("line_id", "column_no", "batch_id", F.get("header", index), reason, cell)
+        .toDF("line_id", "cell_no", "batch_id", "column_name", "reason", "raw_text")
     )
 
 
@@ -177,9 +179,9 @@ def _fingerprints(batches: Batches) -> DataFrame:
     )
 
 
-def _is_refused(cell: Column, has_type: dict[str, Column]) -> Column:
-    """Whether a non-null cell fails one of the types whose condition in `has_type` holds."""
+def _is_refused(cell: Column, checks: Column) -> Column:
+    """Whether a non-null cell fails any of the types in the bit set `checks`."""
     refused = F.lit(False)
-    for name, applies in has_type.items():
-        refused |= F.when(applies, from_text(cell, CHECKED_TYPES[name]).isNull()).otherwise(False)
+    for name, bit in _CHECKS.items():
+        refused |= F.when(checks.bitwiseAND(bit) != 0, from_text(cell, CHECKED_TYPES[name]).isNull()).otherwise(False)
     return refused

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.functions.names import column
-from driftline.functions.values import is_lost, valid_time, whole_number
-from driftline.operators.conform import cast_expected
+from driftline.functions.values import is_lost, valid_time, whole_number, with_texts_converted
 from driftline.operators.deliveries import ids, list_deliveries, loadable
 from driftline.operators.features import DROPOFF, PICKUP, RATE_CODE, REQUIRED_COLUMNS, enrich_trips
 from driftline.operators.ingest import in_steps, load_batches, store_deliveries, with_stored_counts
@@ -26,7 +25,8 @@ def conform_batches(batches: Batches, schema: str) -> DataFrame:
     """The records of all loadable batches in the columns of `schema`, cast first and then enriched."""
     expected = T.StructType.fromDDL(schema)
     texts = batches.having(REQUIRED_COLUMNS).with_columns(expected.names)
-    return enrich_trips(cast_expected(texts.select("batch_id", *map(column, expected.names)), expected))
+    typed = with_texts_converted(texts, {field.name: field.dataType for field in expected})
+    return enrich_trips(typed.select("batch_id", *map(column, expected.names)))
 
 
 def validate_batches(batches: Batches) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from driftline.functions.codes import decode
 from driftline.functions.json_text import (
-    canonical_text,
+    content_digest,
     join_members,
     members_of,
     split_members,
     with_integer,
     with_name,
+    with_plain_numbers,
 )
 from driftline.functions.names import lowered
 from driftline.functions.values import whole_number
@@ -32,10 +33,11 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     Field order, spacing, escapes and the way a number is written do not matter. Each task keeps one
     candidate per content before the shuffle, so a document may have any number of copies.
     """
+    rows = rows.drop("n_copies")
     by_age = F.struct("stored_at", "document_id", F.struct(*rows.columns).alias("row"))
     return (
-        open_documents(rows)
-        .groupBy(F.unhex(F.sha2(canonical_text(F.col("body")), 256)))
+        open_documents(rows.withColumn("comparable", with_plain_numbers(F.col("body"))), "comparable")
+        .groupBy(content_digest(F.col("names"), F.col("values")))
         .agg(F.min(by_age).alias("first"), F.count("*").alias("n_copies"))
         .select("first.row.*", "n_copies")
     )
@@ -46,6 +48,7 @@ def backfill_features(rows: DataFrame) -> DataFrame:
 
     A body that is no document is carried over, with a null `n_replaced`.
     """
+    rows = rows.drop("n_replaced")
     trips = enrich_trips(with_fields(_with_members(rows, keep_invalid=True), f"{TIME_COLUMNS}, {RATE_CODE} int"))
     kept = F.filter("members", lambda _, index: ~F.get("keys", index).isin(list(DERIVED_TYPES)))
     repaired = join_members(F.array_append(kept, members_of(F.struct(*DERIVED_TYPES))))
@@ -74,6 +77,7 @@ def migrate_fields(rows: DataFrame, current_names: Mapping[str, str], integer_fi
         integer = whole_number(F.get("values", index).cast("string"), "int")
         return F.when(is_integer, with_integer(renamed, integer)).otherwise(renamed)
 
+    rows = rows.drop("n_renamed", "n_conflicts")
     n_targets, n_renamed = (F.array_size(F.array_compact(name)) for name in ("targets", "new_names"))
     return (
         _with_members(rows, keep_invalid=True)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from driftline.functions.json_text import parse_fields, shorten_long_numbers, value_type
 from driftline.functions.names import column, index_of, lowered
-from driftline.functions.values import from_text
+from driftline.functions.values import with_texts_converted
 from driftline.operators.ordered import exact_quantiles, integer_blocks
 from driftline.sources.scratch import materialize
 
@@ -55,13 +55,11 @@ def with_fields(documents: DataFrame, schema: str) -> DataFrame:
 
     Numbers may be written as JSON numbers or as strings, so 2, 2.0 and "2" are the same integer.
     """
-    texts, typed = {}, {}
-    for wanted in T.StructType.fromDDL(schema):
-        value, own_type = field(wanted.name), _OWN_JSON_TYPE.get(wanted.dataType)
-        text = value.cast("string")
-        texts[wanted.name] = F.when(value_type(value) == own_type, text) if own_type else text
-        typed[wanted.name] = from_text(column(wanted.name), wanted.dataType)
-    return documents.withColumns(texts).withColumns(typed)
+    targets, texts = {wanted.name: wanted.dataType for wanted in T.StructType.fromDDL(schema)}, {}
+    for name, target in targets.items():
+        value, own_type = field(name), _OWN_JSON_TYPE.get(target)
+        texts[name] = F.when(value_type(value) == own_type, value.cast("string")) if own_type else value.cast("string")
+    return with_texts_converted(documents.withColumns(texts), targets)
 
 
 def find(documents: DataFrame, schema: str, condition: Column) -> DataFrame:

@@ -28,7 +28,8 @@ def with_pickup(rows: DataFrame) -> DataFrame:
 def store_by_load(rows: DataFrame, path: str) -> VersionedTable:
     """Append documents to a table with one folder per load. Any load name survives unchanged."""
     table = VersionedTable(rows.sparkSession, path, partition_by="load_folder")
-    table.append(rows.withColumn("load_folder", F.url_encode("load_name")))
+    # The prefix keeps an empty name from being taken for a null partition.
+    table.append(rows.withColumn("load_folder", F.concat(F.lit("of-"), F.url_encode("load_name"))))
     return table
 
 

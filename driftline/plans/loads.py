@@ -30,7 +30,7 @@ FIXED_TRIP_SCHEMA = (
 def trip_batch_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the first layout from CSV with inferred types, enrich it and store every row as a document."""
     collection = _collection(spark, output)
-    _load_through_csv(read_table(spark, data_dir, "trips_base"), collection, "base")
+    _load_through_csv(read_table(spark, data_dir, "trips_base", spread=True), collection, "base")
     fields = (
         f"trip_id bigint, cab_id bigint, {TIME_COLUMNS}, ratecodeid int, passenger_count int, fare_amount double, "
         f"channel string, {DERIVED_COLUMNS}"
@@ -41,7 +41,7 @@ def trip_batch_load(spark: SparkSession, data_dir: str, output: str | None = Non
 def schema_change_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both layouts in turn into one collection, and read the two shapes back together."""
     collection = _collection(spark, output)
-    for layout, trips in trip_layouts(spark, data_dir).items():
+    for layout, trips in trip_layouts(spark, data_dir, spread=True).items():
         n_stored = _load_through_csv(trips, collection, layout)
         if n_stored and collection.find_one(layout) is None:
             raise TableError(f"the documents of batch {layout} cannot be read back")
@@ -82,7 +82,7 @@ def document_append(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The collection has no key, so the repeated run doubles its batch.
     """
-    collection, layouts = _collection(spark, output), trip_layouts(spark, data_dir)
+    collection, layouts = _collection(spark, output), trip_layouts(spark, data_dir, spread=True)
     for name in ("base", "changed", "base"):
         collection.append_rows(layouts[name], name)
     return (
@@ -157,7 +157,7 @@ def document_store_export(
     Without an `address` this is a dry run into a folder below `spark.checkpoint.dir`.
     """
     address, report = address or output_folder(spark), []
-    for layout, trips in trip_layouts(spark, data_dir).items():
+    for layout, trips in trip_layouts(spark, data_dir, spread=True).items():
         enriched = enrich_trips(trips)
         n_documents = export_documents(enriched, address, database, collection)
         report.append({"layout": layout, "n_fields": len(enriched.columns), "n_documents": n_documents})

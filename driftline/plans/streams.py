@@ -21,11 +21,14 @@ from driftline.streaming.sinks import keep_current
 
 # A backfill stops after this many slices and resumes from its checkpoint.
 SLICES_PER_RUN = 2
+# Lines and bodies have to be parsed, so far fewer of them than of typed rows are worth a task.
+TEXTS_PER_TASK = 3_500
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load CSV lines continuously, taking new layouts as they come and storing each record exactly once."""
-    folder, lines = output_folder(spark, output), Replay(read_table(spark, data_dir, "csv_lines"), F.col("line_id"))
+    folder = output_folder(spark, output)
+    lines = Replay(read_table(spark, data_dir, "csv_lines"), F.col("line_id"), min_rows_per_task=TEXTS_PER_TASK)
     collection, catalog = Collection(spark, f"{folder}/collection"), partial(read_table, spark, data_dir, "csv_batches")
     start = partial(ingest.start_line_ingest, lines.stream, catalog, collection, f"{folder}/checkpoint")
     play([lines], start, SLICES_PER_RUN)
@@ -47,7 +50,8 @@ def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_field_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a live registry of the fields and value types in arriving documents."""
-    documents = _replay(spark, data_dir, "trip_documents", arrival="stored_at")
+    bodies = read_table(spark, data_dir, "trip_documents")
+    documents = Replay(bodies, epoch_seconds(F.col("stored_at")), min_rows_per_task=TEXTS_PER_TASK)
     return _monitor(documents, monitors.field_registry(documents.stream), output, SLICES_PER_RUN)
 
 
@@ -91,8 +95,8 @@ def stream_resend_match(spark: SparkSession, data_dir: str, output: str | None =
     return table.read()
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, arrival: str = "received_at") -> Replay:
-    return Replay(read_table(spark, data_dir, name), epoch_seconds(F.col(arrival)))
+def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    return Replay(read_table(spark, data_dir, name), epoch_seconds(F.col("received_at")))
 
 
 def _monitor(replay: Replay, figures: DataFrame, output: str | None, slices_per_run: int | None = None) -> DataFrame:

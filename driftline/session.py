@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Run a stage operator by operator if its fused code is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # ICU takes seconds to load in every JVM, and the JVM's own tables lower-case names equally well.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build wide plans.

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.names import column
-from driftline.functions.values import from_text
+from driftline.functions.values import with_texts_converted
 from driftline.sources.batches import BatchId
 from driftline.sources.scratch import metadata_frame
 from driftline.sources.versioned_table import VersionedTable
@@ -101,8 +100,7 @@ class Collection:
             field.name: _field(names, field.name, "string" if field.name in numeric else field.dataType.simpleString())
             for field in checked + trusted
         }
-        converted = {name: from_text(column(name), data_type) for name, data_type in numeric.items()}
-        return self.documents().withColumns(stored).withColumns(converted)
+        return with_texts_converted(self.documents().withColumns(stored), numeric)
 
 
 def _field(stored_names: Iterable[str], name: str, data_type: str) -> Column:

@@ -45,7 +45,7 @@ class FolderClient:
     def insert_many(self, documents: list[dict[str, Any]], ordered: bool = True) -> None:
         files, folder = FileSystem.from_uri(self._address)
         files.create_dir(folder)
-        lines = "".join(json.dumps(document, default=str) + "\n" for document in documents)
+        lines = "\n".join(map(json.JSONEncoder(default=str).encode, documents)) + "\n"
         with files.open_output_stream(f"{folder}/{documents[0]['_id']}.json") as stream:
             stream.write(lines.encode())
 
@@ -79,7 +79,7 @@ def export_documents(
             target = client[database][collection]
             for chunk in chunks:
                 if chunk.num_rows:
-                    _insert_new(target, chunk.to_pylist())
+                    _insert_new(target, _documents(chunk))
                     yield pa.record_batch({"n": [chunk.num_rows]})
 
     portable = {
@@ -93,6 +93,22 @@ def export_documents(
     return inserted.agg(F.sum("n")).first()[0] or 0
 
 
+def _documents(chunk: pa.RecordBatch) -> list[dict[str, Any]]:
+    """`chunk.to_pylist()`, several times faster for plain columns by way of NumPy."""
+
+    def values(array: pa.Array) -> list[Any]:
+        if pa.types.is_integer(array.type) or pa.types.is_floating(array.type):
+            plain = array.fill_null(0).to_numpy().astype(object)
+            plain[array.is_null().to_numpy(zero_copy_only=False)] = None
+            return plain.tolist()
+        if array.type in (pa.string(), pa.timestamp("us")):
+            return array.to_numpy(zero_copy_only=False).tolist()
+        return array.to_pylist()
+
+    names = chunk.schema.names
+    return [dict(zip(names, row)) for row in zip(*map(values, chunk.columns))]
+
+
 def _insert_new(target: Any, documents: list[dict[str, Any]]) -> None:
     try:
         target.insert_many(documents, ordered=False)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,13 +14,17 @@ class Files:
     """The file system that holds `path`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        jvm = spark._jvm
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
-        self._text = getattr(jvm, "org.apache.hadoop.io.Text")
-        self._line_reader = getattr(jvm, "org.apache.hadoop.util.LineReader")
-        self._codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
-        self._fs = self._path(path).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._class("hadoop.fs.Path")
+        self._fs = self._path(path).getFileSystem(self._settings)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.{name}")
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._class("hadoop.io.compress.CompressionCodecFactory")(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -27,9 +33,16 @@ class Files:
         """A listed path in the escaped form that Spark reports in `_metadata.file_path`."""
         return self._path(path).toUri().toString()
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below `path`, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
+    def row_group_sizes(self, path: str) -> list[int]:
+        """The number of rows in each row group of a Parquet file."""
+        source = self._class("parquet.hadoop.util.HadoopInputFile").fromPath(self._path(path), self._settings)
+        with closing(self._class("parquet.hadoop.ParquetFileReader").open(source)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups().toArray()]
 
     def data_files(self, pattern: str) -> dict[str, int]:
         """Full path and size of each file that Spark would read for a file, a folder or a glob."""
@@ -46,8 +59,8 @@ class Files:
         location = self._path(path)
         codec = self._codecs.getCodec(location)
         with closing(self._fs.open(location)) as raw:
-            reader = self._line_reader(raw if codec is None else codec.createInputStream(raw))
-            text = self._text()
+            reader = self._class("hadoop.util.LineReader")(raw if codec is None else codec.createInputStream(raw))
+            text = self._class("hadoop.io.Text")()
             with closing(reader):
                 while reader.readLine(text):
                     line = text.toString().removeprefix("\N{BYTE ORDER MARK}")

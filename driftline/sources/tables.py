@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.sources.files import Files
 
@@ -17,19 +18,30 @@ SCHEMAS = {
     "zones": "zone_id bigint, zone_name string, district string",
 }
 
-_WORTH_SPREADING = range(1 << 20, 256 << 20)
+_MIN_BYTES_TO_SPREAD = 1 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landing table.
 
-    A table of a few Parquet row groups would be parsed by as few cores. Jobs that do much work per
-    row name a key in `spread_by`, and such a table is then dealt out in ranges of it. A table large
-    enough to keep the cores busy by itself is never shuffled for this.
+    Spark cannot split a Parquet row group, so a table with few of them leaves most cores idle. Jobs
+    that do much work per row set `spread`, and such a table is then dealt out in runs of consecutive
+    rows. A table that keeps the cores busy by itself is never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
-    if spread_by is not None and Files(spark, path).size(path) in _WORTH_SPREADING:
-        return table.repartitionByRange(spark.sparkContext.defaultParallelism, spread_by)
-    return table
+    return _spread(table, path) if spread else table
+
+
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    files, n_cores = Files(table.sparkSession, path), table.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = files.usage(path)
+    if n_bytes < _MIN_BYTES_TO_SPREAD or 2 * n_files > n_cores:
+        return table
+    row_groups = [files.row_group_sizes(part) for part in files.data_files(path)]
+    if not 0 < 2 * sum(map(len, row_groups)) <= n_cores:
+        return table
+    n_runs = min(n_cores, n_bytes // (_MIN_BYTES_TO_SPREAD // 8))
+    run_no = F.col("_metadata.row_index") * n_runs / max(map(sum, row_groups))
+    return table.repartitionById(n_runs, run_no.cast("int"))

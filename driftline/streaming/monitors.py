@@ -7,6 +7,7 @@ own timestamps and not by a watermark, which a single reset clock would push yea
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,17 @@ _WATCHED_COLUMNS = {
 
 def field_registry(rows: DataFrame) -> DataFrame:
     """Every field and value type seen in JSON bodies, how often, and where it appeared first."""
+    # Time and id are packed into one number, whose minimum needs no sorting, unlike that of a struct.
+    place = _time_digits(F.col("stored_at")) + F.col("document_id")
+    first_document_id = (F.min("place") - _time_digits(F.min("stored_at"))).cast("bigint")
     return (
-        field_types(rows)
+        field_types(rows.withColumn("place", place))
         .groupBy("field_name", "value_type")
         .agg(
             F.count("*").alias("n_documents"),
             F.min("stored_at").alias("first_stored"),
             F.max("stored_at").alias("last_stored"),
-            F.min_by("document_id", F.struct("stored_at", "document_id")).alias("first_document_id"),
+            first_document_id.alias("first_document_id"),
         )
     )
 
@@ -71,3 +75,9 @@ def daily_bad_values(trips: DataFrame, alert_percent: int = 25) -> DataFrame:
         )
         .withColumn("is_alert", F.col("n_bad_rows") * 100 > F.col("n_rows") * alert_percent)
     )
+
+
+def _time_digits(time: Column) -> Column:
+    """Microseconds since 1970, followed by enough zeros to add any 64-bit id."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("decimal(18,0)") * F.lit(Decimal(2**64))

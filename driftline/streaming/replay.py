@@ -15,17 +15,19 @@ from driftline.sources.scratch import temporary_folder
 class Replay:
     """All rows of a table, cut along `order` into slices that enter `stream` one at a time."""
 
-    def __init__(self, rows: DataFrame, order: Column, n_slices: int = 3) -> None:
+    def __init__(self, rows: DataFrame, order: Column, n_slices: int = 3, min_rows_per_task: int = 20_000) -> None:
         spark = rows.sparkSession
         self.n_slices = n_slices
         self._folder = temporary_folder(spark)
         self._files = Files(spark, self._folder)
 
-        shares = [no / n_slices for no in range(1, n_slices)]
-        (cuts,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
-        if cuts:
-            slice_no = F.zeroifnull(sum((order > cut).cast("int") for cut in cuts))
-            rows.withColumn("_slice", slice_no).write.partitionBy("_slice").parquet(f"{self._folder}/held")
+        shares = [no / n_slices for no in range(1, n_slices + 1)]
+        n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+        if ends:
+            slice_no = F.zeroifnull(sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0)))
+            rows_per_file = max(min_rows_per_task, n_rows // (n_slices * spark.sparkContext.defaultParallelism) + 1)
+            writer = rows.withColumn("_slice", slice_no).write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy("_slice").parquet(f"{self._folder}/held")
         else:
             # Even an empty table gives one file this way, so that the job creates its output.
             rows.write.parquet(f"{self._folder}/held/_slice=0")
