@@ -53,7 +53,7 @@ def shorten_long_numbers(body: Column) -> Column:
 
 def split_members(body: Column, n_fields: Column) -> Column:
     """The `"name":value` texts of a valid document with `n_fields` fields, exactly as written."""
-    inside = F.regexp_extract(body, r"(?s)^\s*+\{\s*+(.*)\}", 1)
+    inside = F.regexp_extract(body, r'(?s)^\s*+\{(\s*+".*)\}', 1)
     pieces = F.regexp_extract_all(inside, F.lit(f'(?:{_STRING}|[^",]++)++'), 0)
     return F.when(F.size(pieces) == n_fields, pieces).otherwise(_rejoin_nested(pieces))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.values import CLOCK, DATE, number
 
-# In order of preference. Text that fits none of them is a string.
+# The narrowest come first. Text that fits none of them is a string.
 INFERRED_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean")
 
 

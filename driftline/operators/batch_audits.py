@@ -12,6 +12,7 @@ from driftline.functions.codes import decode
 from driftline.functions.names import column, index_of
 from driftline.functions.times import repair_time
 from driftline.functions.values import from_text, is_lost, valid_time, whole_number
+from driftline.joins import lookup
 from driftline.operators.conform import CHECKED_TYPES, ExpectedColumn
 from driftline.sources.batches import Batches, explode_cells
 from driftline.sources.scratch import materialize
@@ -33,8 +34,7 @@ def cast_losses(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFra
     # A minimum of strings cannot be kept in a hash table and would sort every cell. Grouping by the
     # lost text first leaves only those to be sorted.
     counts = (
-        batches.cells()
-        .join(checks.select(*check).distinct(), ["batch_id", "column_no"])
+        lookup(batches.cells(), checks.select(*check).distinct(), ["batch_id", "column_no"])
         .where(cell.isNotNull())
         .groupBy(*check, F.when(lost, cell).alias("lost"))
         .count()
@@ -77,7 +77,7 @@ def values_at_risk(batches: Batches, expected: Sequence[ExpectedColumn]) -> Data
         .otherwise("bad_value")
     )
     return (
-        explode_cells(batches.records.join(catalog, "batch_id"))
+        explode_cells(lookup(batches.records, catalog, "batch_id"))
         .where(cell.isNotNull() & (cell_checks.isNull() | _is_refused(cell, cell_checks)))
         .select("line_id", "column_no", "batch_id", F.get("header", index), reason, cell)
         .toDF("line_id", "cell_no", "batch_id", "column_name", "reason", "raw_text")
@@ -116,7 +116,7 @@ def line_shapes(catalog: DataFrame, lines: DataFrame) -> DataFrame:
         "n_repeated": F.when(excess.isNotNull(), count - 1),
     }
     counted = (
-        lines.join(widths, "batch_id")
+        lookup(lines, widths, "batch_id")
         .groupBy(
             "batch_id",
             F.when(~is_blank(text), F.size(split_cells(text)) - F.col("n_header_cells")).alias("excess"),
@@ -137,7 +137,7 @@ def shared_trips(batches: Batches, key: str = "trip_id") -> DataFrame:
     """
     keyed = batches.catalog.select("batch_id", index_of(F.col("keys"), key).alias("index"))
     memberships = materialize(
-        batches.records.join(keyed, "batch_id")
+        lookup(batches.records, keyed, "batch_id")
         .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
         .groupBy(whole_number(F.col("cell")).alias("trip"))
         .agg(F.sort_array(F.collect_set("batch_id")).alias("members"))
@@ -147,7 +147,8 @@ def shared_trips(batches: Batches, key: str = "trip_id") -> DataFrame:
     )
     firsts = memberships.select("*", F.posexplode("members").alias("index", "batch_a"))
     later = F.slice("members", F.col("index") + 2, F.size("members"))
-    pairs = firsts.withColumn("batch_b", F.explode(later)).groupBy("batch_a", "batch_b").agg(F.sum("n").alias("n_shared"))
+    expanded = firsts.withColumn("batch_b", F.explode(later))
+    pairs = expanded.groupBy("batch_a", "batch_b").agg(F.sum("n").alias("n_shared"))
     sizes = firsts.groupBy(F.col("batch_a").alias("batch_id")).agg(F.sum("n").alias("n_trips"))
     described = materialize(sizes.join(_fingerprints(batches), "batch_id"))
     for side in "ab":

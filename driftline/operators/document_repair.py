@@ -31,14 +31,16 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     """Of all documents with equal content, the one stored first, unchanged, with `n_copies`.
 
     Field order, spacing, escapes and the way a number is written do not matter. Each task keeps one
-    candidate per content before the shuffle, so a document may have any number of copies.
+    candidate per content before the shuffle, so a document may have any number of copies. A body that
+    is no document is carried over, with a null `n_copies`.
     """
-    rows = rows.drop("n_copies")
+    rows, is_document = rows.drop("n_copies"), F.col("names").isNotNull()
+    comparable = rows.withColumn("comparable", with_plain_numbers(F.col("body")))
     by_age = F.struct("stored_at", "document_id", F.struct(*rows.columns).alias("row"))
     return (
-        open_documents(rows.withColumn("comparable", with_plain_numbers(F.col("body"))), "comparable")
-        .groupBy(content_digest(F.col("names"), F.col("values")))
-        .agg(F.min(by_age).alias("first"), F.count("*").alias("n_copies"))
+        open_documents(comparable, "comparable", keep_invalid=True)
+        .groupBy(content_digest(F.col("names"), F.col("values")), F.when(~is_document, F.col("document_id")))
+        .agg(F.min(by_age).alias("first"), F.sum(F.when(is_document, 1)).alias("n_copies"))
         .select("first.row.*", "n_copies")
     )
 

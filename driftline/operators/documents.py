@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from driftline.functions.json_text import parse_fields, shorten_long_numbers, value_type
 from driftline.functions.names import column, index_of, lowered
 from driftline.functions.values import with_texts_converted
+from driftline.joins import lookup
 from driftline.operators.ordered import exact_quantiles, integer_blocks
 from driftline.sources.scratch import materialize
 
@@ -167,5 +168,5 @@ def sample_loads(rows: DataFrame, percent: int = 5) -> DataFrame:
         {"last_ticket": percent},
         blocks=lambda value: integer_blocks(value, bits=50),
     )
-    drawn = rows.join(materialize(cutoffs), "load_name").where(ticket <= F.col("last_ticket"))
+    drawn = lookup(rows, materialize(cutoffs), "load_name").where(ticket <= F.col("last_ticket"))
     return open_documents(drawn).select(*rows.columns, F.col("n").alias("n_in_load"))

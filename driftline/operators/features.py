@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from driftline.functions.codes import decode
 from driftline.functions.names import column
 from driftline.functions.times import duration_seconds
+from driftline.joins import lookup
 from driftline.operators.conform import cast_expected, converted, find_columns
 
 PICKUP = "tpep_pickup_datetime"
@@ -91,8 +92,7 @@ def enrich_trips(trips: DataFrame, *, strict: bool = False, zone: str | None = N
 def decode_with_table(rows: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:
     """Add `is_known` and the other columns of a dictionary that lists each `code` at most once.
 
-    No row is dropped, and `is_known` is null for a null code. The planner broadcasts the dictionary
-    while its size allows.
+    No row is dropped, and `is_known` is null for a null code.
     """
-    listed = rows.join(dictionary.withColumn("is_known", F.lit(True)), code, "left")
+    listed = lookup(rows, dictionary.withColumn("is_known", F.lit(True)), code, "left")
     return listed.withColumn("is_known", F.when(column(code).isNotNull(), F.col("is_known").isNotNull()))

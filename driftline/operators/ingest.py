@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from driftline.errors import MissingColumnsError
 from driftline.functions.cells import cell_at
 from driftline.functions.text_types import best_type, typed_value
+from driftline.joins import lookup
 from driftline.operators.deliveries import (
     Delivery,
     finished_deliveries,
@@ -181,7 +182,7 @@ def trip_documents(batches: Batches, deliveries: Sequence[Delivery], infer_types
         f"batch_id {batches.catalog.schema['batch_id'].dataType.simpleString()}, names array<string>, "
         "copied array<struct<index: int, type: string>>",
     )
-    trips = enrich_trips(batches.with_columns(REQUIRED_COLUMNS)).join(layouts, "batch_id")
+    trips = lookup(enrich_trips(batches.with_columns(REQUIRED_COLUMNS)), layouts, "batch_id")
 
     def copied_value(source: Column) -> Column:
         return typed_value(cell_at(F.col("cells"), source["index"]), source["type"])

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = "_block"
+_BLOCKS_PER_TASK = 16
+_MAX_BLOCKS = 1 << 16
 
 
 def integer_blocks(value: Column, bits: int = 16) -> Column:
@@ -20,9 +22,27 @@ def integer_blocks(value: Column, bits: int = 16) -> Column:
     return F.shiftright(value, bits)
 
 
-def magnitude_blocks(value: Column) -> Column:
-    """Blocks of finite doubles, each about a thousandth as wide as its values are large."""
-    return F.signum(value).cast("bigint") * F.floor(F.log1p(F.abs(value)) * 1024)
+def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
+    """Blocks along the non-null columns `order` that hold about equally many distinct rows.
+
+    This scans `rows` once, to draw a bounded number of boundaries from them. However closely values
+    crowd together, no block is then much larger than the others.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks, ticket = min(_BLOCKS_PER_TASK * n_tasks, _MAX_BLOCKS), F.xxhash64(*order)
+    drawn = (
+        rows.select(*order, ticket.alias("_ticket"))
+        .groupBy(F.pmod("_ticket", F.lit(n_blocks)))
+        .agg(*(F.min_by(name, "_ticket").alias(name) for name in order))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("boundaries"))
+    )
+    (as_json,) = drawn.select(F.to_json("boundaries")).first()
+    boundaries = F.from_json(F.lit(as_json), drawn.schema["boundaries"].dataType)
+
+    def search(n_passed: Column, step: Column) -> Column:
+        return F.when(F.get(boundaries, n_passed + step - 1) <= F.struct(*order), n_passed + step).otherwise(n_passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(n_blocks.bit_length()))]), F.lit(0), search)
 
 
 def with_running_totals(
@@ -34,7 +54,8 @@ def with_running_totals(
     """
     group = Window.partitionBy(*(f"{_BLOCK}.{key}" for key in keys))
     earlier_blocks = group.orderBy(f"{_BLOCK}.no").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = _in_blocks(rows, keys, block)
+    # Structs with null fields are equal to each other, so the join on this column keeps null groups.
+    blocked = rows.withColumn(_BLOCK, F.struct(*keys, block.alias("no")))
     carried = (
         blocked.groupBy(_BLOCK)
         .agg(*(F.sum(name).alias(name) for name in amounts))
@@ -45,22 +66,32 @@ def with_running_totals(
         )
     )
     in_block = Window.partitionBy(_BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocked.join(carried, _BLOCK).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_block) for name in amounts}
-    ).drop(_BLOCK)
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_block) for name in amounts}
+    return blocked.join(carried, _BLOCK).withColumns(so_far).drop(_BLOCK)
 
 
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
-) -> DataFrame:
-    """Add `name`: the greatest `value` among the group's earlier rows, null for its first row."""
-    group = Window.partitionBy(*(f"{_BLOCK}.{key}" for key in keys))
-    earlier_blocks = group.orderBy(f"{_BLOCK}.no").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = _in_blocks(rows, keys, block)
-    per_block = blocked.groupBy(_BLOCK).agg(F.max(value).alias(value))
-    carried = per_block.select(_BLOCK, F.max(value).over(earlier_blocks).alias(name))
-    in_block = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return blocked.join(carried, _BLOCK).withColumn(name, F.greatest(name, F.max(value).over(in_block))).drop(_BLOCK)
+def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add `name`: the greatest `value` among the earlier rows with the same `key`, null for the first.
+
+    `key` and `order` must be free of nulls. Blocks run through all keys in turn, so only the last key
+    of a block can go on in a later one, and each block hands on a single key with its maximum.
+    """
+    blocked = rows.withColumn(_BLOCK, even_blocks(rows, [key, *order]))
+    earlier_blocks = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(_BLOCK)
+        .agg(F.max(F.struct(key, value)).alias("_carried"))
+        .withColumn("_carried", F.max("_carried").over(earlier_blocks))
+    )
+    in_block = Window.partitionBy(_BLOCK, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    from_earlier_blocks = F.when(F.col("_carried")[key] == F.col(key), F.col("_carried")[value])
+    # `carried` has one row per block, and there are at most `_MAX_BLOCKS` + 1 of those.
+    return (
+        blocked.withColumn(name, F.max(value).over(in_block))
+        .join(F.broadcast(carried), _BLOCK)
+        .withColumn(name, F.greatest(name, from_earlier_blocks))
+        .drop(_BLOCK, "_carried")
+    )
 
 
 def quantile(value: str, amount: str, percent: int) -> Column:
@@ -88,8 +119,3 @@ def exact_quantiles(
     """Per group: the number `n` of non-null values, and one uninterpolated quantile per name."""
     quantiles = (quantile(value, "n", percent).alias(name) for name, percent in percents.items())
     return value_histogram(rows, keys, value, blocks).groupBy(*keys).agg(F.sum("n").alias("n"), *quantiles)
-
-
-def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    # Structs with null fields are equal to each other, so joins on this column keep null groups.
-    return rows.withColumn(_BLOCK, F.struct(*keys, block.alias("no")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.values import number
+from driftline.joins import lookup
 from driftline.sources.batches import Batches
 
 _POSITION = ["batch_id", "column_no"]
@@ -83,9 +84,8 @@ def frequent_values(batches: Batches, share: float = 0.02) -> DataFrame:
     n_listed, n_tracked = math.ceil(2 / share), math.ceil(40 / share)
     top = F.call_function("approx_top_k", F.col("cell"), F.lit(n_listed), F.lit(n_tracked))
     return (
-        batches.cells()
+        lookup(batches.cells(), batches.columns(), _POSITION)
         .where(F.col("cell").isNotNull())
-        .join(batches.columns(), _POSITION)
         .groupBy("key")
         .agg(F.count("*").alias("n_values"), top.alias("top"))
         .select("key", "n_values", F.inline_outer("top"))

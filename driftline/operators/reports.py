@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import epoch_seconds, from_epoch_seconds
 from driftline.functions.values import finite
+from driftline.joins import lookup
 from driftline.operators.daily_summary import trip_totals
 from driftline.operators.features import DROPOFF, PICKUP
 from driftline.operators.ordered import exact_quantiles
@@ -41,7 +42,8 @@ def fares_by_period(trips: DataFrame) -> DataFrame:
 def typical_durations(trips: DataFrame) -> DataFrame:
     """Exact percentiles of the positive durations per rate name and weekday."""
     timed = trips.withColumn("duration", _positive("duration"))
-    return exact_quantiles(timed, ["rate_code_name", "weekday"], "duration", PERCENTILES).withColumnRenamed("n", "n_trips")
+    percentiles = exact_quantiles(timed, ["rate_code_name", "weekday"], "duration", PERCENTILES)
+    return percentiles.withColumnRenamed("n", "n_trips")
 
 
 def estimated_monthly_durations(trips: DataFrame, accuracy: int = 2_000) -> DataFrame:
@@ -68,7 +70,8 @@ def demand_by_hour(trips: DataFrame) -> DataFrame:
             F.avg(_positive("duration")).alias("mean_duration"),
         )
     )
-    week = trips.sparkSession.range(7 * 24, numPartitions=1).selectExpr("int(id DIV 24 + 1) weekday", "int(id % 24) hour")
+    hours = trips.sparkSession.range(7 * 24, numPartitions=1)
+    week = hours.selectExpr("int(id DIV 24 + 1) AS weekday", "int(id % 24) AS hour")
     return week.join(demand, ["weekday", "hour"], "left").fillna(0, ["n_trips", "n_days"])
 
 
@@ -108,7 +111,7 @@ def flows_between_districts(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum(finite(F.col("surcharge"))).alias("total_surcharge"),
     )
     for zone_id, district in (("pickup_zone_id", "from_district"), ("dropoff_zone_id", "to_district")):
-        flows = flows.join(zones.select("zone_id", "district").toDF(zone_id, district), zone_id, "left")
+        flows = lookup(flows, zones.select("zone_id", "district").toDF(zone_id, district), zone_id, "left")
     return flows.groupBy("from_district", "to_district").agg(
         F.sum("n_trips").alias("n_trips"),
         F.try_divide(F.sum("seconds"), F.sum("n_timed")).alias("mean_duration"),

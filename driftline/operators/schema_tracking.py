@@ -6,11 +6,12 @@ aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.cells import cell_at
 from driftline.functions.values import valid_time
+from driftline.joins import lookup
 from driftline.operators.features import PICKUP
 from driftline.operators.inference import observed_types
 from driftline.sources.batches import Batches
@@ -98,7 +99,7 @@ def score_renames(batches: Batches) -> DataFrame:
     cell = F.col("cell")
     pattern = F.regexp_replace(F.regexp_replace(cell, "[0-9]+", "9"), "[A-Za-z]+", "a")
     counts = materialize(
-        batches.records.join(unmatched, "batch_id")
+        lookup(batches.records, materialize(unmatched), "batch_id")
         .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
         .select("*", F.posexplode(F.array(cell, pattern)).alias("is_pattern", "text"))
         .where(F.col("text").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.times import epoch_seconds, period_no
+from driftline.joins import lookup
 from driftline.operators.features import DROPOFF
 from driftline.operators.graphs import connected_groups, find_roots
 from driftline.sources.scratch import materialize
@@ -39,7 +40,7 @@ def group_same_rides(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame
     """
     members = connected_groups(_same_ride_links(trips, tolerance_seconds).union(_rebooking_links(trips)))
     sizes = materialize(members.groupBy("root").count())
-    return members.join(sizes, "root").select("node", "root", "count").toDF("trip_id", "group_id", "group_size")
+    return lookup(members, sizes, "root").select("node", "root", "count").toDF("trip_id", "group_id", "group_size")
 
 
 def _same_ride_links(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
@@ -68,13 +69,13 @@ def _same_ride_links(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
         .withColumn("neighbour_id", F.when(follows_closely, F.lag("least_id").over(in_time)))
         .where(F.col("is_shared") | (F.col("neighbour_id") != F.col("least_id")))
     )
-    within = rides.join(slots.where("is_shared"), slot).select("trip_id", "least_id")
+    within = lookup(rides, slots.where("is_shared"), slot).select("trip_id", "least_id")
     return within.union(slots.select("neighbour_id", "least_id").dropna()).toDF("a", "b")
 
 
 def _rebooking_links(trips: DataFrame) -> DataFrame:
-    links = trips.where(F.col("replaces_trip_id").isNotNull()).select("trip_id", "replaces_trip_id").toDF("a", "trip_id")
-    return links.join(_delivered(links, trips), "trip_id").select("a", F.col("trip_id").alias("b"))
+    links = trips.select("trip_id", "replaces_trip_id").where("replaces_trip_id IS NOT NULL").toDF("a", "trip_id")
+    return lookup(links, _delivered(links, trips), "trip_id").select("a", F.col("trip_id").alias("b"))
 
 
 def _delivered(wanted: DataFrame, trips: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.codes import is_known
-from driftline.functions.times import DAY, HOUR, duration_seconds, epoch_seconds, from_epoch_seconds, period_no
+from driftline.functions.times import DAY, HOUR, duration_seconds, epoch_seconds, from_epoch_seconds
 from driftline.functions.values import is_finite
+from driftline.joins import lookup
 from driftline.operators.features import DROPOFF, PICKUP, RATE_CODE, RATE_CODE_NAMES
 from driftline.operators.ordered import (
+    even_blocks,
     exact_quantiles,
-    magnitude_blocks,
     quantile,
     value_histogram,
     with_earlier_max,
@@ -76,14 +77,14 @@ def far_outliers(rows: DataFrame, keys: Sequence[str], value: str, spreads: int
     quartiles = materialize(exact_quantiles(rows, keys, value, {"q1": 25, "q3": 75})).select(group, "q1", "q3")
     q1, q3 = F.col("q1"), F.col("q3")
     is_usual = F.col(value).between(q1 - (q3 - q1) * spreads, q3 + (q3 - q1) * spreads)
-    return rows.select("*", group).join(quartiles, "_group").where(~is_usual).drop("_group")
+    return lookup(rows.select("*", group), quartiles, "_group").where(~is_usual).drop("_group")
 
 
-def cab_overlaps(trips: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+def cab_overlaps(trips: DataFrame) -> DataFrame:
     """The distinct trips that start before an earlier trip of the same cab has ended.
 
     Each trip is compared with the latest drop-off so far instead of with other trips, and a cab's
-    trips are split into blocks of `block_seconds`, so a placeholder cab id costs no more per row.
+    trips are split over tasks, so a placeholder cab id or a stuck clock costs no more per row.
     """
     start, end, busy = F.col("start"), F.col("end"), F.col("busy")
     spans = (
@@ -92,9 +93,8 @@ def cab_overlaps(trips: DataFrame, block_seconds: int = HOUR) -> DataFrame:
         .select("cab_id", "trip_id", start, end)
         .distinct()
     )
-    order, block = ["start", "end", "trip_id"], period_no(start, block_seconds)
     return (
-        with_earlier_max(spans, ["cab_id"], order, block, "end", "busy")
+        with_earlier_max(spans, "cab_id", ["start", "end", "trip_id"], "end", "busy")
         .where(start < busy)
         .select(
             "cab_id",
@@ -113,25 +113,24 @@ def compare_distributions(trips: DataFrame, measures: Sequence[str]) -> DataFram
     `max_gap` is the Kolmogorov-Smirnov distance. Only finite values count.
     """
     layouts, value = ("base", "changed"), F.col("value")
-    by_name = F.map_from_arrays(F.lit(list(measures)), F.array(*(F.col(name).cast("double") for name in measures)))
-    counts = (
-        trips.select("layout", F.explode(by_name).alias("measure", "value"))
-        .where(is_finite(value))
-        .groupBy("measure", "value")
-        .agg(*(F.count_if(F.col("layout") == name).alias(name) for name in layouts))
+    by_number = F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("measure_no", "value")
+    values = trips.select("layout", by_number).where(is_finite(value))
+    counts = values.groupBy("measure_no", "value").agg(
+        *(F.count_if(F.col("layout") == name).alias(name) for name in layouts)
     )
     base_share, changed_share = (F.try_divide(f"{name}_so_far", f"{name}_total") for name in layouts)
     compared = (
-        with_running_totals(counts, ["measure"], "value", magnitude_blocks(value), layouts)
-        .groupBy("measure")
+        with_running_totals(counts, ["measure_no"], "value", even_blocks(values, ["measure_no", "value"]), layouts)
+        .groupBy("measure_no")
         .agg(
             *(F.sum(name).alias(f"n_{name}") for name in layouts),
             *(quantile("value", name, 50).alias(f"median_{name}") for name in layouts),
             F.max(F.abs(base_share - changed_share)).alias("max_gap"),
         )
     )
-    wanted = metadata_frame(trips.sparkSession, [{"measure": name} for name in measures], "measure string")
-    return wanted.join(compared, "measure", "left").fillna(0, [f"n_{name}" for name in layouts])
+    names = [{"measure_no": no, "measure": name} for no, name in enumerate(measures)]
+    wanted = metadata_frame(trips.sparkSession, names, "measure_no int, measure string")
+    return wanted.join(compared, "measure_no", "left").drop("measure_no").fillna(0, [f"n_{name}" for name in layouts])
 
 
 def reconcile_layouts(trips: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
@@ -162,5 +161,9 @@ def reconcile_layouts(trips: DataFrame, fields: Mapping[str, Column]) -> DataFra
     )
     names = F.concat_ws(",", *(F.when(F.bit_get(differing, F.lit(no)) == 1, name) for no, name in enumerate(fields)))
     return per_trip.select(
-        "trip_id", status.alias("status"), n_base, n_changed, F.when(status == "different", names).alias("differing_fields")
+        "trip_id",
+        status.alias("status"),
+        n_base,
+        n_changed,
+        F.when(status == "different", names).alias("differing_fields"),
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.errors import TableError
+from driftline.joins import lookup
 from driftline.operators import ingest
 from driftline.operators.checked_loads import STORED, conform_batches, load_strictly, load_with_quarantine
 from driftline.operators.conform import current_names
@@ -20,6 +22,8 @@ from driftline.sources.scratch import metadata_frame, output_folder, temporary_f
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 FIXED_TRIP_SCHEMA = (
     f"trip_id bigint, cab_id bigint, {TIME_COLUMNS}, ratecodeid int, passenger_count int, trip_distance double, "
     "pickup_zone_id bigint, dropoff_zone_id bigint, payment_type bigint, fare_amount double, tip_amount double, "
@@ -56,7 +60,9 @@ def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     """Load every delivered CSV file under its own header into one collection of enriched documents."""
     collection = _collection(spark, output)
     catalog, lines = read_table(spark, data_dir, "csv_batches"), read_table(spark, data_dir, "csv_lines")
-    ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
+    report = ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
+    for batch_id, reason in report.failed.items():
+        _log.warning("batch %s was not loaded: %s", batch_id, reason)
     return collection.scan("trip_id bigint, ratecodeid int", as_stored=f"{TIME_COLUMNS}, {DERIVED_COLUMNS}").select(
         _batch_id(),
         "trip_id",
@@ -105,11 +111,8 @@ def batch_replace(spark: SparkSession, data_dir: str, output: str | None = None)
     for wave in (F.col("delivery_no") == 1, F.col("delivery_no") > 1):
         ingest.apply_deliveries(replace(batches, catalog=numbered.where(wave)), collection)
     stored = collection.scan("trip_id bigint, fare_amount double", as_stored="duration bigint")
-    return (
-        stored.withColumn("batch_id", _batch_id())
-        .join(batches.catalog, "batch_id")
-        .select("feed", "file_name", "batch_id", "trip_id", "fare_amount", "duration")
-    )
+    described = lookup(stored.withColumn("batch_id", _batch_id()), batches.catalog, "batch_id")
+    return described.select("feed", "file_name", "batch_id", "trip_id", "fare_amount", "duration")
 
 
 def conformed_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -141,11 +144,9 @@ def renamed_column_load(spark: SparkSession, data_dir: str, output: str | None =
     batches = landed_batches(spark, data_dir).renamed(current_names(read_table(spark, data_dir, "column_renames")))
     ingest.load_batches(batches, collection)
     fields = "trip_id bigint, ratecodeid int, passenger_count int, tip_amount double"
-    return (
-        collection.scan(fields, as_stored="duration bigint")
-        .withColumn("batch_id", _batch_id())
-        .join(batches.catalog, "batch_id")
-        .select("batch_id", "n_renamed", "trip_id", "ratecodeid", "passenger_count", "tip_amount", "duration")
+    stored = collection.scan(fields, as_stored="duration bigint").withColumn("batch_id", _batch_id())
+    return lookup(stored, batches.catalog, "batch_id").select(
+        "batch_id", "n_renamed", "trip_id", "ratecodeid", "passenger_count", "tip_amount", "duration"
     )
 
 

@@ -80,7 +80,8 @@ STRICT_LOAD_SQL = f"""
 WITH {CSV_TRIPS},
 checked AS (SELECT batch_id, line_id, {_BAD_VALUE} AS fault FROM csv_trips)
 SELECT batch_id,
-       CASE WHEN NOT is_loadable THEN 'missing_columns' WHEN count(fault) > 0 THEN 'malformed' ELSE 'loaded' END AS status,
+       CASE WHEN NOT is_loadable THEN 'missing_columns' WHEN count(fault) > 0 THEN 'malformed'
+            ELSE 'loaded' END AS status,
        count(line_id) AS n_records, count(fault) AS n_malformed,
        min(line_id) FILTER (fault IS NOT NULL) AS first_bad_line_id,
        if(is_loadable AND count(fault) = 0, count(line_id), 0) AS n_stored

@@ -24,7 +24,7 @@ from driftline.sources.versioned_table import VersionedTable
 def document_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the collection without the copies that repeated runs left in it."""
     kept = _store(document_repair.drop_copies(stored_bodies(spark, data_dir)), output)
-    return kept.select("document_id", "load_name", "n_copies")
+    return kept.where(F.col("n_copies").isNotNull()).select("document_id", "load_name", "n_copies")
 
 
 def document_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

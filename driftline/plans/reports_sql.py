@@ -53,7 +53,8 @@ FROM months m
 
 LONGEST_TRIPS_SQL = f"""
 WITH {TRIPS}
-SELECT "year", "month", (row_number() OVER (PARTITION BY "year", "month" ORDER BY duration DESC, trip_id))::INT AS place,
+SELECT "year", "month",
+       (row_number() OVER (PARTITION BY "year", "month" ORDER BY duration DESC, trip_id))::INT AS place,
        trip_id, duration
 FROM (SELECT "year", "month", trip_id, max(duration) AS duration FROM trips WHERE duration IS NOT NULL GROUP BY ALL)
 QUALIFY place <= 10

@@ -82,7 +82,8 @@ pairs AS (
 shares AS (
     SELECT batch_id, name, kind, token, count(*) / sum(count(*)) OVER (PARTITION BY batch_id, name, kind) AS part
     FROM (SELECT batch_id, name, unnest(['value', 'pattern']) AS kind,
-                 unnest([cell, regexp_replace(regexp_replace(cell, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'a', 'g')]) AS token
+                 unnest([cell, regexp_replace(regexp_replace(cell, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'a', 'g')])
+                     AS token
           FROM cells WHERE cell IS NOT NULL)
     GROUP BY batch_id, name, kind, token),
 common AS (

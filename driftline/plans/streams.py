@@ -71,7 +71,8 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Keep a table of each trip's latest version current, even if versions arrive out of order."""
     folder, trips = output_folder(spark, output), _replay(spark, data_dir, "trips_changed")
     versions = cast_expected(with_duration(trips.stream), "passenger_count int")
-    table, precedence = trip_table(spark, f"{folder}/trips"), ["received_at", "fare_amount", "duration", "passenger_count"]
+    table = trip_table(spark, f"{folder}/trips")
+    precedence = ["received_at", "fare_amount", "duration", "passenger_count"]
     start = partial(trip_tables.start_latest_versions, versions, precedence, table, f"{folder}/checkpoint")
     play([trips], start, SLICES_PER_RUN)
     return table.read().drop(RECEIVED_MONTH)

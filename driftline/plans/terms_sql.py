@@ -111,7 +111,8 @@ def _split(line: str) -> str:
 def _csv(header_names: str) -> str:
     return f"""
 headers AS (
-    SELECT *, CASE WHEN trim(header_line, ' ') <> '' THEN {_split("header_line")} ELSE [] END AS names FROM csv_batches),
+    SELECT *, CASE WHEN trim(header_line, ' ') <> '' THEN {_split("header_line")} ELSE [] END AS names
+    FROM csv_batches),
 delivered_names AS (
     SELECT batch_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),
 cols AS (

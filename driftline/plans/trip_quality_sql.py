@@ -92,7 +92,8 @@ WHERE pickup < busy_until
 
 REPLACEMENT_CHAINS_SQL = """
 WITH RECURSIVE parents AS (
-    SELECT trip_id, min(replaces_trip_id) AS parent FROM trips_changed WHERE replaces_trip_id IS NOT NULL GROUP BY trip_id),
+    SELECT trip_id, min(replaces_trip_id) AS parent FROM trips_changed
+    WHERE replaces_trip_id IS NOT NULL GROUP BY trip_id),
 ancestors(trip_id, ancestor) AS (
     SELECT * FROM parents UNION SELECT a.trip_id, parent FROM ancestors a JOIN parents p ON p.trip_id = ancestor),
 ends AS (

@@ -1,8 +1,8 @@
 """Many CSV batches, each under its own header, as one pair of frames.
 
 Headers are data here, not schemas. One scan and one plan therefore serve any number of layouts, and
-a large batch is split over tasks like any other input. Records are never shuffled by batch: the
-planner broadcasts the catalog while its size allows, and splits hot batches beyond that.
+a large batch is split over tasks like any other input. Records meet their headers through
+`lookup`, so they are not shuffled by batch.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from driftline.functions.cells import cell_at, is_blank, split_cells
 from driftline.functions.codes import decode
 from driftline.functions.names import index_of, lowered
+from driftline.joins import lookup
 
 BatchId = int | str
 
@@ -84,7 +85,7 @@ class Batches:
         keys, cells = F.col("keys"), F.col("cells")
         catalog = self.catalog.withColumns({slot: index_of(keys, name) for slot, name in slots.items()})
         texts = {name: cell_at(cells, F.col(slot)) for slot, name in slots.items()}
-        return self.records.join(catalog, "batch_id").withColumns(texts).drop(*slots)
+        return lookup(self.records, catalog, "batch_id").withColumns(texts).drop(*slots)
 
 
 def missing_columns(required: Sequence[str]) -> Column:

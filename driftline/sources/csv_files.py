@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from driftline.errors import UnreadableBatchError
 from driftline.functions.cells import is_blank, quote_cell
 from driftline.functions.names import column
+from driftline.joins import lookup
 from driftline.sources.batches import Batches, BatchId
-from driftline.sources.files import Files
+from driftline.sources.files import Files, escape_glob
 from driftline.sources.scratch import fetch_metadata, metadata_frame
 
 # RFC 4180 quoting, with spaces kept. Spark's defaults escape with a backslash and trim on writing.
@@ -49,21 +50,22 @@ def read_csv(
     if schema is not None:
         return reader.csv(path, schema, enforceSchema=options.get("enforceSchema", False))
 
-    files = Files(spark, path)
-    paths = _list_batch(files, path)
+    try:
+        found = reader.csv(path, inferSchema=infer).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise UnreadableBatchError(f"no files at {path}") from error
+        raise
     as_text = {name.lower() for name in text_columns}
     found = T.StructType(
-        [
-            T.StructField(field.name, T.StringType() if field.name.lower() in as_text else field.dataType)
-            for field in reader.csv(path, inferSchema=infer).schema
-        ]
+        [T.StructField(field.name, T.StringType()) if field.name.lower() in as_text else field for field in found]
     )
-    # Spark compares each file's header while it reads, but not if it had to invent a column's name.
-    header = files.first_line(max(paths, key=paths.get)) or ""
-    invented_names = any(name not in header for name in found.names)
-    if invented_names:
-        _shared_header(_first_lines(spark, dict.fromkeys(paths, files)).values())
-    rows = reader.csv(path, found, enforceSchema=invented_names)
+    # Spark compares each file's header while it reads. It cannot once it has renamed an empty or
+    # repeated name, which it does by appending the position.
+    may_be_renamed = any(name.endswith(str(position)) for position, name in enumerate(found.names))
+    if may_be_renamed:
+        _shared_header(_first_lines(spark, _list_batch(spark, path)).values())
+    rows = reader.csv(path, found, enforceSchema=may_be_renamed)
 
     epoch, microsecond = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.expr("INTERVAL '0.000001' SECOND")
     instants = [field.name for field in found if isinstance(field.dataType, T.TimestampType)]
@@ -90,8 +92,7 @@ def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Bat
     listed, refused = {}, {}
     for batch_id, path in paths.items():
         try:
-            files = Files(spark, path)
-            listed[batch_id] = dict.fromkeys(_list_batch(files, path), files)
+            listed[batch_id] = _list_batch(spark, path)
         except (UnreadableBatchError, Py4JJavaError) as error:
             refused[batch_id] = _reason(error)
 
@@ -109,20 +110,23 @@ def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Bat
     key = "batch_id bigint" if all(isinstance(batch_id, int) for batch_id in paths) else "batch_id string"
     width = 1 + max(((row["header_line"] or "").count(",") for row in catalog), default=0)
     cells = _read_cells(spark, {member["path"] for member in members}, width)
-    records = cells.join(metadata_frame(spark, members, f"{key}, uri string"), "uri").drop("uri")
+    records = lookup(cells, metadata_frame(spark, members, f"{key}, uri string"), "uri").drop("uri")
     described = f"{key}, feed string, file_name string, arrived_at timestamp_ntz, header_line string"
     return Batches.from_records(metadata_frame(spark, catalog, described), records), refused
 
 
 def write_batches(
-    catalog: DataFrame, lines: DataFrame, folder: str, lines_per_file: int = 4_000_000
+    catalog: DataFrame, lines: DataFrame, folder: str, max_lines_per_file: int = 4_000_000
 ) -> dict[int, str]:
-    """Turn landed batches back into headed CSV files below a new folder, and return each one's glob."""
-    sizes = catalog.join(lines.groupBy("batch_id").count(), "batch_id", "left")
-    plan = [
-        {"batch_id": batch_id, "line_text": header_line, "n_files": (n_lines or 0) // lines_per_file + 1}
-        for batch_id, header_line, n_lines in fetch_metadata(sizes["batch_id", "header_line", "count"], "batches")
-    ]
+    """Turn landed batches back into headed CSV files below a new folder, and return each one's glob.
+
+    A batch that holds more than one core's share of the lines is written as several files.
+    """
+    counted = catalog.join(lines.groupBy("batch_id").count(), "batch_id", "left")
+    sizes = fetch_metadata(counted.select("batch_id", "header_line", F.zeroifnull("count").alias("n")), "batches")
+    share = sum(size.n for size in sizes) // catalog.sparkSession.sparkContext.defaultParallelism
+    per_file = min(share + 1, max_lines_per_file)
+    plan = [{"batch_id": batch_id, "line_text": header, "n_files": n // per_file + 1} for batch_id, header, n in sizes]
     planned = metadata_frame(catalog.sparkSession, plan, "batch_id bigint, line_text string, n_files bigint")
     text = F.col("line_text")
     headers = planned.select(
@@ -131,10 +135,8 @@ def write_batches(
         F.lit(None).alias("line_id"),
         F.when(~is_blank(text), text).otherwise("").alias("line_text"),
     )
-    records = (
-        lines.where(~is_blank(text))
-        .join(planned.drop("line_text"), "batch_id")
-        .select("batch_id", F.pmod(F.xxhash64("line_id"), "n_files").alias("file_no"), "line_id", "line_text")
+    records = lookup(lines.where(~is_blank(text)), planned.drop("line_text"), "batch_id").select(
+        "batch_id", F.pmod(F.xxhash64("line_id"), "n_files").alias("file_no"), "line_id", "line_text"
     )
     # Readers skip a line of nothing but white space, so such a header or record is written in quotes.
     visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), quote_cell(text)).otherwise(text)
@@ -146,14 +148,16 @@ def write_batches(
         .write.partitionBy("batch_id", "file_no")
         .text(folder)
     )
-    return {batch["batch_id"]: f"{_literal(folder)}/batch_id={batch['batch_id']}/*" for batch in plan}
+    return {batch["batch_id"]: f"{escape_glob(folder)}/batch_id={batch['batch_id']}/*" for batch in plan}
 
 
-def _list_batch(files: Files, path: str) -> dict[str, int]:
+def _list_batch(spark: SparkSession, path: str) -> dict[str, Files]:
+    """Each file of a batch with the file system that holds it."""
+    files = Files(spark, path)
     paths = files.data_files(path)
     if not paths:
         raise UnreadableBatchError(f"no files at {path}")
-    return paths
+    return dict.fromkeys(paths, files)
 
 
 def _first_lines(spark: SparkSession, paths: Mapping[str, Files]) -> dict[str, str | Exception | None]:
@@ -162,7 +166,7 @@ def _first_lines(spark: SparkSession, paths: Mapping[str, Files]) -> dict[str, s
         return {path: _try_first_line(files, path) for path, files in paths.items()}
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     firsts = (
-        spark.read.text([_literal(path) for path in paths])
+        spark.read.text([escape_glob(path) for path in paths])
         .select("_metadata.file_path", "value", place.alias("place"))
         .where(F.col("value").rlike(r"[^\x00-\x20]"))
         .groupBy("file_path")
@@ -196,14 +200,9 @@ def _read_cells(spark: SparkSession, paths: Collection[str], width: int) -> Data
     # With a column left unread, Spark pads short lines without its slow path for malformed ones.
     *names, unread = (f"c{no}" for no in range(width + 1))
     schema = ", ".join(f"{name} string" for name in (*names, unread))
-    rows = spark.read.options(**_DIALECT).csv([_literal(path) for path in sorted(paths)], schema)
+    rows = spark.read.options(**_DIALECT).csv([escape_glob(path) for path in sorted(paths)], schema)
     return rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*names).alias("cells"))
 
 
-def _literal(path: str) -> str:
-    """`path` with the characters escaped that Spark would take for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _reason(error: Exception) -> str:
     return error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

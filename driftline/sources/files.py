@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 from functools import cached_property
@@ -10,6 +11,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """`path` with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds `path`: local disk, HDFS or an object store."""
 
@@ -44,15 +50,16 @@ class Files:
         with closing(self._class("parquet.hadoop.ParquetFileReader").open(source)) as reader:
             return [group.getRowCount() for group in reader.getRowGroups().toArray()]
 
-    def data_files(self, pattern: str) -> dict[str, int]:
-        """Full path and size of each file that Spark would read for a file, a folder or a glob."""
-        found = {}
-        for match in self._fs.globStatus(self._path(pattern)) or ():
-            for status in self._fs.listStatus(match.getPath()):
-                path = status.getPath()
-                if status.isFile() and not path.getName().startswith(("_", ".")):
-                    found[path.toString()] = status.getLen()
-        return found
+    def data_files(self, pattern: str) -> list[str]:
+        """The files that Spark would read for a file, a folder or a glob."""
+        matches = self._fs.globStatus(self._path(pattern)) or ()
+        entries = (entry for match in matches for entry in self._fs.listStatus(match.getPath()))
+        paths = (entry.getPath().toString() for entry in entries if entry.isFile())
+        return [path for path in paths if not path.rsplit("/", 1)[1].startswith(("_", "."))]
+
+    def folder_names(self, path: str) -> list[str]:
+        """The names of the folders directly below `path`."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(path)) if entry.isDirectory()]
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, compressed or not, that holds more than white space."""

@@ -16,15 +16,14 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import TableError
-from driftline.sources.files import Files
-
-_SEGMENT = "segment"
+from driftline.sources.files import Files, escape_glob
 
 PartitionValue = str | int
 
@@ -33,34 +32,46 @@ PartitionValue = str | int
 class Segment:
     """Rows that are written but belong to the table only once they are published."""
 
-    name: str
+    folders: list[str]
     schema: T.StructType
     n_rows: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """The table at one moment. `segments` maps each folder to its withdrawn partitions."""
+    """The table at one moment."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    segments: dict[str, list[PartitionValue]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table at `path`, optionally partitioned by one text or integer column without nulls."""
+    """The table at `path`, optionally partitioned by a column of integers or of non-empty text."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._data = f"{self.path}/data"
         self._files = Files(spark, self.path)
+        self._last_seen = Version()
 
     def version(self) -> Version:
-        """The latest version; number 0 if nothing has been published."""
-        published = self._files.data_files(f"{self.path}/versions")
-        return Version(**json.loads(self._files.first_line(max(published)))) if published else Version()
+        """The latest version; number 0 if nothing has been published.
+
+        Versions are numbered without gaps, so a few probes find it however many there are.
+        """
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._last_seen.number:
+            self._last_seen = Version(**json.loads(self._files.first_line(self._version_file(number))))
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -74,11 +85,8 @@ class VersionedTable:
         version = self.version()
         if version.schema is None:
             raise TableError(f"no table has been published at {self.path}")
-        rows = self._scan(version.segments, T.StructType.fromJson(version.schema))
-        for name, withdrawn in version.segments.items():
-            if withdrawn:
-                rows = rows.where((F.col(_SEGMENT) != name) | ~F.col(self.partition_by).isin(withdrawn))
-        return rows.drop(_SEGMENT)
+        reader = self.spark.read.schema(T.StructType.fromJson(version.schema)).option("basePath", self._data)
+        return reader.parquet(*(escape_glob(f"{self._data}/{folder}") for folder in version.folders)).drop("segment")
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
         """Add `rows` and return their number. New columns read as null in earlier rows."""
@@ -99,16 +107,9 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write `rows` without showing them to readers."""
-        name, seen = f"s{uuid.uuid4().hex}", Observation()
-        writer = rows.observe(seen, F.count("*").alias("n")).write
-        if self.partition_by is not None:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(self._folder(name))
-        return Segment(name, rows.schema, seen.get["n"])
-
-    def read_staged(self, segment: Segment) -> DataFrame:
-        """A staged segment's rows, to check them before they are published."""
-        return self._scan([segment.name], segment.schema).drop(_SEGMENT)
+        name, seen = f"segment=s{uuid.uuid4().hex}", Observation()
+        rows.observe(seen, F.count("*").alias("n")).write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
+        return Segment(self._folders_of(name), rows.schema, seen.get["n"])
 
     def publish(
         self,
@@ -119,27 +120,34 @@ class VersionedTable:
         properties: Mapping[str, Any] | None = None,
     ) -> int:
         """Show a staged segment, withdraw what it replaces and update properties, in one step."""
-        before, withdraw = self.version(), set(withdraw)
-        kept = {} if replace_all else before.segments
-        schema = _widen(T.StructType.fromJson(before.schema), segment.schema) if kept else segment.schema
-        after = Version(
-            number=before.number + 1,
-            schema=schema.jsonValue(),
-            segments={name: sorted({*old, *withdraw}) for name, old in kept.items()} | {segment.name: []},
-            properties={**before.properties, **(properties or {})},
-        )
-        target = f"{self.path}/versions/{after.number:012d}.json"
-        if not self._files.publish_line(target, json.dumps(asdict(after))):
+        before, kept, schema = self.version(), [], segment.schema
+        if before.schema is not None and not replace_all:
+            withdrawn = {f"{self.partition_by}={value}" for value in withdraw}
+            kept = [folder for folder in before.folders if unquote(folder.partition("/")[2]) not in withdrawn]
+            schema = _widen(T.StructType.fromJson(before.schema), schema)
+        notes = {**before.properties, **(properties or {})}
+        after = Version(before.number + 1, schema.jsonValue(), kept + segment.folders, notes)
+        if not self._files.publish_line(self._version_file(after.number), json.dumps(asdict(after))):
             raise TableError(f"another writer published version {after.number} of {self.path}")
         return segment.n_rows
 
-    def _folder(self, segment: str) -> str:
-        return f"{self.path}/data/{_SEGMENT}={segment}"
-
-    def _scan(self, segments: Iterable[str], schema: T.StructType) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.path}/data")
-        with_segment = T.StructType([*schema, T.StructField(_SEGMENT, T.StringType())])
-        return reader.schema(with_segment).parquet(*map(self._folder, segments))
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of failed writes. They may be deleted while no job is running."""
+        used = set(self.version().folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        on_disk = set(self._files.folder_names(self._data)) - partly_used
+        for segment in partly_used:
+            on_disk.update(f"{segment}/{name}" for name in self._files.folder_names(f"{self._data}/{segment}"))
+        return sorted(f"{self._data}/{folder}" for folder in on_disk - used)
+
+    def _folders_of(self, segment: str) -> list[str]:
+        if self.partition_by is None:
+            return [segment]
+        names = self._files.folder_names(f"{self._data}/{segment}")
+        return [f"{segment}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
 
 def _widen(stored: T.StructType, added: T.StructType) -> T.StructType:

@@ -53,7 +53,9 @@ def distinct_deliveries(rows: DataFrame, ignoring: str | None = None) -> DataFra
     return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
 
 
-def start_trip_dedup(trips: DataFrame, collection: Collection, checkpoint: str, batch_id: str = "stream") -> StreamingQuery:
+def start_trip_dedup(
+    trips: DataFrame, collection: Collection, checkpoint: str, batch_id: str = "stream"
+) -> StreamingQuery:
     """Store each distinct trip once, enriched. A trip sent again with any value changed is stored too."""
 
     def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:

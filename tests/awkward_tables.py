@@ -75,7 +75,8 @@ NOT_TIMES = [
     "9999999999",
     "170000000",
 ]
-TEXTS = ["app", " App ", "", " ", "\t", "NULL", "null", "a,b", 'say "hi"', '"', "back\\", '\\"', "Zürich", "🚕", "～", "#1"]
+TEXTS = ["app", " App ", "", " ", "\t", "NULL", "null", "a,b", 'say "hi"', '"', "back\\", '\\"']
+TEXTS += ["Zürich", "🚕", "～", "#1"]
 
 NUMBER_POOLS = [INTS, INTS + BIGINTS, BIGINTS + DECIMALS, INTS + BIGINTS + DOUBLES, INTS + DOUBLES + NOT_NUMBERS]
 TIME_POOLS = [VALID_TIMES, VALID_TIMES, VALID_TIMES + DATES + TIMESTAMPS, VALID_TIMES + TIMESTAMPS + NOT_TIMES]
@@ -225,13 +226,15 @@ def _trips(rng: random.Random) -> tuple[list, list]:
     base = [_trip(rng) for _ in range(300)]
     changed = [_trip(rng) for _ in range(150)] + [sent_again(trip) for trip in rng.sample(base, 80)]
     for trip in changed:
+        pickup, passengers = trip[PICKUP], trip["passenger_count"]
         delivered = {
-            PICKUP: (trip[PICKUP] and trip[PICKUP].isoformat(" ", "seconds"), VALID_TIMES + NOT_TIMES + TIMESTAMPS + [""]),
+            PICKUP: (pickup and pickup.isoformat(" ", "seconds"), VALID_TIMES + NOT_TIMES + TIMESTAMPS + [""]),
             "ratecodeid": (trip["ratecodeid"], [2.7, 3e9, -0.0, 2.0**31, -(2.0**31), math.nan, math.inf]),
-            "passenger_count": (None if trip["passenger_count"] is None else str(trip["passenger_count"]), NUMBER_POOLS[4] + TEXTS),
+            "passenger_count": (None if passengers is None else str(passengers), NUMBER_POOLS[4] + TEXTS),
             "replaces_trip_id": (None, [trip["trip_id"], trip["trip_id"] + 1, 7, 9_999, rng.randrange(250)]),
         }
-        trip.update({name: rng.choice(odd) if rng.random() < 0.2 else usual for name, (usual, odd) in delivered.items()})
+        for name, (usual, odd) in delivered.items():
+            trip[name] = rng.choice(odd) if rng.random() < 0.2 else usual
     return [rows + [sent_again(trip) for trip in rng.sample(rows, 30)] for rows in (base, changed)]
 
 
@@ -240,13 +243,17 @@ def _json_value(rng: random.Random, name: str) -> str:
         return rng.choice([*map(json.dumps, VALID_TIMES * 3 + TIMESTAMPS + NOT_TIMES[:3]), "null", "1700000000"])
     if name.lower() in [known.lower() for known in [*NUMBER_NAMES, "tariff", "rate_code"]]:
         return rng.choice([*JSON_NUMBERS * 2, str(rng.randrange(30)), "true", "[2]"])
-    return rng.choice(JSON_OTHERS + [json.dumps(text, ensure_ascii=rng.random() < 0.5) for text in [*TEXTS, "12", "a\nb"]])
+    return rng.choice(JSON_OTHERS + [_json_string(rng, text) for text in [*TEXTS, "12", "a\nb"]])
+
+
+def _json_string(rng: random.Random, text: str) -> str:
+    return json.dumps(text, ensure_ascii=rng.random() < 0.5)
 
 
 def _documents(rng: random.Random) -> list:
     def body(fields: list[tuple[str, str]]) -> str:
         space = rng.choice(["", "", " ", "\t"])
-        members = (f"{json.dumps(name, ensure_ascii=rng.random() < 0.5)}{space}:{space}{value}" for name, value in fields)
+        members = (f"{_json_string(rng, name)}{space}:{space}{value}" for name, value in fields)
         return f"{space}{{{space}" + f"{space},{space}".join(members) + f"{space}}}{space}"
 
     bodies = [*NOT_DOCUMENTS, "{}", "{ }", '{"\\u0074rip_id":1}', '{"trip_id":1.0}', '{"trip_id":10e-1}']
@@ -256,6 +263,7 @@ def _documents(rng: random.Random) -> list:
         fields = [(name.upper() if rng.random() < 0.1 else name, _json_value(rng, name)) for name in names]
         bodies += [body(rng.sample(fields, len(fields))) for _ in range(rng.choice([1, 1, 1, 3]))]
     loads = ["", "007", "7", "é/=%", "Load", "load", "__HIVE_DEFAULT_PARTITION__"]
-    rows = [(rng.choice(loads), datetime(2023, 7, 1) + timedelta(seconds=rng.randrange(-40, 40)), text) for text in bodies]
+    stored_at = datetime(2023, 7, 1)
+    rows = [(rng.choice(loads), stored_at + timedelta(seconds=rng.randrange(-40, 40)), text) for text in bodies]
     rows.append(("only junk", datetime(2020, 1, 1), "["))
     return [(document_id, *row) for document_id, row in zip(rng.sample(range(-50, 5_000), len(rows)), rows)]

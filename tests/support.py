@@ -48,7 +48,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return metadata_frame(spark, [dict(zip(names, row)) for row in rows], schema).repartition(3)
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string"
+) -> list:
     """`function` applied by Spark to each of `values`, in their order."""
     rows = frame(spark, f"no int, value {data_type}", enumerate(values))
     return rows.select("no", function(F.col("value"))).toArrow().sort_by("no").column(1).to_pylist()

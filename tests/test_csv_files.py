@@ -19,7 +19,8 @@ def test_types_are_inferred_unless_text_is_asked_for(spark, tmp_path):
 
 
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
-    rows = [(text, datetime(1500, 1, 1, 0, 0, 0, 1)) for text in ["Zürich", "a,b", 'say "hi"', " padded ", "end\\", "#"]]
+    texts = ["Zürich", "a,b", 'say "hi"', " padded ", "end\\", "#"]
+    rows = [(text, datetime(1500, 1, 1, 0, 0, 0, 1)) for text in texts]
     write_csv(frame(spark, "`b.c` string, `tolls, bridge` timestamp_ntz", rows), str(tmp_path / "out"))
     read = read_csv(spark, str(tmp_path / "out"))
     assert (read.columns, rows_of(read)) == (["b.c", "tolls, bridge"], sorted(rows))
@@ -71,7 +72,7 @@ def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path,
 
 def test_a_long_batch_is_exported_as_several_headed_files(spark, awkward_dir, tmp_path):
     catalog, lines = (read_table(spark, awkward_dir, name) for name in ("csv_batches", "csv_lines"))
-    exported, refused = read_batches(spark, write_batches(catalog, lines, str(tmp_path / "csv"), lines_per_file=15))
+    exported, refused = read_batches(spark, write_batches(catalog, lines, str(tmp_path / "csv"), max_lines_per_file=15))
 
     def named_cells(batches):
         cells = batches.cells().join(batches.columns(), ["batch_id", "column_no"])

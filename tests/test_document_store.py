@@ -68,4 +68,5 @@ def test_every_trip_of_both_layouts_is_inserted_in_its_own_shape(spark, awkward_
     sent = "SELECT false, trip_id FROM trips_base UNION ALL SELECT true, trip_id FROM trips_changed"
     documents = inserted(tmp_path / "taxi" / "trips")
     assert sorted(("surcharge" in doc, doc["trip_id"]) for doc in documents) == rows_of(run_sql(awkward_dir, sent))
-    assert report == [(layout, n, sum(len(doc) == n + 1 for doc in documents)) for layout, n in (("base", 19), ("changed", 21))]
+    n_fields = [len(document.keys() - {"_id"}) for document in documents]
+    assert report == [("base", 19, n_fields.count(19)), ("changed", 21, n_fields.count(21))]

@@ -21,6 +21,7 @@ VALUES = st.recursive(
     max_leaves=6,
 )
 NUMBERS = st.from_regex(r"-?(0|1[05]{0,2}|10{40})(\.[05]{1,2}|\.0{40}1?)?([eE][+-]?(0|1|2|40))?", fullmatch=True)
+REPAIRS = [backfill_features, drop_copies, lambda rows: migrate_fields(rows, {"tip": "t", "a": "b"}, ["t", "b"])]
 
 
 def new_bodies(rows):
@@ -36,7 +37,7 @@ def test_only_exactly_one_json_object_is_a_document(spark):
 
 
 def test_a_number_is_typed_by_how_it_is_written(spark):
-    cases = {"1": "integer", "-0": "integer", "9" * 50: "integer", "1.0": "float", "1e2": "float", "9" * 30 + ".0": "float"}
+    cases = dict.fromkeys(["1", "-0", "9" * 50], "integer") | dict.fromkeys(["1.0", "1e2", "9" * 30 + ".0"], "float")
     typed = field_types(bodies_of(spark, (f'{{"{text}":{text}}}' for text in cases)))
     assert dict(rows_of(typed["field_name", "value_type"])) == cases
 
@@ -51,7 +52,7 @@ def test_copies_are_found_by_content(spark):
     others = ['{"a":"1"}', '{"a":1}', '{"A":1}', '{"a":1,"b":null}', '{"a":null}', '{"a":"null"}', '{"a":[1,2]}']
     others += ['{"a":[2,1]}', '{"a":"[1,2]"}', '{"a":"1e2"}', '{"a":"100"}']
     sizes = group_sizes(spark, [*copies, *others, '{"a":01e0}'])
-    assert sizes == {0: 2} | dict.fromkeys(range(2, 2 + len(others)), 1)
+    assert sizes == {0: 2} | dict.fromkeys(range(2, 2 + len(others)), 1) | {2 + len(others): None}
 
 
 @given(numbers=st.lists(NUMBERS, min_size=80, max_size=80))
@@ -85,12 +86,12 @@ def test_a_present_field_overwrites_and_a_missing_one_does_not(spark):
     assert tuple(merged) == (1, 2, 1, '{"C":null,"TRIP_ID":"1","a":1.0,"b":[1,2]}')
 
 
-@pytest.mark.parametrize("repair", [backfill_features, lambda rows: migrate_fields(rows, {"a": "b"}, ["b"])])
+@pytest.mark.parametrize("repair", REPAIRS)
 def test_bodies_that_are_no_documents_are_carried_over(spark, repair):
     assert new_bodies(repair(bodies_of(spark, NOT_DOCUMENTS))) == NOT_DOCUMENTS
 
 
-@pytest.mark.parametrize("repair", [backfill_features, drop_copies, lambda rows: migrate_fields(rows, {"tip": "t"}, ["t"])])
+@pytest.mark.parametrize("repair", REPAIRS)
 def test_a_second_repair_changes_nothing(spark, awkward_dir, repair):
     once = materialize(repair(read_table(spark, awkward_dir, "trip_documents")))
     assert new_bodies(materialize(repair(once))) == new_bodies(once)

@@ -22,7 +22,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = f"""WITH {CSV_TRIPS}
         SELECT feed, name, count(cell), count(DISTINCT cell) FROM cells JOIN csv_batches USING (batch_id)
         WHERE cell IS NOT NULL GROUP BY GROUPING SETS ((feed, name), (name))"""
-    pairs = zip(rows_of(audits.approx_column_cardinality(spark, data_dir)), rows_of(run_sql(data_dir, exact)), strict=True)
+    estimates = audits.approx_column_cardinality(spark, data_dir)
+    pairs = zip(rows_of(estimates), rows_of(run_sql(data_dir, exact)), strict=True)
     for (*found, estimate), (*expected, n_distinct) in pairs:
         assert found == expected
         assert abs(estimate - n_distinct) <= max(2, 0.05 * n_distinct)
@@ -49,7 +50,8 @@ def test_frequent_values_are_all_listed_and_rare_ones_are_not(spark, data_dir):
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
     exact = f"""WITH {TRIPS}
         SELECT "year", "month", list_sort(list(duration)) FROM trips WHERE duration IS NOT NULL GROUP BY ALL"""
-    pairs = zip(rows_of(reports.approx_duration_quantiles(spark, data_dir)), rows_of(run_sql(data_dir, exact)), strict=True)
+    months = reports.approx_duration_quantiles(spark, data_dir)
+    pairs = zip(rows_of(months), rows_of(run_sql(data_dir, exact)), strict=True)
     for (year, month, n, *estimates), (*expected_month, durations) in pairs:
         assert ([year, month], n) == (expected_month, len(durations))
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

@@ -69,7 +69,8 @@ def test_an_upsert_widens_the_table_and_rewrites_only_touched_months(spark, tmp_
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
     stored = [(1, january, "app"), (2, february, "rank"), (3, february, "phone")]
     changes = [(2, march, 0.5), (3, january, 9.0), (4, march, None)]
-    table = create_trip_table(frame(spark, "trip_id int, received_at timestamp_ntz, channel string", stored), str(tmp_path))
+    first_layout = frame(spark, "trip_id int, received_at timestamp_ntz, channel string", stored)
+    table = create_trip_table(first_layout, str(tmp_path))
     january_files = [file for file in table.read().inputFiles() if "=2024-01" in file]
 
     for _ in range(2):

@@ -82,7 +82,8 @@ def test_no_kind_of_failed_batch_stops_the_others(collection, tmp_path):
         "last": write_file(tmp_path / "last.csv", f"note,{HEADER.upper()}", f"x,{trip(3)}"),
     }
     report = load_csv_batches(paths, collection)
-    assert (report.n_stored, report.loaded, sorted(report.failed)) == (2, ["first", "last"], ["absent", "cut", "narrow"])
+    assert (report.n_stored, report.loaded) == (2, ["first", "last"])
+    assert sorted(report.failed) == ["absent", "cut", "narrow"]
     assert "RatecodeID" in report.failed["narrow"]
     assert stored_ids(collection) == [1, 3]
 

@@ -56,7 +56,8 @@ def test_predicted_durations_beat_the_mean_on_later_trips(spark, sample_dir, tmp
     usual = f"WITH {TRIPS} SELECT avg(duration) FROM base WHERE {PLAUSIBLE} AND received_at < '2024-07-01'"
     ((mean_duration,),) = rows_of(run_sql(sample_dir, usual))
     trips = models.duration_model(spark, sample_dir, str(tmp_path)).toPandas()
-    assert (trips.predicted_duration - trips.duration).abs().mean() < 0.35 * (mean_duration - trips.duration).abs().mean()
+    error = (trips.predicted_duration - trips.duration).abs().mean()
+    assert error < 0.35 * (mean_duration - trips.duration).abs().mean()
     assert (tmp_path / "duration_model" / "metadata").is_dir()
 
 
@@ -96,7 +97,8 @@ def test_columns_are_recognised_from_their_values(spark, sample_dir):
 
     columns = models.column_matcher(spark, sample_dir).where("n_values >= 100").collect()
     hits = [kind(column.label) == kind(column.predicted_column) for column in columns if column.label]
-    renamed = {c.column_name: c.predicted_column for c in columns if c.column_name in ("miles", "fare_total", "booked_via")}
+    unlisted = [column for column in columns if column.column_name in ("miles", "fare_total", "booked_via")]
+    renamed = {column.column_name: column.predicted_column for column in unlisted}
     assert len(hits) > 50 and np.mean(hits) > 0.95
     assert renamed == {"miles": "trip_distance", "fare_total": "fare_amount", "booked_via": "channel"}
 

@@ -1,12 +1,12 @@
 import math
 import random
+from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from driftline.operators.ordered import exact_quantiles, integer_blocks, magnitude_blocks, with_earlier_max
-from tests.support import evaluate, frame, rows_of
+from driftline.operators.ordered import even_blocks, exact_quantiles, integer_blocks, with_earlier_max
+from tests.support import frame, rows_of
 
 KEYS = st.sampled_from([None, "hot", "hot", "hot", "cold"])
 
@@ -14,9 +14,8 @@ KEYS = st.sampled_from([None, "hot", "hot", "hot", "cold"])
 @given(rows=st.lists(st.tuples(KEYS, st.none() | st.integers(-40, 40)), min_size=60, max_size=90))
 def test_quantiles_across_blocks_equal_those_of_a_sorted_list(spark, rows):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    found = exact_quantiles(
-        frame(spark, "key string, value bigint", rows), ["key"], "value", percents, lambda value: integer_blocks(value, 3)
-    )
+    values = frame(spark, "key string, value bigint", rows)
+    found = exact_quantiles(values, ["key"], "value", percents, lambda value: integer_blocks(value, 3))
     groups = {key: sorted(v for k, v in rows if k == key and v is not None) for key, _ in rows}
     assert {key: tuple(rest) for key, *rest in found.collect()} == {
         key: (len(values), *(values[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values()))
@@ -25,18 +24,20 @@ def test_quantiles_across_blocks_equal_those_of_a_sorted_list(spark, rows):
     }
 
 
-def test_a_running_maximum_is_carried_over_empty_blocks(spark):
+def test_a_running_maximum_is_carried_from_block_to_block(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([None, 1, 2]), place, rng.randrange(place + 1)) for place in rng.sample(range(2_000), 200)]
-    found = with_earlier_max(
-        frame(spark, "key int, place int, value int", rows), ["key"], ["place"], F.floor(F.col("place") / 20), "value", "max"
-    )
+    rows = [(rng.choice([5, 5, rng.randrange(99)]), place, rng.randrange(place + 1)) for place in range(900)]
+    found = with_earlier_max(frame(spark, "key int, place int, value int", rows), "key", ["place"], "value", "max")
     assert dict(rows_of(found["place", "max"])) == {
         place: max((v for k, p, v in rows if k == key and p < place), default=None) for key, place, _ in rows
     }
 
 
-@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=60, max_size=60))
-def test_blocks_of_doubles_follow_their_order(spark, values):
-    blocks = evaluate(spark, magnitude_blocks, sorted(values), "double")
+def test_blocks_follow_the_order_and_stay_even_where_values_crowd(spark):
+    rng = random.Random(2)
+    points = [(1, rng.random() * 1e-12) for _ in range(4_000)]
+    points += [(rng.randrange(3), rng.gauss(0, 1e9)) for _ in range(999)]
+    rows = frame(spark, "key int, value double", points)
+    blocks = [block for *_, block in sorted(rows.select("*", even_blocks(rows, ["key", "value"])).collect())]
     assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) < len(points) / 10

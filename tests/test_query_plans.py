@@ -48,7 +48,8 @@ def test_the_main_report_reads_three_columns_and_shuffles_only_totals(spark, sam
 
 def test_reading_a_few_fields_of_a_collection_does_not_read_whole_documents(spark, collection):
     collection.append_rows(frame(spark, "fare double, note string", [(1.0, "long")]), "a")
-    assert "ReadSchema: struct<doc:struct<0:double>>" in plan_of(collection.scan(as_stored="fare double").select("fare"))
+    fares = collection.scan(as_stored="fare double").select("fare")
+    assert "ReadSchema: struct<doc:struct<0:double>>" in plan_of(fares)
 
 
 @pytest.mark.parametrize("job", [documents.document_scan, documents.document_find, documents.document_fields])
@@ -63,7 +64,13 @@ def test_repairs_parse_a_body_once(spark, sample_dir, repair):
 
 @pytest.mark.parametrize(
     "job",
-    [schemas.csv_infer_schema, schemas.schema_changes, schemas.unified_schema, audits.column_profile, audits.cast_loss_report],
+    [
+        schemas.csv_infer_schema,
+        schemas.schema_changes,
+        schemas.unified_schema,
+        audits.column_profile,
+        audits.cast_loss_report,
+    ],
 )
 def test_lines_are_scanned_and_split_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
@@ -76,7 +83,7 @@ def test_rankings_are_cut_inside_each_task_first(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", [reports.duration_percentiles, trip_quality.arrival_lag, trip_quality.value_drift])
-def test_exact_quantiles_scan_each_table_once(spark, sample_dir, job):
+def test_block_totals_and_running_totals_share_one_scan_of_each_table(spark, sample_dir, job):
     result = job(spark, sample_dir)
     result.collect()
     final_plan = plan_of(result).split("== Initial Plan ==")[0]

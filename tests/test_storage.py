@@ -8,13 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from driftline.errors import DriftlineError, MetadataTooLargeError, TableError
+from driftline.joins import lookup
 from driftline.operators.documents import count_fields
 from driftline.plans.maintenance import rows_to_documents
 from driftline.sources.json_lines import from_json_documents, read_json_lines
 from driftline.sources.scratch import fetch_metadata, materialize, shared_folder
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
-from tests.support import assert_same, data_files, frame, rows_of
+from tests.support import assert_same, data_files, frame, plan_of, rows_of, setting
 
 
 @pytest.fixture
@@ -44,6 +45,28 @@ def test_staged_rows_and_failed_writes_stay_invisible(table):
     assert (table.read().count(), table.properties()) == (2, {})
 
 
+def test_replaced_and_unpublished_folders_are_listed_as_unused(spark, table):
+    table.stage(table.read())
+    table.replace_partitions(table.read().limit(0), ["a/b"])
+    unused = VersionedTable(spark, table.path).unused_folders()
+    remaining = [path for path in data_files(table.path) if not any(path.is_relative_to(folder) for folder in unused)]
+    assert [path.parent.name for path in remaining] == ["part=007"]
+    assert rows_of(table.read()) == [(1, "007")]
+
+
+def test_a_new_handle_finds_the_latest_of_many_versions(spark, table):
+    nothing = table.stage(table.read().limit(0))
+    for number in range(2, 12):
+        table.publish(nothing, properties={"note": number})
+        assert VersionedTable(spark, table.path).properties() == {"note": number}
+
+
+def test_a_table_is_broadcast_only_while_it_is_small(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**12), spark.range(100), "id"))
+        assert "SortMergeJoin" in plan_of(lookup(spark.range(10**12), spark.range(10**8), "id"))
+
+
 def test_columns_may_be_added_but_not_retyped(spark, table):
     table.append(frame(spark, "note string, part string", [("new", "c")]))
     assert rows_of(table.read()["value", "note"]) == [(None, "new"), (1, None), (2, None)]

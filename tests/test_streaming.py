@@ -79,7 +79,8 @@ def test_an_upsert_is_not_applied_twice_and_stale_versions_lose(spark, tmp_path,
     slices = [(1, NOON, 5.0)], [(1, later, None)], [(1, NOON, 9.0)]
     replay, trips = in_slices(spark, "trip_id bigint, received_at timestamp_ntz, fare double", *slices)
     table = trip_table(spark, str(tmp_path / "trips"))
-    start = partial(trip_tables.start_latest_versions, trips, ["received_at", "fare"], table, str(tmp_path / "checkpoint"))
+    precedence = ["received_at", "fare"]
+    start = partial(trip_tables.start_latest_versions, trips, precedence, table, str(tmp_path / "checkpoint"))
     play_with_a_crash(replay, start, table, monkeypatch)
     assert rows_of(table.read()["trip_id", "received_at", "fare", "n_versions"]) == [(1, later, None, 3)]
 

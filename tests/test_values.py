@@ -11,7 +11,9 @@ from driftline.functions.text_types import best_type, fitting_types
 from driftline.functions.values import convert, number, valid_time, whole_number, with_texts_converted
 from tests.support import evaluate, frame, rows_of, setting
 
-NUMBER_TEXTS = st.from_regex(r" ?[+-]?([019]{1,21}\.?[05]{0,22}|\.[019]{1,22})([eE][+-]?[0-3]?[0-9])? ?", fullmatch=True)
+NUMBER_TEXTS = st.from_regex(
+    r" ?[+-]?([019]{1,21}\.?[05]{0,22}|\.[019]{1,22})([eE][+-]?[0-3]?[0-9])? ?", fullmatch=True
+)
 
 
 def check(spark, function, cases, data_type="string"):
@@ -40,8 +42,9 @@ def test_what_spark_would_cast_is_not_always_a_number(spark):
 
 def test_only_the_exact_pattern_is_a_valid_time(spark):
     valid = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "0001-01-01 00:00:00": datetime(1, 1, 1)}
-    others = ["2024-02-30 01:02:03", "0000-01-01 00:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:00.0", "2024-01-01"]
-    check(spark, valid_time, valid | dict.fromkeys([*others, "2024-01-01 00:00:00\n", "2024-01-01 24:00:00"]))
+    others = ["2024-02-30 01:02:03", "0000-01-01 00:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:00.0"]
+    others += ["2024-01-01", "2024-01-01 00:00:00\n", "2024-01-01 24:00:00"]
+    check(spark, valid_time, valid | dict.fromkeys(others))
 
 
 def test_doubles_become_integers_only_if_whole_and_in_range(spark):
@@ -57,7 +60,8 @@ def test_values_of_another_kind_do_not_convert(spark):
 @pytest.mark.parametrize("n_pairs", [1, 30])
 def test_narrow_and_wide_frames_convert_alike(spark, n_pairs):
     targets = {f"c.{no}": T.DoubleType() if no % 2 else T.IntegerType() for no in range(2 * n_pairs)}
-    rows = frame(spark, ", ".join(f"`{name}` string" for name in targets), [("2.0", "x") * n_pairs, ("2.5",) * 2 * n_pairs])
+    schema = ", ".join(f"`{name}` string" for name in targets)
+    rows = frame(spark, schema, [("2.0", "x") * n_pairs, ("2.5", "2.5") * n_pairs])
     assert rows_of(with_texts_converted(rows, targets)) == [(None, 2.5) * n_pairs, (2, None) * n_pairs]
 
 
