@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _END_FIELD = "~end of body~"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -48,7 +48,7 @@ def value_type(value: Column) -> Column:
 def shorten_long_numbers(body: Column) -> Column:
     """`body` with long runs of digits outside strings shortened, for jobs that only need types."""
     shortened = F.regexp_replace(body, rf"({_STRING})|(\d\d)\d{{17,}}+", "$1$2")
-    return F.when(body.rlike(r"\d{19}"), shortened).otherwise(body)
+    return F.when(body.rlike(r":\s*+-?\d{19}"), shortened).otherwise(body)
 
 
 def split_members(body: Column, n_fields: Column) -> Column:

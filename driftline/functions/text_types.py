@@ -20,13 +20,14 @@ def _bits(*names: str) -> int:
     return sum(1 << INFERRED_TYPES.index(name) for name in names)
 
 
+ANY_TYPE = _bits(*INFERRED_TYPES)
 _INT = _bits("int", "bigint", "decimal", "double")
 _BIGINT = _bits("bigint", "decimal", "double")
 _DECIMAL = _bits("decimal", "double")
 
 
 def fitting_types(text: Column) -> Column:
-    """The bit set of the types that can hold `text`; null for null, which fits every type."""
+    """The bit set of the types that can hold `text`. Null, and nothing else, fits every type."""
     is_real_date = text.try_cast("date").isNotNull()
     is_timestamp = (F.octet_length(text) >= 19) & text.rlike(rf"^{DATE}[ T]{CLOCK}(?:\.\d++)?\z") & is_real_date
     fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
@@ -40,21 +41,17 @@ def fitting_types(text: Column) -> Column:
         .when(number(text).isNotNull() | (text == "NaN"), _bits("double"))
         .when(text.rlike(rf"^{DATE}\z") & is_real_date, _bits("date", "timestamp"))
         .when(text.rlike(r"^(?i:true|false)\z"), _bits("boolean"))
-        .when(text.isNotNull(), 0)
+        .when(text.isNull(), ANY_TYPE)
+        .otherwise(0)
     )
 
 
-def fits(types: Column, name: str) -> Column:
-    """Whether the bit set `types` holds the type called `name`."""
-    return types.bitwiseAND(_bits(name)) != 0
-
-
 def best_type(types: Column) -> Column:
     """The name of the first type in the bit set `types`; null where no value was seen."""
-    return F.coalesce(
-        *(F.when(fits(types, name), name) for name in INFERRED_TYPES),
-        F.when(types.isNotNull(), "string"),
-    )
+    first = F.when(types.isNull() | (types == ANY_TYPE), None)
+    for name in INFERRED_TYPES:
+        first = first.when(types.bitwiseAND(_bits(name)) != 0, name)
+    return first.otherwise("string")
 
 
 def typed_value(text: Column, type_name: Column) -> Column:

@@ -30,28 +30,32 @@ _TEXT_PATTERNS = (
     r"^ *\p{L}++ *\z",
 )
 _STEPS_PER_DOUBLING = 3
-_MAX_STEP = 200
+# Numbers of this many bits are serial numbers, whose growth from batch to batch means nothing.
+_SERIAL_BITS = 20
+# A column resembles another only if it is clearly more like that one than like itself.
+_CLEAR_MARGIN = 0.02
 
 
-def value_class(cell: Column, value: Column) -> Column:
+def value_class(cell: Column, value: Column, max_bits: int) -> Column:
     """The class of a cell whose number is `value`.
 
-    Numbers are classed by size and by being negative, whole or neither. Text gets classes below zero.
+    Numbers are classed by size, up to `max_bits`, and by being negative, whole or neither. Text gets
+    the classes below zero.
     """
-    size = F.least(F.floor(F.log2(F.abs(value) + 1) * _STEPS_PER_DOUBLING), F.lit(_MAX_STEP))
+    size = F.floor(F.least(F.log2(F.abs(value) + 1), F.lit(max_bits)) * _STEPS_PER_DOUBLING)
     kind = F.when(value < 0, 0).when(value == F.rint(value), 1).when(value.isNotNull(), 2)
     by_look = (F.when(cell.rlike(pattern), -no) for no, pattern in enumerate(_TEXT_PATTERNS, 2))
     return F.coalesce(size * 3 + kind, *by_look, F.lit(-1))
 
 
-def column_signatures(batches: Batches) -> DataFrame:
+def column_signatures(batches: Batches, max_bits: int = 64) -> DataFrame:
     """Per batch, filled column and value class: its count `n`, and its `share` of the `n_values`."""
     cell = F.col("cell")
     counts = (
         batches.cells()
         .where(cell.isNotNull())
         .withColumn("value", number(cell))
-        .groupBy("batch_id", "column_no", value_class(cell, F.col("value")).alias("value_class"))
+        .groupBy("batch_id", "column_no", value_class(cell, F.col("value"), max_bits).alias("value_class"))
         .agg(F.count("*").alias("n"))
     )
     return materialize(_with_shares(counts.join(batches.columns(), ["batch_id", "column_no"]), "batch_id", "key"))
@@ -69,7 +73,8 @@ def match_columns(signatures: DataFrame, labels: Sequence[str], is_training: Col
     pooled = training.groupBy("label", "value_class").agg(F.sum("share").alias("n"))
     profiles = _with_shares(pooled, "label")["label", "value_class", "share"].toDF("candidate", "value_class", "usual")
 
-    example, candidate = ["batch_id", "column_name", "n_values", "label"], F.col("candidate")
+    example = ["batch_id", "column_name", "n_values", "label"]
+    candidate = F.col("candidate")
     best = F.min(F.when(candidate.isNotNull(), F.struct(-F.col("likeness"), candidate)))["candidate"]
     return (
         labelled.where(~is_training)
@@ -112,6 +117,7 @@ def score_columns(signatures: DataFrame, n_previous: int = 8) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("value_class", "usual"))).alias("usual"))
     )
     is_same = F.col("candidate") == F.col("key")
+    closeness = F.col("likeness") + F.when(is_same, _CLEAR_MARGIN).otherwise(0.0)
     chance = F.col("n_classes") / 4 * (1 / F.col("n_values") + 1 / F.col("n_usual"))
     distance = F.sqrt(F.greatest(1 - F.col("likeness") - chance, F.lit(0.0)))
     return (
@@ -122,7 +128,7 @@ def score_columns(signatures: DataFrame, n_previous: int = 8) -> DataFrame:
         .groupBy("batch_id", "column_name")
         .agg(
             F.max(F.when(is_same, distance)).alias("score"),
-            F.max(F.struct(F.col("likeness"), is_same, "candidate"))["candidate"].alias("resembles"),
+            F.max(F.struct(closeness, "candidate"))["candidate"].alias("resembles"),
         )
         .where(F.col("score").isNotNull())
     )
@@ -130,7 +136,7 @@ def score_columns(signatures: DataFrame, n_previous: int = 8) -> DataFrame:
 
 def score_batches(batches: Batches, threshold: float = 0.15) -> DataFrame:
     """Every batch with its most unusual column. Without values or history it has no score."""
-    scores = score_columns(column_signatures(with_duration_column(batches)))
+    scores = score_columns(column_signatures(with_duration_column(batches), _SERIAL_BITS))
     worst = scores.groupBy("batch_id").agg(
         F.count("*").alias("n_compared"),
         F.count_if(F.col("score") > threshold).alias("n_unusual"),

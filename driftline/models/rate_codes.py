@@ -37,7 +37,9 @@ def suggest_rate_codes(history: DataFrame, trips: DataFrame, max_depth: int = 8)
 
 def _features() -> Column:
     """Refunds repeat the fare with a minus, so only its size counts."""
-    fare, distance, duration = F.abs("fare_amount"), F.col("trip_distance"), F.col("duration")
+    fare = F.abs("fare_amount")
+    distance = F.col("trip_distance")
+    duration = F.col("duration")
     per_mile = (F.try_divide(fare, distance + start) for start in (0, 1))
     values = [fare, fare % 5, *per_mile, F.try_divide(fare, duration), distance, duration, F.col("passenger_count")]
     return vector(numbers(values, missing=-1.0))

@@ -107,7 +107,9 @@ def repair_times(batches: Batches, names: Sequence[str]) -> DataFrame:
 def line_shapes(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Per batch: its blank, short, long and repeated lines. Lines are shuffled as SHA-256 digests."""
     widths = Batches.from_lines(catalog, lines).catalog.select("batch_id", F.size("header").alias("n_header_cells"))
-    text, count, excess = F.col("line_text"), F.col("count"), F.col("excess")
+    text = F.col("line_text")
+    count = F.col("count")
+    excess = F.col("excess")
     amounts = {
         "n_lines": count,
         "n_blank": F.when(excess.isNull(), count),

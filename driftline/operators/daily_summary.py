@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators.deliveries import ids, list_deliveries, plan_replacements, record_finished
 from driftline.operators.features import DROPOFF, PICKUP, parse_times, with_duration
+from driftline.operators.reports import trip_totals
 from driftline.sources.batches import Batches, BatchId
 from driftline.sources.versioned_table import VersionedTable
 
 
-def trip_totals() -> list[Column]:
-    """Aggregates over enriched trips: how many there are, how many have a duration, and its sum."""
-    return [
-        F.count("*").alias("n_trips"),
-        F.count("duration").alias("n_timed"),
-        F.sum("duration").alias("total_duration"),
-    ]
-
-
 class DailySummary:
     """The summary below `path`, beside what each batch contributed to it.
 

@@ -56,7 +56,8 @@ def with_fields(documents: DataFrame, schema: str) -> DataFrame:
 
     Numbers may be written as JSON numbers or as strings, so 2, 2.0 and "2" are the same integer.
     """
-    targets, texts = {wanted.name: wanted.dataType for wanted in T.StructType.fromDDL(schema)}, {}
+    targets = {wanted.name: wanted.dataType for wanted in T.StructType.fromDDL(schema)}
+    texts = {}
     for name, target in targets.items():
         value, own_type = field(name), _OWN_JSON_TYPE.get(target)
         texts[name] = F.when(value_type(value) == own_type, value.cast("string")) if own_type else value.cast("string")
@@ -80,7 +81,8 @@ def field_types(rows: DataFrame, source: str = "body") -> DataFrame:
 def count_fields(rows: DataFrame, group: str = "load_name", source: str = "body") -> DataFrame:
     """Documents per group, field and value type, and whether the field has several types anywhere."""
     counts = field_types(rows, source).groupBy(group, "field_name", "value_type").agg(F.count("*").alias("n_documents"))
-    real_type, same_field = F.nullif("value_type", F.lit("null")), Window.partitionBy("field_name")
+    real_type = F.nullif("value_type", F.lit("null"))
+    same_field = Window.partitionBy("field_name")
     same_type = F.min(real_type).over(same_field).eqNullSafe(F.max(real_type).over(same_field))
     return counts.withColumn("has_conflict", ~same_type)
 
@@ -131,7 +133,8 @@ def field_coverage(rows: DataFrame, shift_percent: int = 25) -> DataFrame:
 
     n, size, filled = F.col("n"), F.col("size"), F.col("n_filled")
     load_order = Window.partitionBy("field_name").orderBy("first_stored", "load_name")
-    size_before, filled_before = F.lag(size).over(load_order), F.lag(filled).over(load_order)
+    size_before = F.lag(size).over(load_order)
+    filled_before = F.lag(filled).over(load_order)
 
     def product(a: Column, b: Column) -> Column:
         return a.cast("decimal(16,0)") * b.cast("decimal(16,0)")

@@ -35,7 +35,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
-                F.coalesce("next_done", F.lit(True)).alias("done"),
+                (done | F.coalesce("next_done", F.lit(True))).alias("done"),
             )
         walked, n_pending = materialize_counting(pending, ~done)
         finished.append(walked.where(done))

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from driftline.errors import TableError
 from driftline.functions.times import month_label
+from driftline.functions.values import number
 from driftline.operators.documents import open_documents, with_fields
 from driftline.operators.features import PICKUP
 from driftline.operators.upsert import partitions_of
-from driftline.sources.scratch import fetch_metadata
+from driftline.sources.csv_files import read_csv, write_csv
+from driftline.sources.scratch import fetch_metadata, metadata_frame
 from driftline.sources.versioned_table import VersionedTable
 
 # The most columns that Spark's CSV reader accepts by default.
 MAX_FLAT_COLUMNS = 20_480
 
+_COLUMN = "column_name string, column_no int"
+
 
 def with_pickup(rows: DataFrame) -> DataFrame:
     """Add `pickup`, which is null unless the body is a document with a valid pickup time."""
@@ -42,13 +46,36 @@ def compact_by_month(source: VersionedTable, path: str) -> VersionedTable:
     month = F.coalesce(month_label(F.col("pickup")), F.lit("unknown"))
     by_month = with_pickup(rows).withColumn("pickup_month", month).drop("pickup")
     target = VersionedTable(source.spark, path, partition_by="pickup_month")
-    segment, n_before = target.stage(by_month.hint("rebalance", "pickup_month")), rows.count()
+    segment = target.stage(by_month.hint("rebalance", "pickup_month"))
+    n_before = rows.count()
     if segment.n_rows != n_before:
         raise TableError(f"compaction read {n_before} rows but wrote {segment.n_rows}")
     target.publish(segment, replace_all=True)
     return target
 
 
+def describe_months(compacted: VersionedTable) -> DataFrame:
+    """The rows, loads, text, ids and files in each month of a compacted table."""
+    per_file = (
+        compacted.read()
+        .groupBy("pickup_month", "load_name", F.col("_metadata.file_path").alias("file"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.zeroifnull(F.length("body"))).alias("body_chars"),
+            F.min("document_id").alias("min_document_id"),
+            F.max("document_id").alias("max_document_id"),
+        )
+    )
+    return per_file.groupBy("pickup_month").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("load_name").alias("n_loads"),
+        F.sum("body_chars").alias("body_chars"),
+        F.min("min_document_id").alias("min_document_id"),
+        F.max("max_document_id").alias("max_document_id"),
+        F.count_distinct("file").alias("n_files"),
+    )
+
+
 def store_by_date(rows: DataFrame, path: str) -> VersionedTable:
     """Append documents to a table with one folder per month of `dated_at`: pickup, or else storage."""
     dated = with_pickup(rows).withColumn("dated_at", F.coalesce("pickup", "stored_at")).drop("pickup")
@@ -64,7 +91,8 @@ def archive_before(collection: VersionedTable, archive: VersionedTable, cutoff:
     holds already are not added again, so a run that stopped in between can be repeated. Months
     without expired rows are not rewritten.
     """
-    limit, rows = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz"), collection.read()
+    limit = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")
+    rows = collection.read()
     is_expired, month = F.col("dated_at") < limit, F.col("dated_month")
     expired = rows.where((month <= month_label(limit)) & is_expired)
     months = partitions_of(expired, "dated_month")
@@ -91,3 +119,29 @@ def flatten(rows: DataFrame, source: str = "body") -> DataFrame:
     )
     columns = (f"cells[{index}]" for index in range(len(header)))
     return documents.select(cells.alias("cells")).selectExpr(*columns).toDF(*header)
+
+
+def export_csv(rows: DataFrame, path: str, source: str = "body") -> DataFrame:
+    """Write `flatten(rows)` to a new folder, and return what each column of the written files holds."""
+    spark = rows.sparkSession
+    flat = flatten(rows, source)
+    if not flat.columns:
+        return metadata_frame(spark, [], f"{_COLUMN}, n_records bigint, n_filled bigint, n_numbers bigint")
+    write_csv(flat, path)
+
+    # Cells are read by position, because Spark would replace an empty name in the header.
+    by_position = ", ".join(f"c{no} string" for no in range(len(flat.columns)))
+    header = read_csv(spark, path, by_position, header=False, multiLine=True).first()
+    names = [{"column_name": name or "", "column_no": no} for no, name in enumerate(header, 1)]
+    counts = (
+        read_csv(spark, path, by_position, multiLine=True, enforceSchema=True)
+        .select(F.posexplode(F.array("*")).alias("index", "cell"))
+        .groupBy((F.col("index") + 1).alias("column_no"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count("cell").alias("n_filled"),
+            F.count(number(F.col("cell"))).alias("n_numbers"),
+        )
+    )
+    columns = metadata_frame(spark, names, _COLUMN).join(counts, "column_no", "left")
+    return columns.select("column_name", *counts.columns).fillna(0)

@@ -7,20 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.text_types import best_type, fitting_types
+from driftline.functions.text_types import ANY_TYPE, best_type, fitting_types
 from driftline.sources.batches import Batches
 
 
 def types_by_position(batches: Batches) -> DataFrame:
     """Per `batch_id` and `column_no`: the bit set `types` that fits all cells, `n_values`, `n_cells`."""
-    return (
-        batches.cells()
-        .groupBy("batch_id", "column_no")
-        .agg(
-            F.bit_and(fitting_types(F.col("cell"))).alias("types"),
-            F.count("cell").alias("n_values"),
-            F.count("*").alias("n_cells"),
-        )
+    # As the argument of an aggregate, the classification would be evaluated twice for every cell.
+    counts = batches.cells().groupBy("batch_id", "column_no", fitting_types(F.col("cell")).alias("types")).count()
+    return counts.groupBy("batch_id", "column_no").agg(
+        F.bit_and("types").alias("types"),
+        F.sum(F.when(F.col("types") != ANY_TYPE, F.col("count")).otherwise(0)).alias("n_values"),
+        F.sum("count").alias("n_cells"),
     )
 
 

@@ -29,7 +29,8 @@ def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
     crowd together, no block is then much larger than the others.
     """
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks, ticket = min(_BLOCKS_PER_TASK * n_tasks, _MAX_BLOCKS), F.xxhash64(*order)
+    n_blocks = min(_BLOCKS_PER_TASK * n_tasks, _MAX_BLOCKS)
+    ticket = F.xxhash64(*order)
     drawn = (
         rows.select(*order, ticket.alias("_ticket"))
         .groupBy(F.pmod("_ticket", F.lit(n_blocks)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from driftline.functions.times import epoch_seconds, from_epoch_seconds
 from driftline.functions.values import finite
 from driftline.joins import lookup
-from driftline.operators.daily_summary import trip_totals
 from driftline.operators.features import DROPOFF, PICKUP
 from driftline.operators.ordered import exact_quantiles
 from driftline.operators.upsert import latest_rows
@@ -16,6 +15,15 @@ from driftline.operators.upsert import latest_rows
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
 
+def trip_totals() -> list[Column]:
+    """Aggregates over enriched trips: how many there are, how many have a duration, and its sum."""
+    return [
+        F.count("*").alias("n_trips"),
+        F.count("duration").alias("n_timed"),
+        F.sum("duration").alias("total_duration"),
+    ]
+
+
 def by_rate_and_calendar(trips: DataFrame) -> DataFrame:
     """Trips and their total time per rate name, year, month and weekday."""
     return trips.groupBy("rate_code_name", "year", "month", "weekday").agg(*trip_totals())
@@ -78,7 +86,8 @@ def demand_by_hour(trips: DataFrame) -> DataFrame:
 def rate_mix(trips: DataFrame) -> DataFrame:
     """Per month and rate: its trips, their share of the month, the month before and the year so far."""
     counts = trips.groupBy("year", "month", "rate_code_name").agg(F.count("year").alias("n_trips"))
-    n_trips, month_no = F.col("n_trips"), F.col("year") * 12 + F.col("month")
+    n_trips = F.col("n_trips")
+    month_no = F.col("year") * 12 + F.col("month")
     month_before = Window.partitionBy("rate_code_name").orderBy(month_no).rangeBetween(-1, -1)
     return counts.where(n_trips > 0).withColumns(
         {

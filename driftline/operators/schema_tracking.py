@@ -113,7 +113,8 @@ def score_renames(batches: Batches) -> DataFrame:
         chosen = frame.where(F.col("is_old") == (name == "old"))
         return chosen.select("change_id", *others, F.col("key").alias(f"{name}_name"), exact)
 
-    pair, text = ["change_id", "old_name", "new_name"], ["is_pattern", "text"]
+    pair = ["change_id", "old_name", "new_name"]
+    text = ["is_pattern", "text"]
     candidates = side(totals, "old", "total").join(side(totals, "new", "total"), "change_id")
     common = side(counts, "old", "count", *text).join(side(counts, "new", "count", *text), ["change_id", *text])
     # Shares are added over a common denominator, so that rounding cannot push an overlap past 1.
@@ -141,7 +142,9 @@ def _beside_previous(batches: Batches, columns: DataFrame, *details: str) -> Dat
 
     Each column is handed to the two comparisons that it takes part in, so `columns` is computed once.
     """
-    this, before, after = F.col("batch_id"), F.lag("batch_id"), F.lead("batch_id")
+    this = F.col("batch_id")
+    before = F.lag("batch_id")
+    after = F.lead("batch_id")
     roles = F.array(
         F.struct(this.alias("later"), before.over(_feed_order()).alias("earlier")),
         F.struct(after.over(_feed_order()).alias("later"), this.alias("earlier")),

@@ -25,7 +25,9 @@ from driftline.sources.scratch import materialize, metadata_frame
 
 def trip_rules() -> dict[str, Column]:
     """The causes of null or senseless derived columns, each as the condition under which a trip fails."""
-    pickup, duration, code = F.col(PICKUP), F.col("duration"), F.col(RATE_CODE)
+    pickup = F.col(PICKUP)
+    duration = F.col("duration")
+    code = F.col(RATE_CODE)
     return {
         "no_pickup": pickup.isNull(),
         "no_dropoff": F.col(DROPOFF).isNull(),
@@ -139,7 +141,9 @@ def reconcile_layouts(trips: DataFrame, fields: Mapping[str, Column]) -> DataFra
     Fields are doubles. One disagrees if some value, null and NaN included, occurs in only one layout.
     Grouping by value finds that without gathering a trip's values, however many rows it has.
     """
-    n_base, n_changed, differing = F.col("n_base"), F.col("n_changed"), F.col("differing")
+    n_base = F.col("n_base")
+    n_changed = F.col("n_changed")
+    differing = F.col("differing")
     values = F.array(*(value.cast("double") for value in fields.values()))
     is_one_sided = (n_base == 0) | (n_changed == 0)
     per_trip = (

@@ -70,21 +70,24 @@ def prefer_newer(stored: DataFrame, changes: DataFrame, key: str = "trip_id") ->
     """A merge in which a change wins unless it was received before the stored row.
 
     The result has the columns of both. A winning change sets all of its columns, nulls included, and
-    leaves the others as stored. `action` tells how each row came to be: inserted, updated or kept.
+    leaves the others as stored. `action` tells whether a merge last inserted or updated the row, and is
+    null if none has.
     """
-    stored_names, changed_names = ([n for n in side.columns if n not in (key, "action")] for side in (stored, changes))
+    stored_names = stored.drop(key).columns
+    changed_names = changes.drop(key).columns
     old, new = F.col("old"), F.col("new")
     wins = old.isNull() | (new["received_at"] >= old["received_at"])
 
     def merged(name: str) -> Column:
         kept = old[name] if name in stored_names else F.lit(None)
-        return (F.when(wins, new[name]).otherwise(kept) if name in changed_names else kept).alias(name)
+        return F.when(wins, new[name]).otherwise(kept) if name in changed_names else kept
 
-    action = F.when(old.isNull(), "inserted").when(wins, "updated").otherwise("kept")
+    columns = {name: merged(name) for name in stored_names + changed_names}
+    columns["action"] = F.when(old.isNull(), "inserted").when(wins, "updated").otherwise(merged("action"))
     return (
         stored.select(key, F.struct(*map(column, stored_names)).alias("old"))
         .join(changes.select(key, F.struct(*map(column, changed_names)).alias("new")), key, "full")
-        .select(key, action.alias("action"), *map(merged, dict.fromkeys(stored_names + changed_names)))
+        .select(key, *(value.alias(name) for name, value in columns.items()))
     )
 
 

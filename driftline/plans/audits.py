@@ -34,7 +34,8 @@ def timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each batch that a lenient read would silently skip, pad, cut or load twice."""
-    catalog, lines = read_table(spark, data_dir, "csv_batches"), read_table(spark, data_dir, "csv_lines")
+    catalog = read_table(spark, data_dir, "csv_batches")
+    lines = read_table(spark, data_dir, "csv_lines")
     return batch_audits.line_shapes(catalog, lines)
 
 

@@ -59,7 +59,8 @@ def schema_change_load(spark: SparkSession, data_dir: str, output: str | None =
 def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every delivered CSV file under its own header into one collection of enriched documents."""
     collection = _collection(spark, output)
-    catalog, lines = read_table(spark, data_dir, "csv_batches"), read_table(spark, data_dir, "csv_lines")
+    catalog = read_table(spark, data_dir, "csv_batches")
+    lines = read_table(spark, data_dir, "csv_lines")
     report = ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
     for batch_id, reason in report.failed.items():
         _log.warning("batch %s was not loaded: %s", batch_id, reason)
@@ -76,8 +77,10 @@ def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def ingest_status_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all batches and log each one's outcome, so that no failed or empty delivery passes unseen."""
-    folder, batches = output_folder(spark, output), landed_batches(spark, data_dir)
-    collection, log = _collection(spark, folder), VersionedTable(spark, f"{folder}/status_log")
+    folder = output_folder(spark, output)
+    batches = landed_batches(spark, data_dir)
+    collection = _collection(spark, folder)
+    log = VersionedTable(spark, f"{folder}/status_log")
     ingest.load_batches(batches, collection)
     log.replace(ingest.status_log(landed_batches(spark, data_dir, spread=False), collection))
     return log.read()
@@ -88,7 +91,8 @@ def document_append(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The collection has no key, so the repeated run doubles its batch.
     """
-    collection, layouts = _collection(spark, output), trip_layouts(spark, data_dir, spread=True)
+    collection = _collection(spark, output)
+    layouts = trip_layouts(spark, data_dir, spread=True)
     for name in ("base", "changed", "base"):
         collection.append_rows(layouts[name], name)
     return (
@@ -105,7 +109,8 @@ def document_append(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def batch_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each file's first delivery, and then let sound redeliveries replace it."""
-    collection, batches = _collection(spark, output), landed_batches(spark, data_dir)
+    collection = _collection(spark, output)
+    batches = landed_batches(spark, data_dir)
     delivery_no = F.row_number().over(Window.partitionBy("feed", "file_name").orderBy("arrived_at", "batch_id"))
     numbered = batches.catalog.withColumn("delivery_no", delivery_no)
     for wave in (F.col("delivery_no") == 1, F.col("delivery_no") > 1):

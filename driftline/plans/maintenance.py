@@ -7,16 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.values import number
 from driftline.operators import document_repair, housekeeping
 from driftline.operators.conform import current_names
 from driftline.operators.documents import open_documents, with_fields
 from driftline.operators.features import DERIVED_COLUMNS, DERIVED_TYPES, DROPOFF, RATE_CODE, with_duration
 from driftline.operators.upsert import create_trip_table, latest_rows, prefer_newer, upsert
 from driftline.plans.inputs import stored_bodies, trip_layouts
-from driftline.sources.csv_files import read_csv, write_csv
 from driftline.sources.json_lines import from_json_documents, read_json_lines, write_json_lines
-from driftline.sources.scratch import metadata_frame, output_folder
+from driftline.sources.scratch import output_folder
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 
@@ -66,7 +64,8 @@ def document_merge(spark: SparkSession, data_dir: str, output: str | None = None
 
 def trip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per trip of the first layout, and merge in the changed one, ignoring stale versions."""
-    layouts, shared = trip_layouts(spark, data_dir), ["received_at", "fare_amount", "duration"]
+    layouts = trip_layouts(spark, data_dir)
+    shared = ["received_at", "fare_amount", "duration"]
     base = latest_rows(with_duration(layouts["base"]), "trip_id", [*shared, "channel"])
     changed = latest_rows(with_duration(layouts["changed"]), "trip_id", [*shared, "surcharge"])
     table = create_trip_table(base, f"{output_folder(spark, output)}/trips")
@@ -78,21 +77,7 @@ def collection_compact(spark: SparkSession, data_dir: str, output: str | None =
     """Reorganise a collection that grew load by load into few large files per pickup month."""
     folder = output_folder(spark, output)
     by_load = housekeeping.store_by_load(stored_bodies(spark, data_dir), f"{folder}/by_load")
-    compacted = housekeeping.compact_by_month(by_load, f"{folder}/by_month").read()
-    per_file = compacted.groupBy("pickup_month", "load_name", F.col("_metadata.file_path").alias("file")).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.zeroifnull(F.length("body"))).alias("body_chars"),
-        F.min("document_id").alias("min_document_id"),
-        F.max("document_id").alias("max_document_id"),
-    )
-    return per_file.groupBy("pickup_month").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("load_name").alias("n_loads"),
-        F.sum("body_chars").alias("body_chars"),
-        F.min("min_document_id").alias("min_document_id"),
-        F.max("max_document_id").alias("max_document_id"),
-        F.count_distinct("file").alias("n_files"),
-    )
+    return housekeeping.describe_months(housekeeping.compact_by_month(by_load, f"{folder}/by_month"))
 
 
 def collection_retention(
@@ -112,30 +97,13 @@ def collection_retention(
 
 def collection_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export documents of all shapes as CSV under a single header, and describe each column read back."""
-    flat, path = housekeeping.flatten(stored_bodies(spark, data_dir)), f"{output_folder(spark, output)}/csv"
-    if not flat.columns:
-        return metadata_frame(
-            spark, [], "column_name string, column_no int, n_records bigint, n_filled bigint, n_numbers bigint"
-        )
-    write_csv(flat, path)
-    # Cells are read by position, because Spark would replace an empty name in the header.
-    by_position = ", ".join(f"c{no} string" for no in range(len(flat.columns)))
-    header = read_csv(spark, path, by_position, header=False, multiLine=True).first()
-    cell = F.col("cell")
-    counts = (
-        read_csv(spark, path, by_position, multiLine=True, enforceSchema=True)
-        .select(F.posexplode(F.array("*")).alias("index", "cell"))
-        .groupBy((F.col("index") + 1).alias("column_no"))
-        .agg(F.count("*").alias("n_records"), F.count(cell).alias("n_filled"), F.count(number(cell)).alias("n_numbers"))
-    )
-    names = [{"column_name": name or "", "column_no": no} for no, name in enumerate(header, 1)]
-    columns = metadata_frame(spark, names, "column_name string, column_no int")
-    return columns.join(counts, "column_no", "left").select("column_name", *counts.columns).fillna(0)
+    return housekeeping.export_csv(stored_bodies(spark, data_dir), f"{output_folder(spark, output)}/csv")
 
 
 def rows_to_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the changed layout as JSON Lines, one self-describing document per row, and decode it again."""
-    trips, path = read_table(spark, data_dir, "trips_changed"), f"{output_folder(spark, output)}/json_lines"
+    trips = read_table(spark, data_dir, "trips_changed")
+    path = f"{output_folder(spark, output)}/json_lines"
     write_json_lines(trips, path)
     decoded = from_json_documents(read_json_lines(spark, path), trips.schema)
     return open_documents(decoded, "document", keep_invalid=True).select(

@@ -23,7 +23,8 @@ def duration_model(
     spark: SparkSession, data_dir: str, output: str | None = None, train_before: str = "2024-07-01"
 ) -> DataFrame:
     """Learn and save a model of trip duration, and predict the plausible trips received since."""
-    path, is_training = f"{output_folder(spark, output)}/duration_model", _before("received_at", train_before)
+    path = f"{output_folder(spark, output)}/duration_model"
+    is_training = _before("received_at", train_before)
     trips = _timed_trips(spark, data_dir).where(is_plausible())
     train_duration_model(trips.where(is_training), path)
     predicted = predict_durations(trips.where(~is_training), path)
@@ -41,7 +42,8 @@ def rate_code_imputation(spark: SparkSession, data_dir: str, train_before: str =
 
 def trip_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 6) -> DataFrame:
     """Sort the plausible trips into kinds by duration, distance and fare."""
-    fare, measures = F.col("fare_amount"), ["duration", "trip_distance", "fare_amount"]
+    fare = F.col("fare_amount")
+    measures = ["duration", "trip_distance", "fare_amount"]
     trips = _timed_trips(spark, data_dir).where(is_plausible() & (fare > 0) & (fare <= MAX_FARE))
     return cluster_by_magnitude(trips.select("trip_id", *measures), measures, n_clusters)
 

@@ -25,7 +25,8 @@ def daily_summary_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, first_build_at: str = "2024-01-10"
 ) -> DataFrame:
     """Build the daily summary from what had arrived at `first_build_at`, then refresh it with the rest."""
-    summary, batches = DailySummary(spark, output_folder(spark, output)), landed_batches(spark, data_dir, spread=False)
+    summary = DailySummary(spark, output_folder(spark, output))
+    batches = landed_batches(spark, data_dir, spread=False)
     is_early = F.col("arrived_at") < F.lit(first_build_at).cast("timestamp_ntz")
     for arrived in (is_early, ~is_early):
         summary.refresh(replace(batches, catalog=batches.catalog.where(arrived)))

@@ -29,7 +29,8 @@ SCANNED_COLUMNS = (
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every batch's CSV files under their own header, so that each cell keeps its delivered text."""
-    catalog, lines = read_table(spark, data_dir, "csv_batches"), read_table(spark, data_dir, "csv_lines")
+    catalog = read_table(spark, data_dir, "csv_batches")
+    lines = read_table(spark, data_dir, "csv_lines")
     batches, refused = read_batches(spark, write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"))
     if refused:
         raise UnreadableBatchError(f"refused batches: {refused}")

@@ -23,13 +23,15 @@ from driftline.streaming.sinks import keep_current
 SLICES_PER_RUN = 2
 # Lines and bodies have to be parsed, so far fewer of them than of typed rows are worth a task.
 TEXTS_PER_TASK = 3_500
+ROWS_PER_STATE_PARTITION = 50_000_000
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load CSV lines continuously, taking new layouts as they come and storing each record exactly once."""
     folder = output_folder(spark, output)
     lines = Replay(read_table(spark, data_dir, "csv_lines"), F.col("line_id"), min_rows_per_task=TEXTS_PER_TASK)
-    collection, catalog = Collection(spark, f"{folder}/collection"), partial(read_table, spark, data_dir, "csv_batches")
+    collection = Collection(spark, f"{folder}/collection")
+    catalog = partial(read_table, spark, data_dir, "csv_batches")
     start = partial(ingest.start_line_ingest, lines.stream, catalog, collection, f"{folder}/checkpoint")
     play([lines], start, SLICES_PER_RUN)
     stored = collection.scan("trip_id bigint, surcharge double", as_stored=DERIVED_COLUMNS)
@@ -38,9 +40,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop re-sent trips before they reach the keyless collection, while letting corrections through."""
-    folder, trips = output_folder(spark, output), _replay(spark, data_dir, "trips_base")
+    folder = output_folder(spark, output)
+    trips = _replay(spark, data_dir, "trips_base")
     collection = Collection(spark, f"{folder}/collection")
-    play([trips], partial(ingest.start_trip_dedup, trips.stream, collection, f"{folder}/checkpoint"), SLICES_PER_RUN)
+    start = partial(ingest.start_trip_dedup, trips.stream, collection, f"{folder}/checkpoint")
+    play([trips], partial(start, state_partitions=_state_partitions(trips)), SLICES_PER_RUN)
     fields = (
         f"trip_id bigint, {PICKUP} timestamp_ntz, ratecodeid int, fare_amount double, tip_amount double, "
         "channel string, duration bigint"
@@ -69,7 +73,8 @@ def stream_bad_value_alerts(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of each trip's latest version current, even if versions arrive out of order."""
-    folder, trips = output_folder(spark, output), _replay(spark, data_dir, "trips_changed")
+    folder = output_folder(spark, output)
+    trips = _replay(spark, data_dir, "trips_changed")
     versions = cast_expected(with_duration(trips.stream), "passenger_count int")
     table = trip_table(spark, f"{folder}/trips")
     precedence = ["received_at", "fare_amount", "duration", "passenger_count"]
@@ -80,7 +85,8 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each cab's arriving trips into working shifts and add up the time spent with riders."""
-    folder, trips = output_folder(spark, output), _replay(spark, data_dir, "trips_base")
+    folder = output_folder(spark, output)
+    trips = _replay(spark, data_dir, "trips_base")
     table = trip_tables.shift_table(spark, f"{folder}/shifts")
     play([trips], partial(trip_tables.start_cab_shifts, trips.stream, table, f"{folder}/checkpoint"))
     return table.read().drop(trip_tables.SHIFT_PERIOD)
@@ -92,7 +98,7 @@ def stream_resend_match(spark: SparkSession, data_dir: str, output: str | None =
     base, changed = (_replay(spark, data_dir, name) for name in ("trips_base", "trips_changed"))
     table = VersionedTable(spark, f"{folder}/matches")
     start = partial(trip_tables.start_resend_match, base.stream, changed.stream, table, f"{folder}/checkpoint")
-    play([base, changed], start)
+    play([base, changed], partial(start, state_partitions=_state_partitions(base, changed)))
     return table.read()
 
 
@@ -100,6 +106,12 @@ def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
     return Replay(read_table(spark, data_dir, name), epoch_seconds(F.col("received_at")))
 
 
+def _state_partitions(*replays: Replay) -> int:
+    """One per core, or more if the rows to remember call for it."""
+    n_cores = replays[0].stream.sparkSession.sparkContext.defaultParallelism
+    return max(n_cores, sum(replay.n_rows for replay in replays) // ROWS_PER_STATE_PARTITION)
+
+
 def _monitor(replay: Replay, figures: DataFrame, output: str | None, slices_per_run: int | None = None) -> DataFrame:
     folder = output_folder(figures.sparkSession, output)
     table = VersionedTable(figures.sparkSession, f"{folder}/figures")

@@ -47,7 +47,8 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose duration is far from what is usual for their rate code and weekday."""
-    trips, group = enrich_trips(read_table(spark, data_dir, "trips_base")), ["ratecodeid", "weekday"]
+    trips = enrich_trips(read_table(spark, data_dir, "trips_base"))
+    group = ["ratecodeid", "weekday"]
     return trip_quality.far_outliers(trips.select("trip_id", *group, "duration"), group, "duration")
 
 

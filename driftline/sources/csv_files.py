@@ -67,7 +67,8 @@ def read_csv(
         _shared_header(_first_lines(spark, _list_batch(spark, path)).values())
     rows = reader.csv(path, found, enforceSchema=may_be_renamed)
 
-    epoch, microsecond = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.expr("INTERVAL '0.000001' SECOND")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
     instants = [field.name for field in found if isinstance(field.dataType, T.TimestampType)]
     return rows.withColumns({name: epoch + F.unix_micros(column(name)) * microsecond for name in instants})
 
@@ -110,7 +111,9 @@ def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Bat
     key = "batch_id bigint" if all(isinstance(batch_id, int) for batch_id in paths) else "batch_id string"
     width = 1 + max(((row["header_line"] or "").count(",") for row in catalog), default=0)
     cells = _read_cells(spark, {member["path"] for member in members}, width)
-    records = lookup(cells, metadata_frame(spark, members, f"{key}, uri string"), "uri").drop("uri")
+    owned = lookup(cells, metadata_frame(spark, members, f"{key}, uri string"), "uri", "left")
+    no_owner = F.raise_error(F.concat(F.lit("file of no batch: "), "uri"))
+    records = owned.select(F.coalesce("batch_id", no_owner).alias("batch_id"), "cells")
     described = f"{key}, feed string, file_name string, arrived_at timestamp_ntz, header_line string"
     return Batches.from_records(metadata_frame(spark, catalog, described), records), refused
 

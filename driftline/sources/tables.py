@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def _spread(table: DataFrame, path: str) -> DataFrame:
-    files, n_cores = Files(table.sparkSession, path), table.sparkSession.sparkContext.defaultParallelism
+    files = Files(table.sparkSession, path)
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = files.usage(path)
     if n_bytes < _MIN_BYTES_TO_SPREAD or 2 * n_files > n_cores:
         return table

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftline.functions.names import column
+from driftline.functions.times import epoch_seconds
 from driftline.operators.deliveries import list_deliveries, loadable
 from driftline.operators.features import enrich_trips
 from driftline.operators.ingest import field_names, trip_documents
@@ -18,6 +20,8 @@ from driftline.sources.collection import Collection
 from driftline.sources.json_lines import to_json_text
 from driftline.streaming.sinks import state_on_disk, write_once
 
+ARRIVAL = "_arrival"
+
 
 def start_line_ingest(
     lines: DataFrame, read_catalog: Callable[[], DataFrame], collection: Collection, checkpoint: str
@@ -38,28 +42,40 @@ def start_line_ingest(
     return write_once(lines, collection.table, checkpoint, store)
 
 
-def distinct_deliveries(rows: DataFrame, ignoring: str | None = None) -> DataFrame:
-    """Each row once, however far apart its copies arrive; the column `ignoring` is not compared.
+def distinct_deliveries(trips: DataFrame, compared: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
+    """Each combination of the `compared` columns once, with `received_at` as the instant `ARRIVAL`.
 
-    The state is one 32-byte digest per distinct row, spread evenly whatever the rows hold.
+    The state is one 32-byte digest per distinct row, spread evenly whatever the rows hold. It is kept
+    for good, unless the feed is known to be orderly within a `horizon`: then copies that lie further
+    apart may both pass, and rows that lag that far behind the latest `received_at` are dropped.
     """
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
-    compared = (
+    values = (
         (column(name) + 0.0 if data_type in ("float", "double") else column(name)).alias(name)
-        for name, data_type in rows.dtypes
-        if name != ignoring
+        for name, data_type in trips.select(*map(column, compared)).dtypes
     )
-    digest = F.unhex(F.sha2(to_json_text(F.struct(*compared)), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    digest = F.unhex(F.sha2(to_json_text(F.struct(*values)), 256))
+    keyed = trips.withColumns({"_digest": digest, ARRIVAL: F.timestamp_seconds(epoch_seconds(F.col("received_at")))})
+    if horizon is None:
+        return keyed.dropDuplicates(["_digest"]).drop("_digest")
+    bounded = keyed.withWatermark(ARRIVAL, f"{int(horizon.total_seconds())} seconds")
+    return bounded.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
 
 
 def start_trip_dedup(
-    trips: DataFrame, collection: Collection, checkpoint: str, batch_id: str = "stream"
+    trips: DataFrame,
+    collection: Collection,
+    checkpoint: str,
+    *,
+    batch_id: str = "stream",
+    horizon: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Store each distinct trip once, enriched. A trip sent again with any value changed is stored too."""
 
     def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
         collection.append_rows(arrived, batch_id, properties=progress)
 
-    with state_on_disk(trips.sparkSession):
-        return write_once(enrich_trips(distinct_deliveries(trips, "received_at")), collection.table, checkpoint, store)
+    distinct = distinct_deliveries(trips, trips.drop("received_at").columns, horizon).drop(ARRIVAL)
+    with state_on_disk(trips.sparkSession, state_partitions):
+        return write_once(enrich_trips(distinct), collection.table, checkpoint, store)

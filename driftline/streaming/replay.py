@@ -22,10 +22,11 @@ class Replay:
         self._files = Files(spark, self._folder)
 
         shares = [no / n_slices for no in range(1, n_slices + 1)]
-        n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+        self.n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
         if ends:
             slice_no = F.zeroifnull(sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0)))
-            rows_per_file = max(min_rows_per_task, n_rows // (n_slices * spark.sparkContext.defaultParallelism) + 1)
+            n_files = n_slices * spark.sparkContext.defaultParallelism
+            rows_per_file = max(min_rows_per_task, self.n_rows // n_files + 1)
             writer = rows.withColumn("_slice", slice_no).write.option("maxRecordsPerFile", rows_per_file)
             writer.partitionBy("_slice").parquet(f"{self._folder}/held")
         else:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from driftline.sources.versioned_table import VersionedTable
 
 Write = Callable[[DataFrame, Mapping[str, Any]], object]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -40,29 +41,43 @@ def write_once(stream: DataFrame, table: VersionedTable, checkpoint: str, write:
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
-def keep_current(aggregate: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+def keep_current(aggregate: DataFrame, table: VersionedTable, checkpoint: str, n_partitions: int = 2) -> StreamingQuery:
     """Publish a streaming aggregate as the whole of `table` after each micro-batch.
 
     This suits aggregates whose number of groups does not grow with the traffic, such as one per hour.
+    All tasks still add up their own rows, but `n_partitions` are enough to hold the totals.
     """
 
     def publish(rows: DataFrame, _: int) -> None:
         table.replace(rows)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with _settings(aggregate.sparkSession, {_PARTITIONS: str(n_partitions)}):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+def state_on_disk(spark: SparkSession, n_partitions: int | None = None) -> AbstractContextManager[None]:
+    """Make queries started inside keep their state in RocksDB, unless the session has its own choice.
+
+    A query splits its state into `n_partitions`, by default as many as any shuffle, for good.
+    """
+    settings = {} if spark.conf.get(f"{_STATE}.providerClass", None) else dict(_DISK_STATE)
+    if n_partitions is not None:
+        settings[_PARTITIONS] = str(n_partitions)
+    return _settings(spark, settings)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make queries started inside keep their state in RocksDB, unless the session has its own choice."""
-    added = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
-    if f"{_STATE}.providerClass" not in added:
-        added = {}
-    for key, value in added.items():
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query copies them when it starts and then keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

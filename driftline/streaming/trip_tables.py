@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftline.functions.times import HOUR, cut_time, epoch_seconds, month_label, period_no
+from driftline.functions.times import DAY, HOUR, cut_time, epoch_seconds, month_label, period_no
 from driftline.operators.features import PICKUP, parse_times, with_duration
 from driftline.operators.upsert import latest_rows, partitions_of, upsert
 from driftline.sources.scratch import materialize
 from driftline.sources.versioned_table import VersionedTable
-from driftline.streaming.ingest import distinct_deliveries
+from driftline.streaming.ingest import ARRIVAL, distinct_deliveries
 from driftline.streaming.sinks import state_on_disk, write_once
 
 SHIFT_PERIOD = "period"
 
 _BETWEEN_MONTHS = "between_months"
+_DELIVERY = ("trip_id", "received_at", "fare_amount")
 
 
 def start_latest_versions(
@@ -58,11 +59,13 @@ def start_cab_shifts(
     """
     pause = F.lit(timedelta(seconds=break_seconds))
     first, last = F.col("first_pickup"), F.col("last_pickup")
-    opens_in, closes_in = month_label(first - pause), month_label(last + pause)
+    opens_in = month_label(first - pause)
+    closes_in = month_label(last + pause)
     period = F.when(opens_in == closes_in, opens_in).otherwise(_BETWEEN_MONTHS)
 
     def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
-        spans, touched = _add_up(arrived, period_no(epoch_seconds(first), break_seconds)), []
+        spans = _add_up(arrived, period_no(epoch_seconds(first), break_seconds))
+        touched = []
         if table.exists():
             spans = materialize(spans)
             months = spans.select(F.explode(F.array(month_label(first), month_label(last))).alias(SHIFT_PERIOD))
@@ -82,33 +85,53 @@ def start_cab_shifts(
     return write_once(single_trips, table, checkpoint, store)
 
 
-def resent_trips(base: DataFrame, changed: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
+def resent_trips(
+    base: DataFrame, changed: DataFrame, within: timedelta = timedelta(days=7), horizon: timedelta | None = None
+) -> DataFrame:
     """Each distinct delivery of a trip in `base`, with those in `changed` that follow it `within` a time.
 
-    Works on two streams or two tables. Time is part of the join key, so a trip id that is sent very
-    often is spread over tasks and meets only the deliveries of two neighbouring periods.
+    Time is part of the join key, so a trip id that is sent very often is spread over tasks and meets
+    only the deliveries of two neighbouring periods. A `horizon`, as in `distinct_deliveries`, lets
+    streams forget the deliveries that can no longer find a partner.
     """
+    period_length = int(within.total_seconds()) + 1
 
     def deliveries(trips: DataFrame, side: str) -> DataFrame:
-        distinct = distinct_deliveries(trips.select("trip_id", "received_at", "fare_amount"))
-        period = period_no(epoch_seconds(F.col("received_at")), int(within.total_seconds()) + 1)
-        return distinct.select("*", period).toDF("trip_id", f"{side}_received", f"{side}_fare", "period")
+        return distinct_deliveries(trips.select(*_DELIVERY), _DELIVERY, horizon).select(
+            "trip_id",
+            F.col("received_at").alias(f"{side}_received"),
+            F.col("fare_amount").alias(f"{side}_fare"),
+            F.col(ARRIVAL).alias(f"{side}_arrival"),
+            period_no(epoch_seconds(F.col("received_at")), period_length).alias("period"),
+        )
 
     resent = deliveries(changed, "changed").withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
     delay = F.col("changed_received") - F.col("base_received")
+    # A looser condition in the form from which Spark learns when state has expired. Spark adds whole
+    # days by the session's clock, so the spare day keeps a change of daylight saving from cutting it short.
+    reach = f"INTERVAL {period_length + DAY} SECONDS"
+    in_reach = F.expr(f"changed_arrival BETWEEN base_arrival AND base_arrival + {reach}")
     return (
         deliveries(base, "base")
         .join(resent, ["trip_id", "period"])
-        .where(delay.between(timedelta(0), within))
-        .drop("period")
+        .where(delay.between(timedelta(0), within) & in_reach)
+        .drop("period", "base_arrival", "changed_arrival")
         .withColumn("fare_differs", ~F.col("base_fare").eqNullSafe(F.col("changed_fare")))
     )
 
 
-def start_resend_match(base: DataFrame, changed: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+def start_resend_match(
+    base: DataFrame,
+    changed: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    *,
+    horizon: timedelta | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append each of `resent_trips` to `table` once, as soon as both of its deliveries have arrived."""
-    with state_on_disk(base.sparkSession):
-        return write_once(resent_trips(base, changed), table, checkpoint, table.append)
+    with state_on_disk(base.sparkSession, state_partitions):
+        return write_once(resent_trips(base, changed, horizon=horizon), table, checkpoint, table.append)
 
 
 def _add_up(spans: DataFrame, group: Column) -> DataFrame:

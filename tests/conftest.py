@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from driftline import Collection, build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 
+pytest.register_assert_rewrite("tests.support")
+
 # Every example is a Spark job over many generated values, so a few examples go a long way.
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -19,9 +21,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone has daylight saving, which no result may depend on."""
+    """A session that retries a failed task, in a zone with daylight saving that no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,7 +8,8 @@ LINES = ("tpep_pickup_datetime,tpep_dropoff_datetime,RatecodeID", "2024-03-10 01
 
 
 def test_a_failed_file_sets_the_exit_code_but_does_not_stop_the_next(spark, tmp_path, capsys):
-    bad, good = write_file(tmp_path / "bad.csv", "a", "1"), write_file(tmp_path / "good.csv", *LINES)
+    bad = write_file(tmp_path / "bad.csv", "a", "1")
+    good = write_file(tmp_path / "good.csv", *LINES)
     target = str(tmp_path / "collection")
 
     assert main(["load", bad, good, "--collection", target, "--zone", "America/New_York"], spark) == 1

@@ -5,6 +5,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from driftline.plans.loads import document_store_export
@@ -47,6 +48,16 @@ def test_documents_keep_real_types_and_nulls(spark, tmp_path):
     ]
 
 
+def test_a_task_that_dies_after_inserting_doubles_nothing(spark, tmp_path):
+    class DyingClient(FolderClient):
+        def close(self):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    assert export_documents(spark.range(100).repartition(4), str(tmp_path), "db", "trips", DyingClient) == 100
+    assert sorted(document["id"] for document in inserted(tmp_path / "db" / "trips")) == list(range(100))
+
+
 def test_documents_that_an_earlier_attempt_inserted_are_no_error(spark):
     connect = refusing({"writeErrors": [{"code": 11000}]})
     assert export_documents(spark.range(5), "unused", "db", "trips", connect) == 5

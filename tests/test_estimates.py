@@ -63,7 +63,8 @@ def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
 @on_real_and_odd_rows
 def test_sampled_types_are_the_exact_types_of_a_tenth_of_the_records(spark, data_dir):
     batches = landed_batches(spark, data_dir)
-    drawn, n = [row.line_id for row in sample_records(batches, 0.1).records.collect()], batches.records.count()
+    drawn = [row.line_id for row in sample_records(batches, 0.1).records.collect()]
+    n = batches.records.count()
     exact = f"""WITH {CSV_TRIPS}, drawn AS (FROM cells WHERE line_id IN (SELECT unnest({drawn})))
         SELECT batch_id, column_no, column_name, coalesce({inferred_type("cell")}, 'string') AS data_type
         FROM cols LEFT JOIN drawn USING (batch_id, column_no, column_name) GROUP BY batch_id, column_no, column_name"""

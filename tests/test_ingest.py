@@ -158,7 +158,8 @@ def test_repeating_a_quarantine_load_keeps_every_record_in_one_place(spark, coll
 
 def test_a_summary_is_refreshed_without_the_lines_of_settled_batches(spark, tmp_path):
     files = {1: ("a", HEADER, trip(1, day=1)), 2: ("b", HEADER, trip(2, day=2)), 3: ("a", HEADER, trip(3, day=2))}
-    batches, summary = batches_of(spark, files), DailySummary(spark, str(tmp_path))
+    batches = batches_of(spark, files)
+    summary = DailySummary(spark, str(tmp_path))
     summary.refresh(batches.only([1, 2]))
     assert summary.read().count() == 2
 

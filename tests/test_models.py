@@ -38,7 +38,8 @@ def sample_trips(sample_dir):
 
 
 def spread_within_clusters(rows):
-    points, clusters = np.log([row[:-1] for row in rows]), np.array([row[-1] for row in rows])
+    points = np.log([row[:-1] for row in rows])
+    clusters = np.array([row[-1] for row in rows])
     within = sum(points[clusters == no].var(axis=0).sum() * (clusters == no).sum() for no in set(clusters))
     return within / (points.var(axis=0).sum() * len(points))
 

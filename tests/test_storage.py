@@ -105,7 +105,8 @@ def test_shapes_and_types_lie_side_by_side_in_a_collection(spark, collection):
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_decoding_exported_documents_gives_back_the_rows(spark, data_dir, tmp_path):
-    trips, exported = read_table(spark, data_dir, "trips_changed"), rows_to_documents(spark, data_dir, str(tmp_path))
+    trips = read_table(spark, data_dir, "trips_changed")
+    exported = rows_to_documents(spark, data_dir, str(tmp_path))
     decoded = from_json_documents(read_json_lines(spark, str(tmp_path / "json_lines")), trips.schema)
     assert_same(decoded.drop("document"), trips.toArrow())
     for row in exported.collect():

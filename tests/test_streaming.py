@@ -98,20 +98,40 @@ def test_a_late_trip_joins_two_shifts_even_across_months(spark, tmp_path):
 
 
 def test_shifts_do_not_depend_on_the_order_of_arrival(spark, sample_dir, tmp_path):
-    trips, table = shuffled(spark, sample_dir, "trips_base"), trip_tables.shift_table(spark, str(tmp_path / "shifts"))
+    trips = shuffled(spark, sample_dir, "trips_base")
+    table = trip_tables.shift_table(spark, str(tmp_path / "shifts"))
     play([trips], partial(trip_tables.start_cab_shifts, trips.stream, table, str(tmp_path / "checkpoint")), 1)
     assert_same(table.read().drop("period"), run_sql(sample_dir, streams_sql.STREAM_CAB_SHIFTS_SQL))
 
 
 def test_matches_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_path):
     base, changed = (shuffled(spark, awkward_dir, name) for name in ("trips_base", "trips_changed"))
-    table, checkpoint = VersionedTable(spark, str(tmp_path / "matches")), str(tmp_path / "checkpoint")
+    table = VersionedTable(spark, str(tmp_path / "matches"))
+    checkpoint = str(tmp_path / "checkpoint")
     play([base, changed], partial(trip_tables.start_resend_match, base.stream, changed.stream, table, checkpoint), 1)
     assert_same(table.read(), run_sql(awkward_dir, streams_sql.STREAM_RESEND_MATCH_SQL))
 
 
+@pytest.mark.parametrize("horizon, is_forgetful", [(None, False), (timedelta(days=10), True)])
+def test_a_horizon_bounds_the_state_of_an_orderly_feed_and_loses_no_match(spark, tmp_path, horizon, is_forgetful):
+    def feed(delay):
+        days = ([first + no for no in range(20)] for first in (0, 100, 200))
+        slices = ([(day, NOON + timedelta(days=day + delay), 1.0) for day in some] for some in days)
+        return in_slices(spark, "trip_id bigint, received_at timestamp_ntz, fare_amount double", *slices)
+
+    replays, streams = zip(feed(0), feed(7))
+    table = VersionedTable(spark, str(tmp_path / "matches"))
+    checkpoint = str(tmp_path / "checkpoint")
+    query = trip_tables.start_resend_match(*streams, table, checkpoint, horizon=horizon, state_partitions=1)
+    play(replays, lambda: query)
+
+    assert table.read().count() == 60
+    assert [state.numRowsTotal < 60 for state in query.lastProgress.stateOperators] == [is_forgetful] * 3
+
+
 def test_the_registry_is_published_after_every_micro_batch(spark, awkward_dir, tmp_path):
-    bodies, table = shuffled(spark, awkward_dir, "trip_documents"), VersionedTable(spark, str(tmp_path / "registry"))
+    bodies = shuffled(spark, awkward_dir, "trip_documents")
+    table = VersionedTable(spark, str(tmp_path / "registry"))
     play([bodies], partial(keep_current, monitors.field_registry(bodies.stream), table, str(tmp_path / "checkpoint")))
     assert table.version().number == 3
     assert_same(table.read(), run_sql(awkward_dir, streams_sql.STREAM_FIELD_REGISTRY_SQL))
