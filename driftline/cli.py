@@ -7,6 +7,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,6 +22,7 @@ from driftline.session import build_session
 from driftline.sources.collection import Collection
 from driftline.sources.csv_files import read_csv
 from driftline.sources.document_store import export_documents
+from driftline.sources.landing import land_csv_files
 
 _FAILURES = (DriftlineError, PySparkException, Py4JJavaError)
 
@@ -66,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     fields.add_argument("--rows", type=int, default=200, help="how many rows to print")
     fields.set_defaults(command=_fields)
 
+    land = commands.add_parser("land", help="add CSV files to the landing tables, unparsed, one batch each")
+    land.add_argument("path", help="a file, folder or glob")
+    land.add_argument("data_dir")
+    land.add_argument("--feed", required=True, help="who sent the files")
+    land.set_defaults(command=_land)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job over a folder of landing tables")
@@ -110,6 +118,13 @@ def _fields(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> int:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    batch_ids = land_csv_files(spark, args.path, args.feed, now, args.data_dir)
+    print(f"landed batches {batch_ids[0]} to {batch_ids[-1]}")
+    return 0
+
+
 def _list_jobs() -> int:
     for name, job in all_jobs().items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")

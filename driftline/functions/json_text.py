@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftline.functions.values import using
+
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _END_FIELD = "~end of body~"
@@ -28,7 +30,7 @@ def parse_fields(body: Column) -> Column:
         ends_there = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_FIELD)
         return F.when(ends_there, F.get(values, 0))
 
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return using(parsed, only_value)
 
 
 def value_type(value: Column) -> Column:

@@ -15,6 +15,7 @@ from driftline.functions.values import CLOCK, DATE
 HOUR = 3_600
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
 
@@ -29,7 +30,7 @@ def epoch_seconds(time: Column) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The clock reading that lies `seconds` after 1970-01-01 00:00:00."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+    return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
 def period_no(seconds: Column, length: int) -> Column:
@@ -51,6 +52,16 @@ def to_utc(time: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
 
 
+def utc_reading(instant: Column) -> Column:
+    """An instant (`timestamp`) as a reading of UTC."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def parse_time(text: Column, pattern: str) -> Column:
+    """The clock reading of text in a Spark datetime `pattern` without a zone; null if it does not fit."""
+    return utc_reading(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
+
+
 def duration_seconds(start: Column, end: Column, zone: str | None = None) -> Column:
     """`end` minus `start`, each first cut to whole seconds; signed, and null if either is.
 

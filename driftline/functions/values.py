@@ -9,7 +9,7 @@ exception per row.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,6 +119,11 @@ def is_lost(value: Column, converted: Column) -> Column:
     return value.isNotNull() & converted.isNull()
 
 
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """`function(value)`, with `value` computed once however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def _family(data_type: T.DataType) -> str:
     if isinstance(data_type, T.NumericType):
         return "number"

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from driftline.errors import MissingColumnsError
 from driftline.functions.names import column
+from driftline.functions.times import parse_time
 from driftline.functions.values import convert, is_lost
 from driftline.sources.scratch import fetch_metadata
 
@@ -69,10 +70,16 @@ def find_columns(rows: DataFrame, names: Iterable[str]) -> list[T.StructField]:
     return [present[name.lower()] for name in names]
 
 
-def converted(source: T.StructField, target: T.DataType, strict: bool = False) -> Column:
-    """The column `source` as `target`. A value that does not fit is null, or an error if `strict`."""
+def converted(source: T.StructField, target: T.DataType, strict: bool = False, pattern: str | None = None) -> Column:
+    """The column `source` as `target`. A value that does not fit is null, or an error if `strict`.
+
+    With a `pattern`, text is read as a time in that form instead of the standard one.
+    """
     value = column(source.name)
-    result = convert(value, source.dataType, target)
+    if pattern is not None and isinstance(source.dataType, T.StringType):
+        result = parse_time(value, pattern).cast(target)
+    else:
+        result = convert(value, source.dataType, target)
     if not strict or source.dataType == target:
         return result
     message = F.concat(F.lit(f"{source.name} is not a valid {target.simpleString()}: "), value.cast("string"))
@@ -94,13 +101,20 @@ def select_expected(
     return rows.select(*selected, *extra)
 
 
-def cast_expected(rows: DataFrame, schema: Schema, strict: bool = False) -> DataFrame:
-    """Convert the columns named in `schema` to their expected types, leaving all others alone."""
-    present = _by_key(rows)
-    pairs = ((present.get(expected.name.lower()), expected.dataType) for expected in _struct(schema))
-    return rows.withColumns(
-        {found.name: converted(found, target, strict) for found, target in pairs if found and found.dataType != target}
-    )
+def cast_expected(
+    rows: DataFrame, schema: Schema, strict: bool = False, formats: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Convert the columns named in `schema` to their expected types, leaving all others alone.
+
+    `formats` gives the datetime pattern of those expected columns whose text has another than usual.
+    """
+    present, formats = _by_key(rows), formats or {}
+    changed = {}
+    for expected in _struct(schema):
+        found = present.get(expected.name.lower())
+        if found is not None and found.dataType != expected.dataType:
+            changed[found.name] = converted(found, expected.dataType, strict, formats.get(expected.name))
+    return rows.withColumns(changed) if changed else rows
 
 
 def conform(rows: DataFrame, schema: Schema, required: Iterable[str] = (), strict: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.joins import lookup
 from driftline.sources.scratch import materialize, materialize_counting
 
 # Each pass makes this many jumps along the previous pass's pointers, so the reach grows fourfold.
@@ -31,7 +32,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while True:
         pointers = reduce(DataFrame.union, finished, pending).toDF("root", "next_root", "next_steps", "next_done")
         for _ in range(_JUMPS_PER_PASS):
-            pending = pending.join(pointers, "root", "left").select(
+            pending = lookup(pending, pointers, "root", "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
@@ -73,5 +74,5 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in the column `name` by their roots, where they have one."""
-    found = rows.join(roots.select(F.col("node").alias(name), F.col("root").alias("_new")), name, "left")
+    found = lookup(rows, roots.select(F.col("node").alias(name), F.col("root").alias("_new")), name, "left")
     return found.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)

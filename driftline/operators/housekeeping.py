@@ -12,9 +12,8 @@ from driftline.functions.times import month_label
 from driftline.functions.values import number
 from driftline.operators.documents import open_documents, with_fields
 from driftline.operators.features import PICKUP
-from driftline.operators.upsert import partitions_of
 from driftline.sources.csv_files import read_csv, write_csv
-from driftline.sources.scratch import fetch_metadata, metadata_frame
+from driftline.sources.scratch import distinct_values, fetch_metadata, metadata_frame
 from driftline.sources.versioned_table import VersionedTable
 
 # The most columns that Spark's CSV reader accepts by default.
@@ -95,7 +94,7 @@ def archive_before(collection: VersionedTable, archive: VersionedTable, cutoff:
     rows = collection.read()
     is_expired, month = F.col("dated_at") < limit, F.col("dated_month")
     expired = rows.where((month <= month_label(limit)) & is_expired)
-    months = partitions_of(expired, "dated_month")
+    months = distinct_values(expired, "dated_month")
     if archive.exists():
         if not months:
             return 0

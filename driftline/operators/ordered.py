@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.values import using
+
 _BLOCK = "_block"
 _BLOCKS_PER_TASK = 16
 _MAX_BLOCKS = 1 << 16
@@ -39,11 +41,16 @@ def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
     )
     (as_json,) = drawn.select(F.to_json("boundaries")).first()
     boundaries = F.from_json(F.lit(as_json), drawn.schema["boundaries"].dataType)
+    steps = F.lit([1 << bit for bit in reversed(range(n_blocks.bit_length()))])
+
+    def binary_search(row: Column) -> Column:
+        def advance(n_passed: Column, step: Column) -> Column:
+            return F.when(F.get(boundaries, n_passed + step - 1) <= row, n_passed + step).otherwise(n_passed)
 
-    def search(n_passed: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, n_passed + step - 1) <= F.struct(*order), n_passed + step).otherwise(n_passed)
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(n_blocks.bit_length()))]), F.lit(0), search)
+    # A block is never null. Saying so keeps Spark from searching again in a filter below each join.
+    return F.coalesce(using(F.struct(*order), binary_search), F.lit(0))
 
 
 def with_running_totals(
@@ -72,7 +79,7 @@ def with_running_totals(
 
 
 def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name`: the greatest `value` among the earlier rows with the same `key`, null for the first.
+    """The distinct rows with `name`: the greatest `value` among the earlier ones with the same `key`.
 
     `key` and `order` must be free of nulls. Blocks run through all keys in turn, so only the last key
     of a block can go on in a later one, and each block hands on a single key with its maximum.
@@ -80,7 +87,9 @@ def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], value: str
     blocked = rows.withColumn(_BLOCK, even_blocks(rows, [key, *order]))
     earlier_blocks = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(_BLOCK)
+        blocked.groupBy(_BLOCK, key)
+        .agg(F.max(value).alias(value))
+        .groupBy(_BLOCK)
         .agg(F.max(F.struct(key, value)).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier_blocks))
     )
@@ -88,7 +97,8 @@ def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], value: str
     from_earlier_blocks = F.when(F.col("_carried")[key] == F.col(key), F.col("_carried")[value])
     # `carried` has one row per block, and there are at most `_MAX_BLOCKS` + 1 of those.
     return (
-        blocked.withColumn(name, F.max(value).over(in_block))
+        blocked.distinct()
+        .withColumn(name, F.max(value).over(in_block))
         .join(F.broadcast(carried), _BLOCK)
         .withColumn(name, F.greatest(name, from_earlier_blocks))
         .drop(_BLOCK, "_carried")

@@ -21,13 +21,13 @@ def trace_rebookings(trips: DataFrame) -> DataFrame:
         .groupBy(F.col("trip_id").alias("node"))
         .agg(F.min("replaces_trip_id").alias("parent"))
     )
-    roots, has_end = find_roots(parents), F.col("root").isNotNull()
-    delivered = _delivered(roots.select(F.col("root").alias("trip_id")), trips)
-    return roots.join(delivered, F.col("root") == F.col("trip_id"), "left").select(
+    roots = find_roots(parents).withColumnRenamed("root", "trip_id")
+    has_end = F.col("trip_id").isNotNull()
+    return lookup(roots, _delivered(roots, trips).withColumn("is_found", F.lit(True)), "trip_id", "left").select(
         F.col("node").alias("trip_id"),
-        F.col("root").alias("original_trip_id"),
+        F.col("trip_id").alias("original_trip_id"),
         "n_steps",
-        F.when(has_end, F.col("trip_id").isNotNull()).alias("original_found"),
+        F.when(has_end, F.col("is_found").isNotNull()).alias("original_found"),
         (~has_end).alias("is_loop"),
     )
 

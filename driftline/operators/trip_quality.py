@@ -93,7 +93,6 @@ def cab_overlaps(trips: DataFrame) -> DataFrame:
         trips.withColumns({"start": epoch_seconds(F.col(PICKUP)), "end": epoch_seconds(F.col(DROPOFF))})
         .where(F.col("cab_id").isNotNull() & F.col("trip_id").isNotNull() & (end > start))
         .select("cab_id", "trip_id", start, end)
-        .distinct()
     )
     return (
         with_earlier_max(spans, "cab_id", ["start", "end", "trip_id"], "end", "busy")

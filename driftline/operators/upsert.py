@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 from driftline.functions.names import column
 from driftline.functions.times import month_label
-from driftline.sources.scratch import fetch_metadata, materialize
-from driftline.sources.versioned_table import PartitionValue, VersionedTable
+from driftline.joins import lookup
+from driftline.sources.scratch import cached, distinct_values
+from driftline.sources.versioned_table import VersionedTable
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 RECEIVED_MONTH = "received_month"
 
 
-def partitions_of(rows: DataFrame, name: str) -> list[PartitionValue]:
-    """The distinct values of a partition column."""
-    return [value for (value,) in fetch_metadata(rows.select(name).distinct(), "partitions")]
-
-
 def latest_rows(rows: DataFrame, key: str, precedence: Sequence[str], *totals: Column) -> DataFrame:
     """Per `key`, the columns `precedence` of the row that is greatest in them, and any `totals`.
 
@@ -57,13 +53,17 @@ def upsert(
     A scan of the key column finds the partitions that hold a changed key. `merge(stored, changes)`
     gives their new rows, which replace them in one step. All other partitions stay as they are.
     """
-    if table.exists():
-        changes, stored = materialize(changes), table.read()
-        touched = partitions_of(stored.join(changes, key, "semi"), RECEIVED_MONTH)
-        stored = stored.where(F.col(RECEIVED_MONTH).isin(touched)).drop(RECEIVED_MONTH)
-    else:
-        touched, stored = [], changes.limit(0)
-    table.replace_partitions(_by_month(merge(stored, changes)), touched, properties)
+    if not table.exists():
+        table.append(_by_month(merge(changes.limit(0), changes)), properties)
+        return
+    with cached(changes):
+        stored = table.read()
+        # Filling the cache makes the size of the changes known, and their range lets the scan skip files.
+        least, greatest = changes.agg(F.min(key), F.max(key)).first()
+        candidates = stored.where(F.col(key).between(least, greatest))
+        touched = distinct_values(lookup(candidates, changes.select(key), key, "semi"), RECEIVED_MONTH)
+        affected = stored.where(F.col(RECEIVED_MONTH).isin(touched)).drop(RECEIVED_MONTH)
+        table.replace_partitions(_by_month(merge(affected, changes)), touched, properties)
 
 
 def prefer_newer(stored: DataFrame, changes: DataFrame, key: str = "trip_id") -> DataFrame:

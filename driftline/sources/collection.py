@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.names import column
 from driftline.functions.values import with_texts_converted
 from driftline.sources.batches import BatchId
 from driftline.sources.scratch import metadata_frame
@@ -75,9 +76,14 @@ class Collection:
         nothing = metadata_frame(self.spark, [], "batch_id string, line_id bigint")
         return nothing.withColumn("doc", F.lit(None).cast("variant"))
 
-    def find_one(self, batch_id: BatchId | None = None) -> dict[str, Any] | None:
-        """Any one document, of one batch if given; None if there is none."""
-        documents = self.documents()
+    def find_one(self, batch_id: BatchId | None = None, order_by: str | None = None) -> dict[str, Any] | None:
+        """One document, of one batch if given; None if there is none.
+
+        It is any document, or else the least by the typed fields `order_by`, such as `trip_id bigint`.
+        """
+        documents = self.scan(order_by)
+        if order_by is not None:
+            documents = documents.orderBy(*(column(field.name).asc_nulls_last() for field in _fields(order_by)))
         if batch_id is not None:
             documents = documents.where(F.col("batch_id") == str(batch_id))
         found = documents.select(F.to_json("doc")).first()
@@ -93,7 +99,7 @@ class Collection:
         Numeric fields of `schema` may have been stored with any type, and convert exactly or give
         null. Fields of `as_stored` are known to fit their type and are only cast, so NaN survives.
         """
-        checked, trusted = (list(T.StructType.fromDDL(ddl)) if ddl else [] for ddl in (schema, as_stored))
+        checked, trusted = _fields(schema), _fields(as_stored)
         numeric = {field.name: field.dataType for field in checked if isinstance(field.dataType, T.NumericType)}
         names = self.field_names()
         stored = {
@@ -103,6 +109,10 @@ class Collection:
         return with_texts_converted(self.documents().withColumns(stored), numeric)
 
 
+def _fields(schema: str | None) -> list[T.StructField]:
+    return list(T.StructType.fromDDL(schema)) if schema else []
+
+
 def _field(stored_names: Iterable[str], name: str, data_type: str) -> Column:
     """A field under any of its stored spellings, by constant paths that Spark pushes into the scan."""
     spellings = [stored for stored in stored_names if stored.lower() == name.lower()] or [name]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from driftline.errors import UnreadableBatchError
 from driftline.functions.cells import is_blank, quote_cell
 from driftline.functions.names import column
+from driftline.functions.times import utc_reading
 from driftline.joins import lookup
 from driftline.sources.batches import Batches, BatchId
 from driftline.sources.files import Files, escape_glob
@@ -64,13 +66,11 @@ def read_csv(
     # repeated name, which it does by appending the position.
     may_be_renamed = any(name.endswith(str(position)) for position, name in enumerate(found.names))
     if may_be_renamed:
-        _shared_header(_first_lines(spark, _list_batch(spark, path)).values())
+        _shared_header(_first_lines(spark, _list_batch(Files(spark, path), path)).values())
     rows = reader.csv(path, found, enforceSchema=may_be_renamed)
 
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    microsecond = F.expr("INTERVAL '0.000001' SECOND")
     instants = [field.name for field in found if isinstance(field.dataType, T.TimestampType)]
-    return rows.withColumns({name: epoch + F.unix_micros(column(name)) * microsecond for name in instants})
+    return rows.withColumns({name: utc_reading(column(name)) for name in instants})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -90,10 +90,12 @@ def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Bat
     Returns the readable batches and the reason for each refused one: a batch is refused if it has no
     files, if one cannot be opened, or if their headers differ.
     """
-    listed, refused = {}, {}
+    listed, refused, systems = {}, {}, {}
     for batch_id, path in paths.items():
         try:
-            listed[batch_id] = _list_batch(spark, path)
+            host = urlsplit(path)[:2]
+            systems[host] = systems.get(host) or Files(spark, path)
+            listed[batch_id] = _list_batch(systems[host], path)
         except (UnreadableBatchError, Py4JJavaError) as error:
             refused[batch_id] = _reason(error)
 
@@ -154,9 +156,8 @@ def write_batches(
     return {batch["batch_id"]: f"{escape_glob(folder)}/batch_id={batch['batch_id']}/*" for batch in plan}
 
 
-def _list_batch(spark: SparkSession, path: str) -> dict[str, Files]:
+def _list_batch(files: Files, path: str) -> dict[str, Files]:
     """Each file of a batch with the file system that holds it."""
-    files = Files(spark, path)
     paths = files.data_files(path)
     if not paths:
         raise UnreadableBatchError(f"no files at {path}")

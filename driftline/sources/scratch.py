@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -63,6 +64,15 @@ def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame
     return stored, seen.get["n"]
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame`, computed once for the time of the block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def fetch_metadata(frame: DataFrame, what: str, max_rows: int = MAX_METADATA_ROWS) -> list[Row]:
     """All rows of a frame that describes data, such as its columns; an error beyond `max_rows`."""
     rows = frame.take(max_rows + 1)
@@ -71,6 +81,11 @@ def fetch_metadata(frame: DataFrame, what: str, max_rows: int = MAX_METADATA_ROW
     return rows
 
 
+def distinct_values(frame: DataFrame, name: str) -> list[Any]:
+    """The distinct values of a column that has few, such as one that a table is partitioned by."""
+    return [value for (value,) in fetch_metadata(frame.select(name).distinct(), f"values of {name}")]
+
+
 def metadata_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
     """Rows held in memory as a frame whose size the planner knows and that needs no Python worker."""
     struct = T.StructType.fromDDL(schema)

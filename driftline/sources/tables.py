@@ -21,6 +21,10 @@ SCHEMAS = {
 _MIN_BYTES_TO_SPREAD = 1 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landing table.
 
@@ -28,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     that do much work per row set `spread`, and such a table is then dealt out in runs of consecutive
     rows. A table that keeps the cores busy by itself is never shuffled for this.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
     return _spread(table, path) if spread else table

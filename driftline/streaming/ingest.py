@@ -18,6 +18,7 @@ from driftline.operators.ingest import field_names, trip_documents
 from driftline.sources.batches import Batches
 from driftline.sources.collection import Collection
 from driftline.sources.json_lines import to_json_text
+from driftline.sources.scratch import distinct_values
 from driftline.streaming.sinks import state_on_disk, write_once
 
 ARRIVAL = "_arrival"
@@ -35,7 +36,7 @@ def start_line_ingest(
 
     def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
         batches = Batches.from_lines(read_catalog(), arrived)
-        deliveries = loadable(list_deliveries(batches))
+        deliveries = loadable(list_deliveries(batches.only(distinct_values(arrived, "batch_id"))))
         documents = trip_documents(batches, deliveries, infer_types=False)
         collection.append(documents, field_names(deliveries), properties=progress)
 

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftline.functions.times import DAY, HOUR, cut_time, epoch_seconds, month_label, period_no
 from driftline.operators.features import PICKUP, parse_times, with_duration
-from driftline.operators.upsert import latest_rows, partitions_of, upsert
-from driftline.sources.scratch import materialize
+from driftline.operators.upsert import latest_rows, upsert
+from driftline.sources.scratch import distinct_values
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming.ingest import ARRIVAL, distinct_deliveries
 from driftline.streaming.sinks import state_on_disk, write_once
@@ -67,9 +67,8 @@ def start_cab_shifts(
         spans = _add_up(arrived, period_no(epoch_seconds(first), break_seconds))
         touched = []
         if table.exists():
-            spans = materialize(spans)
-            months = spans.select(F.explode(F.array(month_label(first), month_label(last))).alias(SHIFT_PERIOD))
-            touched = [_BETWEEN_MONTHS, *partitions_of(months, SHIFT_PERIOD)]
+            months = distinct_values(arrived.withColumn(SHIFT_PERIOD, month_label(first)), SHIFT_PERIOD)
+            touched = [_BETWEEN_MONTHS, *months]
             spans = spans.unionByName(table.read().where(F.col(SHIFT_PERIOD).isin(touched)).drop(SHIFT_PERIOD))
         shifts = _join_spans(spans, pause).withColumn(SHIFT_PERIOD, period)
         table.replace_partitions(shifts.hint("rebalance", SHIFT_PERIOD), touched, progress)

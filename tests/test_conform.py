@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -23,6 +25,12 @@ def test_casting_leaves_other_columns_alone(delivered):
     assert rows_of(cast_expected(delivered, EXPECTED)) == [(1, 9.5, 2), (2, None, None)]
 
 
+def test_a_column_may_have_its_own_time_format(spark):
+    texts = frame(spark, "AT string", [("03/10/2024 02:30",), ("02/30/2024 02:30",), ("2024-03-10 02:30:00",)])
+    times = cast_expected(texts, "at timestamp_ntz", formats={"at": "MM/dd/yyyy HH:mm"})
+    assert rows_of(times) == [(None,), (None,), (datetime(2024, 3, 10, 2, 30),)]
+
+
 def test_conforming_twice_changes_nothing(delivered):
     once = conform(delivered, EXPECTED)
     assert rows_of(conform(once, EXPECTED)) == rows_of(once) == [(None, None, None), (2, 9.5, None)]

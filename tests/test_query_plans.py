@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the jobs behave on large inputs."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from driftline import enrich_trips, read_csv
+from driftline.joins import lookup
 from driftline.operators.deliveries import list_deliveries, loadable
 from driftline.operators.document_repair import backfill_features, drop_copies, merge_versions
 from driftline.operators.ingest import trip_documents
@@ -39,6 +41,22 @@ def test_loading_many_layouts_is_one_scan_of_the_wanted_batches_without_a_shuffl
     assert not shuffles(loaded) and "Python" not in plan_of(loaded)
 
 
+def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS id", "sha1(string(id)) AS payload")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with ExitStack() as stack:
+        for key, value in scaled_down.items():
+            stack.enter_context(setting(spark, key, value))
+        joined = lookup(rows, spark.range(2_000_000), "id", "left")
+        assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_the_main_report_reads_three_columns_and_shuffles_only_totals(spark, sample_dir):
     summary = reports.rate_calendar_summary(spark, sample_dir)
     read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (.*)", plan_of(summary))]

@@ -95,6 +95,7 @@ def test_shapes_and_types_lie_side_by_side_in_a_collection(spark, collection):
     typed = collection.scan("riders int, `a.b` double").select("riders", "`a.b`", collection.has_field("channel"))
     assert rows_of(typed) == [(None, 1.0, False), (2, None, True), (3, None, False)]
     assert collection.find_one("first") == {"riders": 2, "channel": None}
+    assert collection.find_one("second", order_by="riders int")["RIDERS"] == "3.0"
     assert rows_of(count_fields(collection.documents(), "batch_id", "doc").drop("has_conflict")) == [
         ("first", "channel", "null", 1),
         ("first", "riders", "integer", 1),
