@@ -15,7 +15,7 @@ from driftline.functions.values import from_text, is_lost, valid_time, whole_num
 from driftline.joins import lookup
 from driftline.operators.conform import CHECKED_TYPES, ExpectedColumn
 from driftline.sources.batches import Batches, explode_cells
-from driftline.sources.scratch import materialize
+from driftline.sources.scratch import distinct_values, materialize
 
 _CHECKS = {name: 1 << no for no, name in enumerate(CHECKED_TYPES)}
 
@@ -152,19 +152,22 @@ def shared_trips(batches: Batches, key: str = "trip_id") -> DataFrame:
     expanded = firsts.withColumn("batch_b", F.explode(later))
     pairs = expanded.groupBy("batch_a", "batch_b").agg(F.sum("n").alias("n_shared"))
     sizes = firsts.groupBy(F.col("batch_a").alias("batch_id")).agg(F.sum("n").alias("n_trips"))
-    described = materialize(sizes.join(_fingerprints(batches), "batch_id"))
     for side in "ab":
-        pairs = pairs.join(described.toDF(f"batch_{side}", f"n_trips_{side}", f"content_{side}"), f"batch_{side}")
-    n_shared = F.col("n_shared")
-    return pairs.select(
-        "batch_a",
-        "batch_b",
-        "n_trips_a",
-        "n_trips_b",
-        n_shared,
-        (n_shared / (F.col("n_trips_a") + F.col("n_trips_b") - n_shared)).alias("similarity"),
-        (F.col("content_a") == F.col("content_b")).alias("is_replay"),
-    )
+        pairs = pairs.join(sizes.toDF(f"batch_{side}", f"n_trips_{side}"), f"batch_{side}")
+    n_a, n_b, n_shared = F.col("n_trips_a"), F.col("n_trips_b"), F.col("n_shared")
+    similarity = (n_shared / (n_a + n_b - n_shared)).alias("similarity")
+    return _with_replays(batches, materialize(pairs.select("batch_a", "batch_b", n_a, n_b, n_shared, similarity)))
+
+
+def _with_replays(batches: Batches, pairs: DataFrame) -> DataFrame:
+    """Add `is_replay`. Only the batches of pairs with exactly the same trips have to be read again."""
+    twins = pairs.where(F.col("similarity") == 1).select(F.explode(F.array("batch_a", "batch_b")).alias("batch_id"))
+    contents = materialize(_fingerprints(batches.only(distinct_values(twins, "batch_id"))))
+    compared = pairs
+    for side in "ab":
+        compared = lookup(compared, contents.toDF(f"batch_{side}", f"content_{side}"), f"batch_{side}", "left")
+    is_replay = F.coalesce(F.col("content_a") == F.col("content_b"), F.lit(False))
+    return compared.select(*pairs.columns, is_replay.alias("is_replay"))
 
 
 def _fingerprints(batches: Batches) -> DataFrame:

@@ -28,8 +28,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
             "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("n_steps"), F.lit(False).alias("done")
         )
     )
-    done, finished, n_before = F.col("done"), [], None
-    while True:
+    done = F.col("done")
+    finished, reach, may_go_deeper = [], 1, True
+    while may_go_deeper:
         pointers = reduce(DataFrame.union, finished, pending).toDF("root", "next_root", "next_steps", "next_done")
         for _ in range(_JUMPS_PER_PASS):
             pending = lookup(pending, pointers, "root", "left").select(
@@ -38,16 +39,14 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
                 (done | F.coalesce("next_done", F.lit(True))).alias("done"),
             )
-        walked, n_pending = materialize_counting(pending, ~done)
+        reach *= _JUMPS_PER_PASS + 1
+        # Every node fewer than `reach` steps from its root is now done. A longer chain has a node at
+        # the greatest such depth, so if there is none, only circles are left.
+        walked, n_deepest = materialize_counting(pending, F.col("n_steps") == reach - 1)
         finished.append(walked.where(done))
-        pending = walked.where(~done)
-        # Of the unfinished nodes of a chain that ends, the one nearest to the end finishes in every
-        # pass. If none did, only circles are left.
-        if n_pending in (0, n_before):
-            break
-        n_before = n_pending
+        pending, may_go_deeper = walked.where(~done), n_deepest > 0
     ended = reduce(DataFrame.union, finished).drop("done")
-    return ended.unionByName(pending.select("node"), allowMissingColumns=True) if n_pending else ended
+    return ended.unionByName(pending.select("node"), allowMissingColumns=True)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -30,9 +30,10 @@ from driftline.operators.deliveries import (
 )
 from driftline.operators.features import DERIVED_TYPES, DROPOFF, PICKUP, REQUIRED_COLUMNS, enrich_trips
 from driftline.operators.inference import types_by_position
+from driftline.sources.batch_files import read_batches
 from driftline.sources.batches import Batches, BatchId, missing_columns
 from driftline.sources.collection import Collection
-from driftline.sources.csv_files import read_batches, read_csv
+from driftline.sources.csv_files import read_csv
 from driftline.sources.scratch import fetch_metadata, metadata_frame
 
 RAW_VIEW = "raw_trips"

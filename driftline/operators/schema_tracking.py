@@ -15,7 +15,7 @@ from driftline.joins import lookup
 from driftline.operators.features import PICKUP
 from driftline.operators.inference import observed_types
 from driftline.sources.batches import Batches
-from driftline.sources.scratch import materialize
+from driftline.sources.scratch import distinct_values, materialize
 
 
 def layout_changes(batches: Batches) -> DataFrame:
@@ -81,31 +81,7 @@ def score_renames(batches: Batches) -> DataFrame:
     digits and letters. Texts are counted first, so a text meets at most one row per column of the
     other header, however often it occurs.
     """
-    is_old = F.col("new").isNull()
-    siblings = Window.partitionBy("batch_id")
-    unmatched = (
-        _beside_previous(batches, batches.columns(), "column_no")
-        .where(F.col("old").isNull() | is_old)
-        .withColumn("has_counterpart", F.min(is_old).over(siblings) != F.max(is_old).over(siblings))
-        .where("has_counterpart")
-        .select(
-            F.col("batch_id").alias("change_id"),
-            F.when(is_old, F.col("previous_batch_id")).otherwise(F.col("batch_id")).alias("batch_id"),
-            is_old.alias("is_old"),
-            "key",
-            (F.coalesce("old", "new")["column_no"] - 1).alias("index"),
-        )
-    )
-    cell = F.col("cell")
-    pattern = F.regexp_replace(F.regexp_replace(cell, "[0-9]+", "9"), "[A-Za-z]+", "a")
-    counts = materialize(
-        lookup(batches.records, materialize(unmatched), "batch_id")
-        .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
-        .select("*", F.posexplode(F.array(cell, pattern)).alias("is_pattern", "text"))
-        .where(F.col("text").isNotNull())
-        .groupBy("change_id", "is_old", "key", F.col("is_pattern").cast("boolean").alias("is_pattern"), "text")
-        .count()
-    )
+    counts = materialize(_count_unmatched_texts(batches))
     totals = counts.where("is_pattern").groupBy("change_id", "is_old", "key").agg(F.sum("count").alias("total"))
 
     def side(frame: DataFrame, name: str, amount: str, *others: str) -> DataFrame:
@@ -117,7 +93,7 @@ def score_renames(batches: Batches) -> DataFrame:
     text = ["is_pattern", "text"]
     candidates = side(totals, "old", "total").join(side(totals, "new", "total"), "change_id")
     common = side(counts, "old", "count", *text).join(side(counts, "new", "count", *text), ["change_id", *text])
-    # Shares are added over a common denominator, so that rounding cannot push an overlap past 1.
+    # Shares are added over a common denominator, so that floating-point error cannot push an overlap past 1.
     smaller = F.least(F.col("old_count") * F.col("new_total"), F.col("new_count") * F.col("old_total"))
     whole = F.max(F.col("old_total") * F.col("new_total")).cast("double")
     overlaps = (
@@ -128,6 +104,40 @@ def score_renames(batches: Batches) -> DataFrame:
     return scored.withColumnRenamed("change_id", "batch_id")
 
 
+def _unmatched_columns(batches: Batches) -> DataFrame:
+    """The columns that vanished or appeared in the batch `change_id`, if it has some of both kinds."""
+    is_old = F.col("new").isNull()
+    siblings = Window.partitionBy("batch_id")
+    return (
+        _beside_previous(batches, batches.columns(), "column_no")
+        .where(F.col("old").isNull() | is_old)
+        .withColumn("has_counterpart", F.min(is_old).over(siblings) != F.max(is_old).over(siblings))
+        .where("has_counterpart")
+        .select(
+            F.col("batch_id").alias("change_id"),
+            F.when(is_old, F.col("previous_batch_id")).otherwise(F.col("batch_id")).alias("batch_id"),
+            is_old.alias("is_old"),
+            "key",
+            (F.coalesce("old", "new")["column_no"] - 1).alias("index"),
+        )
+    )
+
+
+def _count_unmatched_texts(batches: Batches) -> DataFrame:
+    """How often each text and each pattern occurs in those columns. Other batches are not read."""
+    unmatched = materialize(_unmatched_columns(batches))
+    records = batches.only(distinct_values(unmatched, "batch_id")).records
+    pattern = F.regexp_replace(F.regexp_replace("cell", "[0-9]+", "9"), "[A-Za-z]+", "a")
+    return (
+        lookup(records, unmatched, "batch_id")
+        .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
+        .select("*", F.posexplode(F.array("cell", pattern)).alias("is_pattern", "text"))
+        .where(F.col("text").isNotNull())
+        .groupBy("change_id", "is_old", "key", F.col("is_pattern").cast("boolean").alias("is_pattern"), "text")
+        .count()
+    )
+
+
 def _feed_order() -> WindowSpec:
     return Window.partitionBy("feed").orderBy("arrived_at", "batch_id")
 

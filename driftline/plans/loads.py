@@ -15,8 +15,9 @@ from driftline.operators.checked_loads import STORED, conform_batches, load_stri
 from driftline.operators.conform import current_names
 from driftline.operators.features import DERIVED_COLUMNS, DERIVED_TYPES, DROPOFF, PICKUP, TIME_COLUMNS, enrich_trips
 from driftline.plans.inputs import landed_batches, trip_layouts
+from driftline.sources.batch_files import write_batches
 from driftline.sources.collection import Collection
-from driftline.sources.csv_files import write_batches, write_csv
+from driftline.sources.csv_files import write_csv
 from driftline.sources.document_store import export_documents
 from driftline.sources.scratch import metadata_frame, output_folder, temporary_folder
 from driftline.sources.tables import read_table

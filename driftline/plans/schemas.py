@@ -8,7 +8,7 @@ from driftline.errors import UnreadableBatchError
 from driftline.functions.names import column
 from driftline.operators import inference, schema_tracking
 from driftline.plans.inputs import landed_batches
-from driftline.sources.csv_files import read_batches, write_batches
+from driftline.sources.batch_files import read_batches, write_batches
 from driftline.sources.scratch import output_folder, temporary_folder
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable
 from typing import Any
-from urllib.parse import urlsplit
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import UnreadableBatchError
-from driftline.functions.cells import is_blank, quote_cell
 from driftline.functions.names import column
 from driftline.functions.times import utc_reading
-from driftline.joins import lookup
-from driftline.sources.batches import Batches, BatchId
-from driftline.sources.files import Files, escape_glob
-from driftline.sources.scratch import fetch_metadata, metadata_frame
+from driftline.sources.csv_headers import header_finder, list_batch, shared_header
+from driftline.sources.files import Files
 
 # RFC 4180 quoting, with spaces kept. Spark's defaults escape with a backslash and trim on writing.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -30,8 +24,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-MAX_FILES_OPENED_DIRECTLY = 2_000
-
 
 def read_csv(
     spark: SparkSession,
@@ -48,7 +40,7 @@ def read_csv(
     cell stays text. `text_columns` are exempt from inference, for values such as `007`. Inferred
     times become clock readings, in UTC if they carry an offset. `options` go to Spark's reader.
     """
-    reader = spark.read.options(**{**_DIALECT, "timeZone": "UTC", **options})
+    reader = spark.read.options(**{**DIALECT, "timeZone": "UTC", **options})
     if schema is not None:
         return reader.csv(path, schema, enforceSchema=options.get("enforceSchema", False))
 
@@ -66,7 +58,8 @@ def read_csv(
     # repeated name, which it does by appending the position.
     may_be_renamed = any(name.endswith(str(position)) for position, name in enumerate(found.names))
     if may_be_renamed:
-        _shared_header(_first_lines(spark, _list_batch(Files(spark, path), path)).values())
+        paths = list_batch(Files(spark, path), path)
+        shared_header(map(header_finder(spark, paths), paths))
     rows = reader.csv(path, found, enforceSchema=may_be_renamed)
 
     instants = [field.name for field in found if isinstance(field.dataType, T.TimestampType)]
@@ -76,137 +69,9 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder, one headed file per task, keeping spaces and microseconds."""
     rows.write.options(
-        **_DIALECT,
+        **DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         # A lone empty cell would be a blank line, which readers skip.
         quoteAll=len(rows.columns) == 1,
     ).csv(path)
-
-
-def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Batches, dict[BatchId, str]]:
-    """Read many batches, whatever their layouts, in one scan that keeps every cell as text.
-
-    Returns the readable batches and the reason for each refused one: a batch is refused if it has no
-    files, if one cannot be opened, or if their headers differ.
-    """
-    listed, refused, systems = {}, {}, {}
-    for batch_id, path in paths.items():
-        try:
-            host = urlsplit(path)[:2]
-            systems[host] = systems.get(host) or Files(spark, path)
-            listed[batch_id] = _list_batch(systems[host], path)
-        except (UnreadableBatchError, Py4JJavaError) as error:
-            refused[batch_id] = _reason(error)
-
-    first_lines = _first_lines(spark, {path: files for batch in listed.values() for path, files in batch.items()})
-    catalog, members = [], []
-    for batch_id, batch in listed.items():
-        try:
-            header = _shared_header([first_lines.get(path) for path in batch])
-        except UnreadableBatchError as error:
-            refused[batch_id] = str(error)
-            continue
-        catalog.append({"batch_id": batch_id, "file_name": paths[batch_id], "header_line": header})
-        members += [{"batch_id": batch_id, "path": path, "uri": files.uri(path)} for path, files in batch.items()]
-
-    key = "batch_id bigint" if all(isinstance(batch_id, int) for batch_id in paths) else "batch_id string"
-    width = 1 + max(((row["header_line"] or "").count(",") for row in catalog), default=0)
-    cells = _read_cells(spark, {member["path"] for member in members}, width)
-    owned = lookup(cells, metadata_frame(spark, members, f"{key}, uri string"), "uri", "left")
-    no_owner = F.raise_error(F.concat(F.lit("file of no batch: "), "uri"))
-    records = owned.select(F.coalesce("batch_id", no_owner).alias("batch_id"), "cells")
-    described = f"{key}, feed string, file_name string, arrived_at timestamp_ntz, header_line string"
-    return Batches.from_records(metadata_frame(spark, catalog, described), records), refused
-
-
-def write_batches(
-    catalog: DataFrame, lines: DataFrame, folder: str, max_lines_per_file: int = 4_000_000
-) -> dict[int, str]:
-    """Turn landed batches back into headed CSV files below a new folder, and return each one's glob.
-
-    A batch that holds more than one core's share of the lines is written as several files.
-    """
-    counted = catalog.join(lines.groupBy("batch_id").count(), "batch_id", "left")
-    sizes = fetch_metadata(counted.select("batch_id", "header_line", F.zeroifnull("count").alias("n")), "batches")
-    share = sum(size.n for size in sizes) // catalog.sparkSession.sparkContext.defaultParallelism
-    per_file = min(share + 1, max_lines_per_file)
-    plan = [{"batch_id": batch_id, "line_text": header, "n_files": n // per_file + 1} for batch_id, header, n in sizes]
-    planned = metadata_frame(catalog.sparkSession, plan, "batch_id bigint, line_text string, n_files bigint")
-    text = F.col("line_text")
-    headers = planned.select(
-        "batch_id",
-        F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
-        F.lit(None).alias("line_id"),
-        F.when(~is_blank(text), text).otherwise("").alias("line_text"),
-    )
-    records = lookup(lines.where(~is_blank(text)), planned.drop("line_text"), "batch_id").select(
-        "batch_id", F.pmod(F.xxhash64("line_id"), "n_files").alias("file_no"), "line_id", "line_text"
-    )
-    # Readers skip a line of nothing but white space, so such a header or record is written in quotes.
-    visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), quote_cell(text)).otherwise(text)
-    (
-        records.unionByName(headers)
-        .repartition("batch_id", "file_no")
-        .sortWithinPartitions("batch_id", "file_no", F.asc_nulls_first("line_id"))
-        .select("batch_id", "file_no", visible.alias("line"))
-        .write.partitionBy("batch_id", "file_no")
-        .text(folder)
-    )
-    return {batch["batch_id"]: f"{escape_glob(folder)}/batch_id={batch['batch_id']}/*" for batch in plan}
-
-
-def _list_batch(files: Files, path: str) -> dict[str, Files]:
-    """Each file of a batch with the file system that holds it."""
-    paths = files.data_files(path)
-    if not paths:
-        raise UnreadableBatchError(f"no files at {path}")
-    return dict.fromkeys(paths, files)
-
-
-def _first_lines(spark: SparkSession, paths: Mapping[str, Files]) -> dict[str, str | Exception | None]:
-    """Each file's header, or why it has none. Beyond a bound, the executors look for them."""
-    if len(paths) <= MAX_FILES_OPENED_DIRECTLY:
-        return {path: _try_first_line(files, path) for path, files in paths.items()}
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    firsts = (
-        spark.read.text([escape_glob(path) for path in paths])
-        .select("_metadata.file_path", "value", place.alias("place"))
-        .where(F.col("value").rlike(r"[^\x00-\x20]"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place"))
-    )
-    by_uri = dict(fetch_metadata(firsts, "files", max_rows=len(paths)))
-    return {path: by_uri.get(files.uri(path)) for path, files in paths.items()}
-
-
-def _try_first_line(files: Files, path: str) -> str | Exception | None:
-    try:
-        return files.first_line(path)
-    except Py4JJavaError as error:
-        return UnreadableBatchError(f"cannot read {path}: {_reason(error)}")
-
-
-def _shared_header(first_lines: Collection[str | Exception | None]) -> str | None:
-    for line in first_lines:
-        if isinstance(line, Exception):
-            raise line
-    headers = sorted(set(first_lines) - {None})
-    if len(headers) > 1:
-        raise UnreadableBatchError(f"files have different headers: {headers[0]!r} and {headers[1]!r}")
-    return headers[0] if headers else None
-
-
-def _read_cells(spark: SparkSession, paths: Collection[str], width: int) -> DataFrame:
-    """The first `width` cells of every record, by position, with the URI of its file."""
-    if not paths:
-        return metadata_frame(spark, [], "uri string, cells array<string>")
-    # With a column left unread, Spark pads short lines without its slow path for malformed ones.
-    *names, unread = (f"c{no}" for no in range(width + 1))
-    schema = ", ".join(f"{name} string" for name in (*names, unread))
-    rows = spark.read.options(**_DIALECT).csv([escape_glob(path) for path in sorted(paths)], schema)
-    return rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*names).alias("cells"))
-
-
-def _reason(error: Exception) -> str:
-    return error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

@@ -4,9 +4,10 @@ from datetime import datetime
 import pytest
 
 from driftline import UnreadableBatchError, read_csv
-from driftline.sources import csv_files
+from driftline.sources import csv_headers
+from driftline.sources.batch_files import read_batches, write_batches
 from driftline.sources.batches import Batches
-from driftline.sources.csv_files import read_batches, write_batches, write_csv
+from driftline.sources.csv_files import write_csv
 from driftline.sources.tables import read_table
 from tests.support import frame, rows_of, write_file
 
@@ -49,7 +50,7 @@ def test_a_missing_path_is_an_unreadable_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("limit", [0, 100], ids=["headers found by a scan", "headers opened directly"])
 def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(csv_files, "MAX_FILES_OPENED_DIRECTLY", limit)
+    monkeypatch.setattr(csv_headers, "MAX_FILES_OPENED_DIRECTLY", limit)
     write_file(tmp_path / "parts" / "part [1] 5%.csv", "\N{BYTE ORDER MARK}a,b", "1,2", "a,b")
     write_file(tmp_path / "parts" / "part 2.csv", "", "a,b", "3")
     write_file(tmp_path / "parts" / "part 3.csv")

@@ -34,7 +34,14 @@ def test_roots_equal_those_of_a_walk_and_take_few_passes(spark, monkeypatch):
     found = graphs.find_roots(frame(spark, "node bigint, parent bigint", parents.items()))
 
     assert rows_of(found) == [(node, *walk(parents, node)) for node in sorted(parents)]
-    assert len(passes) <= 7
+    assert len(passes) <= 5
+
+
+@pytest.mark.parametrize("length", [0, 1, 3, 4, 5, 15, 16])
+def test_a_chain_that_ends_at_the_reach_of_a_pass_is_not_taken_for_a_circle(spark, length):
+    parents = {node: node - 1 for node in range(1, length + 1)} | {-1: -1}
+    found = graphs.find_roots(frame(spark, "node bigint, parent bigint", parents.items()))
+    assert rows_of(found) == [(node, *walk(parents, node)) for node in sorted(parents)]
 
 
 @pytest.mark.parametrize(
