@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
 from driftline.errors import DriftlineError
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _list_jobs()
     try:
         return args.command(spark or build_session(), args)
-    except DriftlineError as error:
+    except (DriftlineError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
 
@@ -126,8 +126,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _list_jobs() -> int:
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     return 0
 
 

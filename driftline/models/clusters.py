@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from driftline.sources.scratch import materialize_counting
 # Cell widths to try, from coarse to fine, until there are enough cells to tell the clusters apart.
 _CELL_WIDTHS = (1e-1, 1e-3, 1e-6, 1e-10, 1e-15)
 _CELLS_PER_CLUSTER = 16
+_STARTS = ("k-means||", "random", "random")
 
 
 def cluster_by_magnitude(rows: DataFrame, measures: Sequence[str], n_clusters: int) -> DataFrame:
@@ -29,11 +30,19 @@ def cluster_by_magnitude(rows: DataFrame, measures: Sequence[str], n_clusters: i
             return rows.withColumn("cluster_no", F.lit(1))
         if n_cells >= _CELLS_PER_CLUSTER * n_clusters:
             break
-    model = KMeans(k=n_clusters, weightCol="weight", maxIter=15, tol=0.01, seed=0).fit(cells)
-    assigned = model.transform(rows.withColumn("features", vector(F.array(*point))))
+    assigned = _fit(cells, n_clusters).transform(rows.withColumn("features", vector(F.array(*point))))
     return assigned.select(rows["*"], (F.col("prediction") + 1).alias("cluster_no"))
 
 
+def _fit(cells: DataFrame, n_clusters: int) -> KMeansModel:
+    """K-means, started again from random cells if a start leaves a cluster empty."""
+    for seed, start in enumerate(_STARTS):
+        model = KMeans(k=n_clusters, weightCol="weight", initMode=start, maxIter=15, tol=0.01, seed=seed).fit(cells)
+        if all(model.summary.clusterSizes):
+            break
+    return model
+
+
 def _grid(rows: DataFrame, point: Sequence[Column], width: float) -> DataFrame:
     member = F.array(*(F.min_by(axis, F.xxhash64(*point)) for axis in point))
     cells = rows.groupBy(*(F.floor(axis / width) for axis in point))

@@ -54,6 +54,7 @@ def seconds(time: str) -> str:
 
 
 def rate_name(code: str) -> str:
+    """The names of the rate codes of New York taxi trip records."""
     return f"""CASE {code} WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark'
         WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' END"""
 

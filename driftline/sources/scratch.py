@@ -36,8 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder chosen by the caller, or else an unused one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/outputs/{uuid.uuid4().hex}"
+    """The folder chosen by the caller, which must hold no files yet, or else a new one in the shared folder."""
+    if not chosen:
+        return f"{shared_folder(spark)}/outputs/{uuid.uuid4().hex}"
+    files = Files(spark, chosen)
+    if files.exists(chosen) and files.usage(chosen)[0]:
+        raise DriftlineError(f"the output folder {chosen} is not empty")
+    return chosen.rstrip("/")
 
 
 def temporary_folder(spark: SparkSession) -> str:

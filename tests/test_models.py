@@ -92,6 +92,17 @@ def test_points_that_lie_close_together_still_fill_all_clusters(spark):
     assert spread_within_clusters(rows) < 0.1
 
 
+def test_a_few_far_outliers_do_not_leave_clusters_empty(spark):
+    fares = [1e-300, 1e-3, *(20 + no / 100_000 for no in range(150))]
+    rows = rows_of(cluster_by_magnitude(frame(spark, "fare double", zip(fares)), ["fare"], 6))
+    assert len({cluster for _, cluster in rows}) == 6
+
+
+def test_fewer_points_than_clusters_are_each_given_one(spark):
+    rows = rows_of(cluster_by_magnitude(frame(spark, "fare double", [(1.0,), (1.0,), (9.0,)]), ["fare"], 6))
+    assert rows[0] == rows[1] and rows[1][1] != rows[2][1]
+
+
 def test_columns_are_recognised_from_their_values(spark, sample_dir):
     def kind(name):
         return name.replace("dropoff", "pickup")

@@ -12,7 +12,7 @@ from driftline.joins import lookup
 from driftline.operators.documents import count_fields
 from driftline.plans.maintenance import rows_to_documents
 from driftline.sources.json_lines import from_json_documents, read_json_lines
-from driftline.sources.scratch import fetch_metadata, materialize, shared_folder
+from driftline.sources.scratch import fetch_metadata, materialize, output_folder, shared_folder
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 from tests.support import assert_same, data_files, frame, plan_of, rows_of, setting
@@ -128,6 +128,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_does_not_write_into_a_folder_that_is_in_use(spark, table):
+    with pytest.raises(DriftlineError, match="not empty"):
+        output_folder(spark, table.path)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DriftlineError, match="spark.checkpoint.dir"):

@@ -11,7 +11,7 @@ from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming import ingest, monitors, trip_tables
 from driftline.streaming.replay import Replay, play
-from driftline.streaming.sinks import keep_current, state_on_disk
+from driftline.streaming.sinks import keep_current, state_on_disk, write_once
 from tests.awkward_tables import DROPOFF, PICKUP, SCHEMAS
 from tests.support import assert_same, frame, rows_of, run_sql
 
@@ -137,6 +137,14 @@ def test_the_registry_is_published_after_every_micro_batch(spark, awkward_dir, t
     assert_same(table.read(), run_sql(awkward_dir, streams_sql.STREAM_FIELD_REGISTRY_SQL))
 
 
+def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat_of_the_first(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    for value in (1, 2):
+        replay, rows = in_slices(spark, "value int", [(value,)])
+        play([replay], partial(write_once, rows, table, str(tmp_path / f"checkpoint{value}"), table.append))
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
 def test_state_settings_do_not_leak_into_the_session(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     with state_on_disk(spark):
