@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftline.errors import TableError
 from driftline.functions.times import month_label
@@ -107,17 +108,16 @@ def archive_before(collection: VersionedTable, archive: VersionedTable, cutoff:
 def flatten(rows: DataFrame, source: str = "body") -> DataFrame:
     """One text column per lower-cased field name of any document, sorted, and one row per document.
 
-    Strings appear unescaped, other values as JSON text, and null or missing fields as null.
+    Strings appear unescaped, other values as JSON text, and null or missing fields as null. A document
+    with two names that differ only in case fails the job, as one of its values would be lost.
     """
     documents = open_documents(rows, source)
     found = documents.select(F.explode_outer("keys").alias("key")).dropna().distinct()
     header = sorted(row.key for row in fetch_metadata(found, "distinct field names", MAX_FLAT_COLUMNS))
-    cells = F.transform(
-        F.lit(header).cast("array<string>"),
-        lambda key: F.get("values", (F.array_position("keys", key) - 1).cast("int")).cast("string"),
-    )
-    columns = (f"cells[{index}]" for index in range(len(header)))
-    return documents.select(cells.alias("cells")).selectExpr(*columns).toDF(*header)
+    # The cast looks each field up in the header by hash, so a wide header adds little work per document.
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    cells = F.to_variant_object(F.map_from_arrays("keys", "values")).cast(as_text)
+    return documents.select(cells.alias("cells")).select("cells.*")
 
 
 def export_csv(rows: DataFrame, path: str, source: str = "body") -> DataFrame:

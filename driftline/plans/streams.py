@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import epoch_seconds
 from driftline.operators.conform import cast_expected
-from driftline.operators.features import DERIVED_COLUMNS, DERIVED_TYPES, PICKUP, with_duration
+from driftline.operators.features import (
+    DERIVED_COLUMNS,
+    DERIVED_TYPES,
+    DROPOFF,
+    PICKUP,
+    RATE_CODE,
+    REQUIRED_COLUMNS,
+    with_duration,
+)
 from driftline.operators.upsert import RECEIVED_MONTH, trip_table
 from driftline.sources.collection import Collection
 from driftline.sources.scratch import output_folder
@@ -61,20 +69,20 @@ def stream_field_registry(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_hourly_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving trips and their time per pickup hour and rate, with very late rows counted apart."""
-    trips = _replay(spark, data_dir, "trips_base")
+    trips = _replay(spark, data_dir, "trips_base", *REQUIRED_COLUMNS)
     return _monitor(trips, monitors.hourly_trips(trips.stream), output)
 
 
 def stream_bad_value_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the feed for values that no longer fit their types, and flag days on which many are lost."""
-    trips = _replay(spark, data_dir, "trips_changed")
+    trips = _replay(spark, data_dir, "trips_changed", PICKUP, RATE_CODE, "passenger_count")
     return _monitor(trips, monitors.daily_bad_values(trips.stream), output)
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of each trip's latest version current, even if versions arrive out of order."""
     folder = output_folder(spark, output)
-    trips = _replay(spark, data_dir, "trips_changed")
+    trips = _replay(spark, data_dir, "trips_changed", "trip_id", PICKUP, DROPOFF, "fare_amount", "passenger_count")
     versions = cast_expected(with_duration(trips.stream), "passenger_count int")
     table = trip_table(spark, f"{folder}/trips")
     precedence = ["received_at", "fare_amount", "duration", "passenger_count"]
@@ -86,7 +94,7 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_cab_shifts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each cab's arriving trips into working shifts and add up the time spent with riders."""
     folder = output_folder(spark, output)
-    trips = _replay(spark, data_dir, "trips_base")
+    trips = _replay(spark, data_dir, "trips_base", "cab_id", PICKUP, DROPOFF)
     table = trip_tables.shift_table(spark, f"{folder}/shifts")
     play([trips], partial(trip_tables.start_cab_shifts, trips.stream, table, f"{folder}/checkpoint"))
     return table.read().drop(trip_tables.SHIFT_PERIOD)
@@ -95,15 +103,18 @@ def stream_cab_shifts(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_resend_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """While both layouts run side by side, match trips that the new feed sends again to the old one's."""
     folder = output_folder(spark, output)
-    base, changed = (_replay(spark, data_dir, name) for name in ("trips_base", "trips_changed"))
+    base = _replay(spark, data_dir, "trips_base", "trip_id", "fare_amount")
+    changed = _replay(spark, data_dir, "trips_changed", "trip_id", "fare_amount")
     table = VersionedTable(spark, f"{folder}/matches")
     start = partial(trip_tables.start_resend_match, base.stream, changed.stream, table, f"{folder}/checkpoint")
     play([base, changed], partial(start, state_partitions=_state_partitions(base, changed)))
     return table.read()
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    return Replay(read_table(spark, data_dir, name), epoch_seconds(F.col("received_at")))
+def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
+    """A table of trips in order of receipt, with only the given further columns if any are given."""
+    trips = read_table(spark, data_dir, name)
+    return Replay(trips.select("received_at", *columns) if columns else trips, epoch_seconds(F.col("received_at")))
 
 
 def _state_partitions(*replays: Replay) -> int:

@@ -19,6 +19,10 @@ SCHEMAS = {
 }
 
 _MIN_BYTES_TO_SPREAD = 1 << 20
+_MAX_FILES_TO_INSPECT = 16
+_SMALLEST_RUN = 128 << 10
+# By default Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landing table.
 
-    Spark cannot split a Parquet row group, so a table with few of them leaves most cores idle. Jobs
+    Spark cannot split a Parquet row group, so a small table can leave many cores idle. Jobs
     that do much work per row set `spread`, and such a table is then dealt out in runs of consecutive
     rows. A table that keeps the cores busy by itself is never shuffled for this.
     """
@@ -40,13 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def _spread(table: DataFrame, path: str) -> DataFrame:
     files = Files(table.sparkSession, path)
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = files.usage(path)
-    if n_bytes < _MIN_BYTES_TO_SPREAD or 2 * n_files > n_cores:
+    if n_bytes < _MIN_BYTES_TO_SPREAD or n_files > _MAX_FILES_TO_INSPECT:
         return table
     row_groups = [files.row_group_sizes(part) for part in files.data_files(path)]
-    if not 0 < 2 * sum(map(len, row_groups)) <= n_cores:
+    n_busy = min(sum(map(len, row_groups)), n_files + n_bytes // _SMALLEST_SPLIT)
+    n_runs = min(table.sparkSession.sparkContext.defaultParallelism, n_bytes // _SMALLEST_RUN)
+    if not 0 < n_busy <= 0.75 * n_runs:
         return table
-    n_runs = min(n_cores, n_bytes // (_MIN_BYTES_TO_SPREAD // 8))
     run_no = F.col("_metadata.row_index") * n_runs / max(map(sum, row_groups))
     return table.repartitionById(n_runs, run_no.cast("int"))
