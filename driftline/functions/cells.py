@@ -26,11 +26,6 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
-def quote_cell(text: Column) -> Column:
-    """`text` as one quoted cell."""
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-
-
 def cell_at(cells: Column, index: Column) -> Column:
     """The cell at a zero-based index; null if it is empty or the line has no such cell."""
     return F.nullif(F.get(cells, index), F.lit(""))

@@ -17,44 +17,46 @@ from driftline.operators.conform import CHECKED_TYPES, ExpectedColumn
 from driftline.sources.batches import Batches, explode_cells
 from driftline.sources.scratch import distinct_values, materialize
 
+# One bit per type, since a column may be expected twice, in different case and with different types.
 _CHECKS = {name: 1 << no for no, name in enumerate(CHECKED_TYPES)}
 
 
 def cast_losses(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFrame:
     """Per batch and expected column: whether it is lacking, and how many values casting would lose."""
-    wanted = F.arrays_zip(
-        F.lit([entry.name for entry in expected]).cast("array<string>").alias("name"),
-        F.lit([_CHECKS.get(entry.data_type, 0) for entry in expected]).cast("array<int>").alias("checks"),
-        F.lit([entry.is_required for entry in expected]).cast("array<boolean>").alias("is_required"),
-    )
-    column_no = F.array_position("keys", F.lower("name")).cast("int")
-    checks = batches.catalog.select("batch_id", "keys", F.inline(wanted)).withColumn("column_no", column_no)
-    cell, check = F.col("cell"), ["batch_id", "column_no", "checks"]
-    lost = _is_refused(cell, F.col("checks"))
+    names = F.lit([entry.name for entry in expected]).cast("array<string>")
+    checks = F.lit([_CHECKS.get(entry.data_type, 0) for entry in expected]).cast("array<int>")
+    required = F.lit([entry.is_required for entry in expected]).cast("array<boolean>")
+    indexes = F.transform(names, lambda name: (F.array_position("keys", F.lower(name)) - 1).cast("int"))
+    catalog = batches.catalog.select("batch_id", indexes.alias("indexes"))
+
+    each_expected = F.posexplode("indexes").alias("no", "index")
+    no, cell, count = F.col("no"), F.col("cell"), F.col("count")
     # A minimum of strings cannot be kept in a hash table and would sort every cell. Grouping by the
     # lost text first leaves only those to be sorted.
     counts = (
-        lookup(batches.cells(), checks.select(*check).distinct(), ["batch_id", "column_no"])
-        .where(cell.isNotNull())
-        .groupBy(*check, F.when(lost, cell).alias("lost"))
-        .count()
-        .groupBy(*check)
+        lookup(batches.records, catalog, "batch_id")
+        .select("batch_id", "cells", each_expected)
+        .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
+        .groupBy("batch_id", no, F.when(_is_refused(cell, checks[no]), cell).alias("lost"))
+        .agg(F.count(cell).alias("count"))
+        .groupBy("batch_id", no)
         .agg(
-            F.sum("count").alias("n_values"),
-            F.sum(F.when(F.col("lost").isNotNull(), F.col("count"))).alias("n_lost"),
+            F.sum(count).alias("n_values"),
+            F.sum(F.when(F.col("lost").isNotNull(), count)).alias("n_lost"),
             F.min("lost").alias("example"),
         )
     )
-    is_lacking = F.col("column_no") == 0
+    is_lacking = F.col("index") < 0
     verdict = (
-        F.when(is_lacking & F.col("is_required"), "missing_required")
+        F.when(is_lacking & required[no], "missing_required")
         .when(is_lacking, "missing_optional")
         .when(F.col("n_lost") > 0, "lossy")
         .otherwise("ok")
     )
     return (
-        checks.join(counts, check, "left")
-        .withColumns({"column_name": F.col("name"), "verdict": verdict})
+        catalog.select("batch_id", each_expected)
+        .join(counts, ["batch_id", "no"], "left")
+        .withColumns({"column_name": names[no], "verdict": verdict})
         .select("batch_id", "column_name", "verdict", "n_values", "n_lost", "example")
         .fillna(0, ["n_values", "n_lost"])
     )

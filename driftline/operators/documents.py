@@ -1,11 +1,13 @@
 """Looking into documents of mixed shapes.
 
-`open_documents` parses each document once. Everything else here works on its result, whether the
-documents were JSON text or came from a `Collection`.
+`open_documents` parses each document once, whether it is JSON text or comes from a `Collection`, and
+everything else builds on that. Functions that speak of loads expect the columns of `trip_documents`.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from driftline.functions.names import column, index_of, lowered
 from driftline.functions.values import with_texts_converted
 from driftline.joins import lookup
 from driftline.operators.ordered import exact_quantiles, integer_blocks
-from driftline.sources.scratch import materialize
+from driftline.sources.scratch import fetch_metadata, materialize
 
 OPENED_COLUMNS = ("names", "keys", "values")
 
@@ -115,46 +117,49 @@ def field_coverage(rows: DataFrame, shift_percent: int = 25) -> DataFrame:
 
     `is_shift` flags a filled share that moved by more than `shift_percent` points since the load before.
     """
+    size, filled = F.col("size"), F.col("n_filled")
+    load_order = Window.partitionBy("field_name").orderBy("load_no")
+    size_before = F.lag(size).over(load_order)
+    filled_before = F.lag(filled).over(load_order)
+
+    def product(a: Column, b: Column) -> Column:
+        return a.cast("decimal(16,0)") * b.cast("decimal(16,0)")
+
+    # The two shares are compared as exact fractions.
+    gap = F.abs(product(filled, size_before) - product(filled_before, size))
+    return _field_presence(rows).select(
+        "load_name",
+        "field_name",
+        (size - F.col("n_null") - filled).alias("n_missing"),
+        "n_null",
+        filled,
+        (filled / size).alias("filled_share"),
+        (filled_before / size_before).alias("previous_share"),
+        F.coalesce(gap * 100 > product(size, size_before) * shift_percent, F.lit(False)).alias("is_shift"),
+    )
+
+
+def _field_presence(rows: DataFrame) -> DataFrame:
+    """Every field of the collection with every load, its `load_no` and `size`, `n_null` and `n_filled`."""
     # Each document also gives one entry without a name, so the same scan counts the loads' documents.
     entries = F.posexplode(F.array_append("keys", F.lit(None).cast("string"))).alias("index", "field_name")
+    is_null = F.is_variant_null(F.get("values", F.col("index")))
     counts = materialize(
         open_documents(rows)
         .select("load_name", "stored_at", "values", entries)
         .groupBy("load_name", "field_name")
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.is_variant_null(F.get("values", F.col("index")))).alias("n_null"),
+            F.count_if(is_null).alias("n_null"),
+            F.count_if(~is_null).alias("n_filled"),
             F.min("stored_at").alias("first_stored"),
         )
     )
     is_load = F.col("field_name").isNull()
-    loads = counts.where(is_load).agg(F.collect_list(F.struct("load_name", "first_stored", F.col("n").alias("size"))))
-    grid = counts.where(~is_load).select("field_name").distinct().select("*", F.inline(loads.scalar()))
-
-    n, size, filled = F.col("n"), F.col("size"), F.col("n_filled")
-    load_order = Window.partitionBy("field_name").orderBy("first_stored", "load_name")
-    size_before = F.lag(size).over(load_order)
-    filled_before = F.lag(filled).over(load_order)
-
-    def product(a: Column, b: Column) -> Column:
-        return a.cast("decimal(16,0)") * b.cast("decimal(16,0)")
-
-    gap = F.abs(product(filled, size_before) - product(filled_before, size))
-    return (
-        grid.join(counts.drop("first_stored"), ["load_name", "field_name"], "left")
-        .fillna(0, ["n", "n_null"])
-        .withColumn("n_filled", n - F.col("n_null"))
-        .select(
-            "load_name",
-            "field_name",
-            (size - n).alias("n_missing"),
-            "n_null",
-            filled,
-            (filled / size).alias("filled_share"),
-            (filled_before / size_before).alias("previous_share"),
-            F.coalesce(gap * 100 > product(size, size_before) * shift_percent, F.lit(False)).alias("is_shift"),
-        )
-    )
+    loads = fetch_metadata(counts.where(is_load).select("first_stored", "load_name", "n_filled"), "loads")
+    numbered = [{"load_no": no, "load_name": name, "size": size} for no, (_, name, size) in enumerate(sorted(loads))]
+    all_loads = F.from_json(F.lit(json.dumps(numbered)), "array<struct<load_no int, load_name string, size bigint>>")
+    wanted = counts.where(~is_load).select("field_name").distinct().select("*", F.inline(all_loads))
+    return wanted.join(counts, ["load_name", "field_name"], "left").fillna(0, ["n_null", "n_filled"])
 
 
 def sample_loads(rows: DataFrame, percent: int = 5) -> DataFrame:

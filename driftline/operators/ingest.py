@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.errors import MissingColumnsError
+from driftline.errors import MissingColumnsError, UnreadableBatchError
 from driftline.functions.cells import cell_at
 from driftline.functions.text_types import best_type, typed_value
 from driftline.joins import lookup
@@ -48,7 +48,7 @@ class LoadReport:
 
     n_stored: int
     loaded: list[BatchId]
-    failed: dict[BatchId, str]
+    failed: dict[BatchId, Exception]
 
     def __add__(self, other: LoadReport) -> LoadReport:
         return LoadReport(self.n_stored + other.n_stored, self.loaded + other.loaded, self.failed | other.failed)
@@ -79,16 +79,19 @@ def load_csv(
 def load_csv_batches(paths: Mapping[BatchId, str], collection: Collection) -> LoadReport:
     """Load CSV batches of any layouts. One that is unreadable or lacks a column does not stop the rest.
 
-    Batches are loaded together. If that fails, say on a file that is damaged halfway, nothing has
-    been published, and the halves are tried separately until the batch at fault stands alone.
+    Batches are loaded together. If that fails on a file that is damaged halfway, nothing has been
+    published, and the halves are tried separately until the batch at fault stands alone. A failure
+    that is no file's fault, such as a full disk, is raised.
     """
     if len(paths) <= BATCHES_PER_STEP:
         try:
             batches, refused = read_batches(collection.spark, paths)
             return load_batches(batches, collection) + LoadReport(0, [], refused)
         except (PySparkException, Py4JJavaError) as error:
-            if len(paths) <= 1:
-                return LoadReport(0, [], dict.fromkeys(paths, str(error)))
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            if len(paths) == 1:
+                return LoadReport(0, [], dict.fromkeys(paths, UnreadableBatchError(str(error))))
     listed = list(paths.items())
     middle = len(listed) // 2
     return load_csv_batches(dict(listed[:middle]), collection) + load_csv_batches(dict(listed[middle:]), collection)
@@ -99,7 +102,7 @@ def load_batches(batches: Batches, collection: Collection) -> LoadReport:
     deliveries = list_deliveries(batches)
     accepted = loadable(deliveries)
     n_stored = sum(store_deliveries(batches, step, collection) for step in in_steps(accepted))
-    failed = {d.batch_id: str(MissingColumnsError(d.missing_columns)) for d in deliveries if d.missing_columns}
+    failed = {d.batch_id: MissingColumnsError(d.missing_columns) for d in deliveries if d.missing_columns}
     return LoadReport(n_stored, ids(accepted), failed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.values import number
 from driftline.joins import lookup
-from driftline.sources.batches import Batches
+from driftline.sources.batches import Batches, explode_cells
 
 _POSITION = ["batch_id", "column_no"]
 
@@ -84,8 +84,9 @@ def frequent_values(batches: Batches, share: float = 0.02) -> DataFrame:
     n_listed, n_tracked = math.ceil(2 / share), math.ceil(40 / share)
     top = F.call_function("approx_top_k", F.col("cell"), F.lit(n_listed), F.lit(n_tracked))
     return (
-        lookup(batches.cells(), batches.columns(), _POSITION)
-        .where(F.col("cell").isNotNull())
+        explode_cells(lookup(batches.records, batches.catalog, "batch_id"))
+        .withColumn("key", F.get("keys", F.col("column_no") - 1))
+        .dropna(subset=["key", "cell"])
         .groupBy("key")
         .agg(F.count("*").alias("n_values"), top.alias("top"))
         .select("key", "n_values", F.inline_outer("top"))

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftline.errors import TableError
+from driftline.errors import MissingColumnsError, TableError
 from driftline.joins import lookup
 from driftline.operators import ingest
 from driftline.operators.checked_loads import STORED, conform_batches, load_strictly, load_with_quarantine
@@ -63,8 +63,11 @@ def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     catalog = read_table(spark, data_dir, "csv_batches")
     lines = read_table(spark, data_dir, "csv_lines")
     report = ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
-    for batch_id, reason in report.failed.items():
-        _log.warning("batch %s was not loaded: %s", batch_id, reason)
+    for batch_id, error in report.failed.items():
+        # The files were written a moment ago, so an unreadable one is not the sender's fault.
+        if not isinstance(error, MissingColumnsError):
+            raise error
+        _log.warning("batch %s was not loaded: %s", batch_id, error)
     return collection.scan("trip_id bigint, ratecodeid int", as_stored=f"{TIME_COLUMNS}, {DERIVED_COLUMNS}").select(
         _batch_id(),
         "trip_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.errors import UnreadableBatchError
-from driftline.functions.cells import is_blank, quote_cell
+from driftline.functions.cells import is_blank
 from driftline.joins import lookup
 from driftline.sources.batches import Batches, BatchId
 from driftline.sources.csv_files import DIALECT
@@ -20,10 +20,10 @@ from driftline.sources.files import Files, escape_glob
 from driftline.sources.scratch import fetch_metadata, metadata_frame
 
 
-def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Batches, dict[BatchId, str]]:
+def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Batches, dict[BatchId, Exception]]:
     """Read many batches, whatever their layouts, in one scan that keeps every cell as text.
 
-    Returns the readable batches and the reason for each refused one: a batch is refused if it has no
+    Returns the readable batches and the error for each refused one: a batch is refused if it has no
     files, if one cannot be opened, or if their headers differ.
     """
     refused, systems, listed, headers = {}, {}, {}, {}
@@ -67,13 +67,14 @@ def write_batches(
         "batch_id",
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
         F.lit(None).alias("line_id"),
-        F.when(~is_blank(text), text).otherwise("").alias("line_text"),
+        # Readers drop one byte order mark from the start of a file, so a header's own is doubled.
+        F.when(~is_blank(text), F.regexp_replace(text, r"^\uFEFF", "$0$0")).otherwise("").alias("line_text"),
     )
     records = lookup(lines.where(~is_blank(text)), planned.drop("line_text"), "batch_id").select(
         "batch_id", F.pmod(F.xxhash64("line_id"), "n_files").alias("file_no"), "line_id", "line_text"
     )
-    # Readers skip a line of nothing but white space, so such a header or record is written in quotes.
-    visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), quote_cell(text)).otherwise(text)
+    # Readers skip a line of nothing but white space, so such a header or record gets an empty cell more.
+    visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), F.concat(text, F.lit(","))).otherwise(text)
     (
         records.unionByName(headers)
         .repartition("batch_id", "file_no")
@@ -86,13 +87,13 @@ def write_batches(
 
 
 @contextmanager
-def _noting_refusal(refused: dict[BatchId, str], batch_id: BatchId) -> Iterator[None]:
+def _noting_refusal(refused: dict[BatchId, Exception], batch_id: BatchId) -> Iterator[None]:
     try:
         yield
     except UnreadableBatchError as error:
-        refused[batch_id] = str(error)
+        refused[batch_id] = error
     except Py4JJavaError as error:
-        refused[batch_id] = error.java_exception.toString()
+        refused[batch_id] = UnreadableBatchError(error.java_exception.toString())
 
 
 def _read_records(spark: SparkSession, listed: dict[BatchId, dict[str, Files]], key: str, width: int) -> DataFrame:

@@ -46,7 +46,8 @@ class FolderClient:
         files, folder = FileSystem.from_uri(self._address)
         files.create_dir(folder)
         lines = "\n".join(map(json.JSONEncoder(default=str).encode, documents)) + "\n"
-        with files.open_output_stream(f"{folder}/{documents[0]['_id']}.json") as stream:
+        name = uuid.uuid5(uuid.NAMESPACE_OID, str(documents[0]["_id"]))
+        with files.open_output_stream(f"{folder}/{name}.json") as stream:
             stream.write(lines.encode())
 
     def close(self) -> None:

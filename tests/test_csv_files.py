@@ -9,7 +9,7 @@ from driftline.sources.batch_files import read_batches, write_batches
 from driftline.sources.batches import Batches
 from driftline.sources.csv_files import write_csv
 from driftline.sources.tables import read_table
-from tests.support import frame, rows_of, write_file
+from tests.support import batches_of, frame, rows_of, write_file
 
 
 def test_types_are_inferred_unless_text_is_asked_for(spark, tmp_path):
@@ -68,7 +68,7 @@ def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path,
         ("parts", "a", "b"),
     ]
     assert sorted(refused) == ["absent", "mixed"]
-    assert "different headers" in refused["mixed"]
+    assert "different headers" in str(refused["mixed"])
 
 
 def test_a_long_batch_is_exported_as_several_headed_files(spark, awkward_dir, tmp_path):
@@ -82,3 +82,13 @@ def test_a_long_batch_is_exported_as_several_headed_files(spark, awkward_dir, tm
     assert not refused
     assert list(tmp_path.glob("csv/*/file_no=2"))
     assert named_cells(exported) == named_cells(Batches.from_lines(catalog, lines))
+
+
+def test_broken_quoting_and_invisible_characters_cost_no_record(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    texts = ['1,"open', '2,"a"b', '3,"', "4,\x00", "\x00", "\x1a", "\N{BYTE ORDER MARK}5", "6,\x85\N{LINE SEPARATOR}"]
+    landed = batches_of(spark, {1: ("f", "\N{BYTE ORDER MARK}id,note", *texts)})
+    exported, _ = read_batches(spark, write_batches(landed.catalog, landed.records, str(tmp_path / "csv")))
+    for batches in (landed, exported):
+        ids = batches.with_columns(["\N{BYTE ORDER MARK}id"]).select("\N{BYTE ORDER MARK}id")
+        assert rows_of(ids) == sorted((text.split(",")[0],) for text in texts)

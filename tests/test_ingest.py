@@ -4,10 +4,11 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from driftline import MissingColumnsError, load_csv, load_csv_batches
+from driftline import Collection, MissingColumnsError, load_csv, load_csv_batches
 from driftline.operators.checked_loads import load_with_quarantine
 from driftline.operators.daily_summary import DailySummary
 from driftline.operators.ingest import apply_deliveries, load_batches, resume_load
@@ -84,10 +85,16 @@ def test_no_kind_of_failed_batch_stops_the_others(collection, tmp_path):
     report = load_csv_batches(paths, collection)
     assert (report.n_stored, report.loaded) == (2, ["first", "last"])
     assert sorted(report.failed) == ["absent", "cut", "narrow"]
-    assert "RatecodeID" in report.failed["narrow"]
+    assert report.failed["narrow"].columns == ("RatecodeID",)
     assert stored_ids(collection) == [1, 3]
 
 
+def test_a_target_that_cannot_be_written_is_not_blamed_on_a_batch(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", HEADER, trip(1))
+    with pytest.raises(Py4JJavaError):
+        load_csv_batches({"a": path}, Collection(spark, f"{path}/below_a_file"))
+
+
 def test_each_batch_keeps_its_own_value_types(spark, collection):
     values = {1: ("007", "8"), 2: ("007", "1.5"), 3: ("007", "n/a"), 4: ("TRUE", ""), 5: ("2024-01-01", "")}
     files = {no: ("f", f"{HEADER},badge", f"{trip(1)},{a}", f"{trip(2)},{b}") for no, (a, b) in values.items()}
