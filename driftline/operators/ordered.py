@@ -69,13 +69,17 @@ def with_running_totals(
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             _BLOCK,
-            *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_so_far") for name in amounts),
+            *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_carried") for name in amounts),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
     in_block = Window.partitionBy(_BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_block) for name in amounts}
-    return blocked.join(carried, _BLOCK).withColumns(so_far).drop(_BLOCK)
+    return (
+        blocked.withColumns({f"{name}_so_far": F.sum(name).over(in_block) for name in amounts})
+        .join(carried, _BLOCK)
+        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"{name}_carried") for name in amounts})
+        .drop(_BLOCK, *(f"{name}_carried" for name in amounts))
+    )
 
 
 def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -67,9 +67,10 @@ def estimated_monthly_durations(trips: DataFrame, accuracy: int = 2_000) -> Data
 def demand_by_hour(trips: DataFrame) -> DataFrame:
     """Trips, days and mean duration for all 168 hours of the week, each trip by its latest version."""
     seconds = {"start": epoch_seconds(F.col(PICKUP)), "end": epoch_seconds(F.col(DROPOFF))}
-    versions = trips.where(F.col(PICKUP).isNotNull()).withColumns(seconds)
+    # A version without a pickup loses to any other, and matches no hour if it is the only one.
+    versions = trips.withColumns({**seconds, "has_pickup": F.col(PICKUP).isNotNull()})
     demand = (
-        latest_rows(versions, "trip_id", ["received_at", "start", "end"])
+        latest_rows(versions, "trip_id", ["has_pickup", "received_at", "start", "end"])
         .withColumns({"pickup": from_epoch_seconds(F.col("start")), "duration": F.col("end") - F.col("start")})
         .groupBy(F.dayofweek("pickup").alias("weekday"), F.hour("pickup").alias("hour"))
         .agg(
