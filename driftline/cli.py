@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 from driftline.errors import DriftlineError
 from driftline.operators.documents import count_fields
 from driftline.operators.features import enrich_trips
-from driftline.operators.ingest import load_csv
+from driftline.operators.ingest import apply_deliveries, load_csv, resume_load
 from driftline.plans.index import all_jobs
+from driftline.plans.inputs import landed_batches
 from driftline.session import build_session
 from driftline.sources.collection import Collection
 from driftline.sources.csv_files import read_csv
@@ -74,6 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--feed", required=True, help="who sent the files")
     land.set_defaults(command=_land)
 
+    resume = commands.add_parser("resume", help="load the landed batches that a collection does not hold yet")
+    resume.add_argument("data_dir")
+    resume.add_argument("--collection", required=True, help="folder of the collection")
+    resume.add_argument("--replace", action="store_true", help="let a file's redelivery replace the earlier one")
+    resume.set_defaults(command=_resume)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job over a folder of landing tables")
@@ -125,6 +132,13 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> int:
+    load = apply_deliveries if args.replace else resume_load
+    loaded = load(landed_batches(spark, args.data_dir), Collection(spark, args.collection))
+    print(f"loaded {len(loaded)} batches")
+    return 0
+
+
 def _list_jobs() -> int:
     print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     return 0

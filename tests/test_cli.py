@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from driftline.cli import main
 from driftline.plans.index import all_jobs
 from tests.support import write_file
@@ -29,6 +31,18 @@ def test_a_file_can_go_straight_to_a_document_store(spark, tmp_path):
     assert [json.loads(path.read_text())["duration"] for path in tmp_path.glob("db/trips/*")] == [7200]
 
 
+@pytest.mark.parametrize("options, n_documents", [([], 2), (["--replace"], 1)])
+def test_landed_files_are_loaded_once(spark, collection, tmp_path, capsys, options, n_documents):
+    tables = str(tmp_path / "tables")
+    resume = ["resume", tables, "--collection", collection.table.path, *options]
+    for _ in range(2):
+        assert main(["land", write_file(tmp_path / "a.csv", *LINES), tables, "--feed", "meters"], spark) == 0
+        assert main(resume, spark) == 0
+    assert main(resume, spark) == 0
+    assert capsys.readouterr().out.endswith("loaded 1 batches\nloaded 0 batches\n")
+    assert collection.documents().count() == n_documents
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
