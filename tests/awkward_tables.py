@@ -6,6 +6,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,6 +79,9 @@ NOT_TIMES = [
 TEXTS = ["app", " App ", "", " ", "\t", "NULL", "null", "a,b", 'say "hi"', '"', "back\\", '\\"']
 TEXTS += ["Zürich", "🚕", "～", "#1"]
 
+EXTREME_IDS = [-(2**63), 2**63 - 1]
+EXTREME_TIMES = [datetime(1, 1, 1, 0, 0, 0, 1), datetime(1582, 10, 10), datetime(9999, 12, 20, 23, 59, 59, 999_999)]
+
 NUMBER_POOLS = [INTS, INTS + BIGINTS, BIGINTS + DECIMALS, INTS + BIGINTS + DOUBLES, INTS + DOUBLES + NOT_NUMBERS]
 TIME_POOLS = [VALID_TIMES, VALID_TIMES, VALID_TIMES + DATES + TIMESTAMPS, VALID_TIMES + TIMESTAMPS + NOT_TIMES]
 OTHER_POOLS = [TEXTS, TEXTS, DATES, ["true", "FALSE"], [""], ["x" * 20_000 + '",' * 3_000, "", "", ""]]
@@ -235,7 +239,13 @@ def _trips(rng: random.Random) -> tuple[list, list]:
         }
         for name, (usual, odd) in delivered.items():
             trip[name] = rng.choice(odd) if rng.random() < 0.2 else usual
-    return [rows + [sent_again(trip) for trip in rng.sample(rows, 30)] for rows in (base, changed)]
+    for rows in (base, changed):
+        rows += [sent_again(trip) for trip in rng.sample(rows, 30)]
+    for no, (trip_id, time) in enumerate(product(EXTREME_IDS, EXTREME_TIMES)):
+        extremes = {"trip_id": trip_id, "cab_id": trip_id, DROPOFF: time, "received_at": time}
+        base.append(base[no] | extremes | {PICKUP: EXTREME_TIMES[no % 2]})
+        changed.append(changed[no] | extremes | {"replaces_trip_id": EXTREME_IDS[0]})
+    return base, changed
 
 
 def _json_value(rng: random.Random, name: str) -> str:
@@ -266,4 +276,5 @@ def _documents(rng: random.Random) -> list:
     stored_at = datetime(2023, 7, 1)
     rows = [(rng.choice(loads), stored_at + timedelta(seconds=rng.randrange(-40, 40)), text) for text in bodies]
     rows.append(("only junk", datetime(2020, 1, 1), "["))
-    return [(document_id, *row) for document_id, row in zip(rng.sample(range(-50, 5_000), len(rows)), rows)]
+    numbered = [(document_id, *row) for document_id, row in zip(rng.sample(range(-50, 5_000), len(rows)), rows)]
+    return numbered + [(no, "edges", time, f'{{"{no}":1}}') for no, time in zip(EXTREME_IDS, reversed(EXTREME_TIMES))]
