@@ -2,17 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 8 << 20
 
+_SAMPLED_SHARE = 0.01
+_MAX_SALTED_KEYS = 10_000
+
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join `rows` to `table`, without shuffling them if the table is known to be small.
 
     The size comes from the files or the rows in memory behind `table`. A larger table is joined with
     a shuffle, in which adaptive execution splits a key that holds too many of the rows.
     """
-    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.join(F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table, on, how)
+    return rows.join(F.broadcast(table) if _is_small(table) else table, on, how)
+
+
+def lookup_skewed(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 100_000
+) -> DataFrame:
+    """An inner or left `lookup` for `rows` of which one `key` may hold any share, whatever the session's settings.
+
+    If the table is too large to broadcast, a sample of `rows` tells which keys are frequent. Their rows are dealt
+    by content into parts of about `rows_per_salt`, and each part meets its own copy of the table's rows. The sample
+    decides only where rows meet, never whether they do. `rows` is then read twice, so it should be stored.
+    """
+    if _is_small(table):
+        return lookup(rows, table, key, how)
+    n_salts = F.ceil(F.count("*") / (_SAMPLED_SHARE * rows_per_salt)).alias("_n_salts")
+    sizes = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(n_salts)
+    frequent = materialize(sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(frequent), key, "left").withColumn("_salt", salt).drop("_n_salts")
+
+    n = F.coalesce("_n_salts", F.lit(1))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n - 1)))
+    return salted(rows, F.pmod(F.xxhash64(*rows.columns), n)).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
