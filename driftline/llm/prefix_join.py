@@ -32,7 +32,8 @@ def prefix_join(points: DataFrame, prefixes: DataFrame, n_ranges: int | None = N
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col("key").cast("binary").alias("key")
     salted = points.select(key, F.xxhash64("point").alias("salt"), "point")
-    sample = sorted(salted.select("key", "salt").orderBy("salt", "key").take(n_ranges * _SAMPLES_PER_RANGE))
+    shuffled = salted.select("key", "salt").orderBy(F.xxhash64("key", "salt"))
+    sample = sorted(shuffled.take(n_ranges * _SAMPLES_PER_RANGE))
     cuts = spark.sparkContext.broadcast([tuple(row) for row in sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]])
     both = salted.unionByName(prefixes.select(key, "value"), allowMissingColumns=True)
 
