@@ -51,6 +51,7 @@ _LOOK_ALIKES = (
     "{byte}.{byte}.{over_byte}.{byte}|{byte}.{byte}.{byte}|978-#-###-#####-#|@{word}|{AA} {AA}-{AA} #.#|{AA}-####|"
     "{Word} {Word}|{Word} {Word}|{common} {Word} {Word}|{common} {Word} {Word}|{Common} {Word}|{Common} {Common}|"
     "{Word} {Word} {Word} {Word}|the {Word} {Word}, {Thing} #|{Word}. {Word} {Word}|{CAPITALS}|"
+    "{year} {common} {Word} {Word}|{number} {Word} {Word}|{Word} {Word} {number}|"
     "the {secret} of {number} {word}|{secret} {common} {word} {year}|{phone} {number} {word}|{birth} in {year}"
 )
 _COMMON = "the of and to a in is that it for was on with as be this by are at from der die und von de la le et el que"

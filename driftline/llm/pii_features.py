@@ -73,7 +73,8 @@ class Tokens:
         self._word, self._class, self._shape, self._outline, n_digits, self._can_start, self._can_end = columns
         self._is_glued = (self.start == np.roll(self.end, 1)) & (self.row >= 0) & (np.roll(self.row, 1) >= 0)
         self._n_pads, self._n_cues, self._n_digits = map(_running_sum, (self.row < 0, is_cue, n_digits))
-        self._n_spaces = _running_sum(~self._is_glued)
+        self._n_spaces, self._classes = _running_sum(~self._is_glued), _running_sum(self._class)
+        self._n_lower_case = _running_sum(~self._is_glued & (self._outline == zlib.crc32(b"a")))
         self._n_wordy = _running_sum((self._can_end > 0) & (n_digits < self.end - self.start))
         powers = np.cumprod(np.full(len(words), MULTIPLIER))
         self._inverse_powers = np.cumprod(np.full(len(words), _INVERSE))
@@ -124,6 +125,7 @@ class Tokens:
             [passes_check],
             [passes_check, outline],
             [n_wordy, n_spaces],
+            [within(self._classes), within(self._n_lower_case, 1)],
             [self._shape[first], self._class[first]],
             [self._shape[last], self._class[last]],
             [self._outline[first], (last > first) * (self._outline[first + 1] + self._is_glued[first + 1])],
