@@ -187,9 +187,10 @@ def _test_contexts(
     """The next words of `nodes` with their probabilities in the grown tree, and each node's test."""
     tested = texts.sparkSession.createDataFrame(nodes)
     inherited = shallower.select("context", "word", "p", "p_left_out").toDF("parent", "word", "suffix_p", "suffix_out")
-    parents = texts.sparkSession.createDataFrame(pa.table({"parent": nodes["parent"].unique()}))
+    if depth > 1:
+        inherited = lookup(inherited, tested.select("parent"), "parent", "semi")
     counts = lookup(_count_next_words(texts, nodes["context"].to_numpy(), depth), tested["node", "parent"], "node")
-    pairs = materialize(counts.join(lookup(inherited, parents, "parent"), ["parent", "word"]).drop("parent"))
+    pairs = materialize(counts.join(inherited, ["parent", "word"]).drop("parent"))
 
     count, total, kinds, discount = map(F.col, ("count", "total", "kinds", "discount"))
     n_once, n_twice = F.count_if(count == 1), F.count_if(count == 2)
