@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.joins import lookup
+from driftline.joins import lookup, lookup_skewed
 from driftline.llm.hash_arrays import MULTIPLIER
 from driftline.llm.texts import Columns, content_hash, decoded, hash_words, map_texts, match_documents, plain_words
 from driftline.sources.scratch import materialize
@@ -74,7 +74,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = Se
     items = _seeds(benchmark.select("item_id", "text").distinct(), search)
     items = materialize(items.toDF("item_id", "seed", "item_position", "item_words", "item_around"))
     seeds = _seeds(docs.select("doc_id", content_hash("text"), "text"), search, _bitmap(items, search.bitmap_bits))
-    windows = _verified(lookup(seeds, items, "seed"), search).select(*_DOCUMENT, "item_id", "start", "end").distinct()
+    hits = lookup_skewed(materialize(seeds), items, "seed")
+    windows = _verified(hits, search).select(*_DOCUMENT, "item_id", "start", "end").distinct()
 
     in_order = Window.partitionBy(*_DOCUMENT, "item_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

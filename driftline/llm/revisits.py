@@ -1,7 +1,7 @@
 """Storing each payload of a web archive once, and finding the response that a revisit stands for.
 
 Only headers are shuffled by payload digest. The original of a digest is chosen by an aggregate that combines
-on the map side, so a payload that fills a third of a crawl costs no more than any other.
+on the map side, and is joined back with salting, so no task gets all copies of a payload that fills a crawl.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.joins import lookup
+from driftline.joins import lookup, lookup_skewed
 from driftline.sources.scratch import materialize
 
 _HEADERS = ("record_id", "record_type", "page_id", "url", "date", "payload_digest", "payload_bytes")
@@ -26,7 +26,7 @@ def deduplicate_records(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     headers = materialize(records.select(*_HEADERS))
     originals = _originals(headers.where((F.col("payload_bytes") >= min_bytes) | (F.col("record_type") == "revisit")))
     identity = ["record_id", "payload_digest"]
-    revisits = lookup(headers.select(*identity), originals, "payload_digest")
+    revisits = lookup_skewed(headers.select(*identity), originals, "payload_digest")
     revisits = materialize(revisits.where(F.col("record_id") != F.col("original.record_id")).distinct())
 
     rewritten = {
@@ -51,7 +51,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     headers = materialize(records.select(*_HEADERS))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    resolved = lookup(headers.where(is_revisit), _originals(headers), "payload_digest", "left")
+    resolved = lookup_skewed(headers.where(is_revisit), _originals(headers), "payload_digest", "left")
     resolved = resolved.withColumn("payload_bytes", F.col("original.payload_bytes"))
     return headers.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 

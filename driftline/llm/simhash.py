@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.joins import lookup
+from driftline.joins import lookup_skewed
 from driftline.llm.texts import chunks_of, content_hash, map_texts, match_documents
 from driftline.operators.graphs import connected_groups
 from driftline.sources.scratch import materialize, materialize_counting
@@ -40,15 +40,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = _grouped(docs, shingle_words, max_distance)
     least = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return lookup(grouped, least, "root").select("doc_id", in_hex.alias("fingerprint"), "component_id")
+    return lookup_skewed(grouped, least, "root").select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last."""
-    versions = _grouped(docs, shingle_words, max_distance).groupBy("root", "doc_id", "content_hash").count()
+    grouped = _grouped(docs, shingle_words, max_distance)
+    versions = materialize(grouped.groupBy("root", "doc_id", "content_hash").count())
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "content_hash")
-    firsts = materialize(versions.groupBy("root").agg(F.min(rank).alias("first"), F.sum("count").alias("size")))
-    marked = lookup(materialize(versions), firsts.where("size > 1"), "root").withColumn("stays", rank == F.col("first"))
+    groups = versions.groupBy("root").agg(F.min(rank).alias("first"), F.sum("count").alias("size")).where("size > 1")
+    marked = lookup_skewed(versions, materialize(groups), "root").withColumn("stays", rank == F.col("first"))
     affected, n_repeated = materialize_counting(
         marked.where("NOT stays OR count > 1").select("doc_id", "content_hash", "stays"), F.col("stays")
     )
@@ -94,7 +95,7 @@ def link_fingerprints(
 
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")) + 1, F.col("other_block")
     tiles = (
-        lookup(placed, shared, "cell")
+        lookup_skewed(placed, shared, "cell")
         .withColumn("other_block", F.explode(F.sequence(F.lit(1), "n_blocks")))
         .groupBy("cell", F.least(own, other), F.greatest(own, other))
         .agg(F.collect_list(F.struct("fingerprint", _embed(F.col("fingerprint")).alias("point"))).alias("members"))
@@ -120,7 +121,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         )
     )
     roots = materialize(connected_groups(link_fingerprints(fingerprints, max_distance)).toDF("fingerprint", "root"))
-    return lookup(fingerprints, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = lookup_skewed(fingerprints, roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _embed(fingerprints: Column) -> Column:
