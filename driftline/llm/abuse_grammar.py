@@ -30,7 +30,8 @@ WORDS = {
     "intensifier": "absolute bloody complete fucking such total utter verdammter sale maldito",
     "target": "you your yourself u he she they him her them dich dir du ihr toi tu vous eres ti tú usted",
     "negator": "not never no nobody neither nor hardly nicht nie kein keine pas jamais nunca",
-    "report": "said says told wrote writes called calls claimed claims quoted alleged sagte nannte dit écrit dijo llamó",
+    "report": "said says told wrote writes called calls claimed claims quoted alleged "
+    "sagte nannte dit écrit dijo llamó",
     "contrast": "but however yet aber sondern mais pero sino",
 }
 

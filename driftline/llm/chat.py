@@ -90,7 +90,8 @@ def format_conversations(
         opener = F.concat(F.lit(template.other[0]), template.escape(role), F.lit(template.other[1]))
         closer = F.lit(template.other[2])
         for name, (opens, closes) in template.roles.items():
-            opener, closer = F.when(role == name, opens).otherwise(opener), F.when(role == name, closes).otherwise(closer)
+            opener = F.when(role == name, opens).otherwise(opener)
+            closer = F.when(role == name, closes).otherwise(closer)
         texts = F.transform(
             block["texts"],
             lambda text, no: F.array(

@@ -91,7 +91,8 @@ def example(seed: int) -> tuple[str, list[Span]]:
 
 
 def _filler(random: Random) -> str:
-    words = random.choices(["{word} ", "{common} ", "{word}, ", "{word}. {Word} {common} ", "{word}. "], [4, 4, 1, 1, 1], k=3)
+    shares = {"{word} ": 4, "{common} ": 4, "{word}, ": 1, "{word}. {Word} {common} ": 1, "{word}. ": 1}
+    words = random.choices(list(shares), list(shares.values()), k=3)
     return _filled("".join(words[: random.randrange(4)]), random)
 
 

@@ -132,8 +132,8 @@ class Tokens:
             [self._outline[last], (last > first) * (self._outline[last - 1] + self._is_glued[last])],
             [self._word[first - 2], self._word[first - 1]],
             [before[0], before[1], self._outline[first - 1]],
-            [glued_left * self._outline[first - 1], (glued_left & self._is_glued[first - 1]) * self._outline[first - 2]],
-            [glued_right * self._outline[last + 1], (glued_right & self._is_glued[last + 2]) * self._outline[last + 2]],
+            [glued_left * self._outline[first - 1], glued_left * self._is_glued[first - 1] * self._outline[first - 2]],
+            [glued_right * self._outline[last + 1], glued_right * self._is_glued[last + 2] * self._outline[last + 2]],
         ]
         return np.column_stack([_hashed(no, parts) for no, parts in enumerate(templates, 1)])
 
@@ -167,7 +167,8 @@ def _describe(token: str) -> tuple[int, ...]:
         outline = "long" if is_long else "a9" if n_digits else case
         shape = f"{outline} {case} {min(len(token) // 4, 12) if n_digits or is_long else ''}"
     names = (token.lower(), _CLASS_OF.get(token.lower(), ""), shape, outline)
-    return *(zlib.crc32(name.encode()) for name in names), n_digits, token.isalnum() or token in ("+", "("), token.isalnum()
+    codes = (zlib.crc32(name.encode()) for name in names)
+    return *codes, n_digits, token.isalnum() or token in ("+", "("), token.isalnum()
 
 
 def _running_sum(values: np.ndarray) -> np.ndarray:

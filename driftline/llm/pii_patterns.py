@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,13 +35,19 @@ def _is_phone_number(text: str) -> bool:
     return 9 <= len(_NOT_A_DIGIT.sub("", text)) <= 15
 
 
-# Per kind: characters of which a match needs one, the pattern and the check. So that no text costs quadratic
-# time, the first pattern also consumes runs that turn out to be no address, and the second starts only with a number.
+# So that no text costs quadratic time, the first pattern also consumes runs that turn out to be no address,
+# and the second starts only where a number does.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+# Per kind: the characters of which a match needs one, the pattern and the check.
 _RULES = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda text: "@" in text),
-    "ip": ("0123456789", re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ip_address),
-    "card": ("0123456789", re.compile(r"[0-9](?:[ -]?[0-9])++"), is_card_number),
-    "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone_number),
+    "email": ("@", _EMAIL, lambda text: "@" in text),
+    "ip": (string.digits, _IP, _is_ip_address),
+    "card": (string.digits, _CARD, is_card_number),
+    "phone": ("+", _PHONE, _is_phone_number),
 }
 PATTERN_KINDS = tuple(_RULES)
 

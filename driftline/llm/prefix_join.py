@@ -64,7 +64,8 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stack: list[tuple[bytes, object]] = []
     for batch in batches:
         is_point, matches = batch["salt"].is_valid(), []
-        for key, value, wants_matches in zip(batch["key"].to_pylist(), batch["value"].to_pylist(), is_point.to_pylist()):
+        keys, values = batch["key"].to_pylist(), batch["value"].to_pylist()
+        for key, value, wants_matches in zip(keys, values, is_point.to_pylist()):
             while stack and not key.startswith(stack[-1][0]):
                 stack.pop()
             if wants_matches:

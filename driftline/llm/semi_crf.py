@@ -139,8 +139,8 @@ def _gradient(
     slopes = np.column_stack([np.bincount(codes, np.repeat(error, features.shape[1])) for error in errors.T])
 
     ending, starting = np.zeros((2, len(batch), max(lengths) + 1), int)
-    is_entity = labels > 0
-    ending[sequence[is_entity], last[is_entity] + 1] = starting[sequence[is_entity], first[is_entity]] = labels[is_entity]
+    marked = labels > 0
+    ending[sequence[marked], last[marked] + 1] = starting[sequence[marked], first[marked]] = labels[marked]
     observed = np.bincount((ending * n_labels + starting).ravel(), minlength=n_labels**2).reshape(n_labels, n_labels)
     transition_slopes = observed - expected_transitions
     transition_slopes[0, 0] = 0

@@ -160,7 +160,8 @@ def _telling_terms(training: DataFrame, min_precision: float) -> DataFrame:
     def log_ratio(times: Column, seen: Column, expected: Column) -> Column:
         return times * F.zeroifnull(F.ln(F.try_divide(seen, expected)))
 
-    evidence = log_ratio(F.col("n_toxic"), share, usual) + log_ratio(F.col("n") - F.col("n_toxic"), 1 - share, 1 - usual)
+    n_clean = F.col("n") - F.col("n_toxic")
+    evidence = log_ratio(F.col("n_toxic"), share, usual) + log_ratio(n_clean, 1 - share, 1 - usual)
     telling = counts.where((share >= min_precision) & (share > usual) & (evidence > math.log(n_tested + 1)))
     return telling.orderBy(evidence.desc(), "term").select(F.rtrim("term", F.lit("*")), F.col("term").endswith("*"))
 

@@ -196,9 +196,9 @@ def _capture(fields: dict[str, str], block: bytes) -> dict[str, Any]:
         return record | {"http_head": block, "payload": b"", "payload_bytes": 0, "payload_digest": digest}
     end_of_head = _END_OF_HEAD.search(block) if block.startswith(b"HTTP/") else None
     cut = end_of_head.end() if end_of_head else 0
-    payload = block[cut:]
+    head, payload = block[:cut], block[cut:]
     digest = hashlib.sha1(payload).hexdigest()
-    return record | {"http_head": block[:cut], "payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+    return record | {"http_head": head, "payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
 def _in_hex(labelled: str) -> str | None:
