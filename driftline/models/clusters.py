@@ -1,49 +1,33 @@
-"""Kinds of trips by k-means, at the cost of one aggregate and one assignment over all rows."""
+"""Kinds of trips by k-means over all of their points."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.models.vectors import vector
 from driftline.sources.scratch import materialize_counting
 
-# Cell widths to try, from coarse to fine, until there are enough cells to tell the clusters apart.
-_CELL_WIDTHS = (1e-1, 1e-3, 1e-6, 1e-10, 1e-15)
-_CELLS_PER_CLUSTER = 16
-_STARTS = ("k-means||", "random", "random")
+# Far outliers use up the first steps of the search for starting centres, so later starts take more.
+_SEARCH_STEPS = (2, 8, 32)
 
 
 def cluster_by_magnitude(rows: DataFrame, measures: Sequence[str], n_clusters: int) -> DataFrame:
-    """Add `cluster_no`, from 1, clustering rows by the logarithms of their positive `measures`.
-
-    K-means iterates over a grid of the points, each cell standing in with one of its points and
-    weighted by all of its rows. That grid hardly grows with the data.
-    """
-    point = [F.log(name) for name in measures]
-    for width in _CELL_WIDTHS:
-        cells, n_cells = materialize_counting(_grid(rows, point, width), F.lit(True))
-        if n_cells == 0:
-            return rows.withColumn("cluster_no", F.lit(1))
-        if n_cells >= _CELLS_PER_CLUSTER * n_clusters:
-            break
-    assigned = _fit(cells, n_clusters).transform(rows.withColumn("features", vector(F.array(*point))))
-    return assigned.select(rows["*"], (F.col("prediction") + 1).alias("cluster_no"))
-
-
-def _fit(cells: DataFrame, n_clusters: int) -> KMeansModel:
-    """K-means, started again from random cells if a start leaves a cluster empty."""
-    for seed, start in enumerate(_STARTS):
-        model = KMeans(k=n_clusters, weightCol="weight", initMode=start, maxIter=15, tol=0.01, seed=seed).fit(cells)
+    """Add `cluster_no`, from 1, clustering all rows by the logarithms of their positive `measures`."""
+    stored, n_rows = materialize_counting(rows, F.lit(True))
+    if not n_rows:
+        return stored.withColumn("cluster_no", F.lit(1))
+    points = stored.withColumn("features", vector(F.array(*map(F.ln, measures))))
+    return _fit(points, n_clusters).transform(points).select(stored["*"], (F.col("prediction") + 1).alias("cluster_no"))
+
+
+def _fit(points: DataFrame, n_clusters: int) -> KMeansModel:
+    """K-means, started again if a start leaves a cluster empty."""
+    for seed, steps in enumerate(_SEARCH_STEPS):
+        model = KMeans(k=n_clusters, initSteps=steps, maxIter=15, tol=0.0, seed=seed).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model
-
-
-def _grid(rows: DataFrame, point: Sequence[Column], width: float) -> DataFrame:
-    member = F.array(*(F.min_by(axis, F.xxhash64(*point)) for axis in point))
-    cells = rows.groupBy(*(F.floor(axis / width) for axis in point))
-    return cells.agg(vector(member).alias("features"), F.count("*").alias("weight")).select("features", "weight")

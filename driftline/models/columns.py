@@ -95,23 +95,15 @@ def with_duration_column(batches: Batches) -> Batches:
     return replace(batches, catalog=catalog, records=timed.select("batch_id", cells.alias("cells")))
 
 
-def score_columns(signatures: DataFrame, n_previous: int = 8) -> DataFrame:
-    """How far each column is from the same column in its feed's `n_previous` batches, from 0 to 1.
+def score_columns(signatures: DataFrame) -> DataFrame:
+    """How far each column is from the same column in all earlier batches of its feed, from 0 to 1.
 
     `score` is the Hellinger distance, less what chance alone gives at these sizes. `resembles` is the
     feed's column that it is most like, which is another one after a swap.
     """
-    earlier = Window.partitionBy("feed").orderBy("arrived_at", "batch_id").rowsBetween(-n_previous, -1)
-    history = (
-        signatures.select("batch_id", "feed", "arrived_at")
-        .distinct()
-        .select(F.col("batch_id").alias("scored_id"), F.collect_list("batch_id").over(earlier).alias("earlier"))
-        .select("scored_id", F.explode("earlier").alias("batch_id"))
-    )
-    pooled = history.join(signatures, "batch_id").groupBy("scored_id", "key", "value_class").agg(F.sum("n").alias("n"))
     usual = (
-        _with_shares(pooled, "scored_id", "key")
-        .select("scored_id", "key", "value_class", "share", "n_values")
+        _with_shares(_earlier_counts(signatures), "batch_id", "key")
+        .select("batch_id", "key", "value_class", "share", "n_values")
         .toDF("batch_id", "candidate", "value_class", "usual", "n_usual")
         .groupBy("batch_id", "candidate", "n_usual")
         .agg(F.map_from_entries(F.collect_list(F.struct("value_class", "usual"))).alias("usual"))
@@ -149,6 +141,16 @@ def score_batches(batches: Batches, threshold: float = 0.15) -> DataFrame:
     )
 
 
+def _earlier_counts(signatures: DataFrame) -> DataFrame:
+    """Per batch, the count `n` of each column and value class in its feed's batches before it, as running sums."""
+    counted = ["feed", "key", "value_class"]
+    arrivals = signatures.select("feed", "batch_id", "arrived_at").distinct().toDF("own_feed", "batch_id", "arrived_at")
+    slots = signatures.select(*counted).distinct().join(arrivals, F.col("feed").eqNullSafe(F.col("own_feed")))
+    filled = slots.join(signatures.select("batch_id", "key", "value_class", "n"), ["batch_id", *counted[1:]], "left")
+    earlier = Window.partitionBy(*counted).orderBy("arrived_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return filled.withColumn("n", F.sum("n").over(earlier)).where(F.col("n").isNotNull())
+
+
 def _with_shares(counts: DataFrame, *keys: str) -> DataFrame:
     totals = counts.withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
     return totals.withColumn("share", F.col("n") / F.col("n_values"))

@@ -92,6 +92,16 @@ def test_points_that_lie_close_together_still_fill_all_clusters(spark):
     assert spread_within_clusters(rows) < 0.1
 
 
+def test_clusters_are_fitted_on_the_points_themselves(spark):
+    # Two dense groups a few per cent apart, among many light ones spread just widely enough to hide the gap.
+    dense = [(math.exp(0.01),) * 7, (math.exp(0.09),) * 7] * 300
+    light = [tuple(math.exp(0.101 if no >> axis & 1 else 0.099) for axis in range(7)) for no in range(1, 40)]
+    names = list("abcdefg")
+    points = frame(spark, ", ".join(f"{name} double" for name in names), dense + light)
+    sizes = cluster_by_magnitude(points, names, 2).groupBy("cluster_no").count()
+    assert rows_of(sizes.select("count")) == [(300,), (339,)]
+
+
 def test_a_few_far_outliers_do_not_leave_clusters_empty(spark):
     fares = [1e-300, 1e-3, *(20 + no / 100_000 for no in range(150))]
     rows = rows_of(cluster_by_magnitude(frame(spark, "fare double", zip(fares)), ["fare"], 6))
@@ -137,3 +147,10 @@ def test_silent_changes_get_high_scores_and_ordinary_batches_do_not(spark):
     assert (swapped.n_unusual, {swapped.column_name, swapped.resembles}) == (2, {"fare", "tip"})
     backwards = scores(f"{DROPOFF},{PICKUP},fare,tip")[-1]
     assert (backwards.is_anomaly, backwards.column_name) == (True, DURATION_COLUMN)
+
+
+def test_a_column_is_compared_with_the_whole_history_of_its_feed(spark):
+    files = {no: ("f", "fare", "10.5") for no in range(2, 12)}
+    files |= {1: ("f", "fare,toll", *["10.5,2.5"] * 50), 12: ("f", "fare,toll", *["10.5,250"] * 50)}
+    last = score_batches(batches_of(spark, files)).where("batch_id = 12").first()
+    assert (last.n_compared, last.column_name, last.score) == (2, "toll", pytest.approx(math.sqrt(0.99)))
