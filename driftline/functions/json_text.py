@@ -9,12 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftline.functions.codes import decode
 from driftline.functions.values import using
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _END_FIELD = "~end of body~"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How the name of each type of a VARIANT starts, and what it is reported as.
+_VARIANT_TYPES = {
+    "STRI": "string",
+    "BIGI": "integer",
+    "DECI": "float",
+    "DOUB": "float",
+    "FLOA": "float",
+    "VOID": "null",
+    "BOOL": "boolean",
+    "ARRA": "array",
+    "OBJE": "object",
+    "DATE": "date",
+    "TIME": "timestamp",
+    "BINA": "binary",
+    "UUID": "uuid",
+}
 
 
 def parse_fields(body: Column) -> Column:
@@ -36,15 +53,15 @@ def parse_fields(body: Column) -> Column:
 def value_type(value: Column) -> Column:
     """The JSON type of a VARIANT: null, boolean, string, integer, float, array or object.
 
-    An integer beyond 64 bits is a decimal to VARIANT, like `1.0`; see `shorten_long_numbers`.
+    A value that was stored typed may also be a date, timestamp, binary or uuid. An integer beyond
+    64 bits is a decimal to VARIANT, like `1.0`; see `shorten_long_numbers` and `stored_type`.
     """
-    return F.element_at(
-        F.expr(
-            "map('VOID', 'null', 'BOOL', 'boolean', 'STRI', 'string', 'BIGI', 'integer', "
-            "'DECI', 'float', 'DOUB', 'float', 'ARRA', 'array', 'OBJE', 'object')"
-        ),
-        F.substring(F.schema_of_variant(value), 1, 4),
-    )
+    return decode(F.substring(F.schema_of_variant(value), 1, 4), _VARIANT_TYPES)
+
+
+def stored_type(value: Column) -> Column:
+    """`value_type` of a VARIANT made from a typed column, where a decimal without a fraction is an integer."""
+    return F.when(F.schema_of_variant(value).like("DECIMAL(%,0)"), "integer").otherwise(value_type(value))
 
 
 def shorten_long_numbers(body: Column) -> Column:
@@ -70,6 +87,17 @@ def members_of(values: Column) -> Column:
     return F.regexp_extract(F.to_json(values, {"ignoreNullFields": "false"}), r"(?s)^\{(.*)\}", 1)
 
 
+def written_value(member: Column) -> Column:
+    """The JSON text of a member's value, without spacing; null if that is a string or null."""
+    text = F.regexp_extract(member, rf'(?s)^\s*+{_STRING}\s*+:\s*+([^"n].*)', 1)
+    return using(text, lambda value: F.when(value != "", F.regexp_replace(value, rf"({_STRING})|\s++", "$1")))
+
+
+def has_inexact_numbers(body: Column) -> Column:
+    """Whether `body` may hold a number that VARIANT rounds to a double: one with an exponent or over 38 digits."""
+    return body.rlike(r"\d(?:[eE]|[\d.]{37})")
+
+
 def with_name(member: Column, name: Column) -> Column:
     """A member under another name, its value untouched."""
     return F.concat(F.to_json(name.cast("variant")), F.regexp_replace(member, rf"^\s*+{_STRING}", ""))
@@ -89,7 +117,7 @@ def with_plain_numbers(body: Column) -> Column:
     """
     tokens = F.regexp_extract_all(body, F.lit(rf'(?s){_STRING}|[\d.+-][\d.eE+-]*+|.'), 0)
     rewritten = F.transform(tokens, lambda token: F.when(token.rlike(_NUMBER), _exact_number(token)).otherwise(token))
-    return F.when(body.rlike(r"\d(?:[eE]|[\d.]{37})"), F.array_join(rewritten, "")).otherwise(body)
+    return F.when(has_inexact_numbers(body), F.array_join(rewritten, "")).otherwise(body)
 
 
 def content_digest(names: Column, values: Column) -> Column:

@@ -23,7 +23,7 @@ from driftline.functions.json_text import (
 )
 from driftline.functions.names import lowered
 from driftline.functions.values import whole_number
-from driftline.operators.documents import open_documents, with_fields
+from driftline.operators.documents import open_documents, value_text, with_fields
 from driftline.operators.features import DERIVED_TYPES, RATE_CODE, TIME_COLUMNS, enrich_trips
 
 
@@ -76,7 +76,7 @@ def migrate_fields(rows: DataFrame, current_names: Mapping[str, str], integer_fi
         name = F.get("new_names", index)
         renamed = F.when(name.isNull(), member).otherwise(with_name(member, name))
         is_integer = F.coalesce(F.lower(name), F.get("keys", index)).isin([key.lower() for key in integer_fields])
-        integer = whole_number(F.get("values", index).cast("string"), "int")
+        integer = whole_number(value_text(index), "int")
         return F.when(is_integer, with_integer(renamed, integer)).otherwise(renamed)
 
     rows = rows.drop("n_renamed", "n_conflicts")

@@ -12,14 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.json_text import parse_fields, shorten_long_numbers, value_type
+from driftline.functions.json_text import (
+    has_inexact_numbers,
+    parse_fields,
+    shorten_long_numbers,
+    split_members,
+    stored_type,
+    value_type,
+    written_value,
+)
 from driftline.functions.names import column, index_of, lowered
 from driftline.functions.values import with_texts_converted
 from driftline.joins import lookup
 from driftline.operators.ordered import exact_quantiles, integer_blocks
 from driftline.sources.scratch import fetch_metadata, materialize
 
-OPENED_COLUMNS = ("names", "keys", "values")
+OPENED_COLUMNS = ("names", "keys", "values", "exact_texts")
 
 # A string or boolean column takes only the same JSON type. Numbers and times are judged by their text.
 _OWN_JSON_TYPE = {T.StringType(): "string", T.BooleanType(): "boolean"}
@@ -29,7 +37,8 @@ def open_documents(rows: DataFrame, source: str = "body", keep_invalid: bool = F
     """Add the arrays `names`, `keys` (names in lower case) and `values` of the top-level fields.
 
     `source` is a column of JSON text or of VARIANT. Rows where it is not one object are skipped, or
-    get null arrays if `keep_invalid`.
+    get null arrays if `keep_invalid`. The few documents in which parsing may have rounded a number
+    also get `exact_texts`, which `value_text` prefers.
     """
     is_text = isinstance(rows.schema[source].dataType, T.StringType)
     fields = parse_fields(column(source)) if is_text else column(source).try_cast("map<string,variant>")
@@ -40,7 +49,20 @@ def open_documents(rows: DataFrame, source: str = "body", keep_invalid: bool = F
 
     # A generator, unlike a projection, is not copied into later filters, so nothing is parsed twice.
     generate = F.inline_outer if keep_invalid else F.inline
-    return rows.select("*", generate(F.transform(F.array_compact(F.array(fields)), as_arrays)))
+    opened = rows.select("*", generate(F.transform(F.array_compact(F.array(fields)), as_arrays)))
+    exact = F.when(has_inexact_numbers(column(source)), written_values(source)) if is_text else F.lit(None)
+    return opened.withColumn("exact_texts", exact.cast("array<string>"))
+
+
+def written_values(source: str = "body") -> Column:
+    """For a document opened from text, the `written_value` of each field."""
+    names = F.col("names")
+    return F.when(names.isNotNull(), F.transform(split_members(column(source), F.size(names)), written_value))
+
+
+def value_text(index: Column) -> Column:
+    """The value of an opened document's field as text: a string unescaped, and a number with all its digits."""
+    return F.coalesce(F.get("exact_texts", index), F.get("values", index).cast("string"))
 
 
 def field(name: str) -> Column:
@@ -61,8 +83,10 @@ def with_fields(documents: DataFrame, schema: str) -> DataFrame:
     targets = {wanted.name: wanted.dataType for wanted in T.StructType.fromDDL(schema)}
     texts = {}
     for name, target in targets.items():
-        value, own_type = field(name), _OWN_JSON_TYPE.get(target)
-        texts[name] = F.when(value_type(value) == own_type, value.cast("string")) if own_type else value.cast("string")
+        if own_type := _OWN_JSON_TYPE.get(target):
+            texts[name] = F.when(value_type(field(name)) == own_type, field(name).cast("string"))
+        else:
+            texts[name] = value_text(index_of(F.col("keys"), name))
     return with_texts_converted(documents.withColumns(texts), targets)
 
 
@@ -73,11 +97,12 @@ def find(documents: DataFrame, schema: str, condition: Column) -> DataFrame:
 
 def field_types(rows: DataFrame, source: str = "body") -> DataFrame:
     """One row per document and top-level field: the other columns, `field_name` and `value_type`."""
-    if isinstance(rows.schema[source].dataType, T.StringType):
+    is_text = isinstance(rows.schema[source].dataType, T.StringType)
+    if is_text:
         rows = rows.withColumn(source, shorten_long_numbers(column(source)))
     pairs = F.arrays_zip(F.col("names").alias("field_name"), F.col("values").alias("value_type"))
     fields = open_documents(rows, source).select("*", F.inline(pairs)).drop(source, *OPENED_COLUMNS)
-    return fields.withColumn("value_type", value_type(F.col("value_type")))
+    return fields.withColumn("value_type", (value_type if is_text else stored_type)(F.col("value_type")))
 
 
 def count_fields(rows: DataFrame, group: str = "load_name", source: str = "body") -> DataFrame:

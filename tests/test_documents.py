@@ -47,6 +47,19 @@ def test_long_ids_keep_every_digit(spark):
     assert rows_of(with_fields(open_documents(bodies), "id bigint").select("id")) == [(9007199254740993,)] * 2
 
 
+def test_numbers_that_a_double_would_round_are_read_as_written(spark):
+    numbers = ["9007199254740993e0", "9007199254740992", f"2.{'0' * 40}1", "1e-400"]
+    bodies = bodies_of(spark, (f'{{"a":[1,2],"trip_id": {number} ,"channel":1e5}}' for number in numbers))
+    typed = with_fields(open_documents(bodies), "trip_id bigint, channel string")
+    assert [row[1:] for row in rows_of(typed["document_id", "trip_id", "channel"])] == [
+        (9007199254740993, None),
+        (9007199254740992, None),
+        (None, None),
+        (None, None),
+    ]
+    assert rows_of(merge_versions(bodies)["trip_id", "n_documents"]) == [(9007199254740992, 1), (9007199254740993, 1)]
+
+
 def test_copies_are_found_by_content(spark):
     copies = ['{"a":1,"b":{"x":"é","y":[1.5]}}', ' { "b" : {"y":[15e-1],"x":"\\u00e9"}, "\\u0061" : 1.0 } ']
     others = ['{"a":"1"}', '{"a":1}', '{"A":1}', '{"a":1,"b":null}', '{"a":null}', '{"a":"null"}', '{"a":[1,2]}']
