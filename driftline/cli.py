@@ -22,7 +22,7 @@ from driftline.plans.inputs import landed_batches
 from driftline.session import build_session
 from driftline.sources.collection import Collection
 from driftline.sources.csv_files import read_csv
-from driftline.sources.document_store import export_documents
+from driftline.sources.document_store import export_documents, rehearse_export
 from driftline.sources.landing import land_csv_files
 
 _FAILURES = (DriftlineError, PySparkException, Py4JJavaError)
@@ -54,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser("export", help="enrich a trip CSV and insert it into a document database")
     export.add_argument("path")
-    export.add_argument("--address", required=True, help="mongodb://... or, for a dry run, an absolute folder")
+    target = export.add_mutually_exclusive_group(required=True)
+    target.add_argument("--address", help="mongodb://...")
+    target.add_argument("--dry-run", metavar="FOLDER", help="write the documents below this folder as JSON Lines")
     export.add_argument("--database", required=True)
     export.add_argument("--collection", required=True)
     export.set_defaults(command=_export)
@@ -107,7 +109,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     trips = enrich_trips(read_csv(spark, args.path))
-    print(f"{args.path}: inserted {export_documents(trips, args.address, args.database, args.collection)} documents")
+    if args.dry_run:
+        n_documents = rehearse_export(trips, f"{args.dry_run}/{args.database}/{args.collection}")
+    else:
+        n_documents = export_documents(trips, args.address, args.database, args.collection)
+    print(f"{args.path}: {'would insert' if args.dry_run else 'inserted'} {n_documents} documents")
     return 0
 
 

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftline.functions.values import CLOCK, DATE, number
+from driftline.functions.values import CLOCK, DATE, number, valid_time
 
 # The narrowest come first. Text that fits none of them is a string.
 INFERRED_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean")
+SQL_TYPES = {name: name for name in (*INFERRED_TYPES, "string")} | {
+    "decimal": "decimal(38,0)",
+    "timestamp": "timestamp_ntz",
+}
+# Asks for a timestamp only where that prints as the same text again. Any other text stays as it is.
+VALID_TIME = "valid time"
 
 
 def _bits(*names: str) -> int:
@@ -54,16 +60,34 @@ def best_type(types: Column) -> Column:
     return first.otherwise("string")
 
 
+def narrowest_type(types: int) -> str:
+    """`best_type` of a bit set that has been fetched; string where no value was seen."""
+    return next((name for name in INFERRED_TYPES if types != ANY_TYPE and types & _bits(name)), "string")
+
+
+def is_exact_as_double(text: Column) -> Column:
+    """Whether the number in `text` comes back from a double: it has at most 15 digits, or is how a double prints."""
+    is_plain = (F.octet_length(text) <= 15) & ~text.contains("e") & ~text.contains("E")
+    value = text.try_cast("double")
+    # Tiny numbers underflow, and a long whole number is taken for an id that must keep every digit.
+    is_in_range = F.abs(value).between(1e-300, 2.0**53) | (F.abs(value) > 1e19) | ~text.rlike(r"^[^eE]*[1-9]")
+    has_few_digits = ~text.rlike(r"^[ +0.-]*+[1-9](?:\.?\d){14}[0.]*+[1-9]")
+    return (
+        F.when(is_plain, True)
+        .when(number(text).isNotNull(), (has_few_digits & is_in_range) | (value.cast("string") == text))
+        .otherwise(False)
+    )
+
+
 def typed_value(text: Column, type_name: Column) -> Column:
-    """`text` as a VARIANT of the inferred type named row by row in `type_name`.
+    """`text` as a VARIANT of the type named row by row in `type_name`: an inferred one, or `VALID_TIME`.
 
-    A long identifier in a column of doubles keeps its text, as a double would lose its last digits.
+    A number that a double would change keeps its text.
     """
-    as_double = text.cast("double")
-    double_is_exact = (F.length(text) <= 15) | (F.abs(as_double) < 2.0**53)
     return (
         F.when(type_name.isin("int", "bigint"), text.cast("bigint").cast("variant"))
-        .when((type_name == "double") & double_is_exact, as_double.cast("variant"))
+        .when((type_name == "double") & is_exact_as_double(text), text.cast("double").cast("variant"))
+        .when(type_name == VALID_TIME, F.coalesce(valid_time(text).cast("variant"), text.cast("variant")))
         .when(type_name == "decimal", text.cast("decimal(38,0)").cast("variant"))
         .when(type_name == "date", text.cast("date").cast("variant"))
         .when(type_name == "timestamp", text.cast("timestamp_ntz").cast("variant"))

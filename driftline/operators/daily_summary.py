@@ -25,11 +25,12 @@ class DailySummary:
 
     def refresh(self, batches: Batches) -> list[BatchId]:
         """Take in those of `batches` that are new and are their file's last; return their ids."""
+        after = self._contributions.version().number
         added, withdrawn = plan_replacements(self._contributions, list_deliveries(batches))
         trips = with_duration(parse_times(batches.only(ids(added)).with_columns([PICKUP, DROPOFF])))
         per_day = trips.groupBy("batch_id", F.col(PICKUP).cast("date").alias("pickup_date")).agg(*trip_totals())
         finished = record_finished(self._contributions, added, withdrawn)
-        self._contributions.replace_partitions(per_day, ids(withdrawn), finished)
+        self._contributions.replace_partitions(per_day, ids(withdrawn), finished, after)
         sums = (F.sum(name).alias(name) for name in per_day.columns[2:])
         self._summary.replace(self._contributions.read().groupBy("pickup_date").agg(*sums))
         return ids(added)

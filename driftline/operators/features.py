@@ -45,14 +45,20 @@ def parse_times(trips: DataFrame, strict: bool = False) -> DataFrame:
     return cast_expected(trips, TIME_COLUMNS, strict)
 
 
-def with_duration(trips: DataFrame, start: str = PICKUP, end: str = DROPOFF, zone: str | None = None) -> DataFrame:
+def with_duration(
+    trips: DataFrame, start: str = PICKUP, end: str = DROPOFF, zone: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add `duration`: whole seconds from `start` to `end`, by the clock or as they passed in `zone`."""
     times = find_columns(trips, (start, end))
     if all(isinstance(time.dataType, T.TimestampType) for time in times):
         first, last = (F.unix_seconds(column(time.name)) for time in times)
         return trips.withColumn("duration", last - first)
-    first, last = (converted(time, T.TimestampNTZType()) for time in times)
-    return trips.withColumn("duration", duration_seconds(first, last, zone))
+    first, last = (converted(time, T.TimestampNTZType(), strict) for time in times)
+    seconds = duration_seconds(first, last, zone)
+    if strict:
+        # A difference is null as soon as one side is, which would leave the other side unchecked.
+        seconds = F.when(first.isNull() == last.isNull(), seconds)
+    return trips.withColumn("duration", seconds)
 
 
 def with_rate_code_name(
@@ -75,18 +81,24 @@ def with_calendar(trips: DataFrame, time: str = PICKUP) -> DataFrame:
     return parsed.withColumns(calendar_parts(column(found.name)))
 
 
-def enrich_trips(trips: DataFrame, *, strict: bool = False, zone: str | None = None) -> DataFrame:
-    """Parse both times and add all five derived columns.
+def with_features(trips: DataFrame, *, strict: bool = False, zone: str | None = None) -> DataFrame:
+    """Add all five derived columns, and leave the columns that they come from as they were delivered.
 
-    A malformed time or rate code gives nulls, or fails the job if `strict`. The rate code column
-    itself stays as it was delivered.
+    A malformed time or rate code gives nulls, or fails the job if `strict`.
     """
+    _, dropoff, pickup = find_columns(trips, REQUIRED_COLUMNS)
+    timed = with_duration(trips, pickup.name, dropoff.name, zone, strict)
+    calendar = calendar_parts(converted(pickup, T.TimestampNTZType(), strict))
+    return with_rate_code_name(timed, strict=strict).withColumns(calendar)
+
+
+def enrich_trips(trips: DataFrame, *, strict: bool = False, zone: str | None = None) -> DataFrame:
+    """`with_features`, with the pickup replaced by its parsed value."""
     _, *times = find_columns(trips, REQUIRED_COLUMNS)
+    pickup = f"{PICKUP} timestamp_ntz"
     if all(isinstance(time.dataType, T.TimestampType) for time in times):
-        timed = parse_times(with_duration(trips))
-    else:
-        timed = with_duration(parse_times(trips, strict), zone=zone)
-    return with_calendar(with_rate_code_name(timed, strict=strict))
+        return cast_expected(with_features(trips, strict=strict), pickup)
+    return with_features(cast_expected(trips, pickup, strict), strict=strict, zone=zone)
 
 
 def decode_with_table(rows: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:

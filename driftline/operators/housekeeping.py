@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from driftline.errors import TableError
 from driftline.functions.times import month_label
 from driftline.functions.values import number
-from driftline.operators.documents import open_documents, with_fields
+from driftline.operators.documents import open_documents, with_fields, written_values
 from driftline.operators.features import PICKUP
 from driftline.sources.csv_files import read_csv, write_csv
 from driftline.sources.scratch import distinct_values, fetch_metadata, metadata_frame
@@ -46,11 +46,12 @@ def compact_by_month(source: VersionedTable, path: str) -> VersionedTable:
     month = F.coalesce(month_label(F.col("pickup")), F.lit("unknown"))
     by_month = with_pickup(rows).withColumn("pickup_month", month).drop("pickup")
     target = VersionedTable(source.spark, path, partition_by="pickup_month")
+    after = target.version().number
     segment = target.stage(by_month.hint("rebalance", "pickup_month"))
     n_before = rows.count()
     if segment.n_rows != n_before:
         raise TableError(f"compaction read {n_before} rows but wrote {segment.n_rows}")
-    target.publish(segment, replace_all=True)
+    target.publish(segment, after=after, replace_all=True)
     return target
 
 
@@ -92,7 +93,7 @@ def archive_before(collection: VersionedTable, archive: VersionedTable, cutoff:
     without expired rows are not rewritten.
     """
     limit = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")
-    rows = collection.read()
+    after, rows = collection.version().number, collection.read()
     is_expired, month = F.col("dated_at") < limit, F.col("dated_month")
     expired = rows.where((month <= month_label(limit)) & is_expired)
     months = distinct_values(expired, "dated_month")
@@ -101,22 +102,25 @@ def archive_before(collection: VersionedTable, archive: VersionedTable, cutoff:
             return 0
         expired = expired.join(archive.read().where(month.isin(months)), "document_id", "anti")
     n_archived = archive.append(expired)
-    collection.replace_partitions(rows.where(month.isin(months) & ~is_expired), months)
+    collection.replace_partitions(rows.where(month.isin(months) & ~is_expired), months, after=after)
     return n_archived
 
 
 def flatten(rows: DataFrame, source: str = "body") -> DataFrame:
     """One text column per lower-cased field name of any document, sorted, and one row per document.
 
-    Strings appear unescaped, other values as JSON text, and null or missing fields as null. A document
+    Strings appear unescaped, other values as written, and null or missing fields as null. A document
     with two names that differ only in case fails the job, as one of its values would be lost.
     """
     documents = open_documents(rows, source)
     found = documents.select(F.explode_outer("keys").alias("key")).dropna().distinct()
     header = sorted(row.key for row in fetch_metadata(found, "distinct field names", MAX_FLAT_COLUMNS))
+    values = F.col("values")
+    if isinstance(rows.schema[source].dataType, T.StringType):
+        values = F.zip_with(written_values(source), values, lambda text, value: F.coalesce(text.cast("variant"), value))
     # The cast looks each field up in the header by hash, so a wide header adds little work per document.
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    cells = F.to_variant_object(F.map_from_arrays("keys", "values")).cast(as_text)
+    cells = F.to_variant_object(F.map_from_arrays("keys", values)).cast(as_text)
     return documents.select(cells.alias("cells")).select("cells.*")
 
 

@@ -8,17 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftline.errors import MissingColumnsError, UnreadableBatchError
 from driftline.functions.cells import cell_at
-from driftline.functions.text_types import best_type, typed_value
+from driftline.functions.names import column
+from driftline.functions.text_types import VALID_TIME, best_type, typed_value
 from driftline.joins import lookup
+from driftline.operators.conform import find_columns
 from driftline.operators.deliveries import (
     Delivery,
     finished_deliveries,
@@ -28,18 +32,17 @@ from driftline.operators.deliveries import (
     plan_replacements,
     record_finished,
 )
-from driftline.operators.features import DERIVED_TYPES, DROPOFF, PICKUP, REQUIRED_COLUMNS, enrich_trips
+from driftline.operators.features import DERIVED_TYPES, DROPOFF, PICKUP, REQUIRED_COLUMNS, enrich_trips, with_features
 from driftline.operators.inference import types_by_position
-from driftline.sources.batch_files import read_batches
-from driftline.sources.batches import Batches, BatchId, missing_columns
+from driftline.sources.batch_files import batches_at_fault, open_batches, scan_batches
+from driftline.sources.batches import Batches, BatchId
 from driftline.sources.collection import Collection
 from driftline.sources.csv_files import read_csv
 from driftline.sources.scratch import fetch_metadata, metadata_frame
 
 RAW_VIEW = "raw_trips"
 BATCHES_PER_STEP = 1_000
-
-_COMPUTED_FIELDS = (PICKUP, DROPOFF, *DERIVED_TYPES)
+BATCHES_PER_RESUMABLE_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -69,32 +72,42 @@ def load_csv(
 
     The raw batch stays available to SQL as `view`. Any failure is raised and stores nothing; lacking
     columns raise `MissingColumnsError`. Loading a `batch_id` again adds to it, unless `replace` is
-    set. `strict` and `zone` go to `enrich_trips`, and the other options to `read_csv`.
+    set. `strict` and `zone` go to `with_features`, and the other options to `read_csv`.
+
+    No delivered time is lost. The drop-off is stored as it came, and so is a pickup that is no valid time.
     """
     raw = read_csv(collection.spark, path, **read_options)
     raw.createOrReplaceTempView(view)
-    return collection.append_rows(enrich_trips(raw, strict=strict, zone=zone), batch_id, replace=replace)
+    trips = with_features(raw, strict=strict, zone=zone)
+    (pickup,) = find_columns(raw, [PICKUP])
+    if isinstance(pickup.dataType, T.StringType):
+        trips = trips.withColumn(pickup.name, typed_value(column(pickup.name), F.lit(VALID_TIME)))
+    elif isinstance(pickup.dataType, T.DateType):
+        trips = trips.withColumn(pickup.name, column(pickup.name).cast("timestamp_ntz"))
+    return collection.append_rows(trips, batch_id, replace=replace)
 
 
 def load_csv_batches(paths: Mapping[BatchId, str], collection: Collection) -> LoadReport:
     """Load CSV batches of any layouts. One that is unreadable or lacks a column does not stop the rest.
 
     Batches are loaded together. If that fails on a file that is damaged halfway, nothing has been
-    published, and the halves are tried separately until the batch at fault stands alone. A failure
-    that is no file's fault, such as a full disk, is raised.
+    published; its batch is refused and the rest are tried once more. A failure that is no file's fault,
+    such as a full disk, is raised.
     """
-    if len(paths) <= BATCHES_PER_STEP:
-        try:
-            batches, refused = read_batches(collection.spark, paths)
-            return load_batches(batches, collection) + LoadReport(0, [], refused)
-        except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            if len(paths) == 1:
-                return LoadReport(0, [], dict.fromkeys(paths, UnreadableBatchError(str(error))))
-    listed = list(paths.items())
-    middle = len(listed) // 2
-    return load_csv_batches(dict(listed[:middle]), collection) + load_csv_batches(dict(listed[middle:]), collection)
+    opened, refused = open_batches(collection.spark, paths)
+    report = LoadReport(0, [], refused)
+    for step in map(dict, batched(opened.items(), BATCHES_PER_STEP)):
+        while step:
+            try:
+                report += load_batches(scan_batches(collection.spark, step), collection)
+                break
+            except (PySparkException, Py4JJavaError) as error:
+                damaged = batches_at_fault(error, step)
+                if not damaged:
+                    raise
+                report += LoadReport(0, [], dict.fromkeys(damaged, UnreadableBatchError(str(error))))
+                step = {batch_id: files for batch_id, files in step.items() if batch_id not in damaged}
+    return report
 
 
 def load_batches(batches: Batches, collection: Collection) -> LoadReport:
@@ -106,42 +119,54 @@ def load_batches(batches: Batches, collection: Collection) -> LoadReport:
     return LoadReport(n_stored, ids(accepted), failed)
 
 
-def resume_load(batches: Batches, collection: Collection, batches_per_step: int = BATCHES_PER_STEP) -> list[BatchId]:
-    """Load the batches that the collection does not hold yet, and return their ids.
+def resume_load(
+    batches: Batches, collection: Collection, batches_per_step: int = BATCHES_PER_RESUMABLE_STEP
+) -> list[BatchId]:
+    """Load the batches that the collection does not hold yet, a few at a time, and return their ids.
 
     A step's documents and the record that its batches are finished are published together. A stop at
-    any moment therefore costs at most one step's work, and neither loses nor doubles a document.
+    any moment therefore costs at most one step's work, and neither loses nor doubles a document. If
+    another writer gets in between, `TableError` is raised, and the load can simply be resumed again.
     """
+    start = collection.table.version().number
     finished = set(ids(finished_deliveries(collection.table)))
     pending = [d for d in loadable(list_deliveries(batches)) if d.batch_id not in finished]
-    for step in in_steps(pending, batches_per_step):
-        store_deliveries(batches, step, collection)
+    for after, step in enumerate(in_steps(pending, batches_per_step), start):
+        store_deliveries(batches, step, collection, after=after)
     return ids(pending)
 
 
-def apply_deliveries(batches: Batches, collection: Collection) -> list[BatchId]:
+def apply_deliveries(
+    batches: Batches, collection: Collection, batches_per_step: int = BATCHES_PER_RESUMABLE_STEP
+) -> list[BatchId]:
     """Make each file's last loadable delivery the stored one, and return the ids of those loaded.
 
     A delivery that lacks a column, is stored already or is older than the stored one changes nothing.
-    Other files' documents are neither read nor rewritten.
+    Other files' documents are neither read nor rewritten. It can be stopped and repeated like `resume_load`.
     """
+    start = collection.table.version().number
     added, withdrawn = plan_replacements(collection.table, list_deliveries(batches))
-    for step in in_steps(added):
+    for after, step in enumerate(in_steps(added, batches_per_step), start):
         files = {(d.feed, d.file_name) for d in step}
-        store_deliveries(batches, step, collection, [d for d in withdrawn if (d.feed, d.file_name) in files])
+        store_deliveries(batches, step, collection, [d for d in withdrawn if (d.feed, d.file_name) in files], after)
     return ids(added)
 
 
-def status_log(batches: Batches, collection: Collection) -> DataFrame:
-    """One row per batch in order of arrival: its outcome, its records and what the collection holds."""
+def status_log(batches: Batches, report: LoadReport, collection: Collection) -> DataFrame:
+    """One row per batch of a `load_batches`, in order of arrival: its outcome, its records and what was stored."""
+    entries = [{"batch_id": batch_id, "status": "loaded"} for batch_id in report.loaded] + [
+        {"batch_id": batch_id, "status": "failed", "missing_columns": ",".join(getattr(error, "columns", ())) or None}
+        for batch_id, error in report.failed.items()
+    ]
+    outcomes = metadata_frame(collection.spark, entries, f"{batches.key_schema}, status string, missing_columns string")
     arrival = Window.orderBy("arrived_at", "batch_id")
     records = batches.records.groupBy("batch_id").agg(F.count("*").alias("n_records"))
-    missing = F.nullif(F.array_join(missing_columns(REQUIRED_COLUMNS), ","), F.lit(""))
-    return with_stored_counts(batches.catalog.join(records, "batch_id", "left"), collection).select(
+    counted = batches.catalog.join(outcomes, "batch_id").join(records, "batch_id", "left")
+    return with_stored_counts(counted, collection).select(
         "batch_id",
         F.row_number().over(arrival).alias("run_no"),
-        F.when(missing.isNull(), "loaded").otherwise("failed").alias("status"),
-        missing.alias("missing_columns"),
+        "status",
+        "missing_columns",
         F.zeroifnull("n_records").alias("n_records"),
         "n_stored",
         F.sum("n_stored").over(arrival).alias("n_total"),
@@ -161,14 +186,20 @@ def in_steps(deliveries: Sequence[Delivery], size: int = BATCHES_PER_STEP) -> It
 
 
 def store_deliveries(
-    batches: Batches, deliveries: Sequence[Delivery], collection: Collection, withdrawn: Sequence[Delivery] = ()
+    batches: Batches,
+    deliveries: Sequence[Delivery],
+    collection: Collection,
+    withdrawn: Sequence[Delivery] = (),
+    after: int | None = None,
 ) -> int:
     """Publish the documents of loadable `deliveries` in place of those of `withdrawn`, in one step."""
+    after = collection.table.version().number if after is None else after
     return collection.append(
         trip_documents(batches, deliveries),
         field_names(deliveries),
         replacing=ids(withdrawn),
         properties=record_finished(collection.table, deliveries, withdrawn),
+        after=after,
     )
 
 
@@ -176,22 +207,22 @@ def trip_documents(batches: Batches, deliveries: Sequence[Delivery], infer_types
     """One enriched `doc` per record of loadable `deliveries`, with `batch_id` and any `line_id`.
 
     A document has its batch's columns under their delivered names, with the types inferred for that
-    batch or else as text. The two times are parsed, and the derived fields overwrite their namesakes.
+    batch or else as text. A pickup or drop-off that is no valid time keeps its text. The derived fields
+    overwrite their namesakes.
     """
     batches = batches.only(ids(deliveries))
     types = _inferred_types(batches, deliveries) if infer_types else {}
     layouts = metadata_frame(
         batches.records.sparkSession,
         [_layout(delivery, types) for delivery in deliveries],
-        f"batch_id {batches.catalog.schema['batch_id'].dataType.simpleString()}, names array<string>, "
-        "copied array<struct<index: int, type: string>>",
+        f"{batches.key_schema}, names array<string>, copied array<struct<index: int, type: string>>",
     )
     trips = lookup(enrich_trips(batches.with_columns(REQUIRED_COLUMNS)), layouts, "batch_id")
 
     def copied_value(source: Column) -> Column:
         return typed_value(cell_at(F.col("cells"), source["index"]), source["type"])
 
-    computed = F.array(*(F.col(name).cast("variant") for name in _COMPUTED_FIELDS))
+    computed = F.array(*(F.col(name).cast("variant") for name in DERIVED_TYPES))
     fields = F.map_from_arrays("names", F.concat(F.transform("copied", copied_value), computed))
     origin = [name for name in ("batch_id", "line_id") if name in batches.records.columns]
     return trips.select(*origin, F.to_variant_object(fields).alias("doc"))
@@ -214,11 +245,15 @@ def _inferred_types(batches: Batches, deliveries: Sequence[Delivery]) -> dict[tu
 
 
 def _layout(delivery: Delivery, types: Mapping[tuple[BatchId, int], str]) -> dict[str, Any]:
-    """How a batch's cells become fields: those copied by position, and then the computed ones."""
-    copied = [index for index, key in enumerate(delivery.keys) if key is not None and key not in _COMPUTED_FIELDS]
-    times = [delivery.keys.index(PICKUP), delivery.keys.index(DROPOFF)]
+    """How a batch's cells become fields: those copied by position, and then the derived ones."""
+
+    def type_of(index: int) -> str:
+        key, inferred = delivery.keys[index], types.get((delivery.batch_id, index)) or "string"
+        return VALID_TIME if key == PICKUP or (key == DROPOFF and inferred == "timestamp") else inferred
+
+    copied = [index for index, key in enumerate(delivery.keys) if key is not None and key not in DERIVED_TYPES]
     return {
         "batch_id": delivery.batch_id,
-        "names": [*(delivery.header[index] for index in copied + times), *DERIVED_TYPES],
-        "copied": [{"index": index, "type": types.get((delivery.batch_id, index)) or "string"} for index in copied],
+        "names": [*(delivery.header[index] for index in copied), *DERIVED_TYPES],
+        "copied": [{"index": index, "type": type_of(index)} for index in copied],
     }

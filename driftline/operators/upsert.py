@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,29 +40,23 @@ def create_trip_table(rows: DataFrame, path: str) -> VersionedTable:
     return table
 
 
-def upsert(
-    table: VersionedTable,
-    changes: DataFrame,
-    merge: Merge,
-    key: str = "trip_id",
-    properties: Mapping[str, Any] | None = None,
-) -> None:
+def upsert(table: VersionedTable, changes: DataFrame, merge: Merge, key: str = "trip_id") -> None:
     """Apply `changes`, one row per key and never without `received_at`, to a `trip_table`.
 
     A scan of the key column finds the partitions that hold a changed key. `merge(stored, changes)`
     gives their new rows, which replace them in one step. All other partitions stay as they are.
     """
     if not table.exists():
-        table.append(_by_month(merge(changes.limit(0), changes)), properties)
+        table.append(_by_month(merge(changes.limit(0), changes)), after=0)
         return
     with cached(changes):
-        stored = table.read()
+        after, stored = table.version().number, table.read()
         # Filling the cache makes the size of the changes known, and their range lets the scan skip files.
         least, greatest = changes.agg(F.min(key), F.max(key)).first()
         candidates = stored.where(F.col(key).between(least, greatest))
         touched = distinct_values(lookup(candidates, changes.select(key), key, "semi"), RECEIVED_MONTH)
         affected = stored.where(F.col(RECEIVED_MONTH).isin(touched)).drop(RECEIVED_MONTH)
-        table.replace_partitions(_by_month(merge(affected, changes)), touched, properties)
+        table.replace_partitions(_by_month(merge(affected, changes)), touched, after=after)
 
 
 def prefer_newer(stored: DataFrame, changes: DataFrame, key: str = "trip_id") -> DataFrame:

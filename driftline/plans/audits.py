@@ -29,7 +29,7 @@ def rescued_values(spark: SparkSession, data_dir: str, output: str | None = None
 
 def timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the pickup and drop-off times that arrived in other formats than the expected one."""
-    return batch_audits.repair_times(landed_batches(spark, data_dir, spread=False), [PICKUP, DROPOFF])
+    return batch_audits.repair_times(landed_batches(spark, data_dir), [PICKUP, DROPOFF])
 
 
 def line_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def line_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that repeat trips of another, whatever their file names or layouts."""
-    return batch_audits.shared_trips(landed_batches(spark, data_dir, spread=False))
+    return batch_audits.shared_trips(landed_batches(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

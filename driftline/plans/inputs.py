@@ -10,20 +10,20 @@ from driftline.sources.batches import Batches
 from driftline.sources.tables import read_table
 
 
-def landed_batches(spark: SparkSession, data_dir: str, spread: bool = True) -> Batches:
-    """All delivered CSV batches. Jobs that look at only a few cells per line turn `spread` off."""
-    lines = read_table(spark, data_dir, "csv_lines", spread)
+def landed_batches(spark: SparkSession, data_dir: str) -> Batches:
+    """All delivered CSV batches."""
+    lines = read_table(spark, data_dir, "csv_lines")
     return Batches.from_lines(read_table(spark, data_dir, "csv_batches"), lines)
 
 
 def stored_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported collection: one JSON `body` per row, not all of them valid."""
-    return read_table(spark, data_dir, "trip_documents", spread=True)
+    return read_table(spark, data_dir, "trip_documents")
 
 
-def trip_layouts(spark: SparkSession, data_dir: str, spread: bool = False) -> dict[str, DataFrame]:
+def trip_layouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The typed trips before and after the change of layout, as delivered."""
-    return {layout: read_table(spark, data_dir, f"trips_{layout}", spread) for layout in ("base", "changed")}
+    return {layout: read_table(spark, data_dir, f"trips_{layout}") for layout in ("base", "changed")}
 
 
 def all_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -14,12 +14,14 @@ from driftline.operators import ingest
 from driftline.operators.checked_loads import STORED, conform_batches, load_strictly, load_with_quarantine
 from driftline.operators.conform import current_names
 from driftline.operators.features import DERIVED_COLUMNS, DERIVED_TYPES, DROPOFF, PICKUP, TIME_COLUMNS, enrich_trips
+from driftline.operators.reconciliation import reconcile
+from driftline.operators.widening import WideningTable, count_values
 from driftline.plans.inputs import landed_batches, trip_layouts
 from driftline.sources.batch_files import write_batches
 from driftline.sources.collection import Collection
 from driftline.sources.csv_files import write_csv
-from driftline.sources.document_store import export_documents
-from driftline.sources.scratch import metadata_frame, output_folder, temporary_folder
+from driftline.sources.document_store import export_documents, rehearse_export
+from driftline.sources.scratch import fetch_metadata, metadata_frame, output_folder, temporary_folder
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 
@@ -35,7 +37,7 @@ FIXED_TRIP_SCHEMA = (
 def trip_batch_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the first layout from CSV with inferred types, enrich it and store every row as a document."""
     collection = _collection(spark, output)
-    _load_through_csv(read_table(spark, data_dir, "trips_base", spread=True), collection, "base")
+    _load_through_csv(read_table(spark, data_dir, "trips_base"), collection, "base")
     fields = (
         f"trip_id bigint, cab_id bigint, {TIME_COLUMNS}, ratecodeid int, passenger_count int, fare_amount double, "
         f"channel string, {DERIVED_COLUMNS}"
@@ -46,29 +48,20 @@ def trip_batch_load(spark: SparkSession, data_dir: str, output: str | None = Non
 def schema_change_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both layouts in turn into one collection, and read the two shapes back together."""
     collection = _collection(spark, output)
-    for layout, trips in trip_layouts(spark, data_dir, spread=True).items():
+    for layout, trips in trip_layouts(spark, data_dir).items():
         n_stored = _load_through_csv(trips, collection, layout)
         if n_stored and collection.find_one(layout) is None:
             raise TableError(f"the documents of batch {layout} cannot be read back")
-    fields = (
-        f"trip_id bigint, {PICKUP} timestamp_ntz, passenger_count string, channel string, surcharge double, "
-        f"driver_note string, {DERIVED_COLUMNS}"
-    )
-    return collection.scan(as_stored=fields).drop("doc").withColumnRenamed("batch_id", "layout")
+    fields = f"passenger_count string, channel string, surcharge double, driver_note string, {DERIVED_COLUMNS}"
+    stored = collection.scan(f"trip_id bigint, {PICKUP} timestamp_ntz", as_stored=fields)
+    return stored.drop("doc").withColumnRenamed("batch_id", "layout")
 
 
 def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every delivered CSV file under its own header into one collection of enriched documents."""
     collection = _collection(spark, output)
-    catalog = read_table(spark, data_dir, "csv_batches")
-    lines = read_table(spark, data_dir, "csv_lines")
-    report = ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
-    for batch_id, error in report.failed.items():
-        # The files were written a moment ago, so an unreadable one is not the sender's fault.
-        if not isinstance(error, MissingColumnsError):
-            raise error
-        _log.warning("batch %s was not loaded: %s", batch_id, error)
-    return collection.scan("trip_id bigint, ratecodeid int", as_stored=f"{TIME_COLUMNS}, {DERIVED_COLUMNS}").select(
+    _load_landed_through_csv(data_dir, collection)
+    return collection.scan(f"trip_id bigint, {TIME_COLUMNS}, ratecodeid int", as_stored=DERIVED_COLUMNS).select(
         _batch_id(),
         "trip_id",
         PICKUP,
@@ -79,14 +72,44 @@ def evolving_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every delivered CSV file, and show column by column that the collection holds what was delivered."""
+    folder = output_folder(spark, output)
+    collection = _collection(spark, folder)
+    _load_landed_through_csv(data_dir, collection)
+    table = VersionedTable(spark, f"{folder}/reconciliation")
+    table.replace(reconcile(landed_batches(spark, data_dir), collection))
+    for row in fetch_metadata(table.read().where(F.size("differences") > 0), "columns that differ"):
+        _log.error("batch %s, column %s differs in %s", row.batch_id, row.column_name, ", ".join(row.differences))
+    return table.read().drop("differences")
+
+
+def widening_table_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, second_run_from: str = "2024-01-01"
+) -> DataFrame:
+    """Load all batches in two runs into one typed table that gains columns and widens types, and describe it."""
+    table = WideningTable(spark, f"{output_folder(spark, output)}/trips")
+    batches = landed_batches(spark, data_dir)
+    is_early = F.col("arrived_at") < F.lit(second_run_from).cast("timestamp_ntz")
+    table.load(replace(batches, catalog=batches.catalog.where(is_early)))
+    first_types = table.column_types()
+    table.load(replace(batches, catalog=batches.catalog.where(~is_early)))
+    described = [
+        {"column_name": name, "first_type": first_types.get(name), "data_type": data_type}
+        for name, data_type in table.column_types().items()
+    ]
+    columns = metadata_frame(spark, described, "column_name string, first_type string, data_type string")
+    return columns.join(count_values(table.read()), "column_name", "left").fillna(0)
+
+
 def ingest_status_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all batches and log each one's outcome, so that no failed or empty delivery passes unseen."""
     folder = output_folder(spark, output)
     batches = landed_batches(spark, data_dir)
     collection = _collection(spark, folder)
     log = VersionedTable(spark, f"{folder}/status_log")
-    ingest.load_batches(batches, collection)
-    log.replace(ingest.status_log(landed_batches(spark, data_dir, spread=False), collection))
+    report = ingest.load_batches(batches, collection)
+    log.replace(ingest.status_log(batches, report, collection))
     return log.read()
 
 
@@ -96,7 +119,7 @@ def document_append(spark: SparkSession, data_dir: str, output: str | None = Non
     The collection has no key, so the repeated run doubles its batch.
     """
     collection = _collection(spark, output)
-    layouts = trip_layouts(spark, data_dir, spread=True)
+    layouts = trip_layouts(spark, data_dir)
     for name in ("base", "changed", "base"):
         collection.append_rows(layouts[name], name)
     return (
@@ -160,16 +183,24 @@ def renamed_column_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def document_store_export(
-    spark: SparkSession, data_dir: str, address: str | None = None, database: str = "taxi", collection: str = "trips"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    address: str | None = None,
+    database: str = "taxi",
+    collection: str = "trips",
 ) -> DataFrame:
     """Insert the enriched trips of both layouts into a document database, and report what each sent.
 
-    Without an `address` this is a dry run into a folder below `spark.checkpoint.dir`.
+    Without an `address` this is a dry run, which writes the documents as JSON Lines below `output`.
     """
-    address, report = address or output_folder(spark), []
-    for layout, trips in trip_layouts(spark, data_dir, spread=True).items():
+    folder, report = None if address else output_folder(spark, output), []
+    for layout, trips in trip_layouts(spark, data_dir).items():
         enriched = enrich_trips(trips)
-        n_documents = export_documents(enriched, address, database, collection)
+        if address:
+            n_documents = export_documents(enriched, address, database, collection)
+        else:
+            n_documents = rehearse_export(enriched, f"{folder}/{database}/{collection}")
         report.append({"layout": layout, "n_fields": len(enriched.columns), "n_documents": n_documents})
     return metadata_frame(spark, report, "layout string, n_fields int, n_documents bigint")
 
@@ -183,8 +214,19 @@ def _batch_id() -> Column:
 
 
 def _load_through_csv(trips: DataFrame, collection: Collection, batch_id: str) -> int:
-    """Deliver a typed table as one CSV batch and load that. Columns sent as text stay text."""
+    """Deliver a typed table as one CSV batch and load that."""
     path = f"{temporary_folder(collection.spark)}/csv"
     write_csv(trips, path)
-    text_columns = [name for name, data_type in trips.dtypes if data_type == "string"]
-    return ingest.load_csv(path, collection, batch_id, text_columns=text_columns)
+    return ingest.load_csv(path, collection, batch_id)
+
+
+def _load_landed_through_csv(data_dir: str, collection: Collection) -> None:
+    """Deliver the landed batches as CSV files again and load those."""
+    spark = collection.spark
+    catalog, lines = (read_table(spark, data_dir, name) for name in ("csv_batches", "csv_lines"))
+    report = ingest.load_csv_batches(write_batches(catalog, lines, f"{temporary_folder(spark)}/csv"), collection)
+    for batch_id, error in report.failed.items():
+        # The files were written a moment ago, so an unreadable one is not the sender's fault.
+        if not isinstance(error, MissingColumnsError):
+            raise error
+        _log.warning("batch %s was not loaded: %s", batch_id, error)

@@ -1,6 +1,15 @@
 """What the load jobs return, in DuckDB SQL."""
 
-from driftline.plans.terms_sql import CSV_TRIPS, DERIVED, RENAMED_CSV_TRIPS, TRIPS, number, text_of, whole
+from driftline.plans.terms_sql import (
+    CSV_TRIPS,
+    DERIVED,
+    RENAMED_CSV_TRIPS,
+    TRIPS,
+    inferred_type,
+    number,
+    text_of,
+    whole,
+)
 
 
 def _wholes(data_type: str, *names: str) -> str:
@@ -40,6 +49,54 @@ SELECT batch_id, {_wholes("BIGINT", "trip_id")}, pickup AS tpep_pickup_datetime,
 FROM csv_trips WHERE is_loadable
 """
 
+_COMPUTED = "('tpep_pickup_datetime', 'duration', 'rate_code_name', 'month', 'year', 'weekday')"
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH {CSV_TRIPS},
+figures AS (
+    SELECT batch_id, name, count(*) AS n, count(cell) AS n_filled, sum({number("cell")}) AS number_total,
+           {inferred_type("cell")} = 'string' AS is_text, sum(length(cell))::BIGINT AS chars,
+           count(DISTINCT cell) AS texts, min(cell) AS lowest, max(cell) AS highest
+    FROM cells GROUP BY batch_id, name)
+SELECT batch_id, name AS column_name, coalesce(n_filled, 0) AS n_delivered, coalesce(n, 0) AS n_documents,
+       coalesce(n_filled, 0) AS n_stored, number_total, if(is_text, chars, NULL) AS text_chars,
+       if(is_text, texts, NULL) AS n_texts, if(is_text, lowest, NULL) AS least_text,
+       if(is_text, highest, NULL) AS greatest_text
+FROM cols JOIN batches USING (batch_id) LEFT JOIN figures USING (batch_id, name)
+WHERE is_loadable AND name NOT IN {_COMPUTED}
+"""
+
+WIDENING_TABLE_LOAD_SQL = f"""
+WITH {CSV_TRIPS},
+loading AS (SELECT batch_id, arrived_at < '2024-01-01' AS is_early FROM batches WHERE is_loadable),
+listed AS (
+    SELECT name, bool_or(is_early) AS came_early FROM cols JOIN loading USING (batch_id)
+    WHERE name NOT IN {_COMPUTED} GROUP BY name),
+pooled AS (
+    SELECT name, {inferred_type("if(is_early, cell, NULL)")} AS early, {inferred_type("cell")} AS final,
+           count(cell) AS n, count(DISTINCT TRY_CAST(cell AS DECIMAL(38, 0))) AS wholes,
+           count(DISTINCT TRY_CAST(cell AS DOUBLE)) AS doubles, count(DISTINCT TRY_CAST(cell AS TIMESTAMP)) AS times,
+           count(DISTINCT lower(cell)) AS flags, count(DISTINCT cell) AS texts
+    FROM cells JOIN loading USING (batch_id) GROUP BY name),
+stored AS (SELECT * FROM csv_trips WHERE is_loadable)
+SELECT name AS column_name, if(came_early, coalesce(early, 'string'), NULL) AS first_type,
+       coalesce(final, 'string') AS data_type, (SELECT count(*) FROM stored) AS n_rows, coalesce(n, 0) AS n_values,
+       CASE WHEN final IN ('int', 'bigint', 'decimal') THEN wholes WHEN final = 'double' THEN doubles
+            WHEN final IN ('date', 'timestamp') THEN times WHEN final = 'boolean' THEN flags
+            ELSE coalesce(texts, 0) END AS n_distinct
+FROM listed LEFT JOIN pooled USING (name)
+""" + "".join(
+    f"UNION ALL SELECT '{name}', '{kind}', '{kind}', count(*), count({value}), count(DISTINCT {value}) FROM stored\n"
+    for name, kind, value in [
+        ("tpep_pickup_datetime", "timestamp", "pickup"),
+        ("duration", "bigint", "duration"),
+        ("rate_code_name", "string", "rate_code_name"),
+        ("month", "int", '"month"'),
+        ("year", "int", '"year"'),
+        ("weekday", "int", "weekday"),
+    ]
+)
+
 INGEST_STATUS_LOG_SQL = f"""
 WITH {CSV_TRIPS},
 counted AS (

@@ -45,7 +45,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_schema_inference(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Each batch's column types, inferred from a random share of its records; rare misfits may be missed."""
-    return inference.infer_schemas(inference.sample_records(landed_batches(spark, data_dir, spread=False), fraction))
+    return inference.infer_schemas(inference.sample_records(landed_batches(spark, data_dir), fraction))
 
 
 def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,10 @@ def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the registry of each feed's header versions, with their periods and the data under each."""
     registry = VersionedTable(spark, f"{output_folder(spark, output)}/header_versions")
-    registry.replace(schema_tracking.header_versions(landed_batches(spark, data_dir, spread=False)))
+    registry.replace(schema_tracking.header_versions(landed_batches(spark, data_dir)))
     return registry.read()
 
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column that vanished from a feed became which new one, scored by how alike their values are."""
-    return schema_tracking.score_renames(landed_batches(spark, data_dir, spread=False))
+    return schema_tracking.score_renames(landed_batches(spark, data_dir))

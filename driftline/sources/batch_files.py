@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,75 +16,98 @@ from driftline.functions.cells import is_blank
 from driftline.joins import lookup
 from driftline.sources.batches import Batches, BatchId
 from driftline.sources.csv_files import DIALECT
-from driftline.sources.csv_headers import header_finder, list_batch, shared_header
-from driftline.sources.files import Files, escape_glob
+from driftline.sources.csv_headers import find_headers, list_batch, shared_header
+from driftline.sources.files import Files, escape_glob, exact_paths, short_uri
 from driftline.sources.scratch import fetch_metadata, metadata_frame
 
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s")
+
+
+@dataclass(frozen=True)
+class BatchFiles:
+    """The files found at a batch's `path`, and the header that they share."""
+
+    path: str
+    uris: list[str]
+    header_line: str | None
+
 
 def read_batches(spark: SparkSession, paths: Mapping[BatchId, str]) -> tuple[Batches, dict[BatchId, Exception]]:
     """Read many batches, whatever their layouts, in one scan that keeps every cell as text.
 
-    Returns the readable batches and the error for each refused one: a batch is refused if it has no
-    files, if one cannot be opened, or if their headers differ.
+    Returns the readable batches and the error for each one that `open_batches` refused.
     """
-    refused, systems, listed, headers = {}, {}, {}, {}
+    opened, refused = open_batches(spark, paths)
+    return scan_batches(spark, opened), refused
+
+
+def open_batches(
+    spark: SparkSession, paths: Mapping[BatchId, str]
+) -> tuple[dict[BatchId, BatchFiles], dict[BatchId, Exception]]:
+    """Each batch's files, or else its error: it has no files, one cannot be opened, or their headers differ."""
+    listed, opened, refused = {}, {}, {}
     for batch_id, path in paths.items():
         with _noting_refusal(refused, batch_id):
-            host = urlsplit(path)[:2]
-            systems[host] = systems.get(host) or Files(spark, path)
-            listed[batch_id] = list_batch(systems[host], path)
-
-    header_of = header_finder(spark, {path: files for batch in listed.values() for path, files in batch.items()})
-    for batch_id, batch in listed.items():
+            listed[batch_id] = list_batch(spark, path)
+    headers = find_headers(spark, {uri for uris in listed.values() for uri in uris})
+    for batch_id, uris in listed.items():
         with _noting_refusal(refused, batch_id):
-            headers[batch_id] = shared_header(map(header_of, batch))
+            opened[batch_id] = BatchFiles(paths[batch_id], uris, shared_header(headers[uri] for uri in uris))
+    return opened, refused
+
 
-    key = "batch_id bigint" if all(isinstance(batch_id, int) for batch_id in paths) else "batch_id string"
+def scan_batches(spark: SparkSession, opened: Mapping[BatchId, BatchFiles]) -> Batches:
+    key = "batch_id bigint" if all(isinstance(batch_id, int) for batch_id in opened) else "batch_id string"
     catalog = metadata_frame(
         spark,
-        [{"batch_id": name, "file_name": paths[name], "header_line": line} for name, line in headers.items()],
+        [{"batch_id": name, "file_name": own.path, "header_line": own.header_line} for name, own in opened.items()],
         f"{key}, feed string, file_name string, arrived_at timestamp_ntz, header_line string",
     )
-    width = 1 + max((line.count(",") for line in headers.values() if line), default=0)
-    records = _read_records(spark, {batch_id: listed[batch_id] for batch_id in headers}, key, width)
-    return Batches.from_records(catalog, records), refused
+    owners = [{"batch_id": name, "uri": uri} for name, own in opened.items() for uri in own.uris]
+    width = 1 + max(((own.header_line or "").count(",") for own in opened.values()), default=0)
+    cells = _read_cells(spark, [owner["uri"] for owner in owners], width)
+    owned = lookup(cells, metadata_frame(spark, owners, f"{key}, uri string"), "uri", "left")
+    no_owner = F.raise_error(F.concat(F.lit("file of no batch: "), "uri"))
+    return Batches.from_records(catalog, owned.select(F.coalesce("batch_id", no_owner).alias("batch_id"), "cells"))
 
 
-def write_batches(
-    catalog: DataFrame, lines: DataFrame, folder: str, max_lines_per_file: int = 4_000_000
-) -> dict[int, str]:
-    """Turn landed batches back into headed CSV files below a new folder, and return each one's glob.
+def batches_at_fault(error: Exception, opened: Mapping[BatchId, BatchFiles]) -> list[BatchId]:
+    """The batches that hold the file which a failed job could not read; none if it failed for another reason."""
+    damaged = set(map(short_uri, _FAILED_FILE.findall(str(error))))
+    return [batch_id for batch_id, own in opened.items() if not damaged.isdisjoint(own.uris)]
 
-    A batch that holds more than one core's share of the lines is written as several files.
+
+def write_batches(catalog: DataFrame, lines: DataFrame, folder: str) -> dict[int, str]:
+    """Turn landed batches back into headed CSV files below a new folder, and return each one's path.
+
+    Every task writes one file for each batch that it holds lines of, so no line is shuffled.
     """
-    counted = catalog.join(lines.groupBy("batch_id").count(), "batch_id", "left")
-    sizes = fetch_metadata(counted.select("batch_id", "header_line", F.zeroifnull("count").alias("n")), "batches")
-    share = sum(size.n for size in sizes) // catalog.sparkSession.sparkContext.defaultParallelism
-    per_file = min(share + 1, max_lines_per_file)
-    plan = [{"batch_id": batch_id, "line_text": header, "n_files": n // per_file + 1} for batch_id, header, n in sizes]
-    planned = metadata_frame(catalog.sparkSession, plan, "batch_id bigint, line_text string, n_files bigint")
     text = F.col("line_text")
-    headers = planned.select(
-        "batch_id",
-        F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
-        F.lit(None).alias("line_id"),
-        # Readers drop one byte order mark from the start of a file, so a header's own is doubled.
-        F.when(~is_blank(text), F.regexp_replace(text, r"^\uFEFF", "$0$0")).otherwise("").alias("line_text"),
-    )
-    records = lookup(lines.where(~is_blank(text)), planned.drop("line_text"), "batch_id").select(
-        "batch_id", F.pmod(F.xxhash64("line_id"), "n_files").alias("file_no"), "line_id", "line_text"
-    )
     # Readers skip a line of nothing but white space, so such a header or record gets an empty cell more.
-    visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), F.concat(text, F.lit(","))).otherwise(text)
-    (
-        records.unionByName(headers)
-        .repartition("batch_id", "file_no")
-        .sortWithinPartitions("batch_id", "file_no", F.asc_nulls_first("line_id"))
-        .select("batch_id", "file_no", visible.alias("line"))
-        .write.partitionBy("batch_id", "file_no")
-        .text(folder)
-    )
-    return {batch["batch_id"]: f"{escape_glob(folder)}/batch_id={batch['batch_id']}/*" for batch in plan}
+    visible = F.when(text.rlike(r"^[\x00-\x20]*+\z"), F.concat(text, F.lit(","))).otherwise(text).alias("line")
+    # Readers drop one byte order mark from the start of a file, so a header's own is doubled.
+    header = F.when(~is_blank(F.col("header_line")), F.regexp_replace("header_line", r"^\uFEFF", "$0$0")).otherwise("")
+    headers = dict(fetch_metadata(catalog.withColumn("line_text", header).select("batch_id", visible), "batches"))
+
+    def add_headers(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        headed = set()
+        for chunk in chunks:
+            new = list(set(chunk["batch_id"].unique().to_pylist()) - headed)
+            headed.update(new)
+            yield pa.record_batch([new, [False] * len(new), [headers[name] for name in new]], schema=chunk.schema)
+            yield chunk
+
+    records = lookup(lines.where(~is_blank(text)), catalog.select("batch_id"), "batch_id", "semi")
+    records = records.select("batch_id", F.lit(True).alias("is_record"), visible)
+    in_order = records.mapInArrow(add_headers, records.schema).sortWithinPartitions("batch_id", "is_record")
+    in_order.drop("is_record").write.partitionBy("batch_id").text(folder)
+
+    files = Files(catalog.sparkSession, folder)
+    written = set(files.folder_names(folder))
+    for batch_id, line in headers.items():
+        if f"batch_id={batch_id}" not in written:
+            files.publish_line(f"{folder}/batch_id={batch_id}/header.txt", line)
+    return {batch_id: f"{escape_glob(folder)}/batch_id={batch_id}" for batch_id in headers}
 
 
 @contextmanager
@@ -92,25 +116,14 @@ def _noting_refusal(refused: dict[BatchId, Exception], batch_id: BatchId) -> Ite
         yield
     except UnreadableBatchError as error:
         refused[batch_id] = error
-    except Py4JJavaError as error:
-        refused[batch_id] = UnreadableBatchError(error.java_exception.toString())
-
-
-def _read_records(spark: SparkSession, listed: dict[BatchId, dict[str, Files]], key: str, width: int) -> DataFrame:
-    """The `cells` of all listed files, with the id of each one's batch in the column `key`."""
-    owners = [{"batch_id": name, "uri": files.uri(path)} for name in listed for path, files in listed[name].items()]
-    cells = _read_cells(spark, {path for batch in listed.values() for path in batch}, width)
-    owned = lookup(cells, metadata_frame(spark, owners, f"{key}, uri string"), "uri", "left")
-    no_owner = F.raise_error(F.concat(F.lit("file of no batch: "), "uri"))
-    return owned.select(F.coalesce("batch_id", no_owner).alias("batch_id"), "cells")
 
 
-def _read_cells(spark: SparkSession, paths: Collection[str], width: int) -> DataFrame:
+def _read_cells(spark: SparkSession, uris: Collection[str], width: int) -> DataFrame:
     """The first `width` cells of every record, by position, with the URI of its file."""
-    if not paths:
+    if not uris:
         return metadata_frame(spark, [], "uri string, cells array<string>")
     # With a column left unread, Spark pads short lines without its slow path for malformed ones.
     *names, unread = (f"c{no}" for no in range(width + 1))
     schema = ", ".join(f"{name} string" for name in (*names, unread))
-    rows = spark.read.options(**DIALECT).csv([escape_glob(path) for path in sorted(paths)], schema)
+    rows = spark.read.options(**DIALECT).csv(exact_paths(uris), schema)
     return rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*names).alias("cells"))

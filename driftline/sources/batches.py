@@ -47,6 +47,11 @@ class Batches:
         text = F.col("line_text")
         return cls.from_records(catalog, lines.where(~is_blank(text)).withColumn("cells", split_cells(text)))
 
+    @property
+    def key_schema(self) -> str:
+        """The column `batch_id` with its type, for frames that are joined to these batches."""
+        return f"batch_id {self.catalog.schema['batch_id'].dataType.simpleString()}"
+
     def only(self, batch_ids: Iterable[BatchId]) -> Batches:
         """The listed batches. The filter reaches the scan, so other batches' lines are skipped."""
         listed = F.col("batch_id").isin(list(batch_ids))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.functions.names import column
-from driftline.functions.values import with_texts_converted
+from driftline.functions.values import valid_time, with_texts_converted
 from driftline.sources.batches import BatchId
 from driftline.sources.scratch import metadata_frame
 from driftline.sources.versioned_table import VersionedTable
@@ -43,15 +43,18 @@ class Collection:
         *,
         replacing: Iterable[BatchId] = (),
         properties: Mapping[str, Any] | None = None,
+        after: int | None = None,
     ) -> int:
         """Add rows of `batch_id` and `doc`, all or nothing, and return their number.
 
         `field_names` are remembered so that readers find a field under each of its spellings. The
-        stored documents of the batches in `replacing` are withdrawn in the same step.
+        stored documents of the batches in `replacing` are withdrawn in the same step. `after` is the
+        version that the change rests on; see `VersionedTable`.
         """
+        after = self.table.version().number if after is None else after
         known = {_FIELD_NAMES: sorted({*self.field_names(), *field_names})}
         rows = documents.withColumn("batch_id", F.col("batch_id").cast("string"))
-        return self.table.replace_partitions(rows, map(str, replacing), {**known, **(properties or {})})
+        return self.table.replace_partitions(rows, map(str, replacing), {**known, **(properties or {})}, after)
 
     def append_rows(
         self,
@@ -96,8 +99,9 @@ class Collection:
     def scan(self, schema: str | None = None, *, as_stored: str | None = None) -> DataFrame:
         """`documents()` with one typed column per field, found whatever its case, null if missing.
 
-        Numeric fields of `schema` may have been stored with any type, and convert exactly or give
-        null. Fields of `as_stored` are known to fit their type and are only cast, so NaN survives.
+        Fields of `schema` may have been stored with any type. Numbers convert exactly or give null,
+        and text gives a clock reading only if it is a valid time. Fields of `as_stored` are known to
+        fit their type and are only cast, so NaN survives.
         """
         checked, trusted = _fields(schema), _fields(as_stored)
         numeric = {field.name: field.dataType for field in checked if isinstance(field.dataType, T.NumericType)}
@@ -106,9 +110,17 @@ class Collection:
             field.name: _field(names, field.name, "string" if field.name in numeric else field.dataType.simpleString())
             for field in checked + trusted
         }
+        for field in checked:
+            if isinstance(field.dataType, T.TimestampNTZType):
+                stored[field.name] = _clock_reading(_field(names, field.name, "variant"))
         return with_texts_converted(self.documents().withColumns(stored), numeric)
 
 
+def _clock_reading(value: Column) -> Column:
+    is_time = F.schema_of_variant(value).startswith("TIMESTAMP")
+    return F.when(is_time, value.cast("timestamp_ntz")).otherwise(valid_time(value.cast("string")))
+
+
 def _fields(schema: str | None) -> list[T.StructField]:
     return list(T.StructType.fromDDL(schema)) if schema else []
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import UnreadableBatchError
 from driftline.functions.names import column
+from driftline.functions.text_types import ANY_TYPE, SQL_TYPES, fitting_types, is_exact_as_double, narrowest_type
 from driftline.functions.times import utc_reading
-from driftline.sources.csv_headers import header_finder, list_batch, shared_header
-from driftline.sources.files import Files
+from driftline.functions.values import CLOCK, DATE
+from driftline.sources.csv_headers import find_headers, list_batch, shared_header
 
 # RFC 4180 quoting, with spaces kept. Spark's defaults escape with a backslash and trim on writing.
 DIALECT = {
@@ -24,6 +29,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_TIME_WITH_OFFSET = rf"^{DATE}[ T]{CLOCK}(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+
 
 def read_csv(
     spark: SparkSession,
@@ -36,42 +43,75 @@ def read_csv(
 ) -> DataFrame:
     """Read one batch under its own header. Reading fails if its files have different headers.
 
-    Types come from `schema`, or else are inferred in a pass over the files; with `infer=False` every
-    cell stays text. `text_columns` are exempt from inference, for values such as `007`. Inferred
-    times become clock readings, in UTC if they carry an offset. `options` go to Spark's reader.
+    Types come from `schema`, or else are inferred from all cells by the rules of `text_types`; with
+    `infer=False` every cell stays text. So does a column of numbers that doubles would change, and any of
+    `text_columns`, for values such as `007`. Times with an offset become clock readings in UTC. Without a
+    `schema`, a column whose name is empty or repeats an earlier one is left out. `options` go to Spark's reader.
     """
-    reader = spark.read.options(**{**DIALECT, "timeZone": "UTC", **options})
+    options = {**DIALECT, "timeZone": "UTC", **options}
     if schema is not None:
-        return reader.csv(path, schema, enforceSchema=options.get("enforceSchema", False))
+        return spark.read.options(**{"enforceSchema": False, **options}).csv(path, schema)
+    rows = _read_as_text(spark, path, options)
+    exempt = {name.lower() for name in text_columns}
+    names = [name for name in rows.columns if infer and name.lower() not in exempt]
+    typed = _typed_columns(rows, names) if names else {}
+    return rows.withColumns(typed) if typed else rows
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new folder, one headed file per task, keeping spaces and microseconds."""
+    rows.write.options(
+        **DIALECT,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        # A lone empty cell would be a blank line, which readers skip.
+        quoteAll=len(rows.columns) == 1,
+    ).csv(path)
+
 
+def _read_as_text(spark: SparkSession, path: str, options: dict[str, Any]) -> DataFrame:
     try:
-        found = reader.csv(path, inferSchema=infer).schema
+        found = spark.read.options(**options).csv(path).schema
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise UnreadableBatchError(f"no files at {path}") from error
         raise
-    as_text = {name.lower() for name in text_columns}
-    found = T.StructType(
-        [T.StructField(field.name, T.StringType()) if field.name.lower() in as_text else field for field in found]
-    )
     # Spark compares each file's header while it reads. It cannot once it has renamed an empty or
     # repeated name, which it does by appending the position.
     may_be_renamed = any(name.endswith(str(position)) for position, name in enumerate(found.names))
-    if may_be_renamed:
-        paths = list_batch(Files(spark, path), path)
-        shared_header(map(header_finder(spark, paths), paths))
-    rows = reader.csv(path, found, enforceSchema=may_be_renamed)
+    rows = spark.read.options(**options).csv(path, found, enforceSchema=may_be_renamed)
+    if not (may_be_renamed and options["header"]):
+        return rows
 
-    instants = [field.name for field in found if isinstance(field.dataType, T.TimestampType)]
-    return rows.withColumns({name: utc_reading(column(name)) for name in instants})
+    line = shared_header(find_headers(spark, list_batch(spark, path)).values())
+    parsed = F.from_csv(F.lit(line), found.toDDL(), {key: str(value) for key, value in options.items()})
+    columns = {}
+    for given, delivered in zip(found.names, spark.range(1).select(parsed).first()[0]):
+        if delivered:
+            columns.setdefault(delivered.lower(), column(given).alias(delivered))
+    return rows.select(*columns.values())
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` to a new folder, one headed file per task, keeping spaces and microseconds."""
-    rows.write.options(
-        **DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-        # A lone empty cell would be a blank line, which readers skip.
-        quoteAll=len(rows.columns) == 1,
-    ).csv(path)
+def _typed_columns(rows: DataFrame, names: list[str]) -> dict[str, Column]:
+    """Those of the text columns `names` that another type holds, cast to it. One scan decides for all."""
+    cell, types = F.col("cell"), F.col("types")
+    kinds = (
+        rows.select(F.posexplode_outer(F.array(*map(column, names))).alias("no", "cell"))
+        .withColumn("types", fitting_types(cell))
+        .select("no", "types", is_exact_as_double(cell), F.when(types == 0, cell.rlike(_TIME_WITH_OFFSET)))
+        .toDF("no", "types", "is_exact", "has_offset")
+        .distinct()
+    )
+    seen = defaultdict(list)
+    for kind in kinds.collect():
+        if kind.types != ANY_TYPE:
+            seen[names[kind.no]].append(kind)
+
+    typed = {}
+    for name, own in seen.items():
+        type_name = narrowest_type(reduce(and_, (kind.types for kind in own)))
+        if all(kind.has_offset for kind in own):
+            typed[name] = utc_reading(column(name).try_cast("timestamp"))
+        elif type_name != "double" or all(kind.is_exact for kind in own):
+            typed[name] = column(name).cast(SQL_TYPES[type_name])
+    return typed

@@ -1,49 +1,75 @@
-"""The header lines of CSV files, found without reading the files to their end where that is possible."""
+"""The header lines of any number of CSV files, found by the executors from the start of each file."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.errors import UnreadableBatchError
-from driftline.sources.files import Files, escape_glob
-from driftline.sources.scratch import fetch_metadata
+from driftline.sources.files import Files, exact_paths, file_uris
 
-MAX_FILES_OPENED_DIRECTLY = 2_000
+# A file's first line that is not blank, None if it has none, or why it cannot be read.
+Header = str | None | UnreadableBatchError
 
+# No file is large enough to be split, and each costs too much to share a task.
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1024t", "spark.sql.files.openCostInBytes": "1024t"}
 
-def list_batch(files: Files, path: str) -> dict[str, Files]:
-    """Each file of a batch with the file system that holds it."""
-    paths = files.data_files(path)
-    if not paths:
+
+def list_batch(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of a batch's files."""
+    try:
+        uris = file_uris(spark, path)
+    except Py4JJavaError as error:
+        raise UnreadableBatchError(error.java_exception.toString()) from error
+    if not uris:
         raise UnreadableBatchError(f"no files at {path}")
-    return dict.fromkeys(paths, files)
-
-
-def header_finder(spark: SparkSession, paths: Mapping[str, Files]) -> Callable[[str], str | None]:
-    """A function that gives the header of any of these files, or None for an empty file.
-
-    Up to a bound the files are opened one by one. Beyond it, the executors find all headers in a scan.
-    """
-    if len(paths) <= MAX_FILES_OPENED_DIRECTLY:
-        return lambda path: paths[path].first_line(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    firsts = (
-        spark.read.text([escape_glob(path) for path in paths])
-        .select("_metadata.file_path", "value", place.alias("place"))
-        .where(F.col("value").rlike(r"[^\x00-\x20]"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place"))
-    )
-    by_uri = dict(fetch_metadata(firsts, "files", max_rows=len(paths)))
-    return lambda path: by_uri.get(paths[path].uri(path))
-
-
-def shared_header(headers: Iterable[str | None]) -> str | None:
-    """The one header of a batch's files. Empty files do not count, and different headers are an error."""
-    found = sorted(set(headers) - {None})
+    return uris
+
+
+def find_headers(spark: SparkSession, uris: Collection[str]) -> dict[str, Header]:
+    """The header of each file. One that is damaged or gone does not affect the others."""
+    if not uris:
+        return {}
+    reader = _session_with_one_file_per_task(spark).read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    lines = reader.text(exact_paths(uris)).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    found = dict(_first_row_of_each_task(lines.select("_metadata.file_path", "value")).collect())
+    return {uri: found[uri] if uri in found else _second_look(spark, unquote(uri)) for uri in uris}
+
+
+def shared_header(headers: Iterable[Header]) -> str | None:
+    """The one header of a batch's files. Empty files do not count; unreadable ones and different headers are errors."""
+    found = set(headers) - {None}
+    for header in found:
+        if isinstance(header, UnreadableBatchError):
+            raise header
     if len(found) > 1:
-        raise UnreadableBatchError(f"files have different headers: {found[0]!r} and {found[1]!r}")
-    return found[0] if found else None
+        raise UnreadableBatchError(f"files have different headers: {min(found)!r} and {max(found)!r}")
+    return min(found, default=None)
+
+
+def _session_with_one_file_per_task(spark: SparkSession) -> SparkSession:
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for key, value in _ONE_FILE_PER_TASK.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """`limit(1)` without its last step, which would pick one of the tasks' rows. A task reads no further."""
+    spark = rows.sparkSession
+    per_task = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
+def _second_look(spark: SparkSession, path: str) -> Header:
+    """Tell whether a file that gave no line is empty or unreadable, which the scan does not say."""
+    try:
+        return Files(spark, path).first_line(path)
+    except Py4JJavaError as error:
+        return UnreadableBatchError(f"{path}: {error.java_exception.toString()}")

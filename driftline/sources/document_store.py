@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,17 +9,19 @@ from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.errors import DriftlineError
 from driftline.functions.names import column
+from driftline.sources.json_lines import to_json_documents
 from driftline.sources.scratch import materialize
 
 Connect = Callable[[str], Any]
 
+_MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
 _DUPLICATE_KEY = 11000
 # BSON has no dates without a time, and its decimals are narrower than Spark's.
 _PORTABLE_TYPES = {T.DateType: "timestamp_ntz", T.DecimalType: "string"}
@@ -29,35 +30,48 @@ _PORTABLE_TYPES = {T.DateType: "timestamp_ntz", T.DecimalType: "string"}
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class FolderClient:
-    """A dry-run target with the interface of a database client.
+def export_documents(
+    rows: DataFrame, address: str, database: str, collection: str, connect: Connect | None = None
+) -> int:
+    """Insert one document per row, with its real types and nulls, and return their number.
+
+    Each task opens one client and inserts in bulk. The rows first get their `_id` and are written to
+    shared storage, so a task that is run again sends the same ids and the database refuses the copies.
+    Any other refusal fails the export, also a duplicate of an `_id` that the rows brought along.
+    A second call gives new ids, and so adds the rows again.
 
-    Each insert becomes one JSON Lines file in `<address>/<database>/<collection>`, named after its
-    first document, so that a repeated insert leaves one file.
+    Unless `connect` makes the clients, the address must be MongoDB's, and the workers need PyMongo.
     """
+    if connect is None and not address.startswith(_MONGODB_SCHEMES):
+        raise DriftlineError(f"a database address starts with {' or '.join(_MONGODB_SCHEMES)}")
+    connect, ids_are_generated = connect or _mongodb_client, "_id" not in rows.columns
 
-    def __init__(self, address: str) -> None:
-        self._address = address.rstrip("/")
+    def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect(address)) as client:
+            target = client[database][collection]
+            for chunk in filter(len, chunks):
+                try:
+                    target.insert_many(_documents(chunk), ordered=False)
+                except Exception as error:
+                    if not (ids_are_generated and _refuses_only_known_ids(error)):
+                        raise
+                yield pa.record_batch({"n": [chunk.num_rows]})
+
+    inserted = materialize(_portable(rows)).mapInArrow(insert_all, "n bigint")
+    return inserted.agg(F.sum("n")).first()[0] or 0
 
-    def __getitem__(self, name: str) -> FolderClient:
-        return FolderClient(f"{self._address}/{name}")
 
-    def insert_many(self, documents: list[dict[str, Any]], ordered: bool = True) -> None:
-        files, folder = FileSystem.from_uri(self._address)
-        files.create_dir(folder)
-        lines = "\n".join(map(json.JSONEncoder(default=str).encode, documents)) + "\n"
-        name = uuid.uuid5(uuid.NAMESPACE_OID, str(documents[0]["_id"]))
-        with files.open_output_stream(f"{folder}/{name}.json") as stream:
-            stream.write(lines.encode())
+def rehearse_export(rows: DataFrame, folder: str) -> int:
+    """Add the documents that an export would send to `folder` as JSON Lines, and return their number.
 
-    def close(self) -> None:
-        """Nothing stays open between inserts."""
+    Spark writes them, so the folder means what it means to any other job on the cluster.
+    """
+    seen = Observation()
+    to_json_documents(_portable(rows)).observe(seen, F.count("*").alias("n")).write.mode("append").text(folder)
+    return seen.get["n"]
 
 
-def open_client(address: str) -> Any:
-    """A PyMongo client for a `mongodb://` address, which needs PyMongo on the workers, or a folder."""
-    if not address.startswith(("mongodb://", "mongodb+srv://")):
-        return FolderClient(address)
+def _mongodb_client(address: str) -> Any:
     try:
         from pymongo import MongoClient
     except ImportError as error:
@@ -65,33 +79,15 @@ def open_client(address: str) -> Any:
     return MongoClient(address)
 
 
-def export_documents(
-    rows: DataFrame, address: str, database: str, collection: str, connect: Connect = open_client
-) -> int:
-    """Insert one document per row, with its real types and nulls, and return their number.
-
-    Each task opens one client and inserts in bulk. The rows first get their `_id` and are written to
-    shared storage, so a task that is run again sends the same ids and the database refuses the copies.
-    A second call gives new ids, and so adds the rows again.
-    """
-
-    def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(connect(address)) as client:
-            target = client[database][collection]
-            for chunk in chunks:
-                if chunk.num_rows:
-                    _insert_new(target, _documents(chunk))
-                    yield pa.record_batch({"n": [chunk.num_rows]})
-
-    portable = {
+def _portable(rows: DataFrame) -> DataFrame:
+    changed = {
         field.name: column(field.name).cast(_PORTABLE_TYPES[type(field.dataType)])
         for field in rows.schema
         if type(field.dataType) in _PORTABLE_TYPES
     }
     if "_id" not in rows.columns:
-        portable["_id"] = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
-    inserted = materialize(rows.withColumns(portable)).mapInArrow(insert_all, "n bigint")
-    return inserted.agg(F.sum("n")).first()[0] or 0
+        changed["_id"] = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
+    return rows.withColumns(changed) if changed else rows
 
 
 def _documents(chunk: pa.RecordBatch) -> list[dict[str, Any]]:
@@ -110,11 +106,7 @@ def _documents(chunk: pa.RecordBatch) -> list[dict[str, Any]]:
     return [dict(zip(names, row)) for row in zip(*map(values, chunk.columns))]
 
 
-def _insert_new(target: Any, documents: list[dict[str, Any]]) -> None:
-    try:
-        target.insert_many(documents, ordered=False)
-    except Exception as error:
-        details = getattr(error, "details", None) or {}
-        codes = {failure["code"] for failure in details.get("writeErrors", ())}
-        if codes != {_DUPLICATE_KEY} or details.get("writeConcernErrors"):
-            raise
+def _refuses_only_known_ids(error: Exception) -> bool:
+    details = getattr(error, "details", None) or {}
+    reasons = {(failure["code"], *failure.get("keyPattern", ())) for failure in details.get("writeErrors", ())}
+    return reasons == {(_DUPLICATE_KEY, "_id")} and not details.get("writeConcernErrors")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -16,17 +19,42 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def file_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that Spark would read for a file, a folder or a glob, as it names them in `_metadata.file_path`.
+
+    Spark lists them, on the executors if there are many folders, and hands them over in one piece.
+    """
+    try:
+        listed = spark.read.text(pattern)._jdf.inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    joined = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", listed)
+    return [short_uri(uri) for uri in joined.split(" ") if uri]
+
+
+def short_uri(uri: str) -> str:
+    """`uri` without an empty host, which Spark writes in some places and leaves out in others."""
+    return re.sub(r"^([^/]+:)///", r"\1/", uri)
+
+
+def exact_paths(uris: Iterable[str]) -> list[str]:
+    """Paths by which Spark reads just these files."""
+    return [escape_glob(unquote(uri)) for uri in sorted(set(uris))]
+
+
 class Files:
     """The file system that holds `path`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._spark = spark
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._class("hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(self._settings)
 
     def _class(self, name: str) -> JavaClass:
-        return getattr(self._jvm, f"org.apache.{name}")
+        return getattr(self._spark._jvm, f"org.apache.{name}")
 
     @cached_property
     def _codecs(self) -> JavaObject:
@@ -35,27 +63,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def uri(self, path: str) -> str:
-        """A listed path in the escaped form that Spark reports in `_metadata.file_path`."""
-        return self._path(path).toUri().toString()
-
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files at or below `path`, and their bytes."""
         summary = self._fs.getContentSummary(self._path(path))
         return summary.getFileCount(), summary.getLength()
 
-    def row_group_sizes(self, path: str) -> list[int]:
-        """The number of rows in each row group of a Parquet file."""
-        source = self._class("parquet.hadoop.util.HadoopInputFile").fromPath(self._path(path), self._settings)
-        with closing(self._class("parquet.hadoop.ParquetFileReader").open(source)) as reader:
-            return [group.getRowCount() for group in reader.getRowGroups().toArray()]
-
     def data_files(self, pattern: str) -> list[str]:
-        """The files that Spark would read for a file, a folder or a glob."""
-        matches = self._fs.globStatus(self._path(pattern)) or ()
-        entries = (entry for match in matches for entry in self._fs.listStatus(match.getPath()))
-        paths = (entry.getPath().toString() for entry in entries if entry.isFile())
-        return [path for path in paths if not path.rsplit("/", 1)[1].startswith(("_", "."))]
+        """The paths of the files that Spark would read for a file, a folder or a glob."""
+        return [unquote(uri) for uri in file_uris(self._spark, pattern)]
 
     def folder_names(self, path: str) -> list[str]:
         """The names of the folders directly below `path`."""

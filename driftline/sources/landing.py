@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from driftline.errors import UnreadableBatchError
 from driftline.functions.times import utc_reading
 from driftline.joins import lookup
 from driftline.sources.collection import Collection
-from driftline.sources.files import Files, escape_glob
+from driftline.sources.files import Files, exact_paths, file_uris
 from driftline.sources.scratch import materialize, metadata_frame
 from driftline.sources.tables import read_table, table_path
 
@@ -22,19 +23,18 @@ def land_csv_files(spark: SparkSession, pattern: str, feed: str, arrived_at: dat
     Lines are written before the batches that they belong to, and ids are never used again. Lines left
     by a run that stopped in between therefore belong to no batch, and every job ignores them.
     """
-    files = Files(spark, pattern)
-    paths = sorted(files.data_files(pattern))
-    if not paths:
+    uris = sorted(file_uris(spark, pattern), key=unquote)
+    if not uris:
         raise UnreadableBatchError(f"no files at {pattern}")
     first_id = 1 + max(_greatest(spark, data_dir, table, "batch_id") for table in ("csv_batches", "csv_lines"))
     entries = [
-        {"batch_id": batch_id, "file_name": path.rsplit("/", 1)[1], "uri": files.uri(path)}
-        for batch_id, path in enumerate(paths, first_id)
+        {"batch_id": batch_id, "file_name": unquote(uri.rsplit("/", 1)[1]), "uri": uri}
+        for batch_id, uri in enumerate(uris, first_id)
     ]
     batches = metadata_frame(spark, entries, "batch_id bigint, file_name string, uri string")
 
     line_id = F.monotonically_increasing_id() + _greatest(spark, data_dir, "csv_lines", "line_id") + 1
-    text = spark.read.text([escape_glob(path) for path in paths])
+    text = spark.read.text(exact_paths(uris))
     numbered = text.select(line_id, "value", "_metadata.file_path", "_metadata.file_block_start")
     lines = materialize(lookup(numbered.toDF("line_id", "line_text", "uri", "offset"), batches, "uri").drop("uri"))
     headers = materialize(_first_lines(lines))

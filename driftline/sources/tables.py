@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from driftline.sources.files import Files
 
 # Tables whose layout is fixed. The trip tables change, so they are read with the schema they carry.
 SCHEMAS = {
@@ -18,39 +15,11 @@ SCHEMAS = {
     "zones": "zone_id bigint, zone_name string, district string",
 }
 
-_MIN_BYTES_TO_SPREAD = 1 << 20
-_MAX_FILES_TO_INSPECT = 16
-_SMALLEST_RUN = 128 << 10
-# By default Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one landing table.
-
-    Spark cannot split a Parquet row group, so a small table can leave many cores idle. Jobs
-    that do much work per row set `spread`, and such a table is then dealt out in runs of consecutive
-    rows. A table that keeps the cores busy by itself is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    table = reader.parquet(path)
-    return _spread(table, path) if spread else table
-
-
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    files = Files(table.sparkSession, path)
-    n_files, n_bytes = files.usage(path)
-    if n_bytes < _MIN_BYTES_TO_SPREAD or n_files > _MAX_FILES_TO_INSPECT:
-        return table
-    row_groups = [files.row_group_sizes(part) for part in files.data_files(path)]
-    n_busy = min(sum(map(len, row_groups)), n_files + n_bytes // _SMALLEST_SPLIT)
-    n_runs = min(table.sparkSession.sparkContext.defaultParallelism, n_bytes // _SMALLEST_RUN)
-    if not 0 < n_busy <= 0.75 * n_runs:
-        return table
-    run_no = F.col("_metadata.row_index") * n_runs / max(map(sum, row_groups))
-    return table.repartitionById(n_runs, run_no.cast("int"))
+    return reader.parquet(table_path(data_dir, name))

@@ -6,7 +6,11 @@ Spark writes each change into a new folder, and one small file then lists the fo
     <path>/versions/<number>.json
 
 A write that dies halfway is never listed, so nobody sees it and it can simply be repeated. Nothing
-is overwritten or deleted, so a job can read the table that it replaces. One writer at a time.
+is overwritten or deleted, so a job can read the table that it replaces.
+
+There is one writer at a time. A change is made `after` a version, by default the latest when its write began,
+and raises `TableError` if any other was published since. A caller that decides from the table what to write
+passes the version that it saw.
 """
 
 from __future__ import annotations
@@ -88,22 +92,27 @@ class VersionedTable:
         reader = self.spark.read.schema(T.StructType.fromJson(version.schema)).option("basePath", self._data)
         return reader.parquet(*(escape_glob(f"{self._data}/{folder}") for folder in version.folders)).drop("segment")
 
-    def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
+    def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None, after: int | None = None) -> int:
         """Add `rows` and return their number. New columns read as null in earlier rows."""
-        return self.publish(self.stage(rows), properties=properties)
+        return self._change(rows, after, properties=properties)
 
-    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
+    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None, after: int | None = None) -> int:
         """Make `rows` the whole table and return their number."""
-        return self.publish(self.stage(rows), replace_all=True, properties=properties)
+        return self._change(rows, after, replace_all=True, properties=properties)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partitions: Iterable[PartitionValue],
         properties: Mapping[str, Any] | None = None,
+        after: int | None = None,
     ) -> int:
         """Withdraw the stored rows of `partitions`, add `rows` and return their number."""
-        return self.publish(self.stage(rows), withdraw=partitions, properties=properties)
+        return self._change(rows, after, withdraw=partitions, properties=properties)
+
+    def _change(self, rows: DataFrame, after: int | None, **options: Any) -> int:
+        after = self.version().number if after is None else after
+        return self.publish(self.stage(rows), after=after, **options)
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write `rows` without showing them to readers."""
@@ -115,20 +124,23 @@ class VersionedTable:
         self,
         segment: Segment,
         *,
+        after: int,
         withdraw: Iterable[PartitionValue] = (),
         replace_all: bool = False,
         properties: Mapping[str, Any] | None = None,
     ) -> int:
         """Show a staged segment, withdraw what it replaces and update properties, in one step."""
         before, kept, schema = self.version(), [], segment.schema
+        if before.number != after:
+            raise TableError(f"another writer published version {before.number} of {self.path}")
         if before.schema is not None and not replace_all:
             withdrawn = {f"{self.partition_by}={value}" for value in withdraw}
             kept = [folder for folder in before.folders if unquote(folder.partition("/")[2]) not in withdrawn]
             schema = _widen(T.StructType.fromJson(before.schema), schema)
         notes = {**before.properties, **(properties or {})}
-        after = Version(before.number + 1, schema.jsonValue(), kept + segment.folders, notes)
-        if not self._files.publish_line(self._version_file(after.number), json.dumps(asdict(after))):
-            raise TableError(f"another writer published version {after.number} of {self.path}")
+        changed = Version(after + 1, schema.jsonValue(), kept + segment.folders, notes)
+        if not self._files.publish_line(self._version_file(changed.number), json.dumps(asdict(changed))):
+            raise TableError(f"another writer published version {changed.number} of {self.path}")
         return segment.n_rows
 
     def unused_folders(self) -> list[str]:

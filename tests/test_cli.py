@@ -25,10 +25,10 @@ def test_a_failed_file_sets_the_exit_code_but_does_not_stop_the_next(spark, tmp_
     assert main(["show", target, "--batch", bad], spark) == 1
 
 
-def test_a_file_can_go_straight_to_a_document_store(spark, tmp_path):
-    target = ["--address", str(tmp_path), "--database", "db", "--collection", "trips"]
+def test_an_export_can_be_rehearsed_into_a_folder(spark, tmp_path):
+    target = ["--dry-run", str(tmp_path), "--database", "db", "--collection", "trips"]
     assert main(["export", write_file(tmp_path / "a.csv", *LINES), *target], spark) == 0
-    assert [json.loads(path.read_text())["duration"] for path in tmp_path.glob("db/trips/*")] == [7200]
+    assert [json.loads(path.read_text())["duration"] for path in tmp_path.glob("db/trips/part-*")] == [7200]
 
 
 @pytest.mark.parametrize("options, n_documents", [([], 2), (["--replace"], 1)])

@@ -1,13 +1,14 @@
 import gzip
+import os
 from datetime import datetime
 
 import pytest
 
 from driftline import UnreadableBatchError, read_csv
-from driftline.sources import csv_headers
 from driftline.sources.batch_files import read_batches, write_batches
 from driftline.sources.batches import Batches
 from driftline.sources.csv_files import write_csv
+from driftline.sources.csv_headers import find_headers, list_batch
 from driftline.sources.tables import read_table
 from tests.support import batches_of, frame, rows_of, write_file
 
@@ -31,8 +32,16 @@ def test_ragged_lines_are_padded_or_cut(spark, tmp_path):
     assert rows_of(read_csv(spark, write_file(tmp_path / "a.csv", "a,b", "1", "2,3,4"))) == [(1, None), (2, 3)]
 
 
-def test_a_column_without_a_name_can_be_read(spark, tmp_path):
-    assert rows_of(read_csv(spark, write_file(tmp_path / "a.csv", ",a", "0,1"))) == [(0, 1)]
+def test_empty_and_repeated_names_are_left_out(spark, tmp_path):
+    read = read_csv(spark, write_file(tmp_path / "a.csv", ";Code;code;a3;CODE", "0;1;2;3;4"), sep=";")
+    assert (read.columns, rows_of(read)) == (["Code", "a3"], [(1, 3)])
+
+
+def test_a_column_stays_text_where_a_type_would_change_a_value(spark, tmp_path):
+    lines = ["id,tiny,fare,clock,at", "4503599627370497.5,1e-400,0.30000000000000004,10:30,2024-01-07T10:00:00+02:00"]
+    assert rows_of(read_csv(spark, write_file(tmp_path / "a.csv", *lines))) == [
+        ("4503599627370497.5", "1e-400", 0.1 + 0.2, "10:30", datetime(2024, 1, 7, 8))
+    ]
 
 
 @pytest.mark.parametrize("headers", [("a,b", "b,a"), (",a,b", ",b,a")])
@@ -48,9 +57,24 @@ def test_a_missing_path_is_an_unreadable_batch(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"))
 
 
-@pytest.mark.parametrize("limit", [0, 100], ids=["headers found by a scan", "headers opened directly"])
-def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(csv_headers, "MAX_FILES_OPENED_DIRECTLY", limit)
+def test_a_corrupt_file_among_thousands_refuses_only_its_own_batch(spark, tmp_path):
+    for no in range(2_001):
+        write_file(tmp_path / "many" / f"{no}.csv", "a", str(no))
+    # Deliberately corrupted, made up for the test.
+    write_file(tmp_path / "corrupt.csv.gz", "not compressed")
+    batches, refused = read_batches(spark, {name: str(tmp_path / name) for name in ("many", "corrupt.csv.gz")})
+    assert batches.records.count() == 2_001
+    assert list(refused) == ["corrupt.csv.gz"] and "gzip" in str(refused["corrupt.csv.gz"])
+
+
+def test_a_header_is_found_without_reading_on(spark, tmp_path):
+    # The rest of the file is a hole of 4 GiB: one line, longer than any that could be read.
+    path = write_file(tmp_path / "a.csv", "", "a,b", "1,2", "3,4")
+    os.truncate(path, 4 << 30)
+    assert list(find_headers(spark, list_batch(spark, path)).values()) == ["a,b"]
+
+
+def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path):
     write_file(tmp_path / "parts" / "part [1] 5%.csv", "\N{BYTE ORDER MARK}a,b", "1,2", "a,b")
     write_file(tmp_path / "parts" / "part 2.csv", "", "a,b", "3")
     write_file(tmp_path / "parts" / "part 3.csv")
@@ -73,14 +97,14 @@ def test_many_layouts_are_read_together_and_bad_batches_refused(spark, tmp_path,
 
 def test_a_long_batch_is_exported_as_several_headed_files(spark, awkward_dir, tmp_path):
     catalog, lines = (read_table(spark, awkward_dir, name) for name in ("csv_batches", "csv_lines"))
-    exported, refused = read_batches(spark, write_batches(catalog, lines, str(tmp_path / "csv"), max_lines_per_file=15))
+    exported, refused = read_batches(spark, write_batches(catalog, lines.repartition(3), str(tmp_path / "csv")))
 
     def named_cells(batches):
         cells = batches.cells().join(batches.columns(), ["batch_id", "column_no"])
         return rows_of(cells["batch_id", "column_name", "cell"].dropna())
 
     assert not refused
-    assert list(tmp_path.glob("csv/*/file_no=2"))
+    assert max(len(list(batch.glob("*.txt"))) for batch in tmp_path.glob("csv/batch_id=*")) == 3
     assert named_cells(exported) == named_cells(Batches.from_lines(catalog, lines))
 
 

@@ -1,36 +1,46 @@
 import json
-import sys
 from datetime import date, datetime
 from decimal import Decimal
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from driftline import DriftlineError
 from driftline.plans.loads import document_store_export
-from driftline.sources.document_store import FolderClient, export_documents, open_client
-from tests.support import frame, rows_of, run_sql
+from driftline.sources.document_store import export_documents, rehearse_export
+from tests.support import frame, rows_of, run_sql, setting
+
+KNOWN_ID = {"code": 11000, "keyPattern": {"_id": 1}}
 
 
 def inserted(folder):
-    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()]
+    return [json.loads(line) for path in folder.glob("part-*") for line in path.read_text().splitlines()]
 
 
-def refusing(details):
-    """A client factory whose inserts fail like a bulk write. The failure is made up for the test."""
+def stand_in(refusal=None, first_attempt_dies=False):
+    """Clients that keep each insert in a file named after its first id. Their failures are made up for the test."""
 
-    class BulkWriteError(Exception):
-        pass
+    class Client:
+        def __init__(self, address):
+            self.folder = Path(address)
 
-    class Client(FolderClient):
         def __getitem__(self, name):
-            return self
+            return Client(self.folder / name)
 
-        def insert_many(self, documents, ordered=True):
-            error = BulkWriteError("refused")
-            error.details = details
-            raise error
+        def insert_many(self, documents, ordered):
+            if refusal is not None:
+                error = RuntimeError("refused")
+                error.details = refusal
+                raise error
+            self.folder.mkdir(parents=True, exist_ok=True)
+            lines = (json.dumps(document, default=str) for document in documents)
+            (self.folder / f"part-{documents[0]['_id']}").write_text("\n".join(lines))
+
+        def close(self):
+            if first_attempt_dies and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
 
     return Client
 
@@ -38,7 +48,7 @@ def refusing(details):
 def test_documents_keep_real_types_and_nulls(spark, tmp_path):
     schema = "n bigint, fare double, note string, at timestamp_ntz, day date, receipt decimal(25,0), ok boolean"
     full = (2**53 + 1, 1.0, "é", datetime(2024, 3, 10, 2, 30), date(2024, 1, 2), Decimal(10**22), True)
-    assert export_documents(frame(spark, schema, [full, ()]).coalesce(1), str(tmp_path), "db", "trips") == 2
+    assert export_documents(frame(spark, schema, [full, ()]).coalesce(1), str(tmp_path), "db", "trips", stand_in()) == 2
 
     documents = sorted(inserted(tmp_path / "db" / "trips"), key=lambda document: document["n"] is None)
     assert len({document.pop("_id") for document in documents}) == 2
@@ -49,29 +59,40 @@ def test_documents_keep_real_types_and_nulls(spark, tmp_path):
 
 
 def test_a_task_that_dies_after_inserting_doubles_nothing(spark, tmp_path):
-    class DyingClient(FolderClient):
-        def close(self):
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError
-
-    assert export_documents(spark.range(100).repartition(4), str(tmp_path), "db", "trips", DyingClient) == 100
+    connect = stand_in(first_attempt_dies=True)
+    assert export_documents(spark.range(100).repartition(4), str(tmp_path), "db", "trips", connect) == 100
     assert sorted(document["id"] for document in inserted(tmp_path / "db" / "trips")) == list(range(100))
 
 
 def test_documents_that_an_earlier_attempt_inserted_are_no_error(spark):
-    connect = refusing({"writeErrors": [{"code": 11000}]})
-    assert export_documents(spark.range(5), "unused", "db", "trips", connect) == 5
+    assert export_documents(spark.range(5), "unused", "db", "trips", stand_in({"writeErrors": [KNOWN_ID]})) == 5
+
+
+@pytest.mark.parametrize(
+    "name, failures",
+    [
+        ("id", []),
+        ("id", [KNOWN_ID, {"code": 121}]),
+        ("id", [KNOWN_ID, {"code": 11000, "keyPattern": {"id": 1}}]),
+        ("_id", [KNOWN_ID]),
+    ],
+    ids=["no details", "validation", "the user's unique index", "the user's own ids"],
+)
+def test_any_other_refusal_fails_the_export(spark, name, failures):
+    with pytest.raises(PySparkException, match="refused"):
+        export_documents(spark.range(1).toDF(name), "unused", "db", "trips", stand_in({"writeErrors": failures}))
 
 
-@pytest.mark.parametrize("details", [None, {"writeErrors": [{"code": 11000}, {"code": 121}]}])
-def test_any_other_refusal_fails_the_export(spark, details):
-    with pytest.raises(PySparkException, match="refused"):
-        export_documents(spark.range(1), "unused", "db", "trips", refusing(details))
+@pytest.mark.parametrize("address", ["/data/trips", "localhost:27017", "s3a://bucket/trips"])
+def test_an_unknown_address_is_rejected(spark, address):
+    with pytest.raises(DriftlineError, match="mongodb://"):
+        export_documents(spark.range(1), address, "db", "trips")
 
 
-def test_a_database_address_goes_to_the_database_client(monkeypatch):
-    monkeypatch.setitem(sys.modules, "pymongo", SimpleNamespace(MongoClient=lambda address: ("client", address)))
-    assert open_client("mongodb://db.example") == ("client", "mongodb://db.example")
+def test_a_dry_run_is_written_through_the_file_system_of_spark(spark, tmp_path):
+    with setting(spark, "fs.viewfs.mounttable.rehearsal.link./out", tmp_path.as_uri()):
+        assert rehearse_export(spark.range(3), "viewfs://rehearsal/out/trips") == 3
+    assert sorted(document["id"] for document in inserted(tmp_path / "trips")) == [0, 1, 2]
 
 
 def test_every_trip_of_both_layouts_is_inserted_in_its_own_shape(spark, awkward_dir, tmp_path):

@@ -65,6 +65,12 @@ def test_another_csv_reader_gets_the_exported_names_and_values(spark, tmp_path):
     ]
 
 
+def test_numbers_are_exported_as_they_were_written(spark):
+    body = f'{{"a": 1e400, "b": {"7" * 42}, "c": 1.0, "d": {{"z": 1.50, "y": "a b"}}, "e": "1.0"}}'
+    flat = housekeeping.flatten(bodies_of(spark, [body]))
+    assert rows_of(flat) == [("1e400", "7" * 42, "1.0", '{"z":1.50,"y":"a b"}', "1.0")]
+
+
 def test_an_upsert_widens_the_table_and_rewrites_only_touched_months(spark, tmp_path):
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
     stored = [(1, january, "app"), (2, february, "rank"), (3, february, "phone")]

@@ -1,7 +1,8 @@
 import gzip
+import json
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,9 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from driftline import Collection, MissingColumnsError, load_csv, load_csv_batches
+from driftline.errors import TableError
+from driftline.operators import ingest
 from driftline.operators.checked_loads import load_with_quarantine
 from driftline.operators.daily_summary import DailySummary
+from driftline.operators.documents import count_fields
 from driftline.operators.ingest import apply_deliveries, load_batches, resume_load
+from driftline.operators.reconciliation import reconcile
+from driftline.operators.widening import WideningTable
 from driftline.sources.versioned_table import VersionedTable
 from tests.support import batches_of, data_files, rows_of, write_file
 
@@ -27,6 +33,55 @@ def stored_ids(collection):
     return [trip_id for (trip_id,) in rows_of(collection.scan("trip_id bigint").select("trip_id"))]
 
 
+@pytest.fixture(params=["one batch", "many batches"])
+def load(request, collection, tmp_path):
+    """Loads the lines given as one file, through either of the two loaders."""
+
+    def load_lines(name, *lines):
+        path = write_file(tmp_path / f"{name}.csv", *lines)
+        if request.param == "one batch":
+            load_csv(path, collection, name)
+        else:
+            assert not load_csv_batches({name: path}, collection).failed
+
+    return load_lines
+
+
+def test_delivered_times_are_stored_whatever_their_format(collection, load):
+    times = ["2024-01-07 10:15:30", "2024-01-07T10:15:30", "2024-01-07 10:15:30.25", "n/a", "01/07/2024 10:15"]
+    load("a", HEADER, *(f"{no},{time},{time},1" for no, time in enumerate(times)))
+    stored = collection.scan("trip_id int, tpep_dropoff_datetime timestamp_ntz, duration int")
+    rows = rows_of(stored.select("trip_id", F.to_json("doc"), "tpep_dropoff_datetime", "duration"))
+    for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        assert [json.loads(row[1])[name] for row in rows] == times
+    assert [row[2:] for row in rows] == [(datetime(2024, 1, 7, 10, 15, 30), 0)] + [(None, None)] * 4
+
+
+def test_a_long_fraction_does_not_become_a_whole_number(collection, load):
+    load("a", HEADER, trip("4503599627370497.5", "2.00000000000000001"), trip("1e-400", "1e-400"), trip("7.0", "2.0"))
+    stored = collection.scan("trip_id bigint, ratecodeid int, rate_code_name string")
+    assert rows_of(stored["trip_id", "ratecodeid", "rate_code_name"]) == [(None, None, None)] * 2 + [(7, 2, "JFK")]
+
+
+def test_the_leftmost_of_repeated_header_names_counts(collection, load):
+    load("a", f"{HEADER},ratecodeid", f"{trip(1, '3')},5")
+    document = collection.find_one()
+    assert (document["RatecodeID"], document["rate_code_name"], "ratecodeid" in document) == (3, "Newark", False)
+
+
+def test_every_stored_value_has_a_type_and_a_time_conflicts_with_text(collection, load):
+    load("a", f"{HEADER},seen,day,receipt", f"{trip(1)},2024-01-07 10:00:00,2024-01-07,{'9' * 21}")
+    load("b", f"{HEADER},seen", f"{trip(2)},yesterday")
+    fields = count_fields(collection.documents(), "batch_id", "doc")["field_name", "value_type", "has_conflict"]
+    assert fields.where("value_type IS NULL").isEmpty()
+    assert rows_of(fields.where("field_name IN ('seen', 'day', 'receipt')")) == [
+        ("day", "date", False),
+        ("receipt", "integer", False),
+        ("seen", "string", True),
+        ("seen", "timestamp", True),
+    ]
+
+
 def test_a_document_has_all_input_fields_and_five_more(spark, collection, tmp_path):
     path = write_file(tmp_path / "a.csv", f"{HEADER},b.c,duration", f"{trip(1)},Zürich,15 min")
     assert load_csv(path, collection, "a", view="just_loaded") == 1
@@ -71,7 +126,7 @@ def test_a_strict_load_stores_nothing_of_a_malformed_batch(collection, tmp_path)
     assert stored_ids(collection) == []
 
 
-def test_no_kind_of_failed_batch_stops_the_others(collection, tmp_path):
+def test_no_kind_of_failed_batch_stops_the_others_and_a_damaged_one_costs_one_retry(collection, tmp_path, monkeypatch):
     # Made up for the test: a compressed file that breaks off long after its header.
     noise = "\n".join([HEADER, *(trip(random.Random(no).getrandbits(60)) for no in range(20_000))])
     (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(noise.encode())[:-5_000])
@@ -82,7 +137,10 @@ def test_no_kind_of_failed_batch_stops_the_others(collection, tmp_path):
         "narrow": write_file(tmp_path / "narrow.csv", NO_RATE_CODE, trip(2)),
         "last": write_file(tmp_path / "last.csv", f"note,{HEADER.upper()}", f"x,{trip(3)}"),
     }
+    attempts = []
+    monkeypatch.setattr(ingest, "load_batches", lambda *args: attempts.append(args) or load_batches(*args))
     report = load_csv_batches(paths, collection)
+    assert len(attempts) == 2
     assert (report.n_stored, report.loaded) == (2, ["first", "last"])
     assert sorted(report.failed) == ["absent", "cut", "narrow"]
     assert report.failed["narrow"].columns == ("RatecodeID",)
@@ -129,6 +187,65 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(spark, collection, mo
     assert stored_ids(collection) == [1, 1, 2, 2, 3, 3]
 
 
+def test_a_load_with_default_settings_keeps_the_work_done_before_a_stop(spark, collection):
+    batches = batches_of(spark, {no: ("f", HEADER, trip(no)) for no in range(1, 7)})
+    failing = F.when(F.col("batch_id") == 6, F.raise_error("stopped")).otherwise(F.col("cells"))
+    with pytest.raises(PySparkException, match="stopped"):
+        resume_load(replace(batches, records=batches.records.withColumn("cells", failing)), collection)
+    assert resume_load(batches, collection) == [5, 6]
+    assert stored_ids(collection) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_load_that_overlaps_another_fails_and_can_be_resumed(spark, collection, monkeypatch):
+    batches = batches_of(spark, {no: ("f", HEADER, trip(no)) for no in (1, 2)})
+    stage = collection.table.stage
+
+    def let_another_load_finish(rows):
+        resume_load(batches.only([2]), Collection(spark, collection.table.path))
+        return stage(rows)
+
+    with monkeypatch.context() as patch, pytest.raises(TableError, match="another writer"):
+        patch.setattr(collection.table, "stage", let_another_load_finish)
+        resume_load(batches.only([1]), collection)
+    assert resume_load(batches, collection) == [1]
+    assert stored_ids(collection) == [1, 2]
+
+
+def test_reconciliation_names_the_columns_and_figures_that_differ(spark, collection):
+    def delivered(fare, note):
+        return batches_of(spark, {1: ("f", f"{HEADER},fare,note", f"{trip(1)},{fare},{note}"), 2: ("g", HEADER)})
+
+    def differing(batches):
+        return rows_of(reconcile(batches, collection).where("size(differences) > 0")["column_name", "differences"])
+
+    load_batches(delivered("9.5", "ab"), collection)
+    assert differing(delivered("9.50", "ab")) == []
+    assert differing(delivered("9.6", "ac")) == [("fare", ["number_total"]), ("note", ["least_text", "greatest_text"])]
+
+
+def test_a_table_widens_without_rewriting_and_gives_back_delivered_text(spark, tmp_path):
+    files = {
+        1: ("f", f"{HEADER},Badge,fare", f"{trip(1)},007,3"),
+        2: ("f", f"{HEADER},badge,fare,cells", f"{trip(2)},1.50,2.5,2024-01-01"),
+        3: ("f", f"{HEADER},badge", f"{trip(3)},n/a"),
+        4: ("f", NO_RATE_CODE, trip(4)),
+    }
+    batches, table = batches_of(spark, files), WideningTable(spark, str(tmp_path))
+    table.load(batches.only([1]))
+    first_files = data_files(tmp_path)
+    table.load(batches.only([2]))
+    assert rows_of(table.read()["trip_id", "badge"]) == [(1, 7.0), (2, 1.5)]
+
+    report = table.load(batches)
+    assert (report.loaded, list(report.failed)) == ([3], [4])
+    assert rows_of(table.read()["trip_id", "badge", "fare", "cells", "duration"]) == [
+        (1, "007", 3.0, None, 930),
+        (2, "1.50", 2.5, date(2024, 1, 1), 930),
+        (3, "n/a", None, None, 930),
+    ]
+    assert first_files.items() <= data_files(tmp_path).items()
+
+
 def test_only_a_sound_and_newer_delivery_replaces_a_file(spark, collection):
     batches = batches_of(
         spark,

@@ -4,16 +4,20 @@ import re
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from driftline import enrich_trips, read_csv
-from driftline.joins import lookup
+from driftline.joins import lookup, lookup_skewed
 from driftline.operators.deliveries import list_deliveries, loadable
 from driftline.operators.document_repair import backfill_features, drop_copies, merge_versions
 from driftline.operators.ingest import trip_documents
 from driftline.plans import audits, documents, reports, schemas, trip_quality
 from driftline.plans.inputs import landed_batches, stored_bodies
+from driftline.sources.batch_files import write_batches
 from driftline.sources.collection import to_documents
-from tests.support import frame, plan_of, setting, write_file
+from driftline.sources.tables import read_table
+from tests.support import frame, plan_of, rows_of, setting, write_file
 
 
 @pytest.fixture(autouse=True)
@@ -33,8 +37,17 @@ def test_loading_a_file_needs_no_shuffle_and_no_python(spark, tmp_path):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_loading_many_layouts_is_one_scan_of_the_wanted_batches_without_a_shuffle(spark, sample_dir):
-    batches = landed_batches(spark, sample_dir)
+def test_writing_batches_back_as_files_needs_no_shuffle(spark, large_dir, tmp_path, monkeypatch):
+    written, write_text = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, to: written.append(self._df) or write_text(self, to))
+    catalog, lines = (read_table(spark, large_dir, name) for name in ("csv_batches", "csv_lines"))
+    write_batches(catalog, lines, str(tmp_path / "csv"))
+    assert [shuffles(rows) for rows in written] == [[]]
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "large"], indirect=True)
+def test_loading_many_layouts_is_one_scan_of_the_wanted_batches_without_a_shuffle(spark, data_dir):
+    batches = landed_batches(spark, data_dir)
     loaded = trip_documents(batches, loadable(list_deliveries(batches))[:5])
     (scan,) = [line for line in plan_of(loaded).splitlines() if "csv_lines" in line]
     assert "In(batch_id" in scan
@@ -57,6 +70,18 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_splits_a_hot_key_without_adaptive_execution_and_changes_no_row(spark, how):
+    rows = spark.range(60_000).selectExpr("id AS no", "if(id % 3 = 0, 0, nullif(id - 5, 6)) AS id")
+    table = spark.range(1_100_000).selectExpr("id", "-id AS value")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            salted = lookup_skewed(rows, table, "id", how, rows_per_salt=500)
+            joined = salted.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows_of(joined.drop_columns("task")) == rows_of(rows.join(table, "id", how))
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < 12_000
+
+
 def test_the_main_report_reads_three_columns_and_shuffles_only_totals(spark, sample_dir):
     summary = reports.rate_calendar_summary(spark, sample_dir)
     read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (.*)", plan_of(summary))]

@@ -57,7 +57,7 @@ def test_replaced_and_unpublished_folders_are_listed_as_unused(spark, table):
 def test_a_new_handle_finds_the_latest_of_many_versions(spark, table):
     nothing = table.stage(table.read().limit(0))
     for number in range(2, 12):
-        table.publish(nothing, properties={"note": number})
+        table.publish(nothing, after=number - 1, properties={"note": number})
         assert VersionedTable(spark, table.path).properties() == {"note": number}
 
 
@@ -117,12 +117,6 @@ def test_decoding_exported_documents_gives_back_the_rows(spark, data_dir, tmp_pa
         assert (row.trip_id, row.driver_note) == (document["trip_id"], document["driver_note"])
 
 
-def test_a_table_with_one_row_group_is_spread_without_losing_rows(spark, large_dir):
-    plain, spread = (read_table(spark, large_dir, "csv_lines", spread) for spread in (False, True))
-    assert rows_of(spread.select("line_id")) == rows_of(plain.select("line_id"))
-    assert spread.select(F.spark_partition_id()).distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
