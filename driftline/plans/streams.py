@@ -18,7 +18,6 @@ from driftline.operators.features import (
     REQUIRED_COLUMNS,
     with_duration,
 )
-from driftline.operators.upsert import RECEIVED_MONTH, trip_table
 from driftline.sources.collection import Collection
 from driftline.sources.scratch import output_folder
 from driftline.sources.tables import read_table
@@ -84,11 +83,12 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     trips = _replay(spark, data_dir, "trips_changed", "trip_id", PICKUP, DROPOFF, "fare_amount", "passenger_count")
     versions = cast_expected(with_duration(trips.stream), "passenger_count int")
-    table = trip_table(spark, f"{folder}/trips")
     precedence = ["received_at", "fare_amount", "duration", "passenger_count"]
-    start = partial(trip_tables.start_latest_versions, versions, precedence, table, f"{folder}/checkpoint")
+    table = trip_tables.version_table(spark, f"{folder}/trips", precedence)
+    start = partial(trip_tables.start_latest_versions, versions, table, f"{folder}/checkpoint")
     play([trips], start, SLICES_PER_RUN)
-    return table.read().drop(RECEIVED_MONTH)
+    table.compact()
+    return table.read()
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,7 +97,8 @@ def stream_cab_shifts(spark: SparkSession, data_dir: str, output: str | None = N
     trips = _replay(spark, data_dir, "trips_base", "cab_id", PICKUP, DROPOFF)
     table = trip_tables.shift_table(spark, f"{folder}/shifts")
     play([trips], partial(trip_tables.start_cab_shifts, trips.stream, table, f"{folder}/checkpoint"))
-    return table.read().drop(trip_tables.SHIFT_PERIOD)
+    table.compact()
+    return table.read()
 
 
 def stream_resend_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Any
@@ -12,37 +13,76 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftline.functions.names import column
 from driftline.functions.times import epoch_seconds
-from driftline.operators.deliveries import list_deliveries, loadable
+from driftline.operators.deliveries import ids, list_deliveries, loadable
 from driftline.operators.features import enrich_trips
 from driftline.operators.ingest import field_names, trip_documents
 from driftline.sources.batches import Batches
 from driftline.sources.collection import Collection
+from driftline.sources.files import escape_glob
 from driftline.sources.json_lines import to_json_text
-from driftline.sources.scratch import distinct_values
+from driftline.sources.scratch import distinct_values, metadata_frame
+from driftline.sources.tables import SCHEMAS
 from driftline.streaming.sinks import state_on_disk, write_once
 
 ARRIVAL = "_arrival"
 
+_WAITING = "waiting_lines"
+
 
 def start_line_ingest(
     lines: DataFrame, read_catalog: Callable[[], DataFrame], collection: Collection, checkpoint: str
 ) -> StreamingQuery:
-    """Store each arriving record of a loadable batch as an enriched document. Keeps no state.
+    """Store each arriving record of a loadable batch as an enriched document, exactly once.
 
-    The catalog is read anew for every micro-batch, so a new layout needs no restart; a batch has to be
-    listed there before its lines arrive. Delivered cells stay text, since a column's type is known
-    only once its batch is complete.
+    The catalog is read anew for every micro-batch, so a new layout needs no restart. Lines of a batch that
+    it does not list yet wait beside the collection, and are stored by the first micro-batch or start that
+    finds it listed. Delivered cells stay text, since a column's type is known only once its batch is complete.
     """
 
     def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
-        batches = Batches.from_lines(read_catalog(), arrived)
-        deliveries = loadable(list_deliveries(batches.only(distinct_values(arrived, "batch_id"))))
-        documents = trip_documents(batches, deliveries, infer_types=False)
-        collection.append(documents, field_names(deliveries), properties=progress)
+        _store_lines(arrived, read_catalog(), collection, progress)
 
+    load_waiting_lines(read_catalog, collection)
     return write_once(lines, collection.table, checkpoint, store)
 
 
+def waiting_batches(collection: Collection) -> list[int]:
+    """The batches of which lines have arrived, but no header yet."""
+    return sorted({batch_id for batch_id, _ in collection.table.properties().get(_WAITING, [])})
+
+
+def load_waiting_lines(read_catalog: Callable[[], DataFrame], collection: Collection) -> None:
+    """Store the waiting lines whose batches are listed by now. The stream must not be running."""
+    if waiting_batches(collection):
+        _store_lines(metadata_frame(collection.spark, [], SCHEMAS["csv_lines"]), read_catalog(), collection, {})
+
+
+def _store_lines(arrived: DataFrame, catalog: DataFrame, collection: Collection, progress: Mapping[str, Any]) -> None:
+    """The folders of waiting lines are noted together with the documents, so a line is always in one of the two."""
+    version = collection.table.version()
+    waiting, arrived_ids = version.properties.get(_WAITING, []), set(distinct_values(arrived, "batch_id")) - {None}
+    wanted = arrived_ids.union(batch_id for batch_id, _ in waiting)
+    deliveries = list_deliveries(Batches.from_lines(catalog, arrived).only(wanted))
+    listed = set(ids(deliveries))
+
+    still_waiting = [[batch_id, folder] for batch_id, folder in waiting if batch_id not in listed]
+    if early := sorted(arrived_ids - listed):
+        folder = f"waiting/{uuid.uuid4().hex}"
+        arrived.where(F.col("batch_id").isin(early)).write.parquet(f"{collection.table.path}/{folder}")
+        still_waiting += [[batch_id, folder] for batch_id in early]
+
+    lines = arrived
+    if due := [entry for entry in waiting if entry[0] in listed]:
+        folders = {escape_glob(f"{collection.table.path}/{folder}") for _, folder in due}
+        held = arrived.sparkSession.read.schema(arrived.schema).parquet(*folders)
+        lines = lines.union(held.where(F.col("batch_id").isin({batch_id for batch_id, _ in due})))
+
+    accepted = loadable(deliveries)
+    documents = trip_documents(Batches.from_lines(catalog, lines), accepted, infer_types=False)
+    notes = {**progress, _WAITING: still_waiting}
+    collection.append(documents, field_names(accepted), properties=notes, after=version.number)
+
+
 def distinct_deliveries(trips: DataFrame, compared: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
     """Each combination of the `compared` columns once, with `received_at` as the instant `ARRIVAL`.
 

@@ -1,78 +1,53 @@
 """Tables that grow with the traffic and are kept current from streams of trips.
 
-Latest versions and shifts keep no streaming state. Their table is the state, and a micro-batch
-rewrites only the months that it touches.
+Latest versions and shifts keep no streaming state. Their table is the state, and a micro-batch adds
+only its own reduced rows to it, however large the table is and however late the trips are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftline.functions.times import DAY, HOUR, cut_time, epoch_seconds, month_label, period_no
+from driftline.functions.times import DAY, HOUR, cut_time, epoch_seconds, period_no
 from driftline.operators.features import PICKUP, parse_times, with_duration
-from driftline.operators.upsert import latest_rows, upsert
-from driftline.sources.scratch import distinct_values
+from driftline.operators.upsert import latest_rows
+from driftline.sources.merging_table import MergingTable
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming.ingest import ARRIVAL, distinct_deliveries
 from driftline.streaming.sinks import state_on_disk, write_once
 
-SHIFT_PERIOD = "period"
-
-_BETWEEN_MONTHS = "between_months"
 _DELIVERY = ("trip_id", "received_at", "fare_amount")
 
 
-def start_latest_versions(
-    trips: DataFrame, precedence: Sequence[str], table: VersionedTable, checkpoint: str
-) -> StreamingQuery:
-    """Keep in a `trip_table` each trip's greatest row by `precedence`, and count its `n_versions`."""
-
-    def reduced(versions: DataFrame) -> DataFrame:
-        return latest_rows(versions, "trip_id", precedence, F.sum("n_versions").alias("n_versions"))
-
-    def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
-        changes = reduced(arrived.withColumn("n_versions", F.lit(1)))
-        upsert(table, changes, lambda stored, new: reduced(stored.unionByName(new)), properties=progress)
+def version_table(spark: SparkSession, path: str, precedence: Sequence[str]) -> MergingTable:
+    """A table of each trip's greatest row by the columns `precedence`, and its `n_versions`."""
+    n_versions = F.sum("n_versions").alias("n_versions")
+    return MergingTable(spark, path, lambda versions: latest_rows(versions, "trip_id", precedence, n_versions))
 
-    return write_once(trips.select("trip_id", *precedence), table, checkpoint, store)
 
+def start_latest_versions(trips: DataFrame, versions: MergingTable, checkpoint: str) -> StreamingQuery:
+    """Upsert each micro-batch into a `version_table`."""
+    return write_once(trips.withColumn("n_versions", F.lit(1)), versions.table, checkpoint, versions.upsert)
 
-def shift_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table for `start_cab_shifts`: one partition per month, and one for shifts near a month's end."""
-    return VersionedTable(spark, path, partition_by=SHIFT_PERIOD)
 
+def shift_table(spark: SparkSession, path: str, break_seconds: int = 2 * HOUR) -> MergingTable:
+    """A table of each cab's shifts. A pickup `break_seconds` after the last starts a new one.
 
-def start_cab_shifts(
-    trips: DataFrame, table: VersionedTable, checkpoint: str, break_seconds: int = 2 * HOUR
-) -> StreamingQuery:
-    """Keep each cab's shifts in a `shift_table`. A pickup `break_seconds` after the last starts a new one.
-
-    A trip may arrive at any time and still join two stored shifts. Pickups within one slot of
-    `break_seconds` always share a shift and are added up first, so a cab contributes at most one row
-    per slot of the calendar, however many trips it has.
+    Spans that begin within one slot of `break_seconds` always share a shift and are added up first,
+    so a cab contributes at most one row per slot of the calendar, however many trips it has.
     """
+    slot = period_no(epoch_seconds(F.col("first_pickup")), break_seconds)
     pause = F.lit(timedelta(seconds=break_seconds))
-    first, last = F.col("first_pickup"), F.col("last_pickup")
-    opens_in = month_label(first - pause)
-    closes_in = month_label(last + pause)
-    period = F.when(opens_in == closes_in, opens_in).otherwise(_BETWEEN_MONTHS)
-
-    def store(arrived: DataFrame, progress: Mapping[str, Any]) -> None:
-        spans = _add_up(arrived, period_no(epoch_seconds(first), break_seconds))
-        touched = []
-        if table.exists():
-            months = distinct_values(arrived.withColumn(SHIFT_PERIOD, month_label(first)), SHIFT_PERIOD)
-            touched = [_BETWEEN_MONTHS, *months]
-            spans = spans.unionByName(table.read().where(F.col(SHIFT_PERIOD).isin(touched)).drop(SHIFT_PERIOD))
-        shifts = _join_spans(spans, pause).withColumn(SHIFT_PERIOD, period)
-        table.replace_partitions(shifts.hint("rebalance", SHIFT_PERIOD), touched, progress)
+    return MergingTable(spark, path, lambda spans: _join_spans(_add_up(spans, slot), pause))
+
 
+def start_cab_shifts(trips: DataFrame, shifts: MergingTable, checkpoint: str) -> StreamingQuery:
+    """Keep a `shift_table` current. A trip may arrive at any time and still join two stored shifts."""
     pickup = cut_time(F.col(PICKUP))
     single_trips = with_duration(parse_times(trips)).dropna(subset=["cab_id", PICKUP]).select(
         "cab_id",
@@ -81,7 +56,7 @@ def start_cab_shifts(
         F.lit(1).alias("n_trips"),
         F.greatest("duration", F.lit(0)).alias("busy_seconds"),
     )
-    return write_once(single_trips, table, checkpoint, store)
+    return write_once(single_trips, shifts.table, checkpoint, shifts.upsert)
 
 
 def resent_trips(

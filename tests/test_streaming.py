@@ -1,11 +1,11 @@
 from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from driftline.operators.upsert import trip_table
 from driftline.plans import streams_sql
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
@@ -13,7 +13,7 @@ from driftline.streaming import ingest, monitors, trip_tables
 from driftline.streaming.replay import Replay, play
 from driftline.streaming.sinks import keep_current, state_on_disk, write_once
 from tests.awkward_tables import DROPOFF, PICKUP, SCHEMAS
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, data_files, frame, rows_of, run_sql
 
 TRIP = f"trip_id bigint, cab_id bigint, {PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz, RatecodeID int"
 NOON = datetime(2024, 1, 15, 12)
@@ -63,6 +63,32 @@ def test_a_new_layout_is_loaded_without_a_restart(spark, collection, tmp_path):
     assert rows_of(stored["line_id", "rate_code_name", "surcharge"]) == [(1, "Standard rate", None), (2, "JFK", 0.5)]
 
 
+@pytest.mark.parametrize("restart", ["never", "before the header", "after the header"])
+def test_lines_that_arrive_before_their_header_are_stored_exactly_once(spark, collection, tmp_path, restart):
+    catalog = [(1, "feed", "a", NOON, f"{PICKUP},{DROPOFF},RatecodeID")]
+    slices = [(1, 1, ",,1"), (2, 2, "2,,"), (3, 3, "3,,")], [(4, 1, ",,1"), (5, 2, "2,,"), (6, 3, "3,,")]
+    replay, lines = in_slices(spark, SCHEMAS["csv_lines"], *slices)
+    read_catalog = partial(frame, spark, SCHEMAS["csv_batches"], catalog)
+    start = partial(ingest.start_line_ingest, lines, read_catalog, collection, str(tmp_path / "checkpoint"))
+
+    def stored():
+        return rows_of(collection.scan("ratecodeid int")["line_id", "ratecodeid"])
+
+    replay.release(0)
+    query = start()
+    query.processAllAvailable()
+    assert (stored(), ingest.waiting_batches(collection)) == ([(1, 1)], [2, 3])
+
+    if restart == "before the header":
+        query = query.stop() or start()
+    catalog.append((2, "feed", "b", NOON, f"ratecodeid,{DROPOFF},{PICKUP}"))
+    if restart == "after the header":
+        query = query.stop() or start()
+        assert stored() == [(1, 1), (2, 2)]
+    play([replay], lambda: query)
+    assert (stored(), ingest.waiting_batches(collection)) == ([(1, 1), (2, 2), (4, 1), (5, 2)], [3])
+
+
 def test_deduplication_remembers_trips_across_a_crash(spark, collection, tmp_path, monkeypatch):
     def sent(trip_id, days_later, code=1):
         return (trip_id, None, NOON, NOON, code, NOON + timedelta(days=days_later))
@@ -78,13 +104,29 @@ def test_an_upsert_is_not_applied_twice_and_stale_versions_lose(spark, tmp_path,
     later = NOON + timedelta(days=40)
     slices = [(1, NOON, 5.0)], [(1, later, None)], [(1, NOON, 9.0)]
     replay, trips = in_slices(spark, "trip_id bigint, received_at timestamp_ntz, fare double", *slices)
-    table = trip_table(spark, str(tmp_path / "trips"))
-    precedence = ["received_at", "fare"]
-    start = partial(trip_tables.start_latest_versions, trips, precedence, table, str(tmp_path / "checkpoint"))
-    play_with_a_crash(replay, start, table, monkeypatch)
+    table = trip_tables.version_table(spark, str(tmp_path / "trips"), ["received_at", "fare"])
+    start = partial(trip_tables.start_latest_versions, trips, table, str(tmp_path / "checkpoint"))
+    play_with_a_crash(replay, start, table.table, monkeypatch)
     assert rows_of(table.read()["trip_id", "received_at", "fare", "n_versions"]) == [(1, later, None, 3)]
 
 
+@pytest.mark.parametrize("kept", ["versions", "shifts"])
+def test_a_small_micro_batch_writes_only_its_own_rows(spark, tmp_path, kept):
+    path = str(tmp_path / "table")
+    if kept == "versions":
+        table, start = trip_tables.version_table(spark, path, [PICKUP]), trip_tables.start_latest_versions
+    else:
+        table, start = trip_tables.shift_table(spark, path), trip_tables.start_cab_shifts
+    for n_trips in (1_000, 3):
+        replay, trips = in_slices(spark, TRIP, [(no, no, NOON, NOON, 1) for no in range(n_trips)])
+        play([replay], partial(start, trips, table, str(tmp_path / f"checkpoint{n_trips}")))
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(path)) == 1_003
+
+    merged = rows_of(table.read())
+    table.compact()
+    assert len(merged) == 1_000 and rows_of(table.table.read()) == merged
+
+
 def test_a_late_trip_joins_two_shifts_even_across_months(spark, tmp_path):
     def trips_at(minutes):
         times = (start + timedelta(minutes=minutes) for start in (NOON, datetime(2024, 1, 31, 22, 30)))
@@ -101,7 +143,7 @@ def test_shifts_do_not_depend_on_the_order_of_arrival(spark, sample_dir, tmp_pat
     trips = shuffled(spark, sample_dir, "trips_base")
     table = trip_tables.shift_table(spark, str(tmp_path / "shifts"))
     play([trips], partial(trip_tables.start_cab_shifts, trips.stream, table, str(tmp_path / "checkpoint")), 1)
-    assert_same(table.read().drop("period"), run_sql(sample_dir, streams_sql.STREAM_CAB_SHIFTS_SQL))
+    assert_same(table.read(), run_sql(sample_dir, streams_sql.STREAM_CAB_SHIFTS_SQL))
 
 
 def test_matches_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_path):
