@@ -5,7 +5,7 @@ reported. The last accepts a clause with exactly one marked attack, and weighs i
 So the best path finds the clause's worst attack:
 
     you are an idiot            1.5      he said you are an idiot    0.45
-    take out the trash          0.5      you are not an idiot        0.15
+    a stupid mistake            0.5      you are not an idiot        0.15
     i will kill you             2.25     kill the process            0.05
 """
 
@@ -18,10 +18,11 @@ from driftline.llm.transducers import Arc, Matcher, Transducer, compose
 
 INSULT, VIOLENCE, QUOTE, WORD, ATTACK = "insult", "violence", "quote", "word", "attack"
 
-# The words of each class, in English, German, French and Spanish.
+# The words of each class, in English, German, French and Spanish. Words that are insults only in some
+# communities are left for training to find.
 WORDS = {
-    INSULT: "asshole bastard bitch clown cretin disgusting dumb dumbass fool freak idiot idiots imbecile jerk loser "
-    "losers moron morons pathetic scum stupid trash vermin worthless "
+    INSULT: "asshole bastard bitch cretin dumb dumbass fool freak idiot idiots imbecile jerk loser losers moron "
+    "morons scum stupid vermin "
     "abschaum arschloch dummkopf trottel versager abruti connard crétin imbécile ordure "
     "cabrón escoria estúpido idiota imbécil",
     VIOLENCE: "beat burn destroy hang hurt kill murder punch shoot stab strangle "

@@ -133,37 +133,39 @@ def _features() -> list[Column]:
 def _telling_terms(training: DataFrame, min_precision: float) -> DataFrame:
     """Each `term` and `is_stem` that marks toxic documents, the surest first.
 
-    Toxic documents that hold a listed insult need no further explanation and are left out, which lets the terms
-    of the others stand out. The likelihood ratio of a term must exceed the number of terms tested.
+    A term is tested on all toxic documents, and again on just those that hold no listed insult, where the terms
+    of a small language stand out more. Its likelihood ratio must exceed the number of terms tested.
     """
-    listed = frozenset(WORDS[INSULT].split())
+    listed, names = frozenset(WORDS[INSULT].split()), ["n_clean", "n_toxic", "n_unexplained"]
 
     def count(texts: list[bytes], chunk: pa.RecordBatch) -> Columns:
-        terms, labels = [], []
+        terms, sizes, roles = [], [], []
         for text, toxic in zip(texts, chunk["toxic"].to_pylist()):
             words = set(plain_words(decoded(text)))
-            if not toxic or listed.isdisjoint(words):
-                # Every document has the empty term, which thus counts them.
-                own = ["", *words, *{word[:_STEM_LENGTH] + "*" for word in words if len(word) >= _STEM_LENGTH}]
-                terms += own
-                labels += [toxic] * len(own)
+            # Every document has the empty term, which thus counts them.
+            own = ["", *words, *{word[:_STEM_LENGTH] + "*" for word in words if len(word) >= _STEM_LENGTH}]
+            terms += own
+            sizes.append(len(own))
+            roles.append((not toxic, toxic, toxic and listed.isdisjoint(words)))
         coded = pa.array(terms, pa.string()).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        return {"term": coded.dictionary, "n": np.bincount(codes), "n_toxic": np.bincount(codes, labels).astype(int)}
-
-    partial = map_texts(training, count, "term string, n bigint, n_toxic bigint", carry=())
-    counts = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    counts, n_tested = materialize_counting(counts.where(F.col("n") >= _MIN_DOCUMENTS), F.lit(True))
-    share = F.col("n_toxic") / F.col("n")
-    usual = F.lit(counts.where(F.col("term") == "").agg(F.max(share)).first()[0]).cast("double")
-
-    def log_ratio(times: Column, seen: Column, expected: Column) -> Column:
-        return times * F.zeroifnull(F.ln(F.try_divide(seen, expected)))
-
-    n_clean = F.col("n") - F.col("n_toxic")
-    evidence = log_ratio(F.col("n_toxic"), share, usual) + log_ratio(n_clean, 1 - share, 1 - usual)
-    telling = counts.where((share >= min_precision) & (share > usual) & (evidence > math.log(n_tested + 1)))
-    return telling.orderBy(evidence.desc(), "term").select(F.rtrim("term", F.lit("*")), F.col("term").endswith("*"))
+        totals = (np.bincount(coded.indices, np.repeat(role, sizes)).astype(np.int64) for role in zip(*roles))
+        return {"term": coded.dictionary, **dict(zip(names, totals))}
+
+    partial = map_texts(training, count, ", ".join(["term string", *(f"{name} bigint" for name in names)]), carry=())
+    counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+    counts, n_tested = materialize_counting(counts.where(f"n_clean + n_toxic >= {_MIN_DOCUMENTS}"), F.lit(True))
+    overall = counts.where(F.col("term") == "").first() or dict.fromkeys(names, 0)
+
+    def log_likelihood_ratio(toxic: str) -> Column:
+        share = F.try_divide(toxic, F.col(toxic) + F.col("n_clean"))
+        usual = F.lit(overall[toxic] / max(1, overall[toxic] + overall["n_clean"]))
+        among_toxic, among_clean = F.ln(F.try_divide(share, usual)), F.ln(F.try_divide(1 - share, 1 - usual))
+        ratio = F.col(toxic) * among_toxic + F.col("n_clean") * F.zeroifnull(among_clean)
+        return F.when((share >= min_precision) & (share > usual), ratio)
+
+    evidence = F.greatest(*map(log_likelihood_ratio, names[1:]))
+    telling = counts.where(evidence > math.log(n_tested + 1)).orderBy(evidence.desc(), "term")
+    return telling.select(F.rtrim("term", F.lit("*")), F.col("term").endswith("*"))
 
 
 def _calibrated(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

@@ -18,8 +18,8 @@ CLAUSES = {
     "You are not clever but an idiot": 0.5,
     "Not smart but stupid you": 1.5,
     "I will not. You idiot.": 1.5,
-    "Take out the trash.": 0.5,
-    "Thank you. Trash goes outside.": 0.5,
+    "A stupid mistake.": 0.5,
+    "Thank you. Stupid weather today.": 0.5,
     "You aren't an idiot.": 0.15,
     "I will never hurt you": 0.225,
     "A witness said you are an idiot": 0.45,
@@ -65,6 +65,12 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert scores[0] > 0.5 > scores[1] > scores[2]
 
 
+def test_an_insult_is_learned_even_if_it_only_appears_beside_a_listed_one(spark):
+    rows = [(no, f"{prose(no)} {'idiot. zog' if no % 6 == 0 else ''}") for no in range(60)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(no, int(no % 6 == 0)) for no in range(60)]))
+    assert "zog" in model.words
+
+
 def test_without_documents_or_labels_the_model_stays_untrained(spark):
     assert fit_toxicity(documents(spark, []), labels_of(spark, [])) == ToxicityModel()
     assert rows_of(score_toxicity(documents(spark, []))) == []
