@@ -1,7 +1,8 @@
 """Summing a model's weights over texts, however large the model is.
 
 The most frequent keys are broadcast in sorted hash arrays of bounded size. The others stay in a table
-and are joined. No weight is ever left out, and the keys that would make a join skewed never reach it.
+and are joined, salted where the scored texts use one far more often than the training texts did. No weight
+is ever left out.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.joins import lookup_skewed
 from driftline.llm.hash_arrays import Arrays, SortedHashes, sort_by_hash
 from driftline.llm.texts import Columns, map_texts
 from driftline.sources.scratch import fetch_metadata, materialize
@@ -69,6 +71,7 @@ def sum_weights(docs: DataFrame, weights: Weights, names: Sequence[str], measure
 
     partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()))
     asked = partial.select("row_no", F.explode("rare_keys").alias("key"))
-    rest = asked.join(weights.rare, "key").groupBy("row_no").agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
+    found = lookup_skewed(asked, weights.rare, "key")
+    rest = found.groupBy("row_no").agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
     whole = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in names}
     return partial.join(rest, "row_no", "left").withColumns(whole).select(partial.drop("rare_keys", "row_no").columns)
