@@ -2,6 +2,10 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir` is the folder
 that holds `documents.parquet` and `benchmark.parquet`.
+
+Every stage takes any rows. A null text counts as empty, long texts are processed whole, and an empty table
+gives an empty one. Rows with a null or repeated `doc_id` are judged by their own text. All stages but the last
+return every column that they were given.
 """
 
 from __future__ import annotations
@@ -15,17 +19,18 @@ from driftline.llm.pii import fit_pii_model, redact_pii
 from driftline.llm.pii_examples import generated_examples
 from driftline.llm.quality import drop_low_quality
 from driftline.llm.simhash import drop_near_duplicates
-from driftline.sources.scratch import materialize
+from driftline.sources.files import escape_glob
+from driftline.sources.scratch import output_folder
 from driftline.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or outside their language's perplexity band."""
+    """Drop documents that are short, repetitive or outside the perplexity band of their language, null being one."""
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the least id, and only once if it is repeated."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -54,9 +59,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents, and return the result of the last.
+
+    Each result is written as Parquet to a folder named after its stage, and read back from there. These
+    lie below `output`, which must be unused, or else below a new folder in `spark.checkpoint.dir`.
+    """
+    folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
     return docs
