@@ -1,7 +1,7 @@
 """Chains and groups of linked ids, found in a number of passes logarithmic in their length.
 
 Every pass is written to shared storage. Links are only ever joined to tables with one row per id, so
-rows never multiply, and an id that a third of all links point to is split by adaptive execution.
+rows never multiply, and an id that a third of all links point to is salted.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.joins import lookup
+from driftline.joins import lookup_skewed
 from driftline.sources.scratch import materialize, materialize_counting
 
 # Each pass makes this many jumps along the previous pass's pointers, so the reach grows fourfold.
@@ -33,7 +33,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while may_go_deeper:
         pointers = reduce(DataFrame.union, finished, pending).toDF("root", "next_root", "next_steps", "next_done")
         for _ in range(_JUMPS_PER_PASS):
-            pending = lookup(pending, pointers, "root", "left").select(
+            pending = lookup_skewed(pending, pointers, "root", "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
@@ -73,5 +73,5 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in the column `name` by their roots, where they have one."""
-    found = lookup(rows, roots.select(F.col("node").alias(name), F.col("root").alias("_new")), name, "left")
+    found = lookup_skewed(rows, roots.select(F.col("node").alias(name), F.col("root").alias("_new")), name, "left")
     return found.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)
