@@ -24,7 +24,7 @@ from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming import ingest, monitors, trip_tables
 from driftline.streaming.replay import Replay, play
-from driftline.streaming.sinks import keep_current
+from driftline.streaming.sinks import FIGURES_VERSION, figure_table, keep_current
 
 # A backfill stops after this many slices and resumes from its checkpoint.
 SLICES_PER_RUN = 2
@@ -63,19 +63,20 @@ def stream_field_registry(spark: SparkSession, data_dir: str, output: str | None
     """Keep a live registry of the fields and value types in arriving documents."""
     bodies = read_table(spark, data_dir, "trip_documents")
     documents = Replay(bodies, epoch_seconds(F.col("stored_at")), min_rows_per_task=TEXTS_PER_TASK)
-    return _monitor(documents, monitors.field_registry(documents.stream), output, SLICES_PER_RUN)
+    registry = monitors.field_registry(documents.stream)
+    return _monitor(documents, registry, ["field_name", "value_type"], output, SLICES_PER_RUN)
 
 
 def stream_hourly_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving trips and their time per pickup hour and rate, with very late rows counted apart."""
     trips = _replay(spark, data_dir, "trips_base", *REQUIRED_COLUMNS)
-    return _monitor(trips, monitors.hourly_trips(trips.stream), output)
+    return _monitor(trips, monitors.hourly_trips(trips.stream), ["hour_start", "rate_code_name"], output)
 
 
 def stream_bad_value_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the feed for values that no longer fit their types, and flag days on which many are lost."""
     trips = _replay(spark, data_dir, "trips_changed", PICKUP, RATE_CODE, "passenger_count")
-    return _monitor(trips, monitors.daily_bad_values(trips.stream), output)
+    return _monitor(trips, monitors.daily_bad_values(trips.stream), ["received_date"], output)
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,8 +125,10 @@ def _state_partitions(*replays: Replay) -> int:
     return max(n_cores, sum(replay.n_rows for replay in replays) // ROWS_PER_STATE_PARTITION)
 
 
-def _monitor(replay: Replay, figures: DataFrame, output: str | None, slices_per_run: int | None = None) -> DataFrame:
+def _monitor(
+    replay: Replay, figures: DataFrame, keys: list[str], output: str | None, slices_per_run: int | None = None
+) -> DataFrame:
     folder = output_folder(figures.sparkSession, output)
-    table = VersionedTable(figures.sparkSession, f"{folder}/figures")
+    table = figure_table(figures.sparkSession, f"{folder}/figures", keys)
     play([replay], partial(keep_current, figures, table, f"{folder}/checkpoint"), slices_per_run)
-    return table.read()
+    return table.read().drop(FIGURES_VERSION)

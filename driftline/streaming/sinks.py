@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from driftline.sources.merging_table import MergingTable
 from driftline.sources.versioned_table import VersionedTable
 
 Write = Callable[[DataFrame, Mapping[str, Any]], object]
 
+FIGURES_VERSION = "version"
+
 _SETTINGS_LOCK = threading.RLock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
@@ -43,17 +47,28 @@ def write_once(stream: DataFrame, table: VersionedTable, checkpoint: str, write:
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
-def keep_current(aggregate: DataFrame, table: VersionedTable, checkpoint: str, n_partitions: int = 2) -> StreamingQuery:
-    """Publish a streaming aggregate as the whole of `table` after each micro-batch.
+def figure_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergingTable:
+    """A table for `keep_current`: the latest figures of each group of `keys`, and the `FIGURES_VERSION` they are of."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        figures = rows.drop(*keys).columns
+        return rows.groupBy(*keys).agg(*(F.max_by(name, FIGURES_VERSION).alias(name) for name in figures))
+
+    return MergingTable(spark, path, latest)
+
+
+def keep_current(aggregate: DataFrame, figures: MergingTable, checkpoint: str, n_partitions: int = 2) -> StreamingQuery:
+    """Keep a streaming aggregate in a `figure_table`. A micro-batch writes only the groups that it changed.
 
     This suits aggregates whose number of groups does not grow with the traffic, such as one per hour.
     All tasks still add up their own rows, but `n_partitions` are enough to hold the totals.
     """
 
     def publish(rows: DataFrame, _: int) -> None:
-        table.replace(rows)
+        after = figures.table.version().number
+        figures.table.append(rows.withColumn(FIGURES_VERSION, F.lit(after + 1)), after=after)
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(publish)
     with _settings(aggregate.sparkSession, {_PARTITIONS: str(n_partitions)}):
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -11,7 +11,7 @@ from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming import ingest, monitors, trip_tables
 from driftline.streaming.replay import Replay, play
-from driftline.streaming.sinks import keep_current, state_on_disk, write_once
+from driftline.streaming.sinks import FIGURES_VERSION, figure_table, keep_current, state_on_disk, write_once
 from tests.awkward_tables import DROPOFF, PICKUP, SCHEMAS
 from tests.support import assert_same, data_files, frame, rows_of, run_sql
 
@@ -173,10 +173,17 @@ def test_a_horizon_bounds_the_state_of_an_orderly_feed_and_loses_no_match(spark,
 
 def test_the_registry_is_published_after_every_micro_batch(spark, awkward_dir, tmp_path):
     bodies = shuffled(spark, awkward_dir, "trip_documents")
-    table = VersionedTable(spark, str(tmp_path / "registry"))
+    table = figure_table(spark, str(tmp_path / "registry"), ["field_name", "value_type"])
     play([bodies], partial(keep_current, monitors.field_registry(bodies.stream), table, str(tmp_path / "checkpoint")))
-    assert table.version().number == 3
-    assert_same(table.read(), run_sql(awkward_dir, streams_sql.STREAM_FIELD_REGISTRY_SQL))
+    assert table.table.version().number == 3
+    assert_same(table.read().drop(FIGURES_VERSION), run_sql(awkward_dir, streams_sql.STREAM_FIELD_REGISTRY_SQL))
+
+
+def test_a_micro_batch_writes_only_the_figures_that_it_changed(spark, tmp_path):
+    replay, rows = in_slices(spark, "hour int", [(1,), (None,)], [(None,), (None,)])
+    table = figure_table(spark, str(tmp_path / "figures"), ["hour"])
+    play([replay], partial(keep_current, rows.groupBy("hour").count(), table, str(tmp_path / "checkpoint")))
+    assert rows_of(table.read()["hour", "count", FIGURES_VERSION]) == [(None, 3, 2), (1, 1, 1)]
 
 
 def test_a_second_stream_into_a_table_is_not_taken_for_a_repeat_of_the_first(spark, tmp_path):
