@@ -14,7 +14,9 @@ from itertools import chain, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS = "array<struct<role: string, first: int>>"
+from driftline.functions.values import using
+
+_STRETCH = 256
 _SPANS = "array<struct<start: int, end: int, start_byte: int, end_byte: int>>"
 
 
@@ -139,48 +141,56 @@ def loss_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplat
         covered = utf8.substr(span["start_byte"] + 1, span["end_byte"] - span["start_byte"])
         return template.unescape(covered.cast("string"))
 
-    return _once(text.cast("binary"), lambda utf8: F.transform(spans, lambda span: cut(utf8, span)))
+    return using(text.cast("binary"), lambda utf8: F.transform(spans, lambda span: cut(utf8, span)))
 
 
 def _merged(turns: Column) -> Column:
     """The `role` and `texts` of each run of one role. The fold notes only where runs start, so it copies no text."""
 
-    def fold(state: Column, role: Column) -> Column:
-        blocks, no = state["blocks"], state["n_seen"] + 1
-        continues = F.try_element_at(blocks, F.lit(-1))["role"] == role
-        opened = F.concat(blocks, F.array(F.struct(role.alias("role"), no.alias("first"))))
-        return F.struct(no.alias("n_seen"), F.when(continues, blocks).otherwise(opened).alias("blocks"))
+    def fold(state: Column, turn: Column) -> Column:
+        no = state["n_seen"] + 1
+        starts = F.when(state["role"] == turn["role"], state["found"]).otherwise(F.concat(state["found"], F.array(no)))
+        return F.struct(no.alias("n_seen"), turn["role"].alias("role"), starts.alias("found"))
 
-    def fill(state: Column) -> Column:
-        def with_texts(block: Column, no: Column) -> Column:
-            end = F.coalesce(F.get(state["blocks"], no + 1)["first"], state["n_seen"] + 1)
-            texts = F.slice(turns, block["first"], end - block["first"])["text"]
-            return F.struct(block["role"].alias("role"), texts.alias("texts"))
+    def blocks(starts: Column) -> Column:
+        def block(first: Column, no: Column) -> Column:
+            run = F.slice(turns, first, F.coalesce(F.get(starts, no + 1), F.size(turns) + 1) - first)
+            return F.struct(F.element_at(turns, first)["role"].alias("role"), run["text"].alias("texts"))
 
-        return F.transform(state["blocks"], with_texts)
+        return F.transform(starts, block)
 
-    nothing = F.struct(F.lit(0).alias("n_seen"), F.array().cast(_BLOCKS).alias("blocks"))
-    return F.aggregate(turns["role"], nothing, fold, fill)
+    nothing = F.struct(F.lit(0), F.lit(None), F.array()).cast("struct<n_seen: int, role: string, found: array<int>>")
+    return using(_gather(turns, nothing, fold), blocks)
 
 
 def _loss_spans(segments: Column) -> Column:
     def fold(state: Column, segment: Column) -> Column:
         end, end_byte = state["end"] + F.length(segment["text"]), state["end_byte"] + F.octet_length(segment["text"])
         span = F.array(F.struct(state["end"], end, state["end_byte"], end_byte)).cast(_SPANS)
-        spans = F.when(segment["is_learned"], F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("end"), end_byte.alias("end_byte"), spans.alias("spans"))
+        spans = F.when(segment["is_learned"], F.concat(state["found"], span)).otherwise(state["found"])
+        return F.struct(end.alias("end"), end_byte.alias("end_byte"), spans.alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("end_byte"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(segments, nothing, fold, lambda state: state["spans"])
+    nothing = F.struct(F.lit(0), F.lit(0), F.array()).cast(f"struct<end: int, end_byte: int, found: {_SPANS}>")
+    return _gather(segments, nothing, fold)
 
 
-def _segment(text: Column, is_learned: Column) -> Column:
-    return F.struct(text.alias("text"), is_learned.alias("is_learned"))
+def _gather(items: Column, start: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """The array `found` that aggregating `items` builds up in its state.
+
+    Appending copies an array, so a short stretch of items is gathered by itself before it is added to the rest.
+    """
 
+    def fold_stretch(state: Column, first: Column) -> Column:
+        def add_earlier(after: Column) -> Column:
+            return after.withField("found", F.concat(state["found"], after["found"]))
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once rather than for each element of an array."""
-    return F.transform(F.array(value), use)[0]
+        return F.aggregate(F.slice(items, first, _STRETCH), state.withField("found", start["found"]), fold, add_earlier)
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_STRETCH)), start, fold_stretch)["found"]
+
+
+def _segment(text: Column, is_learned: Column) -> Column:
+    return F.struct(text.alias("text"), is_learned.alias("is_learned"))
 
 
 def _any_of(strings: list[str]) -> str:

@@ -55,9 +55,9 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 
 def test_long_texts_and_long_conversations_are_kept_whole(spark):
-    rows = [(1, no, ("user", "assistant")[no % 2], "é" * 50) for no in range(6_000)]
+    rows = [(1, no, ("user", "assistant")[no % 2], "é" * 50) for no in range(40_000)]
     digests = chat_digests(turns_of(spark, [*rows, (2, 0, "assistant", "[" + "\\" * 2_000_000)]))
-    assert rows_of(digests["conv_id", "n_turns", "loss_chars"]) == [(1, 6_000, 150_000), (2, 1, 2_000_001)]
+    assert rows_of(digests["conv_id", "n_turns", "loss_chars"]) == [(1, 40_000, 1_000_000), (2, 1, 2_000_001)]
 
 
 def test_no_python_runs_and_no_turns_give_no_conversations(spark):
