@@ -16,6 +16,7 @@ from driftline.llm.texts import Columns, by_column, decoded, map_texts
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
+_MAX_REMEMBERED_BYTES = 32
 
 
 def tokenize_pieces(
@@ -95,6 +96,9 @@ class _WordEncoder:
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
         encoded = [b"".join(map(self._known.__getitem__, text)) for text in words]
+        for word in new:
+            if len(word) > _MAX_REMEMBERED_BYTES:
+                del self._known[word]
         if len(self._known) > self._capacity:
             # Frequent words turn up early, so the latest ones are the least loss.
             self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
