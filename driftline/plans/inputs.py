@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.operators.conform import stack_layouts
 from driftline.operators.features import REQUIRED_COLUMNS, TIME_COLUMNS, enrich_trips
 from driftline.sources.batches import Batches
 from driftline.sources.tables import read_table
 
+# Spark cannot split a Parquet row group. Where the landing tables have fewer of them than there are cores, a session
+# can ask with this setting for lines and bodies to be dealt into so many partitions before they are parsed.
+PARSING_PARTITIONS = "spark.driftline.parsingPartitions"
+
 
 def landed_batches(spark: SparkSession, data_dir: str) -> Batches:
     """All delivered CSV batches."""
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = _for_parsing(read_table(spark, data_dir, "csv_lines"), "line_id")
     return Batches.from_lines(read_table(spark, data_dir, "csv_batches"), lines)
 
 
 def stored_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported collection: one JSON `body` per row, not all of them valid."""
-    return read_table(spark, data_dir, "trip_documents")
+    return _for_parsing(read_table(spark, data_dir, "trip_documents"), "document_id")
 
 
 def trip_layouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -30,3 +35,9 @@ def all_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The enriched trips of both layouts, with further `columns` given as `name type`."""
     schema = ", ".join(["trip_id bigint", TIME_COLUMNS, "ratecodeid double", *columns])
     return enrich_trips(stack_layouts(trip_layouts(spark, data_dir), schema, REQUIRED_COLUMNS))
+
+
+def _for_parsing(rows: DataFrame, id_name: str) -> DataFrame:
+    """Neighbouring ids stay together, so that a task sees few batches and writes few files."""
+    n_partitions = rows.sparkSession.conf.get(PARSING_PARTITIONS, None)
+    return rows.repartition(int(n_partitions), F.shiftright(id_name, 10)) if n_partitions else rows

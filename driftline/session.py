@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to few partitions, so it can keep their files open instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Let even a CSV file of a few megabytes be split over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Run a stage operator by operator if its fused code is too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # ICU takes seconds to load in every JVM, and the JVM's own tables lower-case names equally well.

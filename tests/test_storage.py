@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftline.errors import DriftlineError, MetadataTooLargeError, TableError
 from driftline.joins import lookup
 from driftline.operators.documents import count_fields
+from driftline.plans.inputs import PARSING_PARTITIONS, stored_bodies
 from driftline.plans.maintenance import rows_to_documents
 from driftline.sources.json_lines import from_json_documents, read_json_lines
 from driftline.sources.scratch import fetch_metadata, materialize, output_folder, shared_folder
@@ -117,6 +118,14 @@ def test_decoding_exported_documents_gives_back_the_rows(spark, data_dir, tmp_pa
         assert (row.trip_id, row.driver_note) == (document["trip_id"], document["driver_note"])
 
 
+def test_bodies_are_spread_only_on_request_and_without_losing_any(spark, large_dir):
+    plain = stored_bodies(spark, large_dir)
+    with setting(spark, PARSING_PARTITIONS, "3"):
+        spread = stored_bodies(spark, large_dir)
+    assert rows_of(spread.select("document_id")) == rows_of(plain.select("document_id"))
+    assert [rows.select(F.spark_partition_id()).distinct().count() for rows in (plain, spread)] == [1, 3]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
