@@ -102,7 +102,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each page's URL by `URL_RULES`, allowing what no rule covers."""
+    """The verdict on each page's URL by `URL_RULES`, allowing what no rule covers."""
     rules = metadata_frame(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 

@@ -46,7 +46,7 @@ class QualityRules:
 
 
 def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), models: NgramModels | None = None) -> DataFrame:
-    """Judge each row of `doc_id`, `text` and `lang`, by `models` or else by models of `docs` themselves.
+    """Rate each row of `doc_id`, `text` and `lang`, by `models` or else by models of `docs` themselves.
 
     Returns `doc_id`, the `STATISTICS`, `base_failed`, `kept`, `lang`, `log_perplexity` and the band's `lower`
     and `upper` limit, which belong to it. Words are separated by ASCII white space. A null or empty text has

@@ -13,7 +13,7 @@ from driftline.joins import lookup, lookup_skewed
 from driftline.sources.scratch import materialize
 
 _HEADERS = ("record_id", "record_type", "page_id", "url", "date", "payload_digest", "payload_bytes")
-_REFERENCE = {"refers_to_id": "record_id", "refers_to_url": "url", "refers_to_date": "date"}
+_REFERS_TO = {"refers_to_id": "record_id", "refers_to_url": "url", "refers_to_date": "date"}
 
 
 def deduplicate_records(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
@@ -21,7 +21,7 @@ def deduplicate_records(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     The one with the largest `page_id` stays; null is the smallest, and ties go to the largest record id. Exact
     repeats of that record stay too, as a record cannot revisit itself. Earlier revisits are pointed to the
-    response that stays. Smaller payloads cost less than a reference and are left alone.
+    response that stays. Smaller payloads cost less than a revisit and are left alone.
     """
     headers = materialize(records.select(*_HEADERS))
     originals = _originals(headers.where((F.col("payload_bytes") >= min_bytes) | (F.col("record_type") == "revisit")))
@@ -33,10 +33,10 @@ def deduplicate_records(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
         "record_type": F.lit("revisit"),
         "payload": F.lit(b""),
         "payload_bytes": F.lit(0),
-        **{name: F.col("original")[field] for name, field in _REFERENCE.items()},
+        **{name: F.col("original")[field] for name, field in _REFERS_TO.items()},
     }
     is_revisit = F.col("original").isNotNull()
-    names = [*_HEADERS, *_REFERENCE, "http_head", "payload"]
+    names = [*_HEADERS, *_REFERS_TO, "http_head", "payload"]
     return (
         lookup(records.select(*names), revisits, identity, "left")
         .withColumns({name: F.when(is_revisit, value).otherwise(F.col(name)) for name, value in rewritten.items()})

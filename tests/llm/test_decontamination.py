@@ -45,7 +45,7 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert rows_of(flagged.groupBy("doc_id", "contaminated").count()) == [(2, True, 78), (3, False, 286)]
 
 
-def test_odd_rows_get_their_own_verdicts(spark):
+def test_odd_rows_get_their_own_verdicts(spark, either_join):
     leak = f"Before: “{', '.join(ITEM).upper()}!” after"
     docs = documents(spark, ODD_DOCUMENTS + [(905, leak), (None, leak), (None, leak)])
     benchmark = items(spark, [(None, None), (2, ""), *[(4, " ".join(ITEM))] * 2, (3, " ".join(ITEM))])

@@ -39,7 +39,7 @@ def brute_force(rows):
     return in_order([(doc_id, f"{value:016x}", least[value]) for (doc_id, _), value in zip(rows, prints)])
 
 
-def test_groups_equal_brute_force_on_odd_rows_and_near_copies(spark):
+def test_groups_equal_brute_force_on_odd_rows_and_near_copies(spark, either_join):
     rows = ODD_DOCUMENTS + [(no, f"{prose(1, 900)} {prose(no, no % 9)}") for no in range(40)]
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
 
@@ -61,7 +61,7 @@ def test_links_connect_crowded_fingerprints_exactly_as_all_pairs_do(spark, max_d
     assert groups_of(signed, links) == groups_of(signed, all_links(signed, max_distance))
 
 
-def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, either_join):
     docs = documents(spark, ODD_DOCUMENTS + [(no, prose(7).upper()) for no in (None, 3, 4)] + [(5, prose(7))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -69,7 +69,7 @@ def test_archives_have_one_gzip_member_and_a_fresh_header_per_record(spark, tmp_
     assert revisit["WARC-Refers-To-Target-URI"] == "http://example.org/9"
 
 
-def test_revisits_follow_their_payload_when_crawls_are_merged(spark):
+def test_revisits_follow_their_payload_when_crawls_are_merged(spark, either_join):
     first = read_archives(spark, write_archives(deduplicate_records(records_from_pages(pages_of(spark, PAGES[:2])))))
     merged = deduplicate_records(first.unionByName(records_from_pages(pages_of(spark, PAGES[2:3]))))
     stored = {row.page_id: row for row in read_archives(spark, write_archives(merged)).collect()}
