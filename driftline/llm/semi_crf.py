@@ -16,6 +16,8 @@ import numpy as np
 
 _BATCH_SIZE = 32
 _LEARNING_RATE = 0.3
+# Most features belong to segments that were never in doubt, and end with no weight to speak of.
+_NEGLIGIBLE_WEIGHT = 0.01
 
 
 class Example(NamedTuple):
@@ -68,9 +70,9 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
 
 def train(examples: Sequence[Example], n_labels: int, epochs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximise the conditional likelihood by AdaGrad. Returns the features, their weights by label, and transitions."""
-    known, codes = np.unique(np.concatenate([example.features for example in examples]), return_inverse=True)
-    coded = np.split(codes, np.cumsum([len(example.first) for example in examples])[:-1])
-    examples = [example._replace(features=features) for example, features in zip(examples, coded)]
+    known = np.sort(np.concatenate([example.features for example in examples]), axis=None)
+    known = known[np.append(True, known[1:] != known[:-1])]
+    examples = [own._replace(features=known.searchsorted(own.features).astype(np.int32)) for own in examples]
 
     weights, transitions = np.zeros((len(known), n_labels)), np.zeros((n_labels, n_labels))
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.full_like(transitions, 0.01)
@@ -82,7 +84,8 @@ def train(examples: Sequence[Example], n_labels: int, epochs: int) -> tuple[np.n
             weights[used] += _LEARNING_RATE * slopes / np.sqrt(weight_squares[used])
             transition_squares += transition_slopes**2
             transitions += _LEARNING_RATE * transition_slopes / np.sqrt(transition_squares)
-    return known, weights, transitions
+    matters = np.abs(weights).max(axis=1) >= _NEGLIGIBLE_WEIGHT
+    return known[matters], weights[matters], transitions
 
 
 def least_useful_scores(transitions: np.ndarray) -> np.ndarray:
