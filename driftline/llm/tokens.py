@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
-from itertools import chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -27,14 +28,14 @@ def tokenize_pieces(
     Returns `doc_id`, `piece` (from 0), `start`, `length`, and `ids` as bytes of `ID_TYPE`. A null or empty text
     is one piece of just `end_id`. The file, in the format of `tokenizers`, is read here and sent to the workers.
 
-    If the tokenizer drops white space, a text's ids are those of its words. With `cached_words`, each
-    worker then remembers the ids of up to that many words, which is several times faster.
+    If the tokenizer drops white space and case and splits off punctuation, a text's ids are those of its words.
+    With `cached_words`, each worker then remembers the ids of up to that many words, which is several times faster.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if cached_words and not _drops_white_space(_load(definition)):
-        raise ValueError("cached_words needs a tokenizer that drops white space")
+    if cached_words and not _works_word_by_word(definition):
+        raise ValueError("cached_words needs a tokenizer that drops white space and case and splits off punctuation")
     # A worker keeps a broadcast value from task to task, and with it the encoder that is put there.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
@@ -67,9 +68,9 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
     return tokenizer.encode_batch_fast([decoded(text)], add_special_tokens=False)[0].ids
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = b" One two,\n\nthree's\t4  \r\x0b\x0c(five) "
-    return _ids(tokenizer, probe) == [token for word in probe.split() for token in _ids(tokenizer, word)]
+def _works_word_by_word(definition: str) -> bool:
+    probe = [b" One two,\n\nthree's\t4  \r\x0b\x0c(five) SIX., unheardofly."]
+    return _WordEncoder(_load(definition), 1).encode(probe) == _TextEncoder(_load(definition)).encode(probe)
 
 
 class _TextEncoder:
@@ -85,27 +86,50 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, capacity: int) -> None:
         tokenizer.add_special_tokens(["\n"])
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._separator = tokenizer.token_to_id("\n")
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join(map(self._known.__getitem__, text)) for text in words]
-        for word in new:
-            if len(word) > _MAX_REMEMBERED_BYTES:
-                del self._known[word]
-        if len(self._known) > self._capacity:
-            # Frequent words turn up early, so the latest ones are the least loss.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
+        found = [list(map(self._known.get, own)) for own in words]
+        gaps = [[at for at, ids in enumerate(own) if ids is None] for own in found]
+        new = self._encode_words({own[at] for own, places in zip(words, gaps) for at in places})
+        for own, ids, places in zip(words, found, gaps):
+            for at in places:
+                ids[at] = new[own[at]]
+
+        self._known.update(entry for entry in new.items() if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
+        # Frequent words turn up early, so the latest ones are the least loss.
+        while len(self._known) > self._capacity:
+            self._known.popitem()
+        return list(map(b"".join, found))
+
+    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Many new words are known ones with a capital or a final stop or comma, so these parts are looked up."""
+        parts = {word: _stem_and_ending(word) for word in words}
+        ids = {part: self._known.get(part) for part in set(chain.from_iterable(parts.values()))}
+        others = []
+        for part in [part for part, known in ids.items() if known is None]:
+            if part.isalpha():
+                # Small ASCII letters need no normalizing or splitting, and can go straight to the model.
+                own = [token.id for token in self._model.tokenize(part.decode())]
+                ids[part] = struct.pack(f"<{len(own)}I", *own)
+            else:
+                others.append(part)
+        for some in batched(others, _WORDS_PER_CALL):
+            ids.update(zip(some, self._encode_together(some), strict=True))
+        return {word: ids[stem] + ids[ending] for word, (stem, ending) in parts.items()}
+
+    def _encode_together(self, words: Sequence[bytes]) -> list[bytes]:
         ids = np.array(_ids(self._tokenizer, b"\n".join([b"", *words, b""])), ID_TYPE)
         cuts, data = (np.flatnonzero(ids == self._separator) * ids.itemsize).tolist(), ids.tobytes()
-        parts = (data[start + ids.itemsize : end] for start, end in zip(cuts, cuts[1:]))
-        self._known.update(zip(words, parts, strict=True))
+        return [data[start + ids.itemsize : end] for start, end in zip(cuts, cuts[1:])]
+
+
+def _stem_and_ending(word: bytes) -> tuple[bytes, bytes]:
+    stem = word.rstrip(b".,")
+    if not stem[-1:].isalpha():
+        return word, b""
+    return stem.lower() if stem.isalpha() else stem, word[len(stem) :]

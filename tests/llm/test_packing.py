@@ -17,6 +17,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, table_r
 from tests.support import frame, rows_of
 
 TRICKY = "It's ΟΔΟΣ e\u0301 \u0301a 'S x<|endoftext|>y\u2003z\x85w \N{NO-BREAK SPACE} 12,5!'t İ ok., 's. a.b, $. ,a é,"
+TRICKY += " <|ENDOFTEXT|>. <|endoftext|>a, J\u030ca. IT'S. 1a.. .,"
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
