@@ -63,25 +63,30 @@ def cast_losses(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFra
 
 
 def values_at_risk(batches: Batches, expected: Sequence[ExpectedColumn]) -> DataFrame:
-    """Every cell that conforming to `expected` would drop, with its place and the reason."""
+    """Every filled cell that conforming to `expected` would drop, with its place and the first reason that applies.
+
+    A `surplus_cell` stands beyond the header, an `ignored_column` has an empty or repeated name, an
+    `unexpected_column` is not listed, and a `bad_value` does not fit its type. An empty name is given as null.
+    """
     checks: dict[str, int] = {}
     for entry in expected:
         checks[entry.name.lower()] = checks.get(entry.name.lower(), 0) | _CHECKS.get(entry.data_type, 0)
-    # Per position: no checks for a name that is no column, and null for an unexpected column.
-    by_position = F.transform("keys", lambda key: F.when(key.isNull(), 0).otherwise(decode(key, checks).cast("int")))
-    catalog = batches.catalog.select("batch_id", "header", by_position.alias("checks"))
+    # Null at each position whose cells are all dropped.
+    by_position = F.transform("keys", lambda key: decode(key, checks).cast("int"))
+    catalog = batches.catalog.select("batch_id", "header", "keys", by_position.alias("checks"))
 
     cell, index = F.col("cell"), F.col("column_no") - 1
     cell_checks = F.get("checks", index)
     reason = (
         F.when(index >= F.size("header"), "surplus_cell")
+        .when(F.get("keys", index).isNull(), "ignored_column")
         .when(cell_checks.isNull(), "unexpected_column")
         .otherwise("bad_value")
     )
     return (
         explode_cells(lookup(batches.records, catalog, "batch_id"))
         .where(cell.isNotNull() & (cell_checks.isNull() | _is_refused(cell, cell_checks)))
-        .select("line_id", "column_no", "batch_id", F.get("header", index), reason, cell)
+        .select("line_id", "column_no", "batch_id", cell_at(F.col("header"), index), reason, cell)
         .toDF("line_id", "cell_no", "batch_id", "column_name", "reason", "raw_text")
     )
 

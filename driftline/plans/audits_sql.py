@@ -27,9 +27,10 @@ SELECT DISTINCT line_id, c.column_no AS cell_no, batch_id, c.column_name,
 FROM cells c LEFT JOIN expected_columns e ON name = lower(e.column_name)
 WHERE cell IS NOT NULL AND (data_type IS NULL OR NOT {takes("data_type", "cell")})
 UNION ALL
-SELECT line_id, cell_no, batch_id, NULL, 'surplus_cell', cell
-FROM (SELECT line_id, batch_id, generate_subscripts(parts, 1)::INT AS cell_no, unnest(parts) AS cell FROM records)
-JOIN headers USING (batch_id) WHERE cell_no > len(names) AND cell IS NOT NULL
+SELECT line_id, cell_no, batch_id, names[cell_no], if(cell_no > len(names), 'surplus_cell', 'ignored_column'), cell
+FROM (SELECT line_id, batch_id, generate_subscripts(parts, 1)::INT AS cell_no, unnest(parts) AS cell FROM records) r
+JOIN headers USING (batch_id)
+WHERE cell IS NOT NULL AND NOT EXISTS (FROM cols c WHERE c.batch_id = r.batch_id AND c.column_no = r.cell_no)
 """
 
 TIMESTAMP_REPAIR_SQL = rf"""
