@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.values import using
+from driftline.joins import lookup
+from driftline.operators.ordered import even_blocks, with_running_totals
+from driftline.sources.scratch import materialize, materialize_counting
 
+PART_BYTES = 8 << 20
+
+# What a turn weighs in memory beside its role and text.
+_BYTES_PER_TURN = 128
 _STRETCH = 256
 _SPANS = "array<struct<start: int, end: int, start_byte: int, end_byte: int>>"
 
@@ -68,24 +75,36 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant", loss_on_close: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_role: str = "assistant",
+    loss_on_close: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """One row per conversation from rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `text`, `loss_spans`.
+    """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `is_long`, `text` and `loss_spans`.
+
+    A conversation is one row, part 0, unless it `is_long`: over `part_bytes`. It is then cut between turns into
+    parts of about that size, so no task gathers all of it. Their numbers rise, each is formatted like a
+    conversation of its own, and together they hold every turn once and whole.
 
     The spans cover each text of `loss_role` in order, and with `loss_on_close` the string that closes its block.
     They count code points and UTF-8 bytes, from 0 and without the end.
 
     A null text or role is an empty one. Null turn numbers come last, ties are ordered by role and text, and
-    repeated rows are repeated turns. Rows without a `conv_id` form one conversation. Other columns are ignored.
-    A conversation becomes one value, so it must fit in an executor's memory.
+    repeated rows are repeated turns. Rows without a `conv_id` form one conversation. Other columns are ignored,
+    whatever their names, and no turns give no rows.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     turn = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    keys = ["conv_id", "part", "is_long"]
+    placed = _with_parts(turns.select("conv_id", turn.alias("turn")), part_bytes)
+    parts = placed.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def render(block: Column) -> Column:
         role, is_learned = block["role"], block["role"] == loss_role
@@ -105,8 +124,8 @@ def format_conversations(
 
     begin = F.array(_segment(F.lit(template.begin), F.lit(False)))
     segments = F.concat(begin, F.flatten(F.transform(_merged(F.col("turns")), render)))
-    return conversations.select("conv_id", segments.alias("segments")).select(
-        "conv_id", F.array_join("segments.text", "").alias("text"), _loss_spans(F.col("segments")).alias("loss_spans")
+    return parts.select(*keys, segments.alias("segments")).select(
+        *keys, F.array_join("segments.text", "").alias("text"), _loss_spans(F.col("segments")).alias("loss_spans")
     )
 
 
@@ -144,6 +163,25 @@ def loss_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplat
     return using(text.cast("binary"), lambda utf8: F.transform(spans, lambda span: cut(utf8, span)))
 
 
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add `part` and `is_long`. A long conversation is cut by running sizes, which many tasks sum up together."""
+    sized = turns.withColumn("bytes", F.octet_length("turn.role") + F.octet_length("turn.text") + _BYTES_PER_TURN)
+    sizes = sized.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("bytes").alias("bytes"))
+    long_ids, n_long = materialize_counting(sizes.where(F.col("bytes") > part_bytes).drop("bytes"), F.lit(True))
+    uncut = {"part": F.lit(0).cast("bigint"), "is_long": F.lit(False)}
+    if not n_long:
+        return turns.withColumns(uncut)
+
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # The blocks' boundaries are fetched, so they hold just enough of a text to spread turns whose numbers tie.
+    place = F.col("turn").withField("text", F.left("turn.text", F.lit(32)))
+    long = materialize(lookup(sized, long_ids, is_listed, "semi")).withColumn("place", place)
+    summed = with_running_totals(long, ["conv_id"], "turn", even_blocks(long, ["conv_id", "place"]), ["bytes"])
+    part = F.floor((F.col("bytes_so_far") - F.col("bytes")) / part_bytes)
+    cut = summed.select(*turns.columns, part.alias("part"), F.lit(True).alias("is_long"))
+    return lookup(turns, long_ids, is_listed, "anti").withColumns(uncut).unionByName(cut)
+
+
 def _merged(turns: Column) -> Column:
     """The `role` and `texts` of each run of one role. The fold notes only where runs start, so it copies no text."""
 

@@ -16,8 +16,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm.chat import format_conversations, loss_texts, parse_turns
+from driftline.llm.chat import PART_BYTES, format_conversations, loss_texts, parse_turns
 from driftline.llm.decontamination import flag_contaminated
+from driftline.llm.digests import digest_parts
 from driftline.llm.packing import pack_pieces
 from driftline.llm.pii import find_pii, fit_pii_model
 from driftline.llm.pii_examples import generated_examples
@@ -82,21 +83,21 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the learned text as read back from the result."""
-    read_back = format_conversations(turns).select(
-        "conv_id",
-        parse_turns(F.col("text")).alias("turns"),
-        F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "").alias("learned"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+    text = F.col("text")
+    read_back = format_conversations(turns, part_bytes=part_bytes).withColumns(
+        {"turns": parse_turns(text), "learned": F.array_join(loss_texts(text, F.col("loss_spans")), "")}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("learned"), "formatted_chars": F.length(text)}
+    measured = read_back.withColumns({"lines": F.array_join(lines, ""), **counts})
+    return digest_parts(measured, ["lines", "learned"], list(counts)).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
+        "n_turns",
+        F.col("lines").alias("turns_sha256"),
+        "loss_chars",
+        F.col("learned").alias("loss_sha256"),
         "formatted_chars",
     )
 

@@ -60,6 +60,30 @@ def test_long_texts_and_long_conversations_are_kept_whole(spark):
     assert rows_of(digests["conv_id", "n_turns", "loss_chars"]) == [(1, 40_000, 1_000_000), (2, 1, 2_000_001)]
 
 
+@pytest.mark.parametrize("turn", ["id * 1000", "cast(null AS bigint)"])
+def test_a_conversation_that_holds_a_third_of_all_turns_is_cut_into_bounded_parts(spark, turn):
+    turns = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, null, id DIV 6) AS conv_id",
+        f"{turn} AS turn",
+        "'user' AS role",
+        "format_string('%04d', id) AS text",
+    )
+    formatted = format_conversations(turns, part_bytes=10_000)
+    parts = formatted.select("conv_id", "part", "is_long", parse_turns(F.col("text"))["text"].alias("said")).collect()
+    hot = [row.said for row in sorted(parts, key=lambda row: row.part) if row.is_long]
+    assert [said for part in hot for said in part] == [f"{no:04}" for no in range(0, 3000, 3)]
+    assert (len(hot), max(map(len, hot))) == (14, 74)
+    assert sorted((row.conv_id, row.part) for row in parts if not row.is_long) == [(no, 0) for no in range(500)]
+
+
+def test_cutting_conversations_changes_no_digest(spark):
+    roles = ["user", "assistant", "assistant", None]
+    rows = [((None, 1, 1)[no % 3], no // 5 or None, roles[no % 4], FRAGMENTS[no % len(FRAGMENTS)]) for no in range(200)]
+    turns = turns_of(spark, [*rows, *rows[:9], (1, 7, "assistant", "é" * 5000), (2, 0, "user", None)])
+    cut, whole = (rows_of(chat_digests(turns, size).drop("formatted_chars")) for size in (1000, 1 << 20))
+    assert cut == whole and [row[:2] for row in cut] == [(None, 70), (1, 140), (2, 1)]
+
+
 def test_no_python_runs_and_no_turns_give_no_conversations(spark):
     assert rows_of(chat_digests(turns_of(spark, []))) == []
     plan = plan_of(chat_digests(turns_of(spark, [(1, 0, "user", "a")])))
