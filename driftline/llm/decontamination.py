@@ -91,7 +91,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = Se
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = SeedSearch()) -> DataFrame:
     """Each row's `doc_id`, `contaminated`, `n_items`, and the `overlap_words` and `item_id` of its longest passage.
 
-    Of passages that tie, that of the least item counts. A clean document has zeros and a null item.
+    Of passages that tie, that of the least item counts. A clean document has zeros and a null item. Null and
+    empty texts are clean, as are all if the benchmark is empty, and long ones are searched whole. Rows with a null
+    or repeated id are each judged by their own text. Other columns of either table are ignored whatever their
+    names, and no documents give no rows.
     """
     length = F.col("end_word") - F.col("start_word")
     per_item = find_overlaps(docs, benchmark, search).groupBy(*_DOCUMENT, "item_id").agg(F.max(length).alias("longest"))
@@ -111,7 +114,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = SeedSearch()) -> DataFrame:
-    """The rows that share no passage with the benchmark, with all their columns."""
+    """The rows that `flag_contaminated` finds clean, repeats included, with all their columns."""
     found = find_overlaps(docs, benchmark, search).select(*_DOCUMENT).distinct()
     return match_documents(docs, materialize(found), "anti")
 

@@ -63,8 +63,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 1024, pieces_
     """All rows and columns of `pieces`, each given a `sequence_id` and its `offset` there by its `length`.
 
     A sequence is filled from 0 without gaps. Earlier columns of these two names are replaced. Repeated rows are
-    all packed. A length that is null or not from 1 to `capacity` fits nowhere and gets nulls. The result depends
-    only on the rows, so it is the same on any cluster and after any retry.
+    all packed, and an empty table gives an empty one. A length that is null or not from 1 to `capacity` fits
+    nowhere and gets nulls. Pieces of equal length are ordered by a hash of their row, so the result is the same on
+    any cluster and after any retry.
     """
     if min(capacity, open_bins, pieces_per_stream) < 1:
         raise ValueError("capacity, open_bins and pieces_per_stream must be positive")

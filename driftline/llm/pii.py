@@ -86,6 +86,9 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Places are code points from 0, without the end. Spans are ordered by start, and ties as in `model.kinds`.
     Those of patterns all stay, even if they overlap; the model's are added where they overlap none of them.
+
+    A null or empty text has no spans, and a long one is searched whole. Null ids and repeated rows are returned
+    as they come, other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     finder = _Finder(model)
     return map_texts(

@@ -51,7 +51,8 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), models:
     Returns `doc_id`, the `STATISTICS`, `base_failed`, `kept`, `lang`, `log_perplexity` and the band's `lower`
     and `upper` limit, which belong to it. Words are separated by ASCII white space. A null or empty text has
     none and fails the base rules. A null language has a band of its own, and one in which no document
-    passes the base rules has none.
+    passes the base rules has none. Long texts are rated whole, and rows with a null or repeated id each by their
+    own text. Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     return _rated(docs, rules, models).drop("content_hash")
 

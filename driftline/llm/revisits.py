@@ -21,7 +21,9 @@ def deduplicate_records(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     The one with the largest `page_id` stays; null is the smallest, and ties go to the largest record id. Exact
     repeats of that record stay too, as a record cannot revisit itself. Earlier revisits are pointed to the
-    response that stays. Smaller payloads cost less than a revisit and are left alone.
+    response that stays. Smaller payloads, empty ones included, cost less than a revisit and are left alone, as are
+    records with a null id or digest. Long payloads are compared by their digest like any other. Further columns are
+    dropped whatever their names, and an empty table gives an empty one.
     """
     headers = materialize(records.select(*_HEADERS))
     originals = _originals(headers.where((F.col("payload_bytes") >= min_bytes) | (F.col("record_type") == "revisit")))

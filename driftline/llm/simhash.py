@@ -34,8 +34,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Each row's `doc_id`, `fingerprint` in hex, and `component_id`: the least id that it is linked to.
 
     Fingerprints link at `max_distance` or fewer differing bits, and links are followed to any length.
-    Texts without words have the fingerprint zero and link like any other. A null id is passed over for
-    `component_id`, which is null only if the whole group has no id.
+    Texts without words, null included, have the fingerprint zero and link like any other. Long texts are hashed
+    whole. A null id is passed over for `component_id`, which is null only if the whole group has no id. Repeated
+    rows are all returned, other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     least = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
@@ -44,7 +45,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last."""
+    """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last.
+
+    Groups are those of `near_duplicate_groups`, so all null and empty texts are one. Of texts that share the least
+    id, that with the least hash stays, and a repeated row stays once. Other columns may have any names.
+    """
     grouped = _grouped(docs, shingle_words, max_distance)
     versions = materialize(grouped.groupBy("root", "doc_id", "content_hash").count())
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "content_hash")

@@ -106,7 +106,9 @@ def fit_suffix_tree(
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `n_known` (seen in training), and two log10 probabilities of its text.
 
-    `score` is the tree's and `base_score` that of the root alone. A null or empty text is just the end token.
+    `score` is the tree's and `base_score` that of the root alone. A null or empty text is just the end token, and
+    a long one is scored whole. Null ids and repeated rows are returned as they come, other columns are ignored
+    whatever their names, and an empty table gives an empty one.
     """
     states, numbers = tree.states, index_of(tree.states.contexts[1:])
 

@@ -26,7 +26,8 @@ def tokenize_pieces(
     """Each row's ids followed by `end_id`, in pieces of `max_length`; only the last one may be shorter.
 
     Returns `doc_id`, `piece` (from 0), `start`, `length`, and `ids` as bytes of `ID_TYPE`. A null or empty text
-    is one piece of just `end_id`. The file, in the format of `tokenizers`, is read here and sent to the workers.
+    is one piece of just `end_id`. Rows with a null or repeated id each get their own pieces, and other columns are
+    ignored. The file, in the format of `tokenizers`, is read here and sent to the workers.
 
     If the tokenizer drops white space and case and splits off punctuation, a text's ids are those of its words.
     With `cached_words`, each worker then remembers the ids of up to that many words, which is several times faster.

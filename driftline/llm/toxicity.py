@@ -43,7 +43,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, its number of matched clauses and the weight of the worst.
 
-    Only the text is scored. A null or empty one gets the score of any text without a match.
+    Only the text is scored, whole however long it is. A null or empty one gets the score of any text without a
+    match. Null ids and repeated rows are returned as they come, other columns are ignored whatever their names,
+    and an empty table gives an empty one.
     """
     log_odds = sum(weight * feature for weight, feature in zip(model.coefficients, _features(), strict=True))
     matched = _match_clauses(docs.select("doc_id", "text"), model)

@@ -31,7 +31,8 @@ def judge_urls(
 
     The host follows the first `://`, with A-Z lower-cased. `bare_hosts` also strips it of user, port and final
     dot. A URL that is null or has no `://` has an empty host and path, and gets the `default` like any that no
-    rule fits. Null and repeated ids are returned as they are, and other columns are ignored.
+    rule fits. Long URLs are matched whole. Null and repeated ids are returned as they are, and other columns are
+    ignored whatever their names. Without rules every page gets the `default`, and no pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
