@@ -6,8 +6,7 @@ each occurrence out in turn, because sparse counts always look different from th
 
 A state's counts are discounted, and the freed mass goes to its longest suffix that is a state. The root adds
 one to the count of every word and of one unknown word. A token is scored by the longest state that ends
-the text before it. The number of states is bounded; their distributions, which grow with the corpus, stay in
-tables.
+the text before it. Contexts, states and their distributions grow with the corpus, so they all stay in tables.
 """
 
 from __future__ import annotations
@@ -18,89 +17,72 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.joins import lookup
-from driftline.llm.hash_arrays import SortedHashes, index_of, scramble
+from driftline.llm.hash_arrays import SortedHashes, scramble
+from driftline.llm.key_filter import may_hold, share_filter
 from driftline.llm.texts import Columns, hash_words, map_texts
 from driftline.llm.weights import Weights, share_weights, sum_weights
 from driftline.sources.scratch import materialize
 
 # No word holds a space, so this cannot be mistaken for one.
 _END = b" "
-_END_HASH = hash_words([[_END]])[0]
 # A context is known by a hash, and a context with a next word by the exclusive or of their hashes.
-_ROOT, _BEFORE_THE_TEXT = 0, 1
-
-
-@dataclass(frozen=True)
-class States:
-    """By state, the root being 0: its context, its longest suffix that is a state, and log10 of the mass left to it."""
-
-    contexts: np.ndarray
-    suffixes: np.ndarray
-    log_left: np.ndarray
-    depth: int
+_ROOT = 0
 
 
 @dataclass(frozen=True)
 class SuffixTree:
+    """`states` has each state but the root: its context as `key`, its `count`, and `log_left` of the mass it frees."""
+
     n_tokens: int
     n_words: int
-    states: States
+    max_depth: int
+    states: DataFrame
+    state_filter: Broadcast[np.ndarray]
     weights: Weights
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-4,
     min_count: int = 5,
     min_divergence: float = 0.05,
     max_broadcast_keys: int = 500_000,
 ) -> SuffixTree:
     """Learn from all of `text`. Tokens are the words between ASCII white space, A-Z lower-cased, and one end.
 
-    A context of up to `max_depth` tokens is tested if it stands before `min_share` of all tokens and before
-    `min_count` of them, so each depth has at most `1 / min_share`. It is retained at a Kullback-Leibler
-    divergence of `min_divergence` nats. The start of a text counts as one token of context. `max_broadcast_keys`
-    changes the cost only. Without any text, every token is the unknown word and has probability 1.
+    Every context of up to `max_depth` tokens that stands before `min_count` tokens is tested. It is retained at a
+    Kullback-Leibler divergence of `min_divergence` nats. The start of a text counts as one token of context.
+    `max_broadcast_keys` changes the cost only. Without any text, every token is the unknown word and has probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1 or min_count < 2:
-        raise ValueError("max_depth >= 0, 0 < min_share <= 1 and min_count >= 2 must hold")
+    if max_depth < 0 or min_count < 2:
+        raise ValueError("max_depth >= 0 and min_count >= 2 must hold")
     texts = docs.select("text")
-    words = materialize(_count_next_words(texts, np.array([_ROOT]), 0))
+    words = materialize(_count_words(texts))
     n_tokens, n_words = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    count = F.col("count")
-    level = words.select(
-        F.lit(_ROOT).cast("bigint").alias("context"),
-        F.lit(_ROOT).cast("bigint").alias("parent"),
-        "word",
-        "count",
-        ((count + 1) / (n_tokens + n_words + 1)).alias("p"),
-        (count / max(n_tokens + n_words, 1)).alias("p_left_out"),
+    count, zero = F.col("count"), F.lit(0.0)
+    level = words.withColumns(
+        {"p": (count + 1) / (n_tokens + n_words + 1), "p_left_out": count / max(n_tokens + n_words, 1)}
     )
-    entries = [words.select("word", "count", F.lit(1.0), F.log10(count + 1), F.lit(0.0))]
+    entries = [words.select("key", "count", F.lit(1.0), F.log10(count + 1), zero)]
 
-    state_of, states = {_ROOT: 0}, [(_ROOT, 0, 0.0, 0)]
+    states = words.limit(0).withColumn("log_left", zero)
     for depth in range(1, max_depth + 1):
-        nodes = _candidates(level, max(min_count, min_share * n_tokens), depth)
-        if not nodes.num_rows:
-            break
-        level, tested = _test_contexts(texts, level, nodes, depth, min_divergence)
-        for context, parent, is_state, left in tested.select("context", "parent", "is_state", "left").collect():
-            state_of[context] = len(states) if is_state else state_of[parent]
-            if is_state:
-                states.append((context, state_of[parent], np.log10(left), depth))
-        gain = F.log10(F.col("p") / (F.col("left") * F.col("suffix_p")))
-        key = F.col("context").bitwiseXOR(F.col("word"))
-        entries.append(level.where("is_state").select(key, "count", F.lit(0.0), F.lit(0.0), gain))
-
-    contexts, suffixes, log_left, depths = map(np.array, zip(*states))
+        # A frequent context and word make a context of the next depth.
+        pairs = _count_next_words(texts, share_filter(level.where(count >= min_count)), depth)
+        level = _test_contexts(pairs, level, min_count, min_divergence)
+        level = materialize(level if depth < max_depth else level.drop("p", "p_left_out"))
+        states = states.union(level.where(F.col("state").isNotNull()).select("state.*"))
+        entries.append(level.where(F.col("gain").isNotNull()).select("key", "count", zero, zero, "gain"))
+
+    entries.append(states.select("key", "count", zero, zero, "log_left"))
     table = reduce(DataFrame.union, entries).toDF("key", "count", "n_known", "root_gain", "state_gain")
-    tree = States(contexts, suffixes, log_left, int(depths.max()))
-    return SuffixTree(n_tokens, n_words, tree, share_weights(table, max_broadcast_keys))
+    weights = share_weights(table, max_broadcast_keys)
+    return SuffixTree(n_tokens, n_words, max_depth, states, share_filter(states), weights)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -110,34 +92,28 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     a long one is scored whole. Null ids and repeated rows are returned as they come, other columns are ignored
     whatever their names, and an empty table gives an empty one.
     """
-    states, numbers = tree.states, index_of(tree.states.contexts[1:])
+    state_filter, max_depth = tree.state_filter, tree.max_depth
 
     def measure(texts: list[bytes], _: pa.RecordBatch, __: SortedHashes) -> tuple[Columns, np.ndarray, np.ndarray]:
         tokens, lengths = _tokens(texts)
         rows = np.repeat(np.arange(len(texts)), lengths)
-        state = np.zeros(len(tokens), np.int64)
-        for contexts in _contexts(tokens, lengths, states.depth):
-            # Deeper states have higher numbers, and what is no state has 0.
-            state = np.maximum(state, numbers.values["no"][numbers.find(contexts)])
-
-        keys, key_rows, log_left = [tokens], [rows], np.zeros(len(texts))
-        while (below_root := np.flatnonzero(state)).size:
-            tokens, rows, state = tokens[below_root], rows[below_root], state[below_root]
-            keys.append(states.contexts[state] ^ tokens)
-            key_rows.append(rows)
-            log_left += np.bincount(rows, states.log_left[state], len(texts))
-            state = states.suffixes[state]
-        return {"n_tokens": lengths, "log_left": log_left}, np.concatenate(keys), np.concatenate(key_rows)
+        keys, key_rows = [tokens], [rows]
+        # Each state before a token adds the mass it leaves to its suffix, and a gain if it has seen the token.
+        for contexts, _, is_whole in _contexts(tokens, lengths, max_depth):
+            at = np.flatnonzero(is_whole & may_hold(state_filter.value, contexts))
+            keys += [contexts[at], contexts[at] ^ tokens[at]]
+            key_rows += [rows[at]] * 2
+        return {"n_tokens": lengths}, np.concatenate(keys), np.concatenate(key_rows)
 
     sums = ["n_known", "root_gain", "state_gain"]
-    summed = sum_weights(docs.select("doc_id", "text"), tree.weights, sums, measure, "n_tokens bigint, log_left double")
+    summed = sum_weights(docs.select("doc_id", "text"), tree.weights, sums, measure, "n_tokens bigint")
     base_score = F.col("root_gain") - F.col("n_tokens") * F.log10(F.lit(tree.n_tokens + tree.n_words + 1))
     return summed.select(
         "doc_id",
         "n_tokens",
         F.col("n_known").cast("bigint"),
         base_score.alias("base_score"),
-        (base_score + F.col("log_left") + F.col("state_gain")).alias("score"),
+        (base_score + F.col("state_gain")).alias("score"),
     )
 
 
@@ -145,73 +121,74 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hash_words([[*text.lower().split(), _END] for text in texts])
 
 
-def _contexts(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
-    """For each depth from 0, the context of that many tokens before each token."""
-    starts = np.cumsum(lengths) - lengths
+def _contexts(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth from 1, by token: its context, that without the oldest token, and if the text reaches so far."""
+    places = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     contexts = np.full(len(tokens), _ROOT)
-    yield contexts
     for depth in range(1, max_depth + 1):
         # The last token is an end, so rolling puts an end before every text.
-        contexts = np.roll(scramble(contexts ^ tokens), 1)
-        if depth > 1:
-            contexts[starts] = _BEFORE_THE_TEXT
-        yield contexts
+        contexts, suffixes = np.roll(scramble(contexts ^ tokens), 1), contexts
+        yield contexts, suffixes, places >= depth - 1
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    def count(chunk_texts: list[bytes], _: pa.RecordBatch) -> Columns:
+        keys, counts = np.unique(_tokens(chunk_texts)[0], return_counts=True)
+        return {"key": keys, "count": counts}
+
+    return map_texts(texts, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_next_words(texts: DataFrame, candidates: np.ndarray, depth: int) -> DataFrame:
-    """The `count` of each `word` after each of the `candidates`, which `node` numbers from 1."""
-    numbers = index_of(candidates)
+def _count_next_words(texts: DataFrame, candidates: Broadcast[np.ndarray], depth: int) -> DataFrame:
+    """The `count` of each `word` after each `context` that passes the filter. Its `suffix` lacks the oldest token."""
 
     def count(chunk_texts: list[bytes], _: pa.RecordBatch) -> Columns:
         tokens, lengths = _tokens(chunk_texts)
-        *_, contexts = _contexts(tokens, lengths, depth)
-        nodes = numbers.values["no"][numbers.find(contexts)]
-        words = pa.array(tokens[nodes > 0]).dictionary_encode()
-        pairs, counts = np.unique((nodes[nodes > 0] << 32) | words.indices.to_numpy(), return_counts=True)
-        return {"node": pairs >> 32, "word": words.dictionary.take(pairs & 0xFFFFFFFF), "count": counts}
-
-    partial = map_texts(texts, count, "node bigint, word bigint, count bigint")
-    return partial.groupBy("node", "word").agg(F.sum("count").alias("count"))
-
-
-def _candidates(level: DataFrame, min_count: float, depth: int) -> pa.Table:
-    """A frequent context and word make a `context` of the next depth. Its `parent` lacks the oldest token."""
-    frequent = level.where(F.col("count") >= min_count).select("context", "parent", "word").toArrow()
-    contexts, parents, words = (column.to_numpy() for column in frequent.columns)
-    nodes = pa.table({"context": scramble(contexts ^ words), "parent": scramble(parents ^ words)})
-    nodes = nodes.filter(words != _END_HASH) if depth > 1 else nodes.set_column(1, "parent", pa.array(parents))
-    return nodes.append_column("node", pa.array(np.arange(1, nodes.num_rows + 1)))
-
-
-def _test_contexts(
-    texts: DataFrame, shallower: DataFrame, nodes: pa.Table, depth: int, min_divergence: float
-) -> tuple[DataFrame, DataFrame]:
-    """The next words of `nodes` with their probabilities in the grown tree, and each node's test."""
-    tested = texts.sparkSession.createDataFrame(nodes)
-    inherited = shallower.select("context", "word", "p", "p_left_out").toDF("parent", "word", "suffix_p", "suffix_out")
-    if depth > 1:
-        inherited = lookup(inherited, tested.select("parent"), "parent", "semi")
-    counts = lookup(_count_next_words(texts, nodes["context"].to_numpy(), depth), tested["node", "parent"], "node")
-    pairs = materialize(counts.join(inherited, ["parent", "word"]).drop("parent"))
-
-    count, total, kinds, discount = map(F.col, ("count", "total", "kinds", "discount"))
-    n_once, n_twice = F.count_if(count == 1), F.count_if(count == 2)
-    shapes = pairs.groupBy("node").agg(
-        F.sum("count").alias("total"),
-        F.count("*").alias("kinds"),
-        ((n_once + 1) / (n_once + 2 * n_twice + 2)).alias("discount"),
-    )
-    shapes = materialize(lookup(shapes, tested, "node").withColumn("left", discount * kinds / total))
+        *_, (contexts, suffixes, is_whole) = _contexts(tokens, lengths, depth)
+        at = np.flatnonzero(is_whole & may_hold(candidates.value, np.roll(suffixes ^ tokens, 1)))
+        _, firsts, counts = np.unique(contexts[at] ^ tokens[at], return_index=True, return_counts=True)
+        at = at[firsts]
+        return {"context": contexts[at], "suffix": suffixes[at], "word": tokens[at], "count": counts}
+
+    partial = map_texts(texts, count, "context bigint, suffix bigint, word bigint, count bigint")
+    # A chunk gives a pair once and few pairs recur within a task, so adding up before the shuffle would not pay.
+    pair = ["context", "suffix", "word"]
+    return partial.repartition(*pair).groupBy(*pair).agg(F.sum("count").alias("count"))
+
+
+def _test_contexts(pairs: DataFrame, shallower: DataFrame, min_count: int, min_divergence: float) -> DataFrame:
+    """The next words of all contexts of `min_count`, with their probabilities in the grown tree.
+
+    Those of a state have a `gain` over what its suffix gives them, and one of them describes the `state`.
+    """
+    count, total, kinds, discount, left, word = map(F.col, ("count", "total", "kinds", "discount", "left", "word"))
+    inherited = shallower.select("key", "p", "p_left_out").toDF("suffix_key", "suffix_p", "suffix_out")
+    keyed = pairs.select("context", "word", "count", word.bitwiseXOR(F.col("suffix")).alias("suffix_key"))
+
+    # A context has one row for each distinct next word, however often it occurs.
+    context = Window.partitionBy("context")
+    n_once, n_twice = F.count_if(count == 1).over(context), F.count_if(count == 2).over(context)
+    shape = {
+        "total": F.sum("count").over(context),
+        "kinds": F.count("*").over(context),
+        "discount": (n_once + 1) / (n_once + 2 * n_twice + 2),
+        "least_word": F.min("word").over(context),
+    }
+    shaped = lookup(keyed, inherited, "suffix_key").withColumns(shape).where(total >= min_count)
 
-    p = (count - discount) / total + F.col("left") * F.col("suffix_p")
+    p = (count - discount) / total + left * F.col("suffix_p")
     freed_without = discount * (kinds - (count == 1).cast("int")) * F.col("suffix_out")
     p_left_out = (F.greatest(count - 1 - discount, F.lit(0)) + freed_without) / (total - 1)
-    divergence = F.sum(count / total * F.ln(p_left_out / F.col("suffix_out")))
-    verdicts = lookup(pairs, shapes, "node").groupBy("node").agg((divergence >= min_divergence).alias("is_state"))
-    tested = materialize(lookup(verdicts, shapes, "node"))
+    divergence = F.sum(count / total * F.ln(p_left_out / F.col("suffix_out"))).over(context)
+    tested = shaped.withColumns({"left": discount * kinds / total, "is_state": divergence >= min_divergence})
 
-    grown = {
-        "p": F.when(F.col("is_state"), p).otherwise(F.col("suffix_p")),
-        "p_left_out": F.when(F.col("is_state"), p_left_out).otherwise(F.col("suffix_out")),
-    }
-    return lookup(pairs, tested, "node").withColumns(grown), tested
+    is_state = F.col("is_state")
+    state = F.struct(F.col("context").alias("key"), total.alias("count"), F.log10(left).alias("log_left"))
+    return tested.select(
+        word.bitwiseXOR(F.col("context")).alias("key"),
+        "count",
+        F.when(is_state, p).otherwise(F.col("suffix_p")).alias("p"),
+        F.when(is_state, p_left_out).otherwise(F.col("suffix_out")).alias("p_left_out"),
+        F.when(is_state, F.log10(p / (left * F.col("suffix_p")))).alias("gain"),
+        F.when(is_state & (word == F.col("least_word")), state).alias("state"),
+    )

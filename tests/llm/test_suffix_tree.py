@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from driftline.llm import key_filter
 from driftline.llm.jobs import language_model_scores
 from driftline.llm.suffix_tree import fit_suffix_tree, score_documents
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, table_rows
@@ -28,7 +29,7 @@ class PlainTree:
                     self.counts[context][token] += 1
         self.n, self.v = self.counts[()].total(), len(self.counts[()])
         for context, counts in sorted(self.counts.items(), key=lambda entry: len(entry[0])):
-            if context and counts.total() >= max(5, 1e-4 * self.n):
+            if context and counts.total() >= 5:
                 n = Counter(counts.values())
                 self.states[context] = ((n[1] + 1) / (n[1] + 2 * n[2] + 2), counts.total())
                 gains = (c * math.log(self.p(w, context, 1) / self.p(w, context[1:], 1)) for w, c in counts.items())
@@ -71,11 +72,29 @@ def test_scores_equal_the_definition_whatever_is_broadcast(spark, max_broadcast_
     tree = fit_suffix_tree(documents(spark, list(enumerate(TRAINING))), max_broadcast_keys=max_broadcast_keys)
     rows = ODD_DOCUMENTS + [(1, "X b c d"), (2, "x b c e"), (3, TRAINING[0])]
     assert (b"x", b"b", b"c") in plain.states and (b"b", b"c") not in plain.states
-    assert len(tree.states.contexts) == len(plain.states) + 1
+    assert tree.states.count() == len(plain.states)
     expected = in_order([(doc_id, *plain.score(text)) for doc_id, text in rows])
     assert_close(rows_of(score_documents(documents(spark, rows), tree)), expected)
 
 
+def test_a_context_is_tested_however_small_its_share_of_the_corpus(spark):
+    texts = ["a " * 100_000, *["p q r s", "t q r u"] * 5, *["v w"] * 4]
+    plain = PlainTree(texts)
+    assert {(b"p",), (b"p", b"q", b"r")} <= set(plain.states) and (b"v",) not in plain.states
+    docs = documents(spark, list(enumerate(texts)))
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)]
+    assert_close(rows_of(score_documents(docs.where("doc_id > 0"), fit_suffix_tree(docs))), expected[1:])
+
+
+def test_scores_stay_the_same_with_full_filters_and_no_broadcast_weights(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "_MAX_BLOCKS", 1)
+    texts = [*TRAINING, *[prose(no, 30) for no in range(20)] * 5]
+    plain, docs = PlainTree(texts), documents(spark, list(enumerate(texts)))
+    tree = fit_suffix_tree(docs, max_broadcast_keys=0)
+    assert tree.state_filter.value.tolist() == [-1] and tree.states.count() == len(plain.states)
+    assert_close(rows_of(score_documents(docs, tree)), [(no, *plain.score(text)) for no, text in enumerate(texts)])
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     plain = PlainTree(TRAINING)
     for context in [(), *plain.states]:
