@@ -28,6 +28,7 @@ from driftline.sources.scratch import distinct_values, materialize, materialize_
 
 _TOKENS_PER_STEP = 2048
 _BYTES_PER_STEP = 1 << 20
+_REMEMBERED_SETTINGS = 500_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,10 @@ def fit_pii_model(
 
     def train(share: pa.Table) -> pa.Table:
         share = share.sort_by("draw")
-        windows = list(_training_windows(share["text"].to_pylist(), share["spans"].to_pylist(), kinds))
+        sentences = list(_training_sentences(share["text"].to_pylist(), share["spans"].to_pylist(), kinds))
         features, weights = np.zeros(0, np.int64), np.zeros((n_labels, n_labels))
-        if windows:
-            features, *parts = semi_crf.train(windows, n_labels, epochs)
+        if sentences:
+            features, *parts = semi_crf.train(sentences, n_labels, epochs)
             weights = np.concatenate(parts)
         keys = np.append(features, np.arange(n_labels))
         return pa.table({"is_transition": np.arange(len(keys)) >= len(features), "key": keys, "weights": list(weights)})
@@ -123,6 +124,7 @@ class _Finder:
     def __init__(self, model: PiiModel) -> None:
         self._model = model
         self._table: SortedHashes | None = None
+        self._barren = np.zeros(0, np.int64)
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
         kinds, tokens = self._model.kinds, Tokens(texts)
@@ -132,11 +134,27 @@ class _Finder:
         return [_combined(list(pattern_spans(text)), spans) for text, spans in zip(texts, learned)]
 
     def _useful(self, tokens: Tokens) -> Iterator[semi_crf.Segment]:
-        """Score all candidates, and keep those that can be part of the best labelling."""
+        """All candidates that can be part of the best labelling.
+
+        Tokens in the same setting begin candidates with the same scores. One is scored for all of them, and the
+        others only if it has a useful candidate. Settings without any are remembered, which only saves time.
+        """
         table = self._table = self._table or SortedHashes(*self._model.weights.value)
+        firsts = tokens.firsts()
+        own = tokens.surroundings(firsts) + table.find(tokens.words_before(firsts))
+        settings, setting_no = np.unique(own, return_inverse=True)
+        samples = np.empty_like(settings)
+        samples[setting_no] = firsts
+        is_new = ~np.isin(settings, self._barren, assume_unique=True)
+        is_fruitful = np.isin(samples, [segment.first for segment in self._scored(tokens, samples[is_new], table)])
+        self._barren = np.append(settings[is_new & ~is_fruitful], self._barren)[:_REMEMBERED_SETTINGS]
+        return self._scored(tokens, firsts[is_fruitful[setting_no]], table)
+
+    def _scored(self, tokens: Tokens, firsts: np.ndarray, table: SortedHashes) -> Iterator[semi_crf.Segment]:
+        """Score the candidates that begin with `firsts`, and keep the useful ones."""
         least = semi_crf.least_useful_scores(self._model.transitions)
-        for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            first, last = tokens.candidates(start, start + _TOKENS_PER_STEP)
+        for start in range(0, len(firsts), _TOKENS_PER_STEP):
+            first, last = tokens.candidates(firsts[start : start + _TOKENS_PER_STEP])
             scores = sum(table.values["weights"][table.find(feature)] for feature in tokens.features(first, last).T)
             no, label = np.nonzero(scores > least)
             columns = (last[no], first[no], label, scores[no, label])
@@ -159,7 +177,7 @@ def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> bytes:
     return "".join([*parts, text[done:]]).encode()
 
 
-def _training_windows(
+def _training_sentences(
     texts: list[str], spans: list[list[dict] | None], kinds: Sequence[str]
 ) -> Iterator[semi_crf.Example]:
     label_of = {
@@ -169,11 +187,11 @@ def _training_windows(
         if span and span["kind"] is not None
     }
     tokens = Tokens(texts)
-    first, last = tokens.candidates(0, len(tokens))
+    first, last = tokens.candidates(tokens.firsts())
     places = zip(tokens.row[first].tolist(), tokens.start[first].tolist(), tokens.end[last].tolist())
     labels = np.array([label_of.get(place, 0) for place in places], np.int64)
     features = tokens.features(first, last)
-    for start, end in tokens.windows():
+    for start, end in tokens.extents():
         own = slice(*np.searchsorted(first, [start, end]))
         if own.start < own.stop:
             yield semi_crf.Example(end - start, first[own] - start, last[own] - start, features[own], labels[own])

@@ -1,17 +1,16 @@
 """The candidate segments for personal data in a text, and the features that describe each as a whole.
 
-An entity must touch a cue: a digit, an at sign, an assignment, a long run of capitals, or a capitalised word
-beside another or after a title. Text far from any cue is therefore outside of all entities, and only the
-windows around cues are cut into tokens.
+Texts are cut into tokens from start to end, and any run of up to `MAX_ENTITY_TOKENS` of them is a candidate if it
+begins and ends as an entity can.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from driftline.llm.hash_arrays import MULTIPLIER, scramble
 from driftline.llm.pii_patterns import is_card_number
@@ -33,69 +32,60 @@ WORD_CLASSES = {
 }
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 
-_CAPITAL, _SMALL = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
-# Starting with one character class lets the search skip ahead quickly; the branches then look back at it.
-_CUE = re.compile(
-    rf"[0-9@=:{_CAPITAL}](?:"
-    rf"(?<=[{_CAPITAL}])(?:[{_SMALL}]++(?= [{_CAPITAL}])|(?:r|rs|s|ra|rof|me)\. [{_CAPITAL}]|[A-Z]{{15,}}+)"
-    r"|(?<=[0-9@])[0-9]*+"
-    r"|(?<=[=:]) ?[\"']?\w)"
-)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_REST_OF_WORD = re.compile(r"\S*")
-_WINDOW_REACH = 64
+# No feature looks further than this beyond its segment.
 _N_PADS = 3
+_WORDS_BEFORE_TEMPLATE = 15
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64)).view(np.int64)
 
 
 class Tokens:
-    """The tokens of all windows of some texts, as arrays. A few pads of row -1 stand around each window."""
+    """All tokens of some texts, as arrays. A few pads of row -1 stand around each text."""
 
     def __init__(self, texts: Sequence[str]) -> None:
         self._texts = texts
-        pads = [(-1, 0, 0, False)] * _N_PADS
-        places, words = [*pads], [""] * _N_PADS
-        for row, text in enumerate(texts):
-            for start, end, cues in _windows(text):
-                is_cue = bytearray(end - start)
-                for cue_start, cue_end in cues:
-                    is_cue[cue_start - start : cue_end - start] = b"\1" * (cue_end - cue_start)
-                for token in _TOKEN.finditer(text, start, end):
-                    left, right = token.span()
-                    places.append((row, left, right, 1 in is_cue[left - start : right - start]))
-                    words.append(token[0])
-                places += pads
-                words += [""] * _N_PADS
-        self.row, self.start, self.end, is_cue = np.array(places).T
-
-        described = {word: _describe(word) for word in set(words)}
-        columns = np.array([described[word] for word in words]).T
+        self.row, self.start, self.end, word_no, words = _cut(texts)
+        columns = _describe_all(words).take(word_no, axis=1)
         self._word, self._class, self._shape, self._outline, n_digits, self._can_start, self._can_end = columns
         self._is_glued = (self.start == np.roll(self.end, 1)) & (self.row >= 0) & (np.roll(self.row, 1) >= 0)
-        self._n_pads, self._n_cues, self._n_digits = map(_running_sum, (self.row < 0, is_cue, n_digits))
+        self._n_pads, self._n_digits = _running_sum(self.row < 0), _running_sum(n_digits)
         self._n_spaces, self._classes = _running_sum(~self._is_glued), _running_sum(self._class)
         self._n_lower_case = _running_sum(~self._is_glued & (self._outline == zlib.crc32(b"a")))
         self._n_wordy = _running_sum((self._can_end > 0) & (n_digits < self.end - self.start))
-        powers = np.cumprod(np.full(len(words), MULTIPLIER))
-        self._inverse_powers = np.cumprod(np.full(len(words), _INVERSE))
+        powers = np.cumprod(np.full(len(self), MULTIPLIER))
+        self._inverse_powers = np.cumprod(np.full(len(self), _INVERSE))
         self._shape_sums, self._outline_sums = (
             _running_sum(scramble(2 * values + self._is_glued) * powers) for values in (self._shape, self._outline)
         )
+        # Digits enter a checksum, so a token that has any is like no other.
+        unique = np.where(n_digits > 0, np.arange(len(self)), 0)
+        forms = _hashed(0, [2 * self._shape + self._is_glued, self._class, unique])
+        self._form_sums = _running_sum(scramble(forms) * powers)
 
     def __len__(self) -> int:
         return len(self.row)
 
-    def windows(self) -> np.ndarray:
-        """The first token of each window and the one after its last."""
+    def extents(self) -> np.ndarray:
+        """The first token of each text that has any, and the one after its last."""
         return np.flatnonzero(np.diff(self.row >= 0)).reshape(-1, 2) + 1
 
-    def candidates(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last token of each segment that could be an entity and begins from `start` to before `end`."""
-        firsts = start + np.flatnonzero(self._can_start[start:end])
+    def firsts(self) -> np.ndarray:
+        """The tokens that an entity could begin with."""
+        return np.flatnonzero(self._can_start)
+
+    def surroundings(self, firsts: np.ndarray) -> np.ndarray:
+        """A hash that tokens share only if the candidates they begin have the same features but for `words_before`."""
+        ends = np.minimum(firsts + MAX_ENTITY_TOKENS + _N_PADS, len(self))
+        return scramble((self._form_sums[ends] - self._form_sums[firsts - _N_PADS]) * self._inverse_powers[firsts])
+
+    def words_before(self, firsts: np.ndarray) -> np.ndarray:
+        """The one feature that depends on the words themselves, not on their shapes and classes."""
+        return _hashed(_WORDS_BEFORE_TEMPLATE, [self._word[firsts - 2], self._word[firsts - 1]])
+
+    def candidates(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last token of each segment that could be an entity and begins with one of `firsts`."""
         first = np.repeat(firsts, MAX_ENTITY_TOKENS)
         last = np.minimum(first + np.tile(np.arange(MAX_ENTITY_TOKENS), len(firsts)), len(self) - 1)
         is_possible = (self._can_end[last] > 0) & (self._n_pads[last + 1] == self._n_pads[first])
-        is_possible &= self._n_cues[last + 1] > self._n_cues[first - 1]
         return first[is_possible], last[is_possible]
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -138,25 +128,46 @@ class Tokens:
         return np.column_stack([_hashed(no, parts) for no, parts in enumerate(templates, 1)])
 
 
-def _windows(text: str) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
-    """Stretches of whole words that reach well beyond each cue in them, with those cues."""
-    start = end = 0
-    cues: list[tuple[int, int]] = []
-    for cue in _CUE.finditer(text):
-        if cue.start() - _WINDOW_REACH > end:
-            if cues:
-                yield start, end, cues
-            start, cues = max(end, text.rfind(" ", end, cue.start() - _WINDOW_REACH)), []
-        if cue.end() + _WINDOW_REACH > end:
-            end = _REST_OF_WORD.match(text, min(len(text), cue.end() + _WINDOW_REACH)).end()
-        cues.append(cue.span())
-    if cues:
-        yield start, end, cues
+def _cut(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The row, start, end and word number of each token or pad, and the distinct words.
+
+    A token is a run of letters and digits, or one other character that is no white space.
+    """
+    joined = " ".join([*texts, ""])
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    counts = np.bincount(points)
+    kinds, used = np.zeros(len(counts), np.int8), np.flatnonzero(counts)
+    kinds[used] = [2 if char.isalnum() else not char.isspace() for char in map(chr, used)]
+    kind = kinds.take(points)
+    is_visible, runs_on = kind > 0, (kind == 2) & (np.roll(kind, 1) == 2)
+    start, end = np.flatnonzero(is_visible & ~runs_on), np.flatnonzero(is_visible & ~np.roll(runs_on, -1)) + 1
+
+    origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    text_firsts = start.searchsorted(origins)
+    pads = np.repeat(text_firsts, _N_PADS)
+    row = np.insert(np.repeat(np.arange(len(texts)), np.diff(text_firsts)), pads, -1)
+    start, end = np.insert(start, pads, len(joined)), np.insert(end, pads, len(joined))
+
+    buffers = [None, pa.py_buffer(points.itemsize * _running_sum(end - start)), pa.py_buffer(points[is_visible])]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(row), buffers).dictionary_encode()
+    word_no, samples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    samples[word_no] = np.arange(len(row))
+    words = [joined[left:right] for left, right in zip(start[samples].tolist(), end[samples].tolist())]
+    return row, start - origins[row], end - origins[row], word_no, words
+
+
+def _describe_all(words: list[str]) -> np.ndarray:
+    """One column of `_describe` per word. Most are in lower case and of no class, and differ in the first code only."""
+    columns = np.repeat(np.array(_describe("word"))[:, None], len(words), axis=1)
+    columns[0] = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, len(words))
+    others = [no for no, word in enumerate(words) if not (word.isalpha() and word.islower()) or word in _CLASS_OF]
+    columns.T[others] = [_describe(words[no]) for no in others]
+    return columns
 
 
 def _describe(token: str) -> tuple[int, ...]:
     """Codes of a token's word, class, shape and coarser outline; its digits; if an entity can start or end with it."""
-    n_digits = sum(map(str.isdigit, token))
+    n_digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     if not token.isalnum():
         shape = outline = token
     elif n_digits == len(token):
@@ -167,7 +178,7 @@ def _describe(token: str) -> tuple[int, ...]:
         outline = "long" if is_long else "a9" if n_digits else case
         shape = f"{outline} {case} {min(len(token) // 4, 12) if n_digits or is_long else ''}"
     names = (token.lower(), _CLASS_OF.get(token.lower(), ""), shape, outline)
-    codes = (zlib.crc32(name.encode()) for name in names)
+    codes = map(zlib.crc32, map(str.encode, names))
     return *codes, n_digits, token.isalnum() or token in ("+", "("), token.isalnum()
 
 

@@ -9,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from driftline.llm import semi_crf
+from driftline.llm.hash_arrays import SortedHashes
 from driftline.llm.jobs import personal_data
 from driftline.llm.pii import find_pii, fit_pii_model, redact_pii
 from driftline.llm.pii_examples import example, generated_examples
+from driftline.llm.pii_features import Tokens
 from driftline.llm.pii_patterns import pattern_spans
-from tests.llm.support import ODD_DOCUMENTS, documents, in_order, table_rows
+from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, table_rows
 from tests.support import rows_of
 
 FRAGMENTS = ["a", "@", ".", "-", " ", "+", "(", "1", "25", "0255", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "é"]
@@ -94,6 +96,14 @@ def test_patterns_equal_their_plain_form(text):
     assert list(pattern_spans(text)) == plain_spans(text)
 
 
+@settings(max_examples=300)
+@given(texts=st.lists(st.text(st.sampled_from("aZ9_. \n\xa0") | st.characters(codec="utf-8")), max_size=4))
+def test_all_of_each_text_is_cut_into_tokens(texts):
+    tokens = Tokens(texts)
+    plain = [(row, *hit.span()) for row, text in enumerate(texts) for hit in re.finditer(r"[^\W_]+|\S", text)]
+    assert [place for place in zip(tokens.row, tokens.start, tokens.end) if place[0] >= 0] == plain
+
+
 def test_long_runs_do_not_stall_the_patterns():
     text = f"{'a' * 500_000} @ {'0' * 500_000}7.1.1.1 x {'1' * 500_000} +1{' ' * 500_000}"
     assert list(pattern_spans(text)) == [("ip", 500_003, 1_000_010)]
@@ -104,6 +114,31 @@ def test_personal_data_is_replaced_and_look_alikes_stay(spark, model):
     assert [text for _, text in rows_of(redacted["doc_id", "text"])] == [*REDACTED.values(), *CLEAN]
 
 
+def test_names_are_found_across_any_white_space_and_with_any_capitals(spark, model):
+    names = ["Laura\nBrandt", "Laura  Brandt", "Laura\N{NO-BREAK SPACE}Brandt", "Anna Šimková", "Olga Иванова"]
+    forms = {**dict.fromkeys(names, "[NAME]"), "Dr.\nOkonkwo": "Dr.\n[NAME]"}
+    around = f"{prose(1)} we met {{}} there {prose(2)}".format
+    redacted = redact_pii(documents(spark, list(enumerate(map(around, forms)))), model)
+    assert [text for _, text in rows_of(redacted["doc_id", "text"])] == list(map(around, forms.values()))
+
+
+def test_spans_equal_those_of_scoring_every_segment_on_its_own(spark, model, small_dir, monkeypatch):
+    monkeypatch.setattr("driftline.llm.texts._CHUNK_BYTES", 20_000)
+    texts = [example(seed)[0] for seed in range(10**6, 10**6 + 600)] * 2
+    texts += [text or "" for (text,) in table_rows(small_dir, "documents", "text")]
+    table, least = SortedHashes(*model.weights.value), semi_crf.least_useful_scores(model.transitions)
+    for doc_id, spans in find_pii(documents(spark, list(enumerate(texts))).coalesce(1), model).collect():
+        tokens = Tokens([texts[doc_id]])
+        first, last = tokens.candidates(tokens.firsts())
+        scores = sum(table.values["weights"][table.find(feature)] for feature in tokens.features(first, last).T)
+        useful = [semi_crf.Segment(last[n], first[n], k, float(scores[n, k])) for n, k in np.argwhere(scores > least)]
+        best = semi_crf.best_segments(useful, model.transitions)
+        learned = [(model.kinds[own.label - 1], tokens.start[own.first], tokens.end[own.last]) for own in best]
+        certain = [span for span in spans if span.by_pattern]
+        added = [span for span in learned if not any(own.start < span[2] and span[1] < own.end for own in certain)]
+        assert [span[:3] for span in spans if not span.by_pattern] == added
+
+
 def test_boundaries_and_kinds_are_right_on_held_out_examples(spark, model):
     held_out = {seed: example(seed) for seed in range(10**6, 10**6 + 600)}
     found = find_pii(documents(spark, [(seed, text) for seed, (text, _) in held_out.items()]), model).collect()
