@@ -7,36 +7,53 @@ each occurrence out in turn, because sparse counts always look different from th
 A state's counts are discounted, and the freed mass goes to its longest suffix that is a state. The root adds
 one to the count of every word and of one unknown word. A token is scored by the longest state that ends
 the text before it. Contexts, states and their distributions grow with the corpus, so they all stay in tables.
+
+The contexts of each depth are dealt by hash into parts, and a part that precedes many tokens is split at the next
+depth. A part meets the counts of those that it was split from, which hold all its suffixes. So probabilities are
+worked out where they are needed, and only word codes and counts are stored and shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.joins import lookup
-from driftline.llm.hash_arrays import SortedHashes, scramble
+from driftline.joins import lookup, lookup_skewed
+from driftline.llm.blocks import BLOCKS, Kinds, deal, map_parts, order_of, pack, run_starts
+from driftline.llm.hash_arrays import SortedHashes, scramble, sort_by_hash
 from driftline.llm.key_filter import may_hold, share_filter
-from driftline.llm.texts import Columns, hash_words, map_texts
-from driftline.llm.weights import Weights, share_weights, sum_weights
-from driftline.sources.scratch import materialize
-
-# No word holds a space, so this cannot be mistaken for one.
-_END = b" "
-# A context is known by a hash, and a context with a next word by the exclusive or of their hashes.
-_ROOT = 0
+from driftline.llm.texts import Columns
+from driftline.llm.weights import Weights, share_weights
+from driftline.llm.word_grams import NO_WORD, add_up, count_words, encode_texts, hash_grams, map_grams
+from driftline.sources.scratch import fetch_metadata, materialize_compactly, metadata_frame, stored_compactly
+
+_PART_TOKENS = 1 << 20
+# Scoring visits the parts in so many passes, and only the shuffles of one are on disk at a time.
+_SCORING_PASSES = 4
+# Texts whose row numbers differ in these last bits only are summed up together.
+_ROW_BITS = 16
+_STATE = "key bigint, count bigint, log_left double"
+_LEVEL = (
+    f"{BLOCKS}, n_tokens bigint, n_pairs bigint, frequent array<bigint>, "
+    "states array<struct<key: bigint, count: bigint, log_left: double>>"
+)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`states` has each state but the root: its context as `key`, its `count`, and `log_left` of the mass it frees."""
+    """`states` has each state but the root: its context as `key`, its `count`, and `log_left` of the mass it frees.
+
+    `weights` are those of the root. `counts` has a block for each depth of each of the deepest parts.
+    Part `n` of depth `d` is split into the parts from `splits[d][n]` up to `splits[d][n + 1]`.
+    """
 
     n_tokens: int
     n_words: int
@@ -44,6 +61,9 @@ class SuffixTree:
     states: DataFrame
     state_filter: Broadcast[np.ndarray]
     weights: Weights
+    min_divergence: float
+    counts: DataFrame
+    splits: Sequence[np.ndarray]
 
 
 def fit_suffix_tree(
@@ -61,28 +81,26 @@ def fit_suffix_tree(
     """
     if max_depth < 0 or min_count < 2:
         raise ValueError("max_depth >= 0 and min_count >= 2 must hold")
-    texts = docs.select("text")
-    words = materialize(_count_words(texts))
+    spark, texts = docs.sparkSession, docs.select("text")
+    words = materialize_compactly(count_words(texts))
     n_tokens, n_words = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    count, zero = F.col("count"), F.lit(0.0)
-    level = words.withColumns(
-        {"p": (count + 1) / (n_tokens + n_words + 1), "p_left_out": count / max(n_tokens + n_words, 1)}
-    )
-    entries = [words.select("key", "count", F.lit(1.0), F.log10(count + 1), zero)]
-
-    states = words.limit(0).withColumn("log_left", zero)
-    for depth in range(1, max_depth + 1):
-        # A frequent context and word make a context of the next depth.
-        pairs = _count_next_words(texts, share_filter(level.where(count >= min_count)), depth)
-        level = _test_contexts(pairs, level, min_count, min_divergence)
-        level = materialize(level if depth < max_depth else level.drop("p", "p_left_out"))
-        states = states.union(level.where(F.col("state").isNotNull()).select("state.*"))
-        entries.append(level.where(F.col("gain").isNotNull()).select("key", "count", zero, zero, "gain"))
-
-    entries.append(states.select("key", "count", zero, zero, "log_left"))
-    table = reduce(DataFrame.union, entries).toDF("key", "count", "n_known", "root_gain", "state_gain")
-    weights = share_weights(table, max_broadcast_keys)
-    return SuffixTree(n_tokens, n_words, max_depth, states, share_filter(states), weights)
+    weights = share_weights(words.withColumn("root_gain", F.log10(F.col("count") + 1)), max_broadcast_keys)
+
+    states, counts = metadata_frame(spark, [], _STATE), metadata_frame(spark, [], BLOCKS)
+    splits, candidates = (np.array([0, max(1, round(n_tokens / _PART_TOKENS))]),), None
+    with stored_compactly(encode_texts(texts, weights).drop("n_known", "root_gain")) as encoded:
+        for depth in range(1, max_depth + 1):
+            pairs = _count_next_words(encoded, candidates, splits) if candidates else _count_pairs(encoded, splits)
+            level = _grow(counts.union(pairs), depth, n_tokens + n_words, min_count, min_divergence)
+            level = materialize_compactly(level if depth < max_depth else level.drop("frequent"))
+            states, counts = states.union(level.select(F.inline("states"))), counts.union(level.select(counts.columns))
+            if depth < max_depth:
+                # A frequent context and word make a context of the next depth.
+                candidates = share_filter(level.select(F.explode("frequent").alias("key")))
+                splits += (_split_parts(level, splits[-1][-1]),)
+                counts = _hand_down(counts, splits[-1])
+    state_filter = share_filter(states)
+    return SuffixTree(n_tokens, n_words, max_depth, states, state_filter, weights, min_divergence, counts, splits)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -92,103 +110,208 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     a long one is scored whole. Null ids and repeated rows are returned as they come, other columns are ignored
     whatever their names, and an empty table gives an empty one.
     """
-    state_filter, max_depth = tree.state_filter, tree.max_depth
-
-    def measure(texts: list[bytes], _: pa.RecordBatch, __: SortedHashes) -> tuple[Columns, np.ndarray, np.ndarray]:
-        tokens, lengths = _tokens(texts)
-        rows = np.repeat(np.arange(len(texts)), lengths)
-        keys, key_rows = [tokens], [rows]
-        # Each state before a token adds the mass it leaves to its suffix, and a gain if it has seen the token.
-        for contexts, _, is_whole in _contexts(tokens, lengths, max_depth):
-            at = np.flatnonzero(is_whole & may_hold(state_filter.value, contexts))
-            keys += [contexts[at], contexts[at] ^ tokens[at]]
-            key_rows += [rows[at]] * 2
-        return {"n_tokens": lengths}, np.concatenate(keys), np.concatenate(key_rows)
-
-    sums = ["n_known", "root_gain", "state_gain"]
-    summed = sum_weights(docs.select("doc_id", "text"), tree.weights, sums, measure, "n_tokens bigint")
+    encoded = encode_texts(docs.select("doc_id", "text"), tree.weights)
+    encoded = materialize_compactly(encoded.withColumn("row_no", F.monotonically_increasing_id()))
+    terms = [encoded.select("row_no", "n_known", "root_gain", F.lit(0.0).alias("state_gain"))]
+    if tree.weights.rare is not None:
+        found = lookup_skewed(encoded.select("row_no", F.explode("rare_words").alias("key")), tree.weights.rare, "key")
+        rare = found.groupBy("row_no").agg(F.count("*").alias("n_known"), F.sum("root_gain").alias("root_gain"))
+        terms.append(materialize_compactly(rare))
+    if tree.max_depth:
+        cuts = np.unique(np.linspace(*tree.splits[0], _SCORING_PASSES + 1, dtype=int))
+        terms += [materialize_compactly(_state_gains(encoded.drop("doc_id"), tree, *ends)) for ends in pairwise(cuts)]
+
+    stacked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), terms)
+    sums = stacked.groupBy("row_no").agg(*(F.sum(name).alias(name) for name in ("n_known", "root_gain", "state_gain")))
+    summed = encoded.select("row_no", "doc_id", "n_tokens").join(sums, "row_no")
     base_score = F.col("root_gain") - F.col("n_tokens") * F.log10(F.lit(tree.n_tokens + tree.n_words + 1))
     return summed.select(
         "doc_id",
         "n_tokens",
-        F.col("n_known").cast("bigint"),
+        "n_known",
         base_score.alias("base_score"),
         (base_score + F.col("state_gain")).alias("score"),
     )
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return hash_words([[*text.lower().split(), _END] for text in texts])
+def _part_of(contexts: np.ndarray, splits: Sequence[np.ndarray]) -> np.ndarray:
+    key = part = 0
+    for codes, firsts in zip(contexts, splits):
+        key = scramble(key ^ codes)
+        part = firsts[part] + key % np.diff(firsts)[part]
+    return part
+
+
+def _split_parts(level: DataFrame, n_parts: int) -> np.ndarray:
+    """The first part of the next depth for each one of this. The copies of its counts never outweigh its tokens."""
+    sizes = np.ones(n_parts, np.int64)
+    for part, n_tokens, n_pairs in fetch_metadata(level.select("part", "n_tokens", "n_pairs"), "parts of the tree"):
+        sizes[part] = max(1, round(n_tokens / max(_PART_TOKENS, n_pairs)))
+    return np.append(0, np.cumsum(sizes))
 
 
-def _contexts(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each depth from 1, by token: its context, that without the oldest token, and if the text reaches so far."""
-    places = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    contexts = np.full(len(tokens), _ROOT)
-    for depth in range(1, max_depth + 1):
-        # The last token is an end, so rolling puts an end before every text.
-        contexts, suffixes = np.roll(scramble(contexts ^ tokens), 1), contexts
-        yield contexts, suffixes, places >= depth - 1
+def _hand_down(counts: DataFrame, firsts: np.ndarray) -> DataFrame:
+    ranges = [{"part": no, "first": first, "last": end - 1} for no, (first, end) in enumerate(pairwise(firsts))]
+    splits = metadata_frame(counts.sparkSession, ranges, "part bigint, first bigint, last bigint")
+    return lookup(counts, splits, "part").select(F.explode(F.sequence("first", "last")).alias("part"), "kind", "block")
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(chunk_texts: list[bytes], _: pa.RecordBatch) -> Columns:
-        keys, counts = np.unique(_tokens(chunk_texts)[0], return_counts=True)
-        return {"key": keys, "count": counts}
+def _count_pairs(encoded: DataFrame, splits: Sequence[np.ndarray]) -> DataFrame:
+    """The count of each word after each other, in the part of the latter. A last field counts the word everywhere."""
 
-    return map_texts(texts, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    def count(grams: np.ndarray, _: pa.RecordBatch) -> Columns:
+        pairs = add_up([grams], 1)
+        return deal(pairs, _part_of(pairs, splits))
 
+    def count_words_too(_: int, kinds: Kinds) -> Iterator[Columns]:
+        for _, batches in kinds:
+            pairs = add_up(batches, 1)
+            word_no = np.unique(pairs[0], return_inverse=True)[1]
+            pairs = np.vstack([pairs, np.bincount(word_no, pairs[2]).astype(np.int64)[word_no]])
+            yield deal(pairs, _part_of(pairs[1:], splits), kind=1, order_by=1)
 
-def _count_next_words(texts: DataFrame, candidates: Broadcast[np.ndarray], depth: int) -> DataFrame:
-    """The `count` of each `word` after each `context` that passes the filter. Its `suffix` lacks the oldest token."""
+    return map_parts(map_grams(encoded, 1, count), count_words_too, BLOCKS)
 
-    def count(chunk_texts: list[bytes], _: pa.RecordBatch) -> Columns:
-        tokens, lengths = _tokens(chunk_texts)
-        *_, (contexts, suffixes, is_whole) = _contexts(tokens, lengths, depth)
-        at = np.flatnonzero(is_whole & may_hold(candidates.value, np.roll(suffixes ^ tokens, 1)))
-        _, firsts, counts = np.unique(contexts[at] ^ tokens[at], return_index=True, return_counts=True)
-        at = at[firsts]
-        return {"context": contexts[at], "suffix": suffixes[at], "word": tokens[at], "count": counts}
 
-    partial = map_texts(texts, count, "context bigint, suffix bigint, word bigint, count bigint")
-    # A chunk gives a pair once and few pairs recur within a task, so adding up before the shuffle would not pay.
-    pair = ["context", "suffix", "word"]
-    return partial.repartition(*pair).groupBy(*pair).agg(F.sum("count").alias("count"))
+def _count_next_words(encoded: DataFrame, candidates: Broadcast[np.ndarray], splits: Sequence[np.ndarray]) -> DataFrame:
+    """Partial counts of each word after each context that passes the filter, in the part of the context."""
+    depth = len(splits)
 
+    def count(grams: np.ndarray, _: pa.RecordBatch) -> Columns:
+        is_wanted = (grams[depth] != NO_WORD) & may_hold(candidates.value, hash_grams(grams[1:-1]))
+        pairs = add_up([grams.compress(is_wanted, axis=1)], depth)
+        return deal(pairs, _part_of(pairs[1:], splits), kind=depth, order_by=1)
 
-def _test_contexts(pairs: DataFrame, shallower: DataFrame, min_count: int, min_divergence: float) -> DataFrame:
-    """The next words of all contexts of `min_count`, with their probabilities in the grown tree.
+    return map_grams(encoded, depth, count)
 
-    Those of a state have a `gain` over what its suffix gives them, and one of them describes the `state`.
+
+def _grow(blocks: DataFrame, depth: int, root_total: int, min_count: int, min_divergence: float) -> DataFrame:
+    """Per part: a block of the next words of all contexts of `min_count`, ordered by context, and its `states`."""
+
+    def grow(part: int, kinds: Kinds) -> Iterator[Columns]:
+        shallower, n_pairs = None, 0
+        for kind, batches in kinds:
+            if kind < depth:
+                (pairs,) = batches
+                shallower = _index(pairs, kind, _test_contexts(pairs, kind, shallower, root_total, min_divergence)[0])
+                n_pairs += pairs.shape[1]
+                continue
+            # The pairs of the first depth were added up on their way here.
+            pairs = add_up(batches, depth) if depth > 1 else np.hstack(list(batches))
+            pairs, n_tokens = _frequent_contexts(pairs, depth, min_count)
+            if pairs.size:
+                states = _test_contexts(pairs, depth, shallower, root_total, min_divergence)[1]
+                states = pa.StructArray.from_arrays(states.values(), list(states))
+                yield {
+                    "part": [part],
+                    "kind": [depth],
+                    "block": [pack(pairs)],
+                    "n_tokens": [n_tokens],
+                    "n_pairs": [n_pairs + pairs.shape[1]],
+                    "frequent": [hash_grams(pairs[: depth + 1, pairs[depth + 1] >= min_count])],
+                    "states": pa.ListArray.from_arrays([0, len(states)], states),
+                }
+
+    return map_parts(blocks, grow, _LEVEL)
+
+
+def _frequent_contexts(pairs: np.ndarray, depth: int, min_count: int) -> tuple[np.ndarray, int]:
+    """The pairs of the contexts of `min_count`, ordered by context, and the number of tokens in all pairs."""
+    contexts = hash_grams(pairs[1 : depth + 1])
+    order = order_of(contexts)
+    starts = run_starts(contexts[order])
+    totals = np.add.reduceat(pairs[depth + 1][order], starts)
+    return pairs.take(order[np.repeat(totals >= min_count, np.diff(starts, append=len(order)))], axis=1), totals.sum()
+
+
+def _test_contexts(
+    pairs: np.ndarray, depth: int, shallower: SortedHashes | None, root_total: int, min_divergence: float
+) -> tuple[Columns, Columns]:
+    """The probabilities of the next words in the grown tree, and the contexts that are states.
+
+    The words of a state have a `gain` over what its suffix gives them.
     """
-    count, total, kinds, discount, left, word = map(F.col, ("count", "total", "kinds", "discount", "left", "word"))
-    inherited = shallower.select("key", "p", "p_left_out").toDF("suffix_key", "suffix_p", "suffix_out")
-    keyed = pairs.select("context", "word", "count", word.bitwiseXOR(F.col("suffix")).alias("suffix_key"))
-
-    # A context has one row for each distinct next word, however often it occurs.
-    context = Window.partitionBy("context")
-    n_once, n_twice = F.count_if(count == 1).over(context), F.count_if(count == 2).over(context)
-    shape = {
-        "total": F.sum("count").over(context),
-        "kinds": F.count("*").over(context),
-        "discount": (n_once + 1) / (n_once + 2 * n_twice + 2),
-        "least_word": F.min("word").over(context),
+    count, contexts = pairs[depth + 1], hash_grams(pairs[1 : depth + 1])
+    if depth == 1:
+        suffix_p, suffix_out = (pairs[-1] + 1) / (root_total + 1), pairs[-1] / root_total
+    else:
+        at = shallower.find(hash_grams(pairs[:depth]))
+        suffix_p, suffix_out = shallower.values["p"][at], shallower.values["p_left_out"][at]
+
+    # A context has one record for each distinct next word, however often it occurs.
+    starts = run_starts(contexts)
+    sizes = np.diff(starts, append=len(count))
+    totals, n_once, n_twice = (np.add.reduceat(values, starts) for values in (count, count == 1, count == 2))
+    discounts = (n_once + 1) / (n_once + 2 * n_twice + 2)
+    total, kinds, discount = (np.repeat(values, sizes) for values in (totals, sizes, discounts))
+
+    inherited = discount * kinds / total * suffix_p
+    p = (count - discount) / total + inherited
+    p_left_out = (np.maximum(count - 1 - discount, 0) + discount * (kinds - (count == 1)) * suffix_out) / (total - 1)
+    kept = np.add.reduceat(count / total * np.log(p_left_out / suffix_out), starts) >= min_divergence
+
+    is_state = np.repeat(kept, sizes)
+    next_words = {
+        "p": np.where(is_state, p, suffix_p),
+        "p_left_out": np.where(is_state, p_left_out, suffix_out),
+        "gain": np.where(is_state, np.log10(p / inherited), 0),
     }
-    shaped = lookup(keyed, inherited, "suffix_key").withColumns(shape).where(total >= min_count)
-
-    p = (count - discount) / total + left * F.col("suffix_p")
-    freed_without = discount * (kinds - (count == 1).cast("int")) * F.col("suffix_out")
-    p_left_out = (F.greatest(count - 1 - discount, F.lit(0)) + freed_without) / (total - 1)
-    divergence = F.sum(count / total * F.ln(p_left_out / F.col("suffix_out"))).over(context)
-    tested = shaped.withColumns({"left": discount * kinds / total, "is_state": divergence >= min_divergence})
-
-    is_state = F.col("is_state")
-    state = F.struct(F.col("context").alias("key"), total.alias("count"), F.log10(left).alias("log_left"))
-    return tested.select(
-        word.bitwiseXOR(F.col("context")).alias("key"),
-        "count",
-        F.when(is_state, p).otherwise(F.col("suffix_p")).alias("p"),
-        F.when(is_state, p_left_out).otherwise(F.col("suffix_out")).alias("p_left_out"),
-        F.when(is_state, F.log10(p / (left * F.col("suffix_p")))).alias("gain"),
-        F.when(is_state & (word == F.col("least_word")), state).alias("state"),
-    )
+    log_left = np.log10(discounts * sizes / totals)
+    return next_words, {"key": contexts[starts][kept], "count": totals[kept], "log_left": log_left[kept]}
+
+
+def _index(pairs: np.ndarray, depth: int, next_words: Columns) -> SortedHashes:
+    return SortedHashes(*sort_by_hash(hash_grams(pairs[: depth + 1]), next_words))
+
+
+def _state_gains(encoded: DataFrame, tree: SuffixTree, first: int, end: int) -> DataFrame:
+    """Per `row_no`, the `state_gain` of the tokens whose one-word context is in the parts from `first` up to `end`."""
+    state_filter, max_depth, splits = tree.state_filter, tree.max_depth, tree.splits
+    root_total, min_divergence = tree.n_tokens + tree.n_words, tree.min_divergence
+
+    def ask(grams: np.ndarray, chunk: pa.RecordBatch) -> Columns:
+        grams[-1] = np.repeat(chunk["row_no"].to_numpy(), chunk["n_tokens"].to_numpy())
+        part = _part_of(grams[1:2], splits)
+        grams = grams.compress((first <= part) & (part < end), axis=1)
+        part, is_needed = _part_of(grams[1:], splits), False
+        # Words before the longest context that may be a state need not travel.
+        for depth in range(max_depth, 0, -1):
+            is_needed |= (grams[depth] != NO_WORD) & may_hold(state_filter.value, hash_grams(grams[1 : depth + 1]))
+            grams[depth, ~is_needed] = NO_WORD
+        return deal(grams.compress(is_needed, axis=1), part[is_needed], kind=max_depth + 1, order_by=1)
+
+    def answer(_: int, kinds: Kinds) -> Iterator[Columns]:
+        levels, next_words = [], None
+        for kind, batches in kinds:
+            for grams in batches:
+                if kind > max_depth:
+                    yield _sum_gains(grams, levels)
+                    continue
+                next_words, states = _test_contexts(grams, kind, next_words, root_total, min_divergence)
+                next_words = _index(grams, kind, next_words)
+                levels.append((SortedHashes(*sort_by_hash(states["key"], states)), next_words))
+
+    def add_answers(part: int, kinds: Kinds) -> Iterator[Columns]:
+        least, sums = part << _ROW_BITS, np.zeros(1 << _ROW_BITS)
+        for _, batches in kinds:
+            for rows, gains in batches:
+                sums += np.bincount(rows - least, gains.view(np.float64), len(sums))
+        at = np.flatnonzero(sums)
+        yield {"row_no": least + at, "state_gain": sums[at]}
+
+    low, high = reduce(lambda ends, firsts: firsts[ends].tolist(), splits[1:], [int(first), int(end)])
+    counts = tree.counts.where(F.col("part").between(low, high - 1))
+    answers = map_parts(counts.union(map_grams(encoded, max_depth, ask)), answer, BLOCKS)
+    return map_parts(answers, add_answers, "row_no bigint, state_gain double")
+
+
+def _sum_gains(grams: np.ndarray, levels: Sequence[tuple[SortedHashes, SortedHashes]]) -> Columns:
+    """Each state before a token adds the mass it leaves to its suffix, and a gain if it has seen the token."""
+    gains = np.zeros(grams.shape[1])
+    for depth, (states, next_words) in enumerate(levels, 1):
+        at = np.flatnonzero(grams[depth] != NO_WORD)
+        words = grams[: depth + 1].take(at, axis=1)
+        log_left = states.values["log_left"][states.find(hash_grams(words[1:]))]
+        gains[at] += log_left + next_words.values["gain"][next_words.find(hash_grams(words))]
+    rows, row_of = np.unique(grams[-1], return_inverse=True)
+    return deal(np.stack([rows, np.bincount(row_of, gains).view(np.int64)]), rows >> _ROW_BITS)

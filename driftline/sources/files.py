@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -111,3 +111,12 @@ class Files:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below `parent` that is removed when the block ends."""
+        folder = self.make_temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

@@ -19,6 +19,8 @@ from driftline.sources.files import Files
 
 MAX_METADATA_ROWS = 500_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
@@ -69,6 +71,30 @@ def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame
     return stored, seen.get["n"]
 
 
+def materialize_compactly(frame: DataFrame) -> DataFrame:
+    """`materialize` for jobs of many large steps: it compresses harder, and Spark drops the step's shuffles at once."""
+    return _write_compactly(frame, temporary_folder(frame.sparkSession))
+
+
+@contextmanager
+def stored_compactly(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize_compactly` for the time of the block. Nothing that is used after it may read the result."""
+    parent = f"{shared_folder(frame.sparkSession)}/temporary"
+    with Files(frame.sparkSession, parent).working_folder(parent) as folder:
+        yield _write_compactly(frame, folder)
+
+
+def _write_compactly(frame: DataFrame, folder: str) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """`frame`, computed once for the time of the block. Its lineage stays, so lost parts are recomputed."""

@@ -1,12 +1,14 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from driftline.llm import key_filter
+from driftline.llm import blocks, key_filter, suffix_tree, word_grams
 from driftline.llm.jobs import language_model_scores
 from driftline.llm.suffix_tree import fit_suffix_tree, score_documents
+from driftline.sources.files import Files
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, table_rows
 from tests.support import rows_of
 
@@ -95,6 +97,36 @@ def test_scores_stay_the_same_with_full_filters_and_no_broadcast_weights(spark,
     assert_close(rows_of(score_documents(docs, tree)), [(no, *plain.score(text)) for no, text in enumerate(texts)])
 
 
+def test_scores_stay_the_same_when_frequent_contexts_are_split_over_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_PART_TOKENS", 40)
+    monkeypatch.setattr(suffix_tree, "_ROW_BITS", 2)
+    monkeypatch.setattr(word_grams, "_CHUNK_TOKENS", 30)
+    monkeypatch.setattr(blocks, "_BATCH_RECORDS", 7)
+    texts = [*TRAINING, *[f"w{no % 9} of the v{no % 3} the u{no % 5} of the" for no in range(200)]]
+    plain, rows = PlainTree(texts), [*enumerate(texts), (-1, "the new of the v1 w3 of the v2")]
+    tree = fit_suffix_tree(documents(spark, rows[:-1]), max_broadcast_keys=20)
+    assert 1 < tree.splits[0][-1] < tree.splits[1][-1] < tree.splits[2][-1]
+    assert tree.states.count() == len(plain.states)
+    expected = in_order([(doc_id, *plain.score(text)) for doc_id, text in rows])
+    assert_close(rows_of(score_documents(documents(spark, rows), tree)), expected)
+
+
+def test_a_tree_takes_few_bytes_of_storage_for_each_token(spark):
+    rng, words = random.Random(0), [f"w{no}" for no in range(2_000)]
+    docs = documents(spark, [(no, " ".join(rng.choices(words, k=1_000))) for no in range(200)])
+    folder = spark.conf.get("spark.checkpoint.dir")
+    files = Files(spark, folder)
+    before = files.usage(folder)[1]
+    tree = fit_suffix_tree(docs)
+    assert files.usage(folder)[1] - before < 6 * tree.n_tokens
+
+
+def test_a_tree_without_depth_scores_by_word_counts(spark):
+    plain, docs = PlainTree(TRAINING), documents(spark, list(enumerate(TRAINING)))
+    expected = [(no, *plain.score(text)[:3], plain.score(text)[2]) for no, text in enumerate(TRAINING)]
+    assert_close(rows_of(score_documents(docs, fit_suffix_tree(docs, max_depth=0))), expected)
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     plain = PlainTree(TRAINING)
     for context in [(), *plain.states]:
