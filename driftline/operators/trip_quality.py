@@ -22,6 +22,9 @@ from driftline.operators.ordered import (
 )
 from driftline.sources.scratch import materialize, metadata_frame
 
+_VALUES_PER_TASK = 500_000
+_SAMPLED_SHARE = 0.01
+
 
 def trip_rules() -> dict[str, Column]:
     """The causes of null or senseless derived columns, each as the condition under which a trip fails."""
@@ -139,23 +142,24 @@ def reconcile_layouts(trips: DataFrame, fields: Mapping[str, Column]) -> DataFra
 
     Fields are doubles. One disagrees if some value, null and NaN included, occurs in only one layout.
     Grouping by value finds that without gathering a trip's values, however many rows it has.
+
+    Trips are first dealt into partitions of a bounded number of values, so a task's memory does not grow with
+    the input. Those that would crowd a partition are spread by value instead. A sample tells which they are,
+    and decides only where a trip is compared.
     """
     n_base = F.col("n_base")
     n_changed = F.col("n_changed")
     differing = F.col("differing")
     values = F.array(*(value.cast("double") for value in fields.values()))
-    is_one_sided = (n_base == 0) | (n_changed == 0)
-    per_trip = (
-        trips.select("trip_id", "layout", F.posexplode(values).alias("field_no", "value"))
-        .groupBy("trip_id", "field_no", "value")
-        .agg(*(F.count_if(F.col("layout") == name).alias(f"n_{name}") for name in ("base", "changed")))
-        .groupBy("trip_id")
-        .agg(
-            F.sum(F.when(F.col("field_no") == 0, n_base)).alias("n_base"),
-            F.sum(F.when(F.col("field_no") == 0, n_changed)).alias("n_changed"),
-            F.bit_or(F.when(is_one_sided, F.expr("shiftleft(1L, field_no)"))).alias("differing"),
-        )
-    )
+    rows = trips.select("trip_id", "layout", values.alias("values"))
+
+    n_values = rows.count() * len(fields)
+    n_partitions = max(n_values // _VALUES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    sampled = rows.select(F.col("trip_id").alias("crowded_id")).sample(_SAMPLED_SHARE, seed=0).groupBy("crowded_id")
+    crowded = materialize(sampled.count().where(F.col("count") * len(fields) > _SAMPLED_SHARE * _VALUES_PER_TASK / 10))
+    is_crowded = F.col("trip_id").eqNullSafe(F.col("crowded_id"))
+    ordinary = lookup(rows, crowded, is_crowded, "anti").repartition(n_partitions, "trip_id")
+    per_trip = _compare_values(ordinary).union(_compare_values(lookup(rows, crowded, is_crowded, "semi")))
     status = (
         F.when(n_changed == 0, "base_only")
         .when(n_base == 0, "changed_only")
@@ -170,3 +174,21 @@ def reconcile_layouts(trips: DataFrame, fields: Mapping[str, Column]) -> DataFra
         n_changed,
         F.when(status == "different", names).alias("differing_fields"),
     )
+
+
+def _compare_values(rows: DataFrame) -> DataFrame:
+    """Per trip: its rows in each layout, and a bit of `differing` for each of the `values` that disagrees."""
+    n_base = F.col("n_base")
+    n_changed = F.col("n_changed")
+    is_one_sided = (n_base == 0) | (n_changed == 0)
+    return (
+        rows.select("trip_id", "layout", F.posexplode("values").alias("field_no", "value"))
+        .groupBy("trip_id", "field_no", "value")
+        .agg(*(F.count_if(F.col("layout") == name).alias(f"n_{name}") for name in ("base", "changed")))
+        .groupBy("trip_id")
+        .agg(
+            F.sum(F.when(F.col("field_no") == 0, n_base)).alias("n_base"),
+            F.sum(F.when(F.col("field_no") == 0, n_changed)).alias("n_changed"),
+            F.bit_or(F.when(is_one_sided, F.expr("shiftleft(1L, field_no)"))).alias("differing"),
+        )
+    )
