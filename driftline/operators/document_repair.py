document_merge: shuffle each document once, not its fields twice

Symptom: Merging 200,000 documents (9 MB of Parquet) wrote and read 190 MB of shuffle.
Evidence: Documents were split into fields first, so 2.7 million field rows (90 MB) were shuffled by trip and field, and what was left of them (100 MB) again by trip.
Fix: Shuffle whole documents by trip, into partitions whose number grows with the data, and split them afterwards. One more scan parses a sample to size these and to find trips with very many versions, which are still reduced before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 493 s, shuffle 2.16 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 2345 -> 1650 s, shuffle 14.03 -> 1.65 GB, spill 1.73 -> 0.00 GB, read 1.47 -> 1.98 GB, longest task 78 -> 30 s, peak JVM execution memory of a task 1174 -> 554 MB; with hot keys, at 1 GB of input CPU 553 -> 488 s, shuffle 2.16 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -23,8 +23,15 @@ from driftline.functions.json_text import (
 )
 from driftline.functions.names import lowered
 from driftline.functions.values import whole_number
+from driftline.joins import lookup
 from driftline.operators.documents import open_documents, value_text, with_fields
 from driftline.operators.features import DERIVED_TYPES, RATE_CODE, TIME_COLUMNS, enrich_trips
+from driftline.sources.scratch import materialize
+
+_SAMPLED_SHARE = 0.01
+_MERGED_BYTES_PER_TASK = 32 << 20
+# What a field takes besides its text while it is sorted as a row of its own.
+_BYTES_PER_FIELD = 100
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -51,7 +58,8 @@ def backfill_features(rows: DataFrame) -> DataFrame:
     A body that is no document is carried over, with a null `n_replaced`.
     """
     rows = rows.drop("n_replaced")
-    trips = enrich_trips(with_fields(_with_members(rows, keep_invalid=True), f"{TIME_COLUMNS}, {RATE_CODE} int"))
+    documents = _with_members(open_documents(rows, keep_invalid=True))
+    trips = enrich_trips(with_fields(documents, f"{TIME_COLUMNS}, {RATE_CODE} int"))
     kept = F.filter("members", lambda _, index: ~F.get("keys", index).isin(list(DERIVED_TYPES)))
     repaired = join_members(F.array_append(kept, members_of(F.struct(*DERIVED_TYPES))))
     n_replaced = F.array_size(F.array_intersect("keys", F.lit(list(DERIVED_TYPES))))
@@ -82,7 +90,7 @@ def migrate_fields(rows: DataFrame, current_names: Mapping[str, str], integer_fi
     rows = rows.drop("n_renamed", "n_conflicts")
     n_targets, n_renamed = (F.array_size(F.array_compact(name)) for name in ("targets", "new_names"))
     return (
-        _with_members(rows, keep_invalid=True)
+        _with_members(open_documents(rows, keep_invalid=True))
         .withColumn("targets", F.transform("names", lambda name: decode(name, current_names)))
         .withColumn("target_keys", lowered(F.col("targets")))
         .withColumn("new_names", F.transform("targets", if_free))
@@ -94,13 +102,38 @@ def migrate_fields(rows: DataFrame, current_names: Mapping[str, str], integer_fi
 def merge_versions(rows: DataFrame, key: str = "trip_id") -> DataFrame:
     """One `body` per whole number in the field `key`, each field from the last document that has it.
 
-    Versions are reduced field by field inside each task, so they are never gathered per trip. The
-    result also has `n_documents` and `last_document_id`.
+    The result also has `n_documents` and `last_document_id`.
+
+    Documents are shuffled once and whole, into partitions of a bounded size, and only then split into fields.
+    The versions of a trip that would crowd a partition are reduced inside the tasks that read them instead.
+    A sample tells which trips these are, and decides only where a trip is merged.
     """
+    size = F.octet_length("body") + _BYTES_PER_FIELD * F.size("keys")
+    sampled = _versions(rows.sample(_SAMPLED_SHARE, seed=0), key)
+    sizes = sampled.groupBy(key).agg((F.sum(size) / _SAMPLED_SHARE).alias("_n_bytes"))
+    is_crowded = F.col("_n_bytes") > _MERGED_BYTES_PER_TASK / 4
+    n_bytes, n_crowded = sizes.agg(F.zeroifnull(F.sum("_n_bytes")), F.count_if(is_crowded)).first()
+    n_partitions = max(int(n_bytes // _MERGED_BYTES_PER_TASK) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+    versions = _versions(rows, key)
+    if not n_crowded:
+        return _merge_fields(versions.repartition(n_partitions, key), key)
+    versions, crowded = materialize(versions), materialize(sizes.where(is_crowded).select(key))
+    ordinary = lookup(versions, crowded, key, "anti").repartition(n_partitions, key)
+    return _merge_fields(ordinary, key).union(_merge_fields(lookup(versions, crowded, key, "semi"), key))
+
+
+def _versions(rows: DataFrame, key: str) -> DataFrame:
+    """The documents with a whole number in the field `key`, cut to what merging needs."""
+    documents = with_fields(open_documents(rows), f"`{key}` bigint").where(F.col(key).isNotNull())
+    return documents.select(key, "stored_at", "document_id", "keys", "body")
+
+
+def _merge_fields(versions: DataFrame, key: str) -> DataFrame:
+    """Fold `versions` field by field. This shuffles nothing if they are partitioned by `key`."""
     fields = F.inline(F.arrays_zip(F.col("keys").alias("field_key"), F.col("members").alias("member")))
     latest = (
-        with_fields(_with_members(rows), f"`{key}` bigint")
-        .where(F.col(key).isNotNull())
+        _with_members(versions)
         .select(key, "stored_at", "document_id", fields)
         .groupBy(key, "field_key")
         .agg(F.max(F.struct("stored_at", "document_id", "member")).alias("last"), F.count("*").alias("n"))
@@ -113,7 +146,7 @@ def merge_versions(rows: DataFrame, key: str = "trip_id") -> DataFrame:
     )
 
 
-def _with_members(rows: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def _with_members(documents: DataFrame) -> DataFrame:
     """Opened documents with `members`, the written text of each field."""
-    members = F.when(F.col("names").isNotNull(), split_members(F.col("body"), F.size("names")))
-    return open_documents(rows, keep_invalid=keep_invalid).withColumn("members", members)
+    members = F.when(F.col("keys").isNotNull(), split_members(F.col("body"), F.size("keys")))
+    return documents.withColumn("members", members)

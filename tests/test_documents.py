@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,8 +12,8 @@ from driftline.operators.documents import field_types, open_documents, with_fiel
 from driftline.operators.features import DERIVED_TYPES
 from driftline.sources.scratch import materialize
 from driftline.sources.tables import read_table
-from tests.awkward_tables import NOT_DOCUMENTS
-from tests.support import bodies_of, rows_of
+from tests.awkward_tables import NOT_DOCUMENTS, SCHEMAS
+from tests.support import bodies_of, frame, plan_of, rows_of
 
 TEXTS = st.text('a,:"\\{}[] é\n', max_size=4)
 VALUES = st.recursive(
@@ -99,6 +100,26 @@ def test_a_present_field_overwrites_and_a_missing_one_does_not(spark):
     assert tuple(merged) == (1, 2, 1, '{"C":null,"TRIP_ID":"1","a":1.0,"b":[1,2]}')
 
 
+def test_merging_takes_repeated_ids_nulls_and_no_rows(spark):
+    day = datetime(2024, 1, 1)
+    tied = [(1, "load", day, '{"trip_id":1,"a":1,"b":2}'), *[(1, "load", day, '{"trip_id":1,"a":2,"b":1}')] * 2]
+    with_nulls = [(9, None, None, '{"trip_id":1,"a":9,"c":9}'), (None, None, None, '{"trip_id":2}')]
+    keyless = [(3, "load", day, body) for body in (None, "", "{}", '{"trip_id":null}', *NOT_DOCUMENTS)]
+    merged = merge_versions(frame(spark, SCHEMAS["trip_documents"], tied + with_nulls + keyless))
+    assert rows_of(merged) == [(1, 4, 1, '{"a":2,"b":2,"c":9,"trip_id":1}'), (2, 1, None, '{"trip_id":2}')]
+    assert rows_of(merge_versions(bodies_of(spark, []))) == []
+
+
+def test_a_trip_with_very_many_versions_is_merged_apart_and_loses_no_field(spark):
+    versions = [f'{{"trip_id":0,"f{no % 2}":{no}}}' for no in range(60_000)]
+    merged = merge_versions(bodies_of(spark, ['{"trip_id":0,"old":1}', *versions, '{"trip_id":1}']))
+    assert "LeftAnti" in plan_of(merged)
+    assert rows_of(merged) == [
+        (0, 60_001, 60_000, '{"f0":59998,"f1":59999,"old":1,"trip_id":0}'),
+        (1, 1, 60_001, '{"trip_id":1}'),
+    ]
+
+
 @pytest.mark.parametrize("repair", REPAIRS)
 def test_bodies_that_are_no_documents_are_carried_over(spark, repair):
     assert new_bodies(repair(bodies_of(spark, NOT_DOCUMENTS))) == NOT_DOCUMENTS

@@ -105,6 +105,20 @@ def test_repairs_parse_a_body_once(spark, sample_dir, repair):
     assert plan_of(repair(stored_bodies(spark, sample_dir))).count("from_json") == 1
 
 
+def test_merging_shuffles_whole_documents_once(spark, sample_dir):
+    merged = merge_versions(stored_bodies(spark, sample_dir))
+    assert shuffles(merged) == ["hashpartitioning"]
+    assert "field_key" not in plan_of(merged).partition("Exchange")[2]
+
+
+def test_merging_takes_more_partitions_for_more_documents(spark, large_dir, monkeypatch):
+    monkeypatch.setattr("driftline.operators.document_repair._MERGED_BYTES_PER_TASK", 20_000)
+    bodies = stored_bodies(spark, large_dir)
+    plans = (plan_of(merge_versions(rows)) for rows in (bodies.where("document_id % 4 = 0"), bodies))
+    few, many = (int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) for plan in plans)
+    assert many > 2 * few
+
+
 @pytest.mark.parametrize(
     "job",
     [
