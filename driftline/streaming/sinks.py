@@ -73,14 +73,19 @@ def keep_current(aggregate: DataFrame, figures: MergingTable, checkpoint: str, n
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def state_on_disk(spark: SparkSession, n_partitions: int | None = None) -> AbstractContextManager[None]:
+def state_on_disk(
+    spark: SparkSession, n_partitions: int | None = None, count_rows: bool = True
+) -> AbstractContextManager[None]:
     """Make queries started inside keep their state in RocksDB, unless the session has its own choice.
 
-    A query splits its state into `n_partitions`, by default as many as any shuffle, for good.
+    A query splits its state into `n_partitions`, by default as many as any shuffle, for good. To `count_rows` for
+    the `numRowsTotal` of its progress reports, it has to look up every key once more before writing it.
     """
     settings = {} if spark.conf.get(f"{_STATE}.providerClass", None) else dict(_DISK_STATE)
     if n_partitions is not None:
         settings[_PARTITIONS] = str(n_partitions)
+    if not count_rows:
+        settings[f"{_STATE}.rocksdb.trackTotalNumberOfRows"] = "false"
     return _settings(spark, settings)
 
 

@@ -102,9 +102,13 @@ def start_resend_match(
     *,
     horizon: timedelta | None = None,
     state_partitions: int | None = None,
+    count_state_rows: bool = True,
 ) -> StreamingQuery:
-    """Append each of `resent_trips` to `table` once, as soon as both of its deliveries have arrived."""
-    with state_on_disk(base.sparkSession, state_partitions):
+    """Append each of `resent_trips` to `table` once, as soon as both of its deliveries have arrived.
+
+    Without `count_state_rows` the query is cheaper, but its progress does not tell how many rows it remembers.
+    """
+    with state_on_disk(base.sparkSession, state_partitions, count_state_rows):
         return write_once(resent_trips(base, changed, horizon=horizon), table, checkpoint, table.append)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from driftline.plans import streams_sql
+from driftline.plans import streams, streams_sql
 from driftline.sources.tables import read_table
 from driftline.sources.versioned_table import VersionedTable
 from driftline.streaming import ingest, monitors, trip_tables
@@ -171,6 +171,29 @@ def test_a_horizon_bounds_the_state_of_an_orderly_feed_and_loses_no_match(spark,
     assert [state.numRowsTotal < 60 for state in query.lastProgress.stateOperators] == [is_forgetful] * 3
 
 
+def test_the_backfill_of_matches_does_not_count_its_state(spark, small_dir, monkeypatch):
+    started = []
+    monkeypatch.setattr(trip_tables, "write_once", lambda *args: started.append(write_once(*args)) or started[-1])
+    assert_same(streams.stream_resend_match(spark, small_dir), run_sql(small_dir, streams_sql.STREAM_RESEND_MATCH_SQL))
+
+    states = started[-1].lastProgress.stateOperators
+    assert [state.numRowsTotal > 0 for state in states] == [False] * 3
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", None) is None
+
+
+@pytest.mark.parametrize("count_state_rows", [True, False])
+def test_repeated_deliveries_match_once_across_restarts_and_null_keys_never(spark, tmp_path, count_state_rows):
+    schema, later = "trip_id bigint, received_at timestamp_ntz, fare_amount double", NOON + timedelta(days=7)
+    keyless = [(None, NOON, 1.0), (3, None, 1.0)]
+    base = [(1, NOON, None), (1, NOON, None), *keyless], [(1, NOON, None), (2, NOON, 5.0), *keyless]
+    changed = [(1, later, None), (2, NOON, None), *keyless], [(1, later, None), (2, NOON, None), *keyless]
+    replays, feeds = zip(in_slices(spark, schema, *base), in_slices(spark, schema, *changed))
+    table = VersionedTable(spark, str(tmp_path / "matches"))
+    start = partial(trip_tables.start_resend_match, *feeds, table, str(tmp_path / "checkpoint"))
+    play(replays, partial(start, state_partitions=1, count_state_rows=count_state_rows), 1)
+    assert rows_of(table.read()) == [(1, NOON, None, later, None, False), (2, NOON, 5.0, NOON, None, True)]
+
+
 def test_the_registry_is_published_after_every_micro_batch(spark, awkward_dir, tmp_path):
     bodies = shuffled(spark, awkward_dir, "trip_documents")
     table = figure_table(spark, str(tmp_path / "registry"), ["field_name", "value_type"])
