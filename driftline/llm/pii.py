personal_data: describe and score alike tokens only once

Symptom: Finding personal data in 0.51 GB of text took 504 CPU seconds per GB, 475 of them in Python.
Evidence: In a profile, most time went to describing words one by one, and to scoring segments again whose surroundings differed only in tokens or digits that no feature looks at.
Fix: Group words by case and length, and tokens by what the features can see, and work on one of each group with fewer array copies. The model and its candidates are unchanged, and redact_pii uses the same search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 434 -> 292 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2785 -> 1441 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 61 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 268 -> 195 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm import semi_crf
 from driftline.llm.hash_arrays import Arrays, SortedHashes, sort_by_hash
-from driftline.llm.pii_features import Tokens
+from driftline.llm.pii_features import Tokens, group_equal
 from driftline.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from driftline.llm.texts import chunks_of, decoded, map_texts
 from driftline.sources.scratch import distinct_values, materialize, materialize_counting
@@ -142,20 +142,20 @@ class _Finder:
         table = self._table = self._table or SortedHashes(*self._model.weights.value)
         firsts = tokens.firsts()
         own = tokens.surroundings(firsts) + table.find(tokens.words_before(firsts))
-        settings, setting_no = np.unique(own, return_inverse=True)
-        samples = np.empty_like(settings)
-        samples[setting_no] = firsts
-        is_new = ~np.isin(settings, self._barren, assume_unique=True)
+        setting_no, places = group_equal(pa.array(own))
+        settings, samples = own[places], firsts[places]
+        is_new = np.ones(len(settings), bool)
+        is_new[pc.index_in(self._barren, pa.array(settings)).drop_null().to_numpy()] = False
         is_fruitful = np.isin(samples, [segment.first for segment in self._scored(tokens, samples[is_new], table)])
         self._barren = np.append(settings[is_new & ~is_fruitful], self._barren)[:_REMEMBERED_SETTINGS]
         return self._scored(tokens, firsts[is_fruitful[setting_no]], table)
 
     def _scored(self, tokens: Tokens, firsts: np.ndarray, table: SortedHashes) -> Iterator[semi_crf.Segment]:
         """Score the candidates that begin with `firsts`, and keep the useful ones."""
-        least = semi_crf.least_useful_scores(self._model.transitions)
+        weights, least = table.values["weights"], semi_crf.least_useful_scores(self._model.transitions)
         for start in range(0, len(firsts), _TOKENS_PER_STEP):
             first, last = tokens.candidates(firsts[start : start + _TOKENS_PER_STEP])
-            scores = sum(table.values["weights"][table.find(feature)] for feature in tokens.features(first, last).T)
+            scores = sum(weights.take(table.find(feature), axis=0) for feature in tokens.features(first, last).T)
             no, label = np.nonzero(scores > least)
             columns = (last[no], first[no], label, scores[no, label])
             yield from map(semi_crf.Segment, *(column.tolist() for column in columns))

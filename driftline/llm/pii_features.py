@@ -7,10 +7,11 @@ begins and ends as an entity can.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from driftline.llm.hash_arrays import MULTIPLIER, scramble
 from driftline.llm.pii_patterns import is_card_number
@@ -31,10 +32,12 @@ WORD_CLASSES = {
     "thing": "version order invoice ticket commit checksum sha hash isbn page chapter build serial model part",
 }
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
+_CLASS_WORD_CODES = pa.array([zlib.crc32(word.encode()) for word in _CLASS_OF])
 
 # No feature looks further than this beyond its segment.
 _N_PADS = 3
 _WORDS_BEFORE_TEMPLATE = 15
+_MIN_CARD_DIGITS = 12
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64)).view(np.int64)
 
 
@@ -44,21 +47,20 @@ class Tokens:
     def __init__(self, texts: Sequence[str]) -> None:
         self._texts = texts
         self.row, self.start, self.end, word_no, words = _cut(texts)
-        columns = _describe_all(words).take(word_no, axis=1)
-        self._word, self._class, self._shape, self._outline, n_digits, self._can_start, self._can_end = columns
+        *columns, can_start, can_end = _describe_all(words)
+        self._word, self._class, self._shape, self._outline, n_digits = (column.take(word_no) for column in columns)
+        self._can_start, self._can_end = (can_start > 0).take(word_no), (can_end > 0).take(word_no)
         self._is_glued = (self.start == np.roll(self.end, 1)) & (self.row >= 0) & (np.roll(self.row, 1) >= 0)
         self._n_pads, self._n_digits = _running_sum(self.row < 0), _running_sum(n_digits)
         self._n_spaces, self._classes = _running_sum(~self._is_glued), _running_sum(self._class)
         self._n_lower_case = _running_sum(~self._is_glued & (self._outline == zlib.crc32(b"a")))
-        self._n_wordy = _running_sum((self._can_end > 0) & (n_digits < self.end - self.start))
+        self._n_wordy = _running_sum(self._can_end & (n_digits < self.end - self.start))
         powers = np.cumprod(np.full(len(self), MULTIPLIER))
         self._inverse_powers = np.cumprod(np.full(len(self), _INVERSE))
         self._shape_sums, self._outline_sums = (
             _running_sum(scramble(2 * values + self._is_glued) * powers) for values in (self._shape, self._outline)
         )
-        # Digits enter a checksum, so a token that has any is like no other.
-        unique = np.where(n_digits > 0, np.arange(len(self)), 0)
-        forms = _hashed(0, [2 * self._shape + self._is_glued, self._class, unique])
+        forms = _hashed(0, [2 * self._shape + self._is_glued, self._class, n_digits])
         self._form_sums = _running_sum(scramble(forms) * powers)
 
     def __len__(self) -> int:
@@ -74,8 +76,14 @@ class Tokens:
 
     def surroundings(self, firsts: np.ndarray) -> np.ndarray:
         """A hash that tokens share only if the candidates they begin have the same features but for `words_before`."""
-        ends = np.minimum(firsts + MAX_ENTITY_TOKENS + _N_PADS, len(self))
-        return scramble((self._form_sums[ends] - self._form_sums[firsts - _N_PADS]) * self._inverse_powers[firsts])
+        glued, ends = self._is_glued, np.minimum(firsts + MAX_ENTITY_TOKENS, len(self) - 2)
+        # Digits enter a checksum, so a run of tokens with enough for a card number is like no other.
+        unique = firsts * (self._n_digits[ends] - self._n_digits[firsts] >= _MIN_CARD_DIGITS)
+        # Beyond the longest candidate and the token before it, a token's form counts only if it is glued on.
+        left = firsts - 1 - (glued[firsts] & glued[firsts - 1])
+        right = ends + glued[ends] + (glued[ends] & glued[ends + 1])
+        forms = (self._form_sums[right] - self._form_sums[left]) * self._inverse_powers[firsts]
+        return scramble(_hashed(0, [forms, self._class[firsts - 2], self._class[firsts - 3], unique]))
 
     def words_before(self, firsts: np.ndarray) -> np.ndarray:
         """The one feature that depends on the words themselves, not on their shapes and classes."""
@@ -85,7 +93,7 @@ class Tokens:
         """The first and last token of each segment that could be an entity and begins with one of `firsts`."""
         first = np.repeat(firsts, MAX_ENTITY_TOKENS)
         last = np.minimum(first + np.tile(np.arange(MAX_ENTITY_TOKENS), len(firsts)), len(self) - 1)
-        is_possible = (self._can_end[last] > 0) & (self._n_pads[last + 1] == self._n_pads[first])
+        is_possible = self._can_end[last] & (self._n_pads[last + 1] == self._n_pads[first])
         return first[is_possible], last[is_possible]
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -98,7 +106,7 @@ class Tokens:
         outline = within(self._outline_sums, 1) * self._inverse_powers[first] + self._outline[first]
         n_digits, n_wordy, n_spaces = within(self._n_digits), within(self._n_wordy), within(self._n_spaces, 1)
         passes_check = np.zeros(len(first), np.int64)
-        for no in np.flatnonzero((n_digits >= 12) & (n_digits <= 19) & (n_wordy == 0)):
+        for no in np.flatnonzero((n_digits >= _MIN_CARD_DIGITS) & (n_digits <= 19) & (n_wordy == 0)):
             text = self._texts[self.row[first[no]]]
             passes_check[no] = 1 + is_card_number(text[self.start[first[no]] : self.end[last[no]]])
 
@@ -125,7 +133,15 @@ class Tokens:
             [glued_left * self._outline[first - 1], glued_left * self._is_glued[first - 1] * self._outline[first - 2]],
             [glued_right * self._outline[last + 1], glued_right * self._is_glued[last + 2] * self._outline[last + 2]],
         ]
-        return np.column_stack([_hashed(no, parts) for no, parts in enumerate(templates, 1)])
+        return np.stack([_hashed(no, parts) for no, parts in enumerate(templates, 1)]).T
+
+
+def group_equal(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value's group of equal ones, and the place of one value of each group."""
+    coded = values.dictionary_encode()
+    group_no, samples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+    samples[group_no] = np.arange(len(values))
+    return group_no, samples
 
 
 def _cut(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
@@ -149,19 +165,27 @@ def _cut(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     start, end = np.insert(start, pads, len(joined)), np.insert(end, pads, len(joined))
 
     buffers = [None, pa.py_buffer(points.itemsize * _running_sum(end - start)), pa.py_buffer(points[is_visible])]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(row), buffers).dictionary_encode()
-    word_no, samples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    samples[word_no] = np.arange(len(row))
+    word_no, samples = group_equal(pa.Array.from_buffers(pa.large_binary(), len(row), buffers))
     words = [joined[left:right] for left, right in zip(start[samples].tolist(), end[samples].tolist())]
     return row, start - origins[row], end - origins[row], word_no, words
 
 
 def _describe_all(words: list[str]) -> np.ndarray:
-    """One column of `_describe` per word. Most are in lower case and of no class, and differ in the first code only."""
-    columns = np.repeat(np.array(_describe("word"))[:, None], len(words), axis=1)
-    columns[0] = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, len(words))
-    others = [no for no, word in enumerate(words) if not (word.isalpha() and word.islower()) or word in _CLASS_OF]
-    columns.T[others] = [_describe(words[no]) for no in others]
+    """One column of `_describe` per word.
+
+    Most words are letters only and of no class. Those that are in lower case, or have the same other case and the
+    same length, differ in the first code only, so one is described for all of them.
+    """
+    codes = _each(zlib.crc32, " ".join(words).lower().encode().split(b" "))
+    may_have_class = pc.is_in(codes, _CLASS_WORD_CODES).to_numpy(zero_copy_only=False)
+    is_plain = (_each(str.isalpha, words) > 0) & ~may_have_class
+    groups = np.where(is_plain, 0, -1 - np.arange(len(words)))
+    others = np.flatnonzero(is_plain & (_each(str.islower, words) == 0))
+    spelled = [words[no] for no in others.tolist()]
+    groups[others] = 4 * _each(len, spelled) + 2 * _each(str.isupper, spelled) + _each(str.istitle, spelled)
+    group_no, samples = group_equal(pa.array(groups))
+    columns = np.array([_describe(words[no]) for no in samples.tolist()]).T.take(group_no, axis=1)
+    columns[0] = codes
     return columns
 
 
@@ -182,12 +206,18 @@ def _describe(token: str) -> tuple[int, ...]:
     return *codes, n_digits, token.isalnum() or token in ("+", "("), token.isalnum()
 
 
+def _each(function: Callable[..., int], items: Sequence) -> np.ndarray:
+    return np.fromiter(map(function, items), np.int64, len(items))
+
+
 def _running_sum(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums
 
 
 def _hashed(template_no: int, parts: list[np.ndarray]) -> np.ndarray:
-    hashes = np.full(len(parts[0]), template_no, np.int64)
+    hashes = np.array([template_no], np.int64)
     for part in parts:
         hashes = scramble(hashes) + part
     return hashes

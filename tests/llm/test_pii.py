@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftline.llm import semi_crf
+from driftline.llm import pii_features, semi_crf
 from driftline.llm.hash_arrays import SortedHashes
 from driftline.llm.jobs import personal_data
 from driftline.llm.pii import find_pii, fit_pii_model, redact_pii
@@ -104,6 +104,50 @@ def test_all_of_each_text_is_cut_into_tokens(texts):
     assert [place for place in zip(tokens.row, tokens.start, tokens.end) if place[0] >= 0] == plain
 
 
+@settings(max_examples=300)
+@given(words=st.lists(st.text("aAZ9²ßİΣǅ中", max_size=20) | st.sampled_from(["DR", "Rue", "José", "+"])))
+def test_words_described_together_equal_those_described_alone(words):
+    words = ["", "A" * 15, "A" * 16, *words]
+    assert pii_features._describe_all(words).T.tolist() == [list(pii_features._describe(word)) for word in words]
+
+
+def test_words_of_one_case_and_length_are_described_once(monkeypatch):
+    described, describe = [], pii_features._describe
+    monkeypatch.setattr(pii_features, "_describe", lambda word: described.append(word) or describe(word))
+    Tokens(["Alpha Bravo Delta ALPHA BRAVO DELTA"])
+    assert len([word for word in described if word]) == 2
+
+
+def test_tokens_that_no_feature_sees_do_not_set_surroundings_apart():
+    middle = "a b c 7 d e f g h i j k l"
+    tokens = Tokens([f"x {middle} x", f"X {middle} !"])
+    firsts = np.flatnonzero((tokens.start == 4) & (tokens.row >= 0))
+    assert len(firsts) == 2 and len(set(tokens.surroundings(firsts))) == 1
+
+
+def test_tokens_in_equal_surroundings_begin_candidates_with_equal_features():
+    random, texts, seen = np.random.default_rng(0), [], {}
+    pieces = ["a ", "a ", "a", "B ", ".", "-", "+ ", " ", "dr ", "7", "a1 ", "a12 ", "4111111111111111 "]
+    for _ in range(12):
+        parts = list(random.choice(pieces, 22))
+        texts += ["".join([*parts[:no], piece, *parts[no + 1 :]]) for no in range(22) for piece in pieces]
+    tokens = Tokens([*texts, *(text.replace("41", "42") for text in texts[::20]), ""])
+    firsts = tokens.firsts()
+    first, last = tokens.candidates(firsts)
+    features = tokens.features(first, last)
+    features[features == tokens.words_before(first)[:, None]] = 0
+    described = np.split(np.column_stack([last - first, features]), first.searchsorted(firsts[1:]))
+    for surroundings, own in zip(tokens.surroundings(firsts).tolist(), described):
+        assert np.array_equal(seen.setdefault(surroundings, own), own)
+
+
+def test_repeated_rows_get_the_same_spans_beside_null_and_empty_ones(spark, model):
+    text, spans = "We met Dr. Okonkwo there.", [("name", 11, 18, False)]
+    docs = documents(spark, [(1, text), (1, None), (1, text), (None, ""), (None, text)]).coalesce(1)
+    found = [(row.doc_id or 0, list(map(tuple, row.spans))) for row in find_pii(docs, model).collect()]
+    assert sorted(found) == [(0, []), (0, spans), (1, []), (1, spans), (1, spans)]
+
+
 def test_long_runs_do_not_stall_the_patterns():
     text = f"{'a' * 500_000} @ {'0' * 500_000}7.1.1.1 x {'1' * 500_000} +1{' ' * 500_000}"
     assert list(pattern_spans(text)) == [("ip", 500_003, 1_000_010)]
